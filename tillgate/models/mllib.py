@@ -1,0 +1,177 @@
+"""The two learners that MLlib supplies: random forests and multinomial logistic regression."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import ClassVar
+
+from pyspark.ml import classification
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillgate import schemas, storage
+from tillgate.models.examples import Examples
+from tillgate.operators.sampling import SEED
+from tillgate.session import run_concurrently
+from tillgate.sources.tables import literal_table, write_table
+
+# MLlib slows down sharply when it grows hundreds of deep trees at once, because the statistics of
+# all open nodes no longer fit the processor's cache. Trees are independent, so a forest is grown
+# as several concurrent groves of this size.
+TREES_PER_GROVE = 25
+
+# Every task ships statistics for every open node or coefficient, which small tasks cannot repay.
+_FOREST_ROWS_PER_TASK = 250_000
+_LOGISTIC_ROWS_PER_TASK = 100_000
+
+
+@contextmanager
+def _cached_vectors(examples: Examples, rows_per_task: int) -> Iterator[DataFrame]:
+    """Declaring the number of classes keeps those that a fold lacks, and lifts MLlib's limit."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.labels))}}
+    rows = examples.dealt(rows_per_task).select(
+        F.col("label").cast("double").alias("label", metadata=classes),
+        array_to_vector("features").alias("_vector"),
+        "fold",
+    )
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """The groves of one forest; a class's probability is its mean over all their trees."""
+
+    kind: ClassVar[str] = "forest"
+    groves: list[classification.RandomForestClassificationModel]
+
+    def with_probabilities(self, df: DataFrame) -> DataFrame:
+        """Add ``probabilities``, one per class code, for the array in ``features``."""
+        voted = df.withColumn("_vector", array_to_vector("features"))
+        for grove in self.groves:
+            voted = grove.transform(voted)
+        votes = [vector_to_array(grove.getRawPredictionCol()) for grove in self.groves]
+        total = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), votes)
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        shares = F.transform(total, lambda vote: vote / trees)
+        scaffolding = (grove.getRawPredictionCol() for grove in self.groves)
+        return voted.withColumn("probabilities", shares).drop("_vector", *scaffolding)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store an index of the groves in place of whatever was at ``path``, then the groves."""
+        sizes = [(n, grove.getNumTrees, grove.totalNumNodes) for n, grove in enumerate(self.groves)]
+        index = schemas.table(grove=schemas.INT, trees=schemas.INT, nodes=schemas.INT)
+        write_table(literal_table(spark, sizes, index), path)
+        run_concurrently(
+            spark,
+            [partial(grove.save, f"{path}/groves/{n:04d}") for n, grove in enumerate(self.groves)],
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ForestModel:
+        """Read what ``save`` wrote."""
+        load = classification.RandomForestClassificationModel.load
+        names = storage.list_names(spark, f"{path}/groves")
+        return cls(run_concurrently(spark, [partial(load, f"{path}/groves/{n}") for n in names]))
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Bootstrapped Gini trees that try the square root of the inputs per node (Breiman 2001)."""
+
+    name: ClassVar[str] = "Random Forest"
+    trees: int
+    depth: int
+    seed: int = SEED
+
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Iterator[ForestModel]:
+        """Yield one forest per fold in ``held_out``, fitted on the rows outside that fold."""
+        with _cached_vectors(examples, _FOREST_ROWS_PER_TASK) as rows:
+            for fold in held_out:
+                training = rows.where(F.col("fold") != fold)
+                firsts = range(0, self.trees, TREES_PER_GROVE)
+                groves = [partial(self._grow_grove, training, first) for first in firsts]
+                yield ForestModel(run_concurrently(rows.sparkSession, groves))
+
+    def _grow_grove(
+        self, training: DataFrame, first_tree: int
+    ) -> classification.RandomForestClassificationModel:
+        return classification.RandomForestClassifier(
+            numTrees=min(TREES_PER_GROVE, self.trees - first_tree),
+            maxDepth=self.depth,
+            featureSubsetStrategy="sqrt",
+            # MLlib adds the partition's number to the seed, so the groves' seeds lie far apart.
+            seed=self.seed + first_tree * 1_000_003,
+            cacheNodeIds=True,
+            featuresCol="_vector",
+            rawPredictionCol=f"_votes_{first_tree}",
+            probabilityCol="",
+            predictionCol="",
+        ).fit(training)
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """A softmax over one linear score per class."""
+
+    kind: ClassVar[str] = "logistic"
+    model: classification.LogisticRegressionModel
+
+    def coefficients(self) -> list[list[float]]:
+        """Return, per class code, the intercept and then the weight of each input."""
+        weights = self.model.coefficientMatrix.toArray().tolist()
+        intercepts = self.model.interceptVector.toArray().tolist()
+        return [[intercept, *row] for intercept, row in zip(intercepts, weights, strict=True)]
+
+    def with_probabilities(self, df: DataFrame) -> DataFrame:
+        """Add ``probabilities``, one per class code, for the array in ``features``."""
+        scored = self.model.transform(df.withColumn("_vector", array_to_vector("features")))
+        return scored.withColumn("probabilities", vector_to_array("probabilities")).drop("_vector")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in place of whatever was saved at ``path``."""
+        self.model.write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        """Read what ``save`` wrote."""
+        return cls(classification.LogisticRegressionModel.load(path))
+
+
+@dataclass(frozen=True)
+class LogisticRegression:
+    """Minimises ``c`` times the summed log loss plus half the summed squared weights."""
+
+    name: ClassVar[str] = "Logistic Regression"
+    c: float = 1.0
+    max_iterations: int = 1000
+
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Iterator[LogisticModel]:
+        """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
+        with _cached_vectors(examples, _LOGISTIC_ROWS_PER_TASK) as rows:
+            fits = [
+                partial(self._solve, rows.where(F.col("fold") != fold), examples.count(fold))
+                for fold in held_out
+            ]
+            yield from run_concurrently(rows.sparkSession, fits)
+
+    def _solve(self, training: DataFrame, count: int) -> LogisticModel:
+        estimator = classification.LogisticRegression(
+            family="multinomial",
+            # MLlib averages the loss where this objective sums it.
+            regParam=1 / (self.c * count),
+            standardization=False,
+            maxIter=self.max_iterations,
+            featuresCol="_vector",
+            probabilityCol="probabilities",
+            rawPredictionCol="",
+            predictionCol="",
+        )
+        return LogisticModel(estimator.fit(training))
