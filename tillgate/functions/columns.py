@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +15,20 @@ _DATE_LAYOUT = (
 )
 
 
+def quoted(name: str) -> str:
+    """Quote a column name, so that it is taken literally even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """Refer to a column by its exact name, even one with dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Refer to a column by its exact name."""
+    return F.expr(quoted(name))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that there is one kind of missing."""
-    floating = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return df.withColumns({name: F.when(~F.isnan(named(name)), named(name)) for name in floating})
+    floating, null = [name for name, kind in df.dtypes if kind in ("double", "float")], F.lit(None)
+    return df.withColumns({name: F.nanvl(quoted(name), null) for name in floating})
 
 
 def customer_number(text: Column) -> Column:
@@ -56,6 +63,7 @@ def without_remark(label: Column) -> Column:
     return F.trim(F.substring_index(label, "(", 1))
 
 
-def widen(vector: Column, names: tuple[str, ...]) -> list[Column]:
-    """Spread an array over one column per name."""
-    return [vector[position].alias(name) for position, name in enumerate(names)]
+def widen(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
+    """Replace an array column by one column per name."""
+    cells = (f"{quoted(vector)}[{position}] AS {quoted(name)}" for position, name in enumerate(names))
+    return df.selectExpr("*", *cells).drop(vector)

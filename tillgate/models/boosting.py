@@ -15,7 +15,7 @@ Every row takes part in every scan.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate import schemas
-from tillgate.models.examples import Examples
+from tillgate.models.examples import Examples, as_matrix, with_batch_probabilities
 from tillgate.operators.sampling import SEED
 from tillgate.schemas import BINARY, DOUBLE, INT
 from tillgate.session import ship_package
@@ -95,8 +95,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-2, keepdims=True)
 
 
-def _by_input(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1).T.astype(np.float32, order="C")
+def _by_input(rows: np.ndarray) -> np.ndarray:
+    return rows.T.astype(np.float32, order="C")
 
 
 class _Block(NamedTuple):
@@ -132,7 +132,7 @@ def _pack(examples: Examples, models: int) -> DataFrame:
                 rows = batch.slice(start, _BLOCK_ROWS)
                 labels, folds = rows["label"].to_numpy(), rows["fold"].to_numpy()
                 scores = np.zeros((models, classes, rows.num_rows))
-                yield _Block(labels, folds, _by_input(rows["features"]), scores).packed()
+                yield _Block(labels, folds, as_matrix(rows["features"]).T, scores).packed()
 
     even_share = math.ceil(examples.count() / examples.rows.sparkSession.sparkContext.defaultParallelism)
     rows_per_task = min(max(even_share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
@@ -212,7 +212,7 @@ def _threshold_grid(examples: Examples) -> list[np.ndarray]:
     sample = examples.rows.orderBy("ticket").limit(_THRESHOLD_SAMPLE_ROWS).select("features")
     shares = np.linspace(0, 1, _THRESHOLDS_PER_INPUT + 1)
     grid = []
-    for values in _by_input(sample.toArrow()["features"].combine_chunks()):
+    for values in _by_input(as_matrix(sample.toArrow()["features"].combine_chunks())):
         levels = np.unique(values)
         if len(levels) > len(shares):
             levels = np.unique(np.quantile(values, shares, method="lower"))
@@ -240,16 +240,11 @@ class BoostedModel:
 
     def with_probabilities(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class code, for the array in ``features``."""
-        ship_package(df.sparkSession)
-        trees, classes = self.trees, self.trees.leaves.shape[1]
+        return with_batch_probabilities(df, self._predict)
 
-        @F.arrow_udf(ArrayType(DOUBLE))
-        def probabilities(features: pa.Array) -> pa.Array:
-            scores = trees.add_to(np.zeros((classes, len(features))), _by_input(features))
-            offsets = np.arange(len(features) + 1, dtype=np.int32) * classes
-            return pa.ListArray.from_arrays(offsets, _softmax(scores).T.ravel())
-
-        return df.withColumn("probabilities", probabilities("features"))
+    def _predict(self, rows: np.ndarray) -> np.ndarray:
+        scores = np.zeros((self.trees.leaves.shape[1], len(rows)))
+        return _softmax(self.trees.add_to(scores, _by_input(rows))).T
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store one row per tree in place of whatever was saved at ``path``."""
@@ -279,7 +274,7 @@ class GradientBoosting:
     learning_rate: float = 0.1
     seed: int = SEED
 
-    def fit(self, examples: Examples, held_out: Sequence[int]) -> Iterator[BoostedModel]:
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[BoostedModel]:
         """Yield one model per fold in ``held_out``; all of them are fitted in the same scans."""
         ship_package(examples.rows.sparkSession)
         shape = (self.stages, len(held_out), len(examples.labels))

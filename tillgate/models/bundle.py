@@ -11,7 +11,8 @@ from tillgate import storage
 from tillgate.errors import MissingBundleError
 from tillgate.models.boosting import BoostedModel
 from tillgate.models.examples import Classifier
-from tillgate.models.mllib import ForestModel, LogisticModel
+from tillgate.models.forest import ForestModel
+from tillgate.models.logistic import LogisticModel
 from tillgate.operators.scaling import Scaler
 
 _CLASSIFIERS = {model.kind: model for model in (ForestModel, BoostedModel, LogisticModel)}

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Protocol, Self
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillgate.errors import TrainingError
 from tillgate.operators import sampling
 from tillgate.operators.scaling import Scaler
+from tillgate.schemas import DOUBLE
+from tillgate.session import ship_package
 
 # A model holds numbers per class in every leaf, so it scales in rows but not in classes.
 MAX_CLASSES = 1000
@@ -60,6 +67,42 @@ class Examples:
         tasks = math.ceil(self.count() / rows_per_task)
         return self.rows.repartition(tasks, "ticket").sortWithinPartitions("ticket")
 
+    @contextmanager
+    def cached_for_mllib(self, rows_per_task: int) -> Iterator[DataFrame]:
+        """Hold the dealt rows in the cache, with ``features`` as vectors.
+
+        Declaring the number of classes keeps those that a fold lacks, and lifts MLlib's limit.
+        """
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.labels))}}
+        rows = self.dealt(rows_per_task).select(
+            F.col("label").cast("double").alias("label", metadata=classes),
+            array_to_vector("features").alias("features"),
+            "fold",
+        )
+        try:
+            rows.persist().count()
+            yield rows
+        finally:
+            rows.unpersist()
+
+
+def as_matrix(features: pa.Array) -> np.ndarray:
+    """View an Arrow column of equally long arrays as (row, input)."""
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
+def with_batch_probabilities(df: DataFrame, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add ``probabilities`` from a function that maps (row, input) to (row, class)."""
+    ship_package(df.sparkSession)
+
+    @F.arrow_udf(ArrayType(DOUBLE))
+    def probabilities(features: pa.Array) -> pa.Array:
+        chances = predict(as_matrix(features))
+        offsets = np.arange(len(chances) + 1, dtype=np.int32) * chances.shape[1]
+        return pa.ListArray.from_arrays(offsets, chances.ravel())
+
+    return df.withColumn("probabilities", probabilities("features"))
+
 
 class Classifier(Protocol):
     """A fitted model over standardised inputs."""
@@ -82,5 +125,5 @@ class Learner(Protocol):
 
     name: ClassVar[str]
 
-    def fit(self, examples: Examples, held_out: Sequence[int]) -> Iterator[Classifier]:
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[Classifier]:
         """Yield one classifier per fold in ``held_out``, fitted on the rows outside that fold."""

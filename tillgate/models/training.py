@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from tillgate import storage
 from tillgate.models.boosting import GradientBoosting
 from tillgate.models.bundle import ModelBundle
 from tillgate.models.examples import NO_FOLD, Examples, Learner
-from tillgate.models.mllib import LogisticRegression, RandomForest
+from tillgate.models.forest import RandomForest
+from tillgate.models.logistic import LogisticRegression
 from tillgate.operators import evaluation, sampling
 from tillgate.operators.audio import VOICE_INPUTS
 from tillgate.operators.features import PRODUCT_INPUTS
 from tillgate.operators.images import FACE_INPUTS
 from tillgate.session import run_concurrently
+from tillgate.sources.tables import spread
 
 FOLDS = 5
 
@@ -78,14 +81,11 @@ PRODUCT_MODEL = ModelSpec(
 
 @dataclass(frozen=True)
 class Comparison:
-    """The accuracy per candidate and fold, and per candidate its mean, deviation and rank."""
+    """The accuracy per candidate and fold, its summary per candidate, and the refitted best."""
 
     folds: DataFrame
     candidates: DataFrame
-
-    def winner(self) -> str:
-        """Return the name of the best candidate."""
-        return self.candidates.where("is_best").first().candidate
+    winner: ModelBundle | None
 
 
 @dataclass(frozen=True)
@@ -95,12 +95,13 @@ class TrainedModel:
     spec: ModelSpec
     bundle: ModelBundle
     rows: DataFrame
-    comparison: Comparison | None
+    comparison: Comparison | None = None
 
     def predictions(self) -> DataFrame:
         """Score all rows, the held-out ones and those trained on."""
         spec = self.spec
-        return self.bundle.predict(self.rows, spec.prediction, "confidence", spec.label).select(
+        scored = self.bundle.predict(spread(self.rows), spec.prediction, "confidence", spec.label)
+        return scored.select(
             *spec.keys, spec.label, "split", spec.prediction, "confidence", "true_probability"
         )
 
@@ -123,35 +124,58 @@ def fit(rows: DataFrame, label: str, inputs: Sequence[str], learner: Learner) ->
     return ModelBundle(learner.name, classifier, examples.scaler, examples.labels)
 
 
-def cross_validate(rows: DataFrame, spec: ModelSpec, folds: int = FOLDS) -> Comparison:
-    """Let every candidate predict each of the same stratified folds from the other folds."""
+def _accuracy(bundle: ModelBundle, unseen: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Evaluated at once, so that a fold's model can be freed before the next one is fitted."""
+    predicted = bundle.predict(unseen, "predicted_class", "confidence").select(
+        F.lit(spec.name).alias("model"),
+        F.lit(bundle.candidate).alias("candidate"),
+        "fold",
+        F.col(spec.label).alias("true_class"),
+        "predicted_class",
+    )
+    return storage.snapshot(evaluation.fold_accuracies(predicted, ["model"]))
+
+
+def cross_validate(
+    rows: DataFrame, spec: ModelSpec, folds: int = FOLDS, refit: bool = False
+) -> Comparison:
+    """Let every candidate predict each of the same stratified folds from the other folds.
+
+    With ``refit``, the winner is also fitted on all rows. That fit is announced to every learner
+    as its last, so one that fits its models together gets it nearly free, and the others skip it
+    unless they win.
+    """
     folded = storage.materialize(sampling.stratified_folds(rows, spec.label, folds))
     examples = Examples.prepare(folded, spec.label, spec.inputs)
-    filled_folds = sorted(examples.rows_per_fold)
-
-    def assess(learner: Learner) -> DataFrame:
-        accuracies = []
-        for fold, classifier in zip(filled_folds, learner.fit(examples, filled_folds), strict=True):
-            bundle = ModelBundle(learner.name, classifier, examples.scaler, examples.labels)
-            unseen = folded.where(F.col("fold") == fold).withColumns(
-                {"model": F.lit(spec.name), "candidate": F.lit(learner.name)}
-            )
-            predicted = bundle.predict(unseen, "predicted_class", "confidence")
-            named = predicted.withColumnRenamed(spec.label, "true_class")
-            # Evaluating at once frees each fold's model before the next one is fitted.
-            accuracies.append(storage.snapshot(evaluation.fold_accuracies(named, ["model"])))
-        return reduce(DataFrame.unionByName, accuracies)
-
-    trials = [partial(assess, learner) for learner in spec.candidates]
-    results = reduce(DataFrame.unionByName, run_concurrently(rows.sparkSession, trials))
-    preference = [learner.name for learner in spec.candidates]
-    return Comparison(results, evaluation.rank_candidates(results, ["model"], preference))
+    filled = sorted(examples.rows_per_fold)
+    if len(filled) < 2:
+        raise TrainingError(f"One row is too few to compare candidates for {spec.label}.")
+    held_out = [*filled, NO_FOLD] if refit else filled
+    fits = {learner.name: learner.fit(examples, held_out) for learner in spec.candidates}
+
+    def next_bundle(candidate: str) -> ModelBundle:
+        return ModelBundle(candidate, next(fits[candidate]), examples.scaler, examples.labels)
+
+    def assess(candidate: str) -> list[DataFrame]:
+        unseen = (folded.where(F.col("fold") == fold) for fold in filled)
+        return [_accuracy(next_bundle(candidate), part, spec) for part in unseen]
+
+    try:
+        trials = run_concurrently(rows.sparkSession, [partial(assess, name) for name in fits])
+        accuracies = reduce(DataFrame.unionByName, chain(*trials))
+        candidates = evaluation.rank_candidates(accuracies, ["model"], list(fits))
+        winner = next_bundle(candidates.where("is_best").first().candidate) if refit else None
+    finally:
+        for fitting in fits.values():
+            fitting.close()
+    return Comparison(accuracies, candidates, winner)
 
 
 def train(rows: DataFrame, spec: ModelSpec) -> TrainedModel:
     """Hold rows out, choose among the candidates on the rest, and fit the winner on the rest."""
     split = storage.materialize(hold_out(rows, spec))
     training = training_rows(split)
-    comparison = cross_validate(training, spec) if len(spec.candidates) > 1 else None
-    [learner] = (spec.only(comparison.winner()) if comparison else spec).candidates
-    return TrainedModel(spec, fit(training, spec.label, spec.inputs, learner), split, comparison)
+    if len(spec.candidates) == 1:
+        return TrainedModel(spec, fit(training, spec.label, spec.inputs, *spec.candidates), split)
+    comparison = cross_validate(training, spec, refit=True)
+    return TrainedModel(spec, comparison.winner, split, comparison)

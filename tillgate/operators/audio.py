@@ -245,5 +245,4 @@ def voice_vectors(clips: DataFrame, augmented: bool = False) -> DataFrame:
 
 def voice_features(clips: DataFrame, augmented: bool = False) -> DataFrame:
     """Return ``voice_vectors`` with one column per feature."""
-    vectors = voice_vectors(clips, augmented)
-    return vectors.select("*", *widen(F.col("voice_vector"), VOICE_INPUTS)).drop("voice_vector")
+    return widen(voice_vectors(clips, augmented), "voice_vector", VOICE_INPUTS)

@@ -38,13 +38,14 @@ def missing_files(
     never_sat = members.select(F.col("member_id").alias("member")).join(
         sittings.select("member").distinct(), "member", "left_anti"
     )
-    expected = sittings.unionByName(never_sat, allowMissingColumns=True).withColumn(
-        "kind", F.explode(F.lit(list(layout.kinds)))
+    expected = (
+        sittings.unionByName(never_sat, allowMissingColumns=True)
+        .withColumn("kind", F.explode(F.lit(list(layout.kinds))))
+        .withColumn("stem", F.concat_ws("/", F.lit(layout.folder), "member", "kind"))
     )
-    present = layout.expected(files).select(
-        "session_id", "member", F.col(layout.kind_column).alias("kind")
-    )
-    missing = expected.join(present.distinct(), present.columns, "left_anti")
+    stem = F.regexp_extract("file_path", rf"(?s)\A(.*)\.(?:{'|'.join(layout.extensions)})\z", 1)
+    present = files.select("session_id", stem.alias("stem")).distinct()
+    missing = expected.join(present, present.columns, "left_anti")
     return with_member_name(missing, members).select(
         "session_id", "member", "member_name", F.lit(layout.modality).alias("modality"), "kind"
     )

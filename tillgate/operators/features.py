@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate import schemas, storage
-from tillgate.functions.columns import named
+from tillgate.functions.columns import quoted
 from tillgate.operators import cleaning, encoding, merging, ranking
 from tillgate.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING
 from tillgate.session import run_concurrently
@@ -172,10 +172,8 @@ def customer_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame
 def align(df: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return ``keep`` and then ``inputs`` as doubles, matched by exact name; absent ones are 0."""
     present = set(df.columns)
-    aligned = [
-        (named(name) if name in present else F.lit(0)).cast("double").alias(name) for name in inputs
-    ]
-    return df.select(*map(named, keep), *aligned)
+    aligned = (f"double({quoted(name) if name in present else 0}) {quoted(name)}" for name in inputs)
+    return df.selectExpr(*map(quoted, keep), *aligned)
 
 
 def product_examples(features: DataFrame) -> DataFrame:

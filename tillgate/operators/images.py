@@ -131,5 +131,4 @@ def face_vectors(pictures: DataFrame, augmentations: Sequence[str] = ("original"
 
 def face_features(pictures: DataFrame, augmentations: Sequence[str] = ("original",)) -> DataFrame:
     """Return ``face_vectors`` with one column per feature."""
-    vectors = face_vectors(pictures, augmentations)
-    return vectors.select("*", *widen(F.col("face_vector"), FACE_INPUTS)).drop("face_vector")
+    return widen(face_vectors(pictures, augmentations), "face_vector", FACE_INPUTS)

@@ -57,7 +57,7 @@ def running_total(
     """
     rows = storage.snapshot(summary)
     if rows.isLocal():
-        return rows.withColumns(_totals(groups, order, weight))
+        return rows.coalesce(1).withColumns(_totals(groups, order, weight))
     ranges = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     stored = storage.materialize(ranges)
     return sliced_running_total(stored, groups, F.col("_range"), order, weight).drop("_range")

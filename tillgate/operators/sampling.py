@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate import storage
-from tillgate.functions.columns import named
+from tillgate.functions.columns import quoted
 from tillgate.operators import ranking
 
 SEED = 42
@@ -23,12 +23,12 @@ COPIES_PER_BLOCK = 10_000
 
 def _fingerprint(df: DataFrame, seed: int, purpose: str) -> Column:
     """Hash a row. The hash skips nulls, so where they stand is hashed as well."""
-    cells = [named(name) for name in sorted(df.columns)]
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *cells, *(cell.isNull() for cell in cells))
+    cells = [quoted(name) for name in sorted(df.columns)]
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *cells, *map(F.isnull, cells))
 
 
 def _count_copies(df: DataFrame) -> DataFrame:
-    counted = df.groupBy(*map(named, df.columns)).agg(F.count("*").alias("_copies"))
+    counted = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
     return storage.materialize(counted)
 
 
@@ -116,7 +116,7 @@ def stratified_split(df: DataFrame, label: str, test_share: float, seed: int = S
     ranked, sizes = _shuffle_classes(df, label, seed, "split")
     split = F.when(F.col("rows_before") < F.col("_quota"), "test").otherwise("train")
     return _for_each_class(ranked, _test_quotas(sizes, test_share), label).select(
-        *map(named, df.columns), split.alias("split")
+        *map(quoted, df.columns), split.alias("split")
     )
 
 
@@ -140,7 +140,7 @@ def stratified_folds(df: DataFrame, label: str, folds: int = 5, seed: int = SEED
     ranked, sizes = _shuffle_classes(df, label, seed, "folds")
     starts = sizes.select("_class", F.col("rows_before").alias("_start"))
     fold = ((F.col("_start") + F.col("rows_before")) % folds).cast("int")
-    return _for_each_class(ranked, starts, label).select(*map(named, df.columns), fold.alias("fold"))
+    return _for_each_class(ranked, starts, label).select(*map(quoted, df.columns), fold.alias("fold"))
 
 
 def seeded_sample(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:

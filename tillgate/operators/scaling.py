@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate import storage
-from tillgate.functions.columns import named
+from tillgate.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, inputs: Sequence[str]) -> Scaler:
         """Measure all inputs in one pass."""
-        vector = F.array(*(named(name).cast("double") for name in inputs))
+        vector = F.array(*(F.expr(f"double({quoted(name)})") for name in inputs))
         # Merging partial moments leaves rounding dust, so constancy is read from the extremes.
         constant = F.min("value") == F.max("value")
         measured = (
@@ -56,8 +56,8 @@ class Scaler:
         present = set(df.columns)
         scaled = {}
         for name, mean, deviation in zip(self.inputs, self.means, self.deviations, strict=True):
-            value = named(name).cast("double") if name in present else F.lit(0.0)
-            scaled[name] = (value - mean) / (deviation or 1.0)
+            value = f"double({quoted(name) if name in present else 0})"
+            scaled[name] = F.expr(f"({value} - double('{mean}')) / double('{deviation or 1.0}')")
         return scaled
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -15,6 +15,14 @@ from tillgate.session import run_concurrently
 from tillgate.sources.tables import literal_table, read_table, spread
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "clean_profiles",
+    "clean_transactions",
+    "csv_round_trip",
+    "customer_features",
+    "merge_profiles",
+]
+
 logger = logging.getLogger(__name__)
 
 FEATURE_TABLE_NAME = "customer_features"

@@ -29,6 +29,16 @@ from tillgate.sources.pictures import decode_pictures
 from tillgate.sources.tables import read_table, spread
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "audio_features",
+    "first_per_member",
+    "image_features",
+    "jpeg_image_features",
+    "missing_media",
+    "probe_features",
+    "variant_counts",
+]
+
 
 def _missing(spark: SparkSession, data_dir: str, layout: MediaLayout) -> DataFrame:
     names = ("capture_sessions", "members", layout.table)

@@ -16,6 +16,20 @@ from tillgate.session import run_concurrently
 from tillgate.sources.tables import read_table, spread
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "approx_describe",
+    "approx_distinct_counts",
+    "box_stats",
+    "corr_matrix",
+    "customer_eda_report",
+    "describe_numeric",
+    "group_mean",
+    "histogram",
+    "preview_rows",
+    "seeded_sample",
+    "value_counts",
+]
+
 MAIN_NUMBERS = (
     "engagement_score",
     "purchase_interest_score",

@@ -9,6 +9,14 @@ from tillgate.models.training import PRODUCT_MODEL
 from tillgate.operators import evaluation
 from tillgate.sources.tables import read_table
 
+__all__ = [
+    "class_report",
+    "confusion_matrix",
+    "metrics_summary",
+    "predict_confidence",
+    "select_best_model",
+]
+
 MODEL_KEYS = ("run_name", "model_name")
 
 

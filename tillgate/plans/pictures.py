@@ -12,6 +12,15 @@ from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, read_media
 from tillgate.sources.pictures import PICTURE, scan_pictures, usable_pictures
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "color_histogram",
+    "image_augment",
+    "image_resize",
+    "image_scan",
+    "jpeg_scan",
+    "pixel_stats",
+]
+
 _SCAN_COLUMNS = ("member", "expression", "status", "height", "width")
 
 

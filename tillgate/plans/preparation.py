@@ -17,6 +17,19 @@ from tillgate.sources.tables import read_table, write_table
 from tillgate.models.training import FACE_MODEL, FOLDS, PRODUCT_MODEL, hold_out
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "align_features",
+    "encode_with_saved_labels",
+    "grouped_split",
+    "label_dictionary",
+    "latest_customer_features",
+    "one_hot",
+    "select_features",
+    "standard_scale",
+    "stratified_folds",
+    "stratified_split",
+]
+
 _PROFILE_LABELS = {"social_media_platform": "platform", "review_sentiment": "sentiment"}
 _DICTIONARY = "label_dictionary"
 

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from tillgate.operators import features, merging, profiling, validation
 from tillgate.plans.customers import raw_tables
 
+__all__ = [
+    "duplicate_count",
+    "merge_fanout",
+    "null_profile",
+    "stage_counts",
+    "unmerged_rows",
+    "validate_merge",
+]
+
 
 def _stacked(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     return transactions.select(F.lit("customer_transactions").alias("table_name"), "*").unionByName(

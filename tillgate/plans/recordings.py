@@ -12,6 +12,21 @@ from tillgate.sources.media_files import VOICE_CLIPS, read_media
 from tillgate.sources.recordings import scan_recordings
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "audio_add_noise",
+    "audio_augment",
+    "audio_fix_length",
+    "audio_pitch_shift",
+    "audio_resample",
+    "audio_scan",
+    "audio_time_stretch",
+    "frame_energy",
+    "mel_spectrogram",
+    "mfcc_stats",
+    "spectral_shape",
+    "waveform_envelope",
+]
+
 _PITCHES = ("source_peak_hz", "peak_hz")
 
 

@@ -16,6 +16,8 @@ from tillgate.sources.tables import spread
 from tillgate.sources.versions import VersionedFolder
 from tillgate.workspace import Workspace
 
+__all__ = ["refresh_customer_features"]
+
 
 class CustomerFeatureStore:
     """A feature table that always equals one built from all applied loads at once.

@@ -1,0 +1,5 @@
+"""The refreshed feature table in DuckDB SQL: that of all loads taken together."""
+
+from tillgate.plans.customers_sql import CUSTOMER_FEATURES
+
+REFRESH_CUSTOMER_FEATURES = CUSTOMER_FEATURES

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tillgate import schemas, storage
 from tillgate.models import training
 from tillgate.models.boosting import GradientBoosting
-from tillgate.models.mllib import LogisticRegression, RandomForest
+from tillgate.models.forest import RandomForest
+from tillgate.models.logistic import LogisticRegression
 from tillgate.models.training import FACE_MODEL, PRODUCT_MODEL, VOICE_MODEL, ModelSpec, TrainedModel
 from tillgate.operators import evaluation, features
 from tillgate.operators.enrolment import AUDIO_FEATURES, IMAGE_FEATURES, MediaFeatures
@@ -28,6 +29,17 @@ from tillgate.sources.media_files import read_media
 from tillgate.sources.tables import has_table, literal_table, read_table
 from tillgate.workspace import Workspace
 
+__all__ = [
+    "cross_validate",
+    "product_gradient_boosting",
+    "product_logistic_regression",
+    "product_random_forest",
+    "train_all_models",
+    "train_face_model",
+    "train_product_model",
+    "train_voice_model",
+]
+
 logger = logging.getLogger(__name__)
 
 _VOICE_PREDICTIONS = schemas.table(

@@ -21,6 +21,8 @@ from tillgate.storage import ScratchTable
 from tillgate.streaming.sinks import KeyedTable, append_batch, run_stream
 from tillgate.workspace import Workspace
 
+__all__ = ["stream_audio_features", "stream_image_features"]
+
 _BOOKKEEPING = schemas.table(session_id=LONG, uploaded_at=TIMESTAMP, variant=STRING)
 
 

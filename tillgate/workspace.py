@@ -27,17 +27,21 @@ class Workspace:
         """Return the place of a name in ``features``, ``models``, ``tables`` or another area."""
         return f"{self.root}/{area}/{name}"
 
+    def store(self, area: str, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as Parquet and return the stored table."""
+        return tables.write_table(df, self.path(area, name))
+
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a result as Parquet and return the stored table."""
-        return tables.write_table(df, self.path("tables", name))
+        """Store the rows that a job made and return the stored table."""
+        return self.store("tables", name, df)
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Store figures about a run and return the stored table."""
-        return tables.write_table(df, self.path("reports", name))
+        return self.store("reports", name, df)
 
     def quarantine(self, name: str, df: DataFrame) -> DataFrame:
         """Store the rows that a job set aside and return the stored table."""
-        return tables.write_table(df, self.path("quarantine", name))
+        return self.store("quarantine", name, df)
 
     def read(self, area: str, name: str) -> DataFrame:
         """Read a stored Parquet table."""
