@@ -7,6 +7,13 @@ import pytest
 
 from tillgate.session import build_session
 
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xmn400m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=256m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +21,11 @@ def spark(tmp_path_factory):
         "tillgate-tests",
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # The tests run thousands of tiny jobs, which gain nothing from large memory pages or
+            # from the optimising compiler.
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows any accidental shift of the zone-less timestamps.

@@ -41,7 +41,7 @@ def _in_order(table):
     """Sort by the exact columns first, so that rounding noise cannot reorder rows."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rough = [pc.round(column, 7) for column in table.columns if pa.types.is_floating(column.type)]
-    keys = pa.table({str(n): column for n, column in enumerate(exact + rough)})
+    keys = pa.table({str(n): column for n, column in enumerate(exact + rough + table.columns)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 

@@ -37,7 +37,7 @@ from tillgate.storage import ScratchTable
 # is then exact, so the model does not depend on the order or partitioning of the rows.
 _GRADIENT_UNITS = 2**14
 _BLOCK_ROWS = 2**10
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 500_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4_000, 500_000
 # The most partial sums that one place adds up.
 MAX_FAN_IN = 64
 # The rows' scores are brought up to date, and their lineage cut, after this many stages.
@@ -135,7 +135,7 @@ def _pack(examples: Examples, models: int) -> DataFrame:
                 yield _Block(labels, folds, as_matrix(rows["features"]).T, scores).packed()
 
     even_share = math.ceil(examples.count() / examples.rows.sparkSession.sparkContext.defaultParallelism)
-    rows_per_task = min(max(even_share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+    rows_per_task = min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
     return examples.dealt(rows_per_task).mapInArrow(pack, _BLOCK_TABLE)
 
 

@@ -11,7 +11,6 @@ top left. Palettes are looked up, grey is copied to all channels and alpha is dr
 from __future__ import annotations
 
 import threading
-import weakref
 from importlib import resources
 from uuid import uuid4
 
@@ -26,22 +25,16 @@ PICTURE = schemas.table(height=INT, width=INT, pixels=BINARY)
 
 _FUNCTION = "tillgate_decode_picture"
 
-# The first bytes of every PNG file, and its closing chunk with length and checksum.
-_PNG_START = b"\x89PNG"
-_PNG_END = b"\x00\x00\x00\x00IEND\xae\x42\x60\x82"
-
-_registered_in: weakref.WeakSet[SparkSession] = weakref.WeakSet()
+# Set once the function is registered. A stream's copy of the session inherits both.
+_JAR_SETTING = "spark.tillgate.pictureDecoder.jar"
 _registering = threading.Lock()
 
 
 def decode_pictures(df: DataFrame, content: Column) -> DataFrame:
     """Add ``height``, ``width`` and ``pixels``, all null where ``content`` is no intact picture."""
     _register_decoder(df.sparkSession)
-    # The PNG reader stops at the last pixel and would not notice a cut behind it.
-    cut_off = F.startswith(content, F.lit(_PNG_START)) & ~F.contains(content, F.lit(_PNG_END))
-    picture = F.call_function(_FUNCTION, F.when(~cut_off, content))
     # As a generator, the call is not repeated inside the filters that follow it.
-    return df.select("*", F.inline_outer(F.array(picture)))
+    return df.select("*", F.inline_outer(F.array(F.call_function(_FUNCTION, content))))
 
 
 def scan_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
@@ -62,7 +55,7 @@ def usable_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
 def _register_decoder(spark: SparkSession) -> None:
     """Compile the decoder, hand it to the executors and name it, once per session."""
     with _registering:
-        if spark in _registered_in:
+        if spark.conf.get(_JAR_SETTING, None):
             return
         compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
         compiler.cook(resources.files(__package__).joinpath("PictureDecoder.java").read_text())
@@ -74,4 +67,4 @@ def _register_decoder(spark: SparkSession) -> None:
         decoder = compiler.getClassLoader().loadClass("tillgate.PictureDecoder").newInstance()
         session = spark._jsparkSession
         session.udf().register(_FUNCTION, decoder, session.parseDataType(PICTURE.json()))
-        _registered_in.add(spark)
+        spark.conf.set(_JAR_SETTING, jar)
