@@ -74,7 +74,9 @@ def jpeg(blocks):
         (0xC4, bytes([0x10, 1] + [0] * 15 + [0])),
         (0xDA, bytes([channels]) + b"".join(bytes([n, 0]) for n in components) + b"\x00\x3f\x00"),
     ]
-    head = b"".join(struct.pack(">BBH", 0xFF, kind, len(data) + 2) + data for kind, data in segments)
+    head = b"".join(
+        struct.pack(">BBH", 0xFF, kind, len(data) + 2) + data for kind, data in segments
+    )
     scan = int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\x00")
     return b"\xff\xd8" + head + scan + b"\xff\xd9"
 
@@ -111,7 +113,7 @@ def _sheet(rows):
 
 
 def xlsx(rows, shared=()):
-    """Encode rows of numbers, texts, None or (cell type, XML) on a first tab that is stored last."""
+    """Encode rows of numbers, texts, None or (cell type, XML) on a first tab stored last."""
     items = "".join(f"<si>{item}</si>" for item in shared)
     parts = {
         "xl/worksheets/sheet1.xml": _sheet([["notes"], ["not the data"]]),

@@ -56,7 +56,8 @@ def run_dir(spark, sample_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def decisions(spark, run_dir):
-    return Workspace(spark, run_dir).read("tables", "login_decisions").drop("voice_bypassed").toArrow()
+    stored = Workspace(spark, run_dir).read("tables", "login_decisions")
+    return stored.drop("voice_bypassed").toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,9 @@ def test_stored_reports_describe_the_held_out_predictions(spark, run_dir, model)
     cells = workspace.read("reports", f"{model}_confusion_matrix").where("row_count > 0").collect()
 
     assert metrics.test_rows == len(held_out) == -(-3 * len(predictions) // 10)
-    assert metrics.accuracy == pytest.approx(np.mean([r.member == r.predicted_member for r in held_out]))
+    assert metrics.accuracy == pytest.approx(
+        np.mean([r.member == r.predicted_member for r in held_out])
+    )
     losses = [-np.log(max(row.true_probability, 1e-15)) for row in held_out]
     assert metrics.log_loss == pytest.approx(np.mean(losses))
     assert {cell[1:3]: cell.row_count for cell in cells} == Counter(
@@ -96,8 +99,12 @@ def test_stored_reports_describe_the_held_out_predictions(spark, run_dir, model)
     )
 
 
-def test_each_login_gets_the_first_reason_that_applies(spark, sample_dir, decisions, recommendations):
-    customer_of = {m["member_id"]: m["customer_id"] for m in stored_rows(sample_dir, "members").to_pylist()}
+def test_each_login_gets_the_first_reason_that_applies(
+    spark, sample_dir, decisions, recommendations
+):
+    customer_of = {
+        m["member_id"]: m["customer_id"] for m in stored_rows(sample_dir, "members").to_pylist()
+    }
     readable = Counter(row[:2] for row in enrolment.probe_features(spark, sample_dir).collect())
     assert {(modality, n) for (_, modality), n in readable.items()} == {("face", 54), ("voice", 32)}
 
@@ -160,7 +167,9 @@ def test_the_command_line_decides_one_member(spark, sample_dir, run_dir, decisio
     assert cli.main(["authenticate_and_recommend", *locations, "--member", member]) == 0
 
     saved = Workspace(spark, run_dir).read("results", "authenticate_and_recommend")
-    assert_same_rows(saved, spark.createDataFrame(decisions).where(F.col("claimed_member") == member))
+    assert_same_rows(
+        saved, spark.createDataFrame(decisions).where(F.col("claimed_member") == member)
+    )
 
 
 def test_most_customers_are_offered_their_latest_category(sample_dir, recommendations):
@@ -199,14 +208,18 @@ def small_models(monkeypatch):
     candidates = (forest, GradientBoosting(stages=8), LogisticRegression(max_iterations=10))
     for module in (training, scoring):
         monkeypatch.setattr(module, "FACE_MODEL", replace(module.FACE_MODEL, candidates=(forest,)))
-    monkeypatch.setattr(training, "PRODUCT_MODEL", replace(training.PRODUCT_MODEL, candidates=candidates))
+    monkeypatch.setattr(
+        training, "PRODUCT_MODEL", replace(training.PRODUCT_MODEL, candidates=candidates)
+    )
 
 
 def test_a_reloaded_face_bundle_scores_the_same(spark, tiny_dir, small_models):
     assert {row.same for row in scoring.model_store(spark, tiny_dir).collect()} == {True}
 
 
-def test_training_goes_on_without_recordings(spark, tiny_dir, data_dir, output_dir, small_models, caplog):
+def test_training_goes_on_without_recordings(
+    spark, tiny_dir, data_dir, output_dir, small_models, caplog
+):
     for name in ("face_images", "customer_transactions", "social_profiles"):
         add_rows(data_dir, name, stored_rows(tiny_dir, name))
 
@@ -227,7 +240,9 @@ def test_cross_validation_lists_every_candidate_and_fold(spark, tiny_dir, small_
     assert sum(row.fold_rows for row in rows.values()) == 3 * (3 * total // 4)
     assert sum(row.is_best for row in rows.values()) == 5
     for (candidate, _), row in rows.items():
-        accuracies = [rows[candidate, n].correct_rows / rows[candidate, n].fold_rows for n in range(5)]
+        accuracies = [
+            rows[candidate, n].correct_rows / rows[candidate, n].fold_rows for n in range(5)
+        ]
         assert row[5:7] == pytest.approx((np.mean(accuracies), np.std(accuracies)))
 
 

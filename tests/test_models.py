@@ -35,7 +35,9 @@ def rows(spark):
     points = spark.range(1200).selectExpr(
         "id", "sin(id) x", "1000 * sin(id * 2.3) y", "sin(id * id) noise", "0.1D constant"
     )
-    return points.selectExpr("*", "CASE WHEN x > 0.4 THEN 'b' WHEN y > 0 THEN 'B' ELSE 'a' END kind")
+    return points.selectExpr(
+        "*", "CASE WHEN x > 0.4 THEN 'b' WHEN y > 0 THEN 'B' ELSE 'a' END kind"
+    )
 
 
 @pytest.fixture(scope="module", params=LEARNERS, ids=lambda learner: learner.name)
@@ -151,10 +153,14 @@ def test_every_boosted_leaf_is_the_newton_step_of_its_rows(rows):
             tree, leaf = model.trees.part((stage, label)), np.zeros(len(data), int)
             for level in range(3):
                 node = 2**level - 1 + leaf
-                leaf += 2**level * (values[range(len(data)), tree.inputs[node]] > tree.thresholds[node])
+                leaf += 2**level * (
+                    values[range(len(data)), tree.inputs[node]] > tree.thresholds[node]
+                )
             slope = np.bincount(leaf, (truth - chance)[:, label], 8)
             curvature = np.bincount(leaf, (chance * (1 - chance))[:, label], 8)
-            np.testing.assert_allclose(tree.leaves, 0.5 * 2 / 3 * slope / (curvature + 1), atol=2e-3)
+            np.testing.assert_allclose(
+                tree.leaves, 0.5 * 2 / 3 * slope / (curvature + 1), atol=2e-3
+            )
             scores[:, label] += tree.leaves[leaf]
 
 
@@ -191,7 +197,9 @@ def test_logistic_coefficients_reach_the_minimum_of_their_objective(spark, tiny_
     fitted = by_key(product_logistic_regression(spark, tiny_dir), "product_category", "term")
 
     terms = ("intercept", *PRODUCT_INPUTS)
-    found = best = np.array([fitted[name, term].coefficient for name in categories for term in terms])
+    found = best = np.array(
+        [fitted[name, term].coefficient for name in categories for term in terms]
+    )
     for _ in range(8):
         p = chances(best)
         slope = ((p - truth).T @ design).ravel() + best * penalised

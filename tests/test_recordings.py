@@ -94,7 +94,9 @@ def uploads(tmp_path_factory):
     # Uploads get earlier in pairs, so that unusable files are the earliest and usable ones tie.
     times = [START - timedelta(minutes=n // 2) for n in range(len(files))]
     add_rows(folder, "voice_clips", [(n, 1, p, times[n], c) for n, (p, c) in enumerate(files)])
-    add_rows(folder, "face_images", [(1, 1, "images/x/smiling.bmp", START, png(noise_picture(2, 2)))])
+    add_rows(
+        folder, "face_images", [(1, 1, "images/x/smiling.bmp", START, png(noise_picture(2, 2)))]
+    )
     add_rows(folder, "members", MEMBERS)
     add_rows(folder, "capture_sessions", [(1, "member_1", START, None)])
     return folder
@@ -116,10 +118,11 @@ def test_scan_decodes_exactly_and_flags_the_rest(spark, uploads, output_dir):
 
 def test_scan_reads_a_folder_tree(spark, data_dir, tmp_path):
     files = {PATH: wav(hiss(10)), "audio/member_1/test.wav": wav(hiss(10))}
+    tree = write_tree(tmp_path / "tree", files)
 
-    rows = recordings.audio_scan(spark, data_dir, tree=write_tree(tmp_path / "tree", files)).collect()
+    found = {row[1:4] for row in recordings.audio_scan(spark, data_dir, tree=tree).collect()}
 
-    assert {row[1:4] for row in rows} == {("member_1", "yes_approve", "ok"), (None, None, "ignored")}
+    assert found == {("member_1", "yes_approve", "ok"), (None, None, "ignored")}
 
 
 @pytest.mark.parametrize(
@@ -138,7 +141,9 @@ def test_summaries_equal_their_frame_by_frame_version(spark, uploads, job):
     rows = sorted(job(spark, uploads).collect())
 
     for number, (row, (signal, rate)) in enumerate(zip(rows, MONO, strict=True)):
-        known = slow_features(signal, rate) | {"clip_id": number, "n_frames": 1 + len(signal) // 512}
+        known = slow_features(signal, rate) | {
+            "clip_id": number, "n_frames": 1 + len(signal) // 512
+        }
         assert row.asDict() == pytest.approx({name: known[name] for name in row.asDict()}, abs=1e-7)
 
 
@@ -303,4 +308,6 @@ def test_variant_counts_cover_both_modalities(spark, uploads):
 
 
 def test_captions_come_from_the_paths(spark, uploads):
-    assert {row[1:] for row in steps.clean_labels(spark, uploads).collect()} == {("1", "Yes Approve")}
+    captions = steps.clean_labels(spark, uploads).collect()
+
+    assert {row[1:] for row in captions} == {("1", "Yes Approve")}

@@ -103,8 +103,8 @@ def test_only_a_later_readable_upload_replaces_the_features(
     files = read_table(spark, data_dir, layout.table).where(f"{layout.id_column} IN (2, 4, 5, 7)")
     members = read_table(spark, data_dir, "members")
     assert_same_rows(current, features.rows(features.measure(files), members, "session_id"))
-    [rejected] = Workspace(spark, output_dir).read("quarantine", f"streamed_{layout.table}").collect()
-    assert rejected[layout.id_column] == 8
+    rejected = Workspace(spark, output_dir).read("quarantine", f"streamed_{layout.table}")
+    assert rejected.select(layout.id_column).collect() == [(8,)]
 
 
 def test_small_changes_do_not_rewrite_a_large_table(spark, output_dir, monkeypatch):

@@ -65,5 +65,5 @@ def without_remark(label: Column) -> Column:
 
 def widen(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
     """Replace an array column by one column per name."""
-    cells = (f"{quoted(vector)}[{position}] AS {quoted(name)}" for position, name in enumerate(names))
+    cells = (f"{quoted(vector)}[{n}] AS {quoted(name)}" for n, name in enumerate(names))
     return df.selectExpr("*", *cells).drop(vector)

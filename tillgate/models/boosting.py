@@ -22,7 +22,6 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate import schemas
@@ -50,7 +49,11 @@ _THRESHOLDS_PER_INPUT, _THRESHOLDS_PER_SCAN = 256, 16
 _LEAF_PENALTY = 1.0
 
 _TREE_TABLE = schemas.table(
-    stage=INT, label=INT, inputs=ArrayType(INT), thresholds=ArrayType(DOUBLE), leaves=ArrayType(DOUBLE)
+    stage=INT,
+    label=INT,
+    inputs=ArrayType(INT),
+    thresholds=ArrayType(DOUBLE),
+    leaves=ArrayType(DOUBLE),
 )
 
 
@@ -115,9 +118,11 @@ class _Block(NamedTuple):
     def unpack(cls, batches: Iterable[pa.RecordBatch], classes: int) -> Iterator[_Block]:
         for batch in batches:
             for cells in zip(*batch.columns):
-                labels, folds, values, scores = (np.frombuffer(c.as_py(), np.float32) for c in cells)
-                rows = len(labels)
-                yield cls(labels, folds, values.reshape(-1, rows), scores.reshape(-1, classes, rows))
+                flat = cls(*(np.frombuffer(cell.as_py(), np.float32) for cell in cells))
+                yield flat._replace(
+                    values=flat.values.reshape(-1, len(flat.labels)),
+                    scores=flat.scores.reshape(-1, classes, len(flat.labels)),
+                )
 
 
 _BLOCK_TABLE = schemas.table(**dict.fromkeys(_Block._fields, BINARY))
@@ -134,7 +139,8 @@ def _pack(examples: Examples, models: int) -> DataFrame:
                 scores = np.zeros((models, classes, rows.num_rows))
                 yield _Block(labels, folds, as_matrix(rows["features"]).T, scores).packed()
 
-    even_share = math.ceil(examples.count() / examples.rows.sparkSession.sparkContext.defaultParallelism)
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    even_share = math.ceil(examples.count() / cores)
     rows_per_task = min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
     return examples.dealt(rows_per_task).mapInArrow(pack, _BLOCK_TABLE)
 

@@ -46,10 +46,8 @@ class ModelBundle:
             .withColumn("features", F.when(F.col("_complete"), inputs).otherwise(blank))
         )
         labels, chances = F.lit(self.labels), F.col("probabilities")
-        results = {
-            class_as: F.get(labels, F.array_position(chances, F.array_max(chances)).cast("int") - 1),
-            confidence_as: F.array_max(chances),
-        }
+        best = F.array_position(chances, F.array_max(chances)).cast("int") - 1
+        results = {class_as: F.get(labels, best), confidence_as: F.array_max(chances)}
         if true_class:
             code = F.array_position(labels, F.col(true_class)).cast("int") - 1
             results["true_probability"] = F.coalesce(F.get(chances, code), F.lit(0.0))

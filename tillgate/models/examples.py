@@ -19,7 +19,7 @@ from tillgate.errors import TrainingError
 from tillgate.operators import sampling
 from tillgate.operators.scaling import Scaler
 from tillgate.schemas import DOUBLE
-from tillgate.session import ship_package
+from tillgate.session import run_concurrently, ship_package
 
 # A model holds numbers per class in every leaf, so it scales in rows but not in classes.
 MAX_CLASSES = 1000
@@ -39,24 +39,33 @@ class Examples:
 
     @classmethod
     def prepare(cls, df: DataFrame, label: str, inputs: Sequence[str]) -> Examples:
-        """Fit labels and scaling on the complete rows of ``df``, keeping its ``fold`` if any."""
-        fold = F.col("fold") if "fold" in df.columns else F.lit(0)
-        complete = df.select(F.col(label).alias("_class"), fold.alias("fold"), *inputs).dropna()
-        ticketed = sampling.with_tickets(complete)
-        classes = ticketed.select("_class").distinct().limit(MAX_CLASSES + 1).collect()
+        """Fit labels and scaling on the complete rows, keeping any ``fold`` and ``ticket``."""
+        given = [name for name in ("fold", "ticket") if name in df.columns]
+        complete = df.select(F.col(label).alias("_class"), *given, *inputs).dropna()
+        if "ticket" not in given:
+            complete = sampling.with_tickets(complete)
+        if "fold" not in given:
+            complete = complete.withColumn("fold", F.lit(0))
+        classes, folds, scaler = run_concurrently(
+            df.sparkSession,
+            [
+                complete.select("_class").distinct().limit(MAX_CLASSES + 1).collect,
+                complete.groupBy("fold").count().collect,
+                lambda: Scaler.fit(complete, inputs).rounded(),
+            ],
+        )
         if not classes:
             raise TrainingError(f"There are no complete training rows to learn {label} from.")
         if len(classes) > MAX_CLASSES:
             raise TrainingError(f"{label} has more than {MAX_CLASSES} classes.")
         labels = sorted(row[0] for row in classes)
-        scaler = Scaler.fit(ticketed, inputs).rounded()
-        rows = ticketed.select(
+        rows = complete.select(
             (F.array_position(F.lit(labels), F.col("_class")) - 1).cast("int").alias("label"),
-            F.array(*scaler.scaled_inputs(ticketed).values()).alias("features"),
+            F.array(*scaler.scaled_inputs(complete).values()).alias("features"),
             "fold",
             "ticket",
         )
-        return cls(rows, labels, scaler, dict(ticketed.groupBy("fold").count().collect()))
+        return cls(rows, labels, scaler, dict(folds))
 
     def count(self, held_out: int = NO_FOLD) -> int:
         """Return the number of rows outside a fold."""
@@ -91,7 +100,9 @@ def as_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1)
 
 
-def with_batch_probabilities(df: DataFrame, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def with_batch_probabilities(
+    df: DataFrame, predict: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
     """Add ``probabilities`` from a function that maps (row, input) to (row, class)."""
     ship_package(df.sparkSession)
 

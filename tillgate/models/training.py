@@ -107,10 +107,15 @@ class TrainedModel:
         )
 
 
-def hold_out(rows: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Pick a model's columns by name and split the rows into ``train`` and ``test``."""
-    picked = rows.select(*spec.keys, spec.label, *spec.inputs)
-    return sampling.stratified_split(picked, spec.label, spec.test_share)
+def hold_out(rows: DataFrame, spec: ModelSpec, with_inputs: bool = True) -> DataFrame:
+    """Pick a model's columns by name, and add each row's ``ticket`` and ``split``.
+
+    Leaving the inputs out makes this cheaper and gives the same split.
+    """
+    labelled = (*spec.keys, spec.label)
+    picked = rows.select(*labelled, *spec.inputs)
+    ticketed = sampling.with_tickets(picked, keep=picked.columns if with_inputs else labelled)
+    return sampling.split_by_ticket(ticketed, spec.label, spec.test_share)
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -140,13 +145,13 @@ def _accuracy(bundle: ModelBundle, unseen: DataFrame, spec: ModelSpec) -> DataFr
 def cross_validate(
     rows: DataFrame, spec: ModelSpec, folds: int = FOLDS, refit: bool = False
 ) -> Comparison:
-    """Let every candidate predict each of the same stratified folds from the other folds.
+    """Let every candidate predict each stratified fold of ``training_rows`` from the others.
 
     With ``refit``, the winner is also fitted on all rows. That fit is announced to every learner
     as its last, so one that fits its models together gets it nearly free, and the others skip it
     unless they win.
     """
-    folded = storage.materialize(sampling.stratified_folds(rows, spec.label, folds))
+    folded = storage.materialize(sampling.folds_by_ticket(rows, spec.label, folds))
     examples = Examples.prepare(folded, spec.label, spec.inputs)
     filled = sorted(examples.rows_per_fold)
     if len(filled) < 2:
@@ -174,7 +179,7 @@ def cross_validate(
 
 def train(rows: DataFrame, spec: ModelSpec) -> TrainedModel:
     """Hold rows out, choose among the candidates on the rest, and fit the winner on the rest."""
-    split = storage.materialize(hold_out(rows, spec))
+    split = hold_out(rows, spec)
     training = training_rows(split)
     if len(spec.candidates) == 1:
         return TrainedModel(spec, fit(training, spec.label, spec.inputs, *spec.candidates), split)

@@ -41,7 +41,13 @@ ROLLOFF = ("spectral_rolloff_mean", "spectral_rolloff_std")
 LOUDNESS = ("rms_energy_mean", "rms_energy_std")
 VOICE_INPUTS = (*MFCC, *ROLLOFF, *LOUDNESS, "zcr_mean", "spectral_centroid_mean")
 
-_NEW_CLIP = {"sample_rate": INT, "n_samples": LONG, "rms": DOUBLE, "peak": DOUBLE, "samples": SAMPLES}
+_NEW_CLIP = {
+    "sample_rate": INT,
+    "n_samples": LONG,
+    "rms": DOUBLE,
+    "peak": DOUBLE,
+    "samples": SAMPLES,
+}
 _PITCHES = {"source_peak_hz": DOUBLE, "peak_hz": DOUBLE}
 
 
@@ -200,7 +206,9 @@ def waveform_envelope(clips: DataFrame, block_size: int = 512) -> DataFrame:
 def mfcc_stats(clips: DataFrame) -> DataFrame:
     """Replace each clip by the mean and deviation of 13 cepstral coefficients: its timbre."""
     return _per_clip(
-        clips, lambda samples, rate: [spectra.mfcc_stats(samples, rate)], dict.fromkeys(MFCC, DOUBLE)
+        clips,
+        lambda samples, rate: [spectra.mfcc_stats(samples, rate)],
+        dict.fromkeys(MFCC, DOUBLE),
     )
 
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillgate import storage
 from tillgate.errors import ValidationError
 from tillgate.operators import ranking
 
@@ -21,7 +22,7 @@ MAX_INDICATOR_COLUMNS = 1000
 def fit_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the distinct non-null values of each text column from 0 in code point order."""
     values = df.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-    return ranking.number_rows(values, ["column_name"], ["value"], "code", start=0)
+    return storage.snapshot(ranking.number_rows(values, ["column_name"], ["value"], "code", 0))
 
 
 def _entries(dictionary: DataFrame, column: str, value_as: str, code_as: str) -> DataFrame:

@@ -86,6 +86,7 @@ class FeatureFit:
     @classmethod
     def from_summary(cls, summary: DataFrame, rating_median: float | None) -> FeatureFit:
         """Derive the fit from the ``label_summary`` of the merged rows, or of all their parts."""
+        summary = storage.snapshot(summary)
         latest, dictionary = run_concurrently(
             summary.sparkSession,
             [
@@ -172,7 +173,9 @@ def customer_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame
 def align(df: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return ``keep`` and then ``inputs`` as doubles, matched by exact name; absent ones are 0."""
     present = set(df.columns)
-    aligned = (f"double({quoted(name) if name in present else 0}) {quoted(name)}" for name in inputs)
+    aligned = (
+        f"double({quoted(name) if name in present else 0}) {quoted(name)}" for name in inputs
+    )
     return df.selectExpr(*map(quoted, keep), *aligned)
 
 

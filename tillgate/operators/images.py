@@ -65,7 +65,8 @@ def resize(pictures: DataFrame, size: int = pixels.FACE_SIZE) -> DataFrame:
 
     def scale(planes: np.ndarray) -> Iterator[tuple]:
         scaled = pixels.resize(planes, size)
-        measures = *scaled.mean(axis=(1, 2)), pixels.roughness(scaled, 2), pixels.roughness(scaled, 1)
+        across, down = pixels.roughness(scaled, axis=2), pixels.roughness(scaled, axis=1)
+        measures = *scaled.mean(axis=(1, 2)), across, down
         yield *planes.shape[1:], *measures, size, size, pixels.to_bytes(scaled)
 
     outputs = {

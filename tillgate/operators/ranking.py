@@ -1,7 +1,7 @@
 """Ranks, running totals and exact quantiles for groups too large for one task.
 
-A plain window sends a whole group to one task. Here a group is cut into ordered slices: each
-slice is ranked on its own, and only the slices' totals meet in one place.
+A plain window sends a whole group to one task. Here a group is cut into ordered ranges: each
+range is ranked on its own, and only the ranges' totals meet in one place.
 """
 
 from __future__ import annotations
@@ -25,25 +25,24 @@ def _totals(groups: Sequence[str], order: Sequence, weight: Column) -> dict[str,
     }
 
 
-def sliced_running_total(
-    df: DataFrame, groups: Sequence[str], slice_number: Column, order: Sequence, weight: Column
+def _totals_by_range(
+    rows: DataFrame, groups: Sequence[str], order: Sequence, weight: Column
 ) -> DataFrame:
-    """Add ``rows_before``, the weight of a group's earlier rows, and its total ``group_rows``.
-
-    ``slice_number`` must never fall along ``order`` and take a bounded number of values.
-    """
-    sliced = df.withColumns({"_group": F.struct(*groups), "_slice": slice_number})
-    across = _totals(["_group"], ["_slice"], F.col("_weight"))
+    # Spark samples the bounds of the ranges, so they are stored before they are used twice.
+    ranged = storage.materialize(
+        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    ).withColumn("_group", F.struct(*groups))
+    across = _totals(["_group"], ["_range"], F.col("_weight"))
     offsets = (
-        sliced.groupBy("_group", "_slice")
+        ranged.groupBy("_group", "_range")
         .agg(F.sum(weight).alias("_weight"))
         .withColumns({"_offset": across["rows_before"], "group_rows": across["group_rows"]})
     )
-    within = _totals(["_group", "_slice"], order, weight)["rows_before"]
+    within = _totals(["_group", "_range"], order, weight)["rows_before"]
     return (
-        sliced.join(offsets, ["_group", "_slice"])
+        ranged.join(offsets, ["_group", "_range"])
         .withColumn("rows_before", F.col("_offset") + within)
-        .drop("_group", "_slice", "_weight", "_offset")
+        .select(*rows.columns, "rows_before", "group_rows")
     )
 
 
@@ -53,14 +52,12 @@ def running_total(
     """Add ``rows_before`` and ``group_rows`` to a summary of any size.
 
     ``order`` must tell the rows of a group apart. A summary checked to be small takes a plain
-    window; a larger one is cut into ranges, which are stored because Spark samples their bounds.
+    window; a larger one is cut into ranges.
     """
     rows = storage.snapshot(summary)
     if rows.isLocal():
         return rows.coalesce(1).withColumns(_totals(groups, order, weight))
-    ranges = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    stored = storage.materialize(ranges)
-    return sliced_running_total(stored, groups, F.col("_range"), order, weight).drop("_range")
+    return _totals_by_range(rows, groups, order, weight)
 
 
 def number_rows(

@@ -1,14 +1,19 @@
 """Repeatable random samples, splits and folds of exact size.
 
 Chance comes from a ``ticket``, a seeded hash of a row's content, and never from its place in the
-input. Results are therefore the same under any order, partitioning or task retry.
+input. Results are therefore the same under any order, partitioning or task retry. Rows are
+shuffled once, to tell equal ones apart. A class is then divided by looking up the tickets at the
+wanted ranks, without sorting it.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate import storage
@@ -21,89 +26,116 @@ SEED = 42
 COPIES_PER_BLOCK = 10_000
 
 
-def _fingerprint(df: DataFrame, seed: int, purpose: str) -> Column:
-    """Hash a row. The hash skips nulls, so where they stand is hashed as well."""
-    cells = [quoted(name) for name in sorted(df.columns)]
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *cells, *map(F.isnull, cells))
-
-
-def _count_copies(df: DataFrame) -> DataFrame:
-    counted = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
-    return storage.materialize(counted)
-
+def with_tickets(df: DataFrame, seed: int | str = SEED, keep: Sequence[str] = ()) -> DataFrame:
+    """Add a ``ticket``: a repeatable random bigint that differs even between equal rows.
 
-def _issue_tickets(counted: DataFrame, seed: int, purpose: str) -> DataFrame:
-    """Expand counted rows again, giving every copy its own ticket.
-
-    All but the first block of a much repeated row's copies are dealt out over the cluster.
+    All columns decide the ticket, but if ``keep`` names some, only those are moved and returned.
     """
-    copies, block = F.col("_copies"), F.col("_block")
-    fingerprinted = counted.withColumn("ticket", _fingerprint(counted.drop("_copies"), seed, purpose))
-    further_blocks = (
-        fingerprinted.where(copies > COPIES_PER_BLOCK)
-        .withColumn("_block", F.explode(F.sequence(F.lit(1), F.ceil(copies / COPIES_PER_BLOCK) - 1)))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "ticket", "_block")
-    )
-    first = block * COPIES_PER_BLOCK
-    numbers = F.sequence(first, F.least(first + COPIES_PER_BLOCK, copies) - 1)
+    cells = [quoted(name) for name in sorted(df.columns)]
+    # The hash skips nulls, so where they stand is hashed as well.
+    content = F.xxhash64(F.lit(str(seed)), *cells, *map(F.isnull, cells)).alias("ticket")
+    kept = [quoted(name) for name in keep or df.columns if name != "ticket"]
+    counted = storage.materialize(df.groupBy(*kept, content).agg(F.count("*").alias("_copies")))
+    first = F.col("_first")
+    numbers = F.sequence(first, F.least(first + COPIES_PER_BLOCK, "_copies") - 1)
     return (
-        fingerprinted.withColumn("_block", F.lit(0).cast("long"))
-        .unionByName(further_blocks)
+        _blocks_of_copies(counted)
         .withColumn("_copy", F.explode(numbers))
-        .withColumn("ticket", F.xxhash64("ticket", "_copy"))
-        .drop("_copies", "_block", "_copy")
+        .select(*kept, F.xxhash64("ticket", "_copy").alias("ticket"))
     )
 
 
-def with_tickets(df: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add a ``ticket``: a repeatable random bigint that differs even between equal rows."""
-    return _issue_tickets(_count_copies(df), seed, "order")
+def _blocks_of_copies(counted: DataFrame) -> DataFrame:
+    """Deal all but the first block of a much repeated row's copies out over the cluster."""
+    blocks = counted.withColumn("_first", F.lit(0).cast("long"))
+    repeated = counted.where(F.col("_copies") > COPIES_PER_BLOCK)
+    if repeated.isEmpty():
+        return blocks
+    step, tasks = F.lit(COPIES_PER_BLOCK), counted.sparkSession.sparkContext.defaultParallelism
+    further = repeated.withColumn("_first", F.explode(F.sequence(step, F.col("_copies") - 1, step)))
+    return blocks.unionByName(further.repartition(tasks, "ticket", "_first"))
 
 
-def _shuffle_classes(
-    df: DataFrame, label: str, seed: int, purpose: str
-) -> tuple[DataFrame, DataFrame]:
-    """Return the rows with a random rank ``rows_before`` in their class, and the class sizes."""
-    spark = df.sparkSession
-    counted = _count_copies(df)
-    sizes = counted.groupBy(F.col(label).alias("_class")).agg(F.sum("_copies").alias("_size"))
-    # Tickets are uniform, so their leading bits cut a class into even slices, a few per task.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_number = F.shiftright("ticket", 64 - (4 * tasks).bit_length())
-    ranked = ranking.sliced_running_total(
-        _issue_tickets(counted, seed, purpose), [label], slice_number, ["ticket"], F.lit(1)
+def _divide_classes(
+    ticketed: DataFrame, label: str, plan: Callable[[DataFrame], DataFrame], name: str
+) -> DataFrame:
+    """Add as ``name`` the part that each row falls into when its class is ordered by ticket.
+
+    ``plan`` maps the ``_size`` of each ``_class`` to each ``_part`` and the ``_rank`` at which it
+    starts. Of parts that start at the same rank, all but the one with the highest ``_order`` are
+    empty.
+    """
+    # Tickets are uniform, so their leading bits cut a class into even slices, many per task.
+    tasks = int(ticketed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_number = F.shiftright("ticket", 64 - (8 * tasks).bit_length())
+    rows = ticketed.withColumns({"_class": F.struct(label), "_slice": slice_number})
+    slices = storage.snapshot(rows.groupBy("_class", "_slice").agg(F.count("*").alias("_size")))
+    sizes = storage.snapshot(slices.groupBy("_class").agg(F.sum("_size").alias("_size")))
+    offset = F.col("_rank") - F.col("rows_before")
+    boundaries = storage.snapshot(
+        ranking.running_total(slices, ["_class"], ["_slice"], F.col("_size"))
+        .join(plan(sizes), "_class")
+        .where((offset >= 0) & (offset < F.col("_size")))
+        .select("_class", "_slice", "_order", "_part", offset.alias("_offset"))
     )
-    totalled = ranking.running_total(
-        sizes.withColumn("_label", F.lit(label)), ["_label"], ["_class"], F.col("_size")
+    place = F.row_number().over(Window.partitionBy("_class", "_order").orderBy("ticket")) - 1
+    starts = storage.snapshot(
+        rows.join(boundaries, ["_class", "_slice"])
+        .withColumn("_place", place)
+        .where(F.col("_place") == F.col("_offset"))
+        .groupBy("_class")
+        .agg(F.collect_list(F.struct("ticket", "_order", "_part")).alias("_starts"))
+    )
+    passed = F.filter("_starts", lambda start: start["ticket"] <= F.col("ticket"))
+    return rows.join(starts, "_class").select(
+        *map(quoted, ticketed.columns), F.array_max(passed)["_part"].alias(name)
     )
-    return ranked, totalled
 
 
-def _test_quotas(sizes: DataFrame, test_share: float) -> DataFrame:
+def _plan_split(sizes: DataFrame, test_share: float) -> DataFrame:
     """Share ceil(share * n) test rows among the classes by largest remainder, in whole numbers."""
-    share = Fraction(test_share).limit_denominator(1_000_000)
-    total = F.col("group_rows").cast("decimal(19,0)")
-    rounded_up = total * share.numerator + (share.denominator - 1)
-    test_rows = F.call_function("div", rounded_up, F.lit(share.denominator))
-    claim = test_rows.cast("decimal(19,0)") * F.col("_size")
+    total = sizes.agg(F.sum("_size")).first()[0] or 1
+    test_rows = math.ceil(Fraction(str(test_share)) * total)
+    claim = F.col("_size").cast("decimal(19,0)") * test_rows
     floors = sizes.select(
-        "_label",
+        F.lit(0).alias("_all"),
         "_class",
-        test_rows.alias("_test_rows"),
-        F.call_function("div", claim, total).alias("_floor"),
+        F.call_function("div", claim, F.lit(total)).alias("_floor"),
         (claim % total).cast("long").alias("_remainder"),
     )
-    # Over the floors, ``group_rows`` is the number of test rows that are already given out.
-    by_remainder = [F.desc("_remainder"), F.asc("_class")]
-    placed = ranking.number_rows(floors, ["_label"], by_remainder, "_place", start=0)
-    given_out = ranking.running_total(placed, ["_label"], ["_place"], F.col("_floor"))
-    gets_one_more = F.col("_place") < F.col("_test_rows") - F.col("group_rows")
-    return given_out.select("_class", (F.col("_floor") + gets_one_more.cast("int")).alias("_quota"))
+    left_over = test_rows - (floors.agg(F.sum("_floor")).first()[0] or 0)
+    placed = ranking.number_rows(floors, ["_all"], [F.desc("_remainder"), "_class"], "_place", 0)
+    quota = f"_floor + int(_place < {left_over})"
+    return placed.selectExpr(
+        "_class", f"stack(2, 0, 'test', 0L, 1, 'train', {quota}) AS (_order, _part, _rank)"
+    )
+
+
+def _plan_folds(sizes: DataFrame, folds: int) -> DataFrame:
+    """Size the folds as dealing cards would, each class going on where the last one ended."""
+    dealt = ranking.running_total(
+        sizes.withColumn("_all", F.lit(0)), ["_all"], ["_class"], F.col("_size")
+    )
+    return dealt.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS _order").selectExpr(
+        "_class",
+        "_order",
+        f"int((rows_before + _order) % {folds}) AS _part",
+        f"_order * (_size div {folds}) + least(_order, _size % {folds}) AS _rank",
+    )
 
 
-def _for_each_class(rows: DataFrame, per_class: DataFrame, label: str) -> DataFrame:
-    """Attach a figure per class; the snapshot has a known size and lets Spark split the join."""
-    return rows.join(storage.snapshot(per_class), F.col(label).eqNullSafe(F.col("_class")))
+def split_by_ticket(ticketed: DataFrame, label: str, test_share: float) -> DataFrame:
+    """Add the ``split`` of ``stratified_split`` to rows that have their tickets already."""
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
+    return _divide_classes(ticketed, label, partial(_plan_split, test_share=test_share), "split")
+
+
+def folds_by_ticket(ticketed: DataFrame, label: str, folds: int) -> DataFrame:
+    """Add the ``fold`` of ``stratified_folds`` to rows that have their tickets already."""
+    if folds < 1:
+        raise ValueError(f"folds must be at least 1, not {folds}")
+    return _divide_classes(ticketed, label, partial(_plan_folds, folds=folds), "fold")
 
 
 def stratified_split(df: DataFrame, label: str, test_share: float, seed: int = SEED) -> DataFrame:
@@ -111,13 +143,7 @@ def stratified_split(df: DataFrame, label: str, test_share: float, seed: int = S
 
     Every row is drawn on its own, so equal rows may land on both sides.
     """
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    ranked, sizes = _shuffle_classes(df, label, seed, "split")
-    split = F.when(F.col("rows_before") < F.col("_quota"), "test").otherwise("train")
-    return _for_each_class(ranked, _test_quotas(sizes, test_share), label).select(
-        *map(quoted, df.columns), split.alias("split")
-    )
+    return split_by_ticket(with_tickets(df, seed), label, test_share).drop("ticket")
 
 
 def grouped_split(
@@ -128,21 +154,16 @@ def grouped_split(
     A group with several labels counts for the first of them.
     """
     groups = df.groupBy(F.col(group).alias("_key")).agg(F.min(label).alias(label))
-    sides = stratified_split(groups, label, test_share, seed).drop(label)
+    sides = storage.materialize(stratified_split(groups, label, test_share, seed).drop(label))
     return df.join(sides, F.col(group).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def stratified_folds(df: DataFrame, label: str, folds: int = 5, seed: int = SEED) -> DataFrame:
-    """Add a ``fold`` from 0, with sizes that differ by at most 1 both per class and overall.
-
-    The shuffled rows are dealt out like cards, each class going on where the last one ended.
-    """
-    ranked, sizes = _shuffle_classes(df, label, seed, "folds")
-    starts = sizes.select("_class", F.col("rows_before").alias("_start"))
-    fold = ((F.col("_start") + F.col("rows_before")) % folds).cast("int")
-    return _for_each_class(ranked, starts, label).select(*map(quoted, df.columns), fold.alias("fold"))
+    """Add a ``fold`` from 0, with sizes that differ by at most 1 both per class and overall."""
+    return folds_by_ticket(with_tickets(df, f"folds:{seed}"), label, folds).drop("ticket")
 
 
 def seeded_sample(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` rows without replacement, numbered by ``draw``; a smaller size is a prefix."""
-    return ranking.first_rows(with_tickets(df, seed), ["ticket"], size, "draw").drop("ticket")
+    ticketed = with_tickets(df, f"sample:{seed}")
+    return ranking.first_rows(ticketed, ["ticket"], size, "draw").drop("ticket")

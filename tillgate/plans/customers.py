@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +72,13 @@ def clean_transactions(
         validation.enforce(cleaning.check_purchase_dates(transactions))
     workspace = Workspace.at(spark, output_dir)
     purchases = cleaning.parse_transactions(transactions)
+    rejected = cleaning.rejected_transactions(transactions)
     median, filled, _ = run_concurrently(
         spark,
         [
             partial(cleaning.median_rating, transactions),
             purchases.where(F.col("customer_rating").isNull()).count,
-            partial(workspace.quarantine, "transactions", cleaning.rejected_transactions(transactions)),
+            partial(workspace.quarantine, "transactions", rejected),
         ],
     )
     logger.info("Found %d missing ratings; their filler is the median %s.", filled, median)
@@ -88,16 +88,26 @@ def clean_transactions(
     return cleaning.fill_ratings(purchases, median)
 
 
-def _quarantine_steps(
+def _checked_merge(
     workspace: Workspace, transactions: DataFrame, profiles: DataFrame
-) -> list[Callable[[], DataFrame]]:
+) -> tuple[DataFrame, float | None]:
+    """Store the merge and its three quarantines; return it validated, with the rating median."""
     purchases, clean = cleaning.parse_transactions(transactions), cleaning.clean_profiles(profiles)
     rejected = {
         "profiles": cleaning.rejected_profiles(profiles),
         "transactions": cleaning.rejected_transactions(transactions),
         "pairs": merging.rejected_pairs(purchases, clean),
     }
-    return [partial(workspace.quarantine, name, rows) for name, rows in rejected.items()]
+    merged, median, *_ = run_concurrently(
+        workspace.spark,
+        [
+            partial(storage.materialize, merging.merge(spread(purchases), clean)),
+            partial(cleaning.median_rating, transactions),
+            *(partial(workspace.quarantine, name, rows) for name, rows in rejected.items()),
+        ],
+    )
+    validation.enforce(validation.check_not_null(merged, merging.REQUIRED_AFTER_MERGE))
+    return merged, median
 
 
 def merge_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,39 +116,23 @@ def merge_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
     Bad ids, bad dates and pairs without a category go to quarantine. The result is checked to
     lack no customer id and no category.
     """
-    transactions, profiles = raw_tables(spark, data_dir)
-    merged, median, *_ = run_concurrently(
-        spark,
-        [
-            partial(storage.materialize, merging.clean_and_merge(spread(transactions), profiles)),
-            partial(cleaning.median_rating, transactions),
-            *_quarantine_steps(Workspace.at(spark, output_dir), transactions, profiles),
-        ],
-    )
-    validation.enforce(validation.check_not_null(merged, merging.REQUIRED_AFTER_MERGE))
+    merged, median = _checked_merge(Workspace.at(spark, output_dir), *raw_tables(spark, data_dir))
     return cleaning.fill_ratings(merged, median)
 
 
-def publish_features(workspace: Workspace, transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+def publish_features(
+    workspace: Workspace, transactions: DataFrame, profiles: DataFrame
+) -> DataFrame:
     """Build, validate and publish the feature table, with its quarantines and reports.
 
     The merge runs once; the fit, the checks and the features all read its stored result.
     """
-    spark = workspace.spark
-    merged, median, *_ = run_concurrently(
-        spark,
-        [
-            partial(storage.materialize, merging.clean_and_merge(spread(transactions), profiles)),
-            partial(cleaning.median_rating, transactions),
-            *_quarantine_steps(workspace, transactions, profiles),
-        ],
-    )
-    validation.enforce(validation.check_not_null(merged, merging.REQUIRED_AFTER_MERGE))
-    fit = features.FeatureFit.from_summary(storage.snapshot(features.label_summary(merged)), median)
+    merged, median = _checked_merge(workspace, transactions, profiles)
+    fit = features.FeatureFit.from_summary(features.label_summary(merged), median)
     table = features.apply_features(merged, fit)
     sizes = merging.stage_sizes(transactions, profiles, merged, len(table.columns))
     run_concurrently(
-        spark,
+        workspace.spark,
         [
             partial(workspace.write_features, FEATURE_TABLE_NAME, table),
             partial(workspace.report, "stage_counts", sizes),
@@ -148,7 +142,9 @@ def publish_features(workspace: Workspace, transactions: DataFrame, profiles: Da
     return table
 
 
-def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn raw purchases and social profiles into the 26 columns that the product model uses.
 
     The table is validated and then published as CSV. Rejected rows go to quarantine with a reason,

@@ -46,7 +46,9 @@ def _missing(spark: SparkSession, data_dir: str, layout: MediaLayout) -> DataFra
     return enrolment.missing_files(sessions, members, files, layout)
 
 
-def _publish(workspace: Workspace, data_dir: str, table: MediaFeatures, tree: str | None) -> DataFrame:
+def _publish(
+    workspace: Workspace, data_dir: str, table: MediaFeatures, tree: str | None
+) -> DataFrame:
     spark, layout = workspace.spark, table.layout
     files = read_media(spark, data_dir, layout, tree)
     measured = storage.materialize(table.measure(files))
@@ -96,7 +98,9 @@ def probe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(vectors: DataFrame, modality: str, names: tuple[str, ...]) -> DataFrame:
         by_name = F.map_from_arrays(F.lit(list(names)), f"{modality}_vector")
         return vectors.select(
-            "probe_id", F.lit(modality).alias("modality"), F.explode(by_name).alias("feature", "value")
+            "probe_id",
+            F.lit(modality).alias("modality"),
+            F.explode(by_name).alias("feature", "value"),
         )
 
     seen = listed(images.face_vectors(faces.drop("face_bytes")), "face", images.FACE_INPUTS)
@@ -117,7 +121,9 @@ def variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Every usable file yields each variant once, so the files are only decoded, not augmented.
     """
 
-    def counted(usable: DataFrame, layout: MediaLayout, augmentations: tuple[str, ...]) -> DataFrame:
+    def counted(
+        usable: DataFrame, layout: MediaLayout, augmentations: tuple[str, ...]
+    ) -> DataFrame:
         return (
             usable.groupBy("member", F.col(layout.kind_column).alias("kind"))
             .agg(F.count("*").alias("row_count"))
@@ -146,7 +152,9 @@ def first_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     All clips are measured as they are checked, so the sound is read once and never shuffled.
     """
     clips = enrolment_clips(spark, data_dir, "member", "phrase", "uploaded_at")
-    firsts = ranking.least_per_key(audio.frame_energy(clips), ["member"], ["uploaded_at", "clip_id"])
+    firsts = ranking.least_per_key(
+        audio.frame_energy(clips), ["member"], ["uploaded_at", "clip_id"]
+    )
     return with_member_name(firsts, read_table(spark, data_dir, "members")).select(
         "member", "member_name", "clip_id", "phrase", "uploaded_at", "rms_energy_mean", "zcr_mean"
     )

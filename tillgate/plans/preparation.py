@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate import storage
+from tillgate.models.training import FACE_MODEL, FOLDS, PRODUCT_MODEL, hold_out
 from tillgate.operators import cleaning, encoding, features, images, sampling
 from tillgate.operators.features import PRODUCT_INPUTS
 from tillgate.operators.scaling import Scaler
@@ -14,7 +15,6 @@ from tillgate.sources import workbooks
 from tillgate.sources.media_files import FACE_IMAGES, read_media
 from tillgate.sources.pictures import usable_pictures
 from tillgate.sources.tables import read_table, write_table
-from tillgate.models.training import FACE_MODEL, FOLDS, PRODUCT_MODEL, hold_out
 from tillgate.workspace import Workspace
 
 __all__ = [
@@ -34,7 +34,9 @@ _PROFILE_LABELS = {"social_media_platform": "platform", "review_sentiment": "sen
 _DICTIONARY = "label_dictionary"
 
 
-def label_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save the codes of the platforms, sentiments and categories in the merged rows."""
     labels = merged_rows(spark, data_dir).select(*features.CODE_COLUMNS).distinct()
     path = Workspace.at(spark, output_dir).path("models", _DICTIONARY)
@@ -114,7 +116,8 @@ def standard_scale(
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a quarter of the product model's rows, in the same category mix."""
-    return hold_out(select_features(spark, data_dir), PRODUCT_MODEL).drop(*PRODUCT_INPUTS)
+    rows = select_features(spark, data_dir)
+    return hold_out(rows, PRODUCT_MODEL, with_inputs=False).drop("ticket")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

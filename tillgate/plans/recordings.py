@@ -57,21 +57,27 @@ def audio_resample(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("clip_id", "source_rate", "n_samples", *_PITCHES, "rms")
 
 
-def audio_pitch_shift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audio_pitch_shift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise every recording by two semitones without changing its duration."""
     clips = audio.pitch_shift(_labelled_clips(spark, data_dir))
     stored = Workspace.at(spark, output_dir).write_table("shifted_clips", clips)
     return stored.select("clip_id", "n_samples", *_PITCHES, "source_rms", "rms")
 
 
-def audio_time_stretch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audio_time_stretch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Slow every recording to 0.85 times its speed without changing its pitch."""
     clips = audio.time_stretch(_labelled_clips(spark, data_dir))
     stored = Workspace.at(spark, output_dir).write_table("stretched_clips", clips)
     return stored.select("clip_id", "n_samples", *_PITCHES, "source_last_loud", "last_loud")
 
 
-def audio_fix_length(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def audio_fix_length(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cut or pad every recording to two seconds."""
     clips = audio.fix_length(_labelled_clips(spark, data_dir))
     stored = Workspace.at(spark, output_dir).write_table("fixed_length_clips", clips)

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate import storage
 from tillgate.operators import cleaning, features, merging
 from tillgate.plans.customers import FEATURE_TABLE_NAME, raw_tables
 from tillgate.session import run_concurrently
@@ -57,10 +56,9 @@ class CustomerFeatureStore:
         def of_all_loads(purpose: str, like: DataFrame) -> DataFrame:
             return folder.read([each[purpose] for each in loads], like.schema)
 
-        median = cleaning.median_of_tally(
-            of_all_loads("ratings", ratings).groupBy("value").agg(F.sum("row_count").alias("row_count"))
-        )
-        fit = features.FeatureFit.from_summary(storage.snapshot(of_all_loads("labels", labels)), median)
+        by_rating = of_all_loads("ratings", ratings).groupBy("value")
+        median = cleaning.median_of_tally(by_rating.agg(F.sum("row_count").alias("row_count")))
+        fit = features.FeatureFit.from_summary(of_all_loads("labels", labels), median)
         table = folder.write("table", features.apply_features(of_all_loads("merged", merged), fit))
         folder.commit({"loads": loads, "table": [table]})
 

@@ -14,7 +14,7 @@ from tillgate.functions.columns import (
 )
 from tillgate.models import training
 from tillgate.models.logistic import LogisticRegression
-from tillgate.operators import audio, cleaning, encoding, features, images, merging, profiling, validation
+from tillgate.operators import audio, cleaning, encoding, features, images, merging, validation
 from tillgate.operators.enrolment import with_member_name
 from tillgate.plans import attempts, model_quality, recordings, scoring
 from tillgate.plans.customers import merged_rows, raw_tables

@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate import schemas, storage
+from tillgate import schemas
 from tillgate.models import training
 from tillgate.models.boosting import GradientBoosting
 from tillgate.models.forest import RandomForest
@@ -130,13 +130,17 @@ def train_and_publish(workspace: Workspace, rows: DataFrame, spec: ModelSpec) ->
     return run_concurrently(workspace.spark, [partial(_evaluate, workspace, trained), save])[0]
 
 
-def train_face_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_face_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the forest that recognises a member from picture features."""
     workspace = Workspace.at(spark, output_dir)
     return train_and_publish(workspace, face_rows(workspace, data_dir), FACE_MODEL)
 
 
-def train_voice_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_voice_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the forest that recognises a member from voice features.
 
     Without any voice features it gives a notice and returns no rows.
@@ -196,13 +200,13 @@ def train_all_models(
 
 
 def product_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest candidate for the product category on the training rows and score all rows."""
+    """Fit the forest category candidate on the training rows and score all rows."""
     spec = PRODUCT_MODEL.only(RandomForest.name)
     return training.train(select_features(spark, data_dir), spec).predictions()
 
 
 def product_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the boosted candidate for the product category on the training rows and score all rows."""
+    """Fit the boosted category candidate on the training rows and score all rows."""
     spec = PRODUCT_MODEL.only(GradientBoosting.name)
     return training.train(select_features(spark, data_dir), spec).predictions()
 
@@ -210,7 +214,9 @@ def product_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic candidate on all rows and show how each standardised input pulls."""
     spec = PRODUCT_MODEL.only(LogisticRegression.name)
-    bundle = training.fit(select_features(spark, data_dir), spec.label, spec.inputs, *spec.candidates)
+    bundle = training.fit(
+        select_features(spark, data_dir), spec.label, spec.inputs, *spec.candidates
+    )
     rows = [
         (category, term, coefficient)
         for category, coefficients in zip(bundle.labels, bundle.classifier.coefficients())
@@ -224,4 +230,5 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three category classifiers by five-fold accuracy on the training rows."""
     split = training.hold_out(select_features(spark, data_dir), PRODUCT_MODEL)
     comparison = training.cross_validate(training.training_rows(split), PRODUCT_MODEL)
-    return comparison.folds.join(comparison.candidates, ["model", "candidate"]).drop("model", "folds")
+    joined = comparison.folds.join(comparison.candidates, ["model", "candidate"])
+    return joined.drop("model", "folds")

@@ -73,6 +73,8 @@ def snapshot(df: DataFrame) -> DataFrame:
     Up to ``MAX_LOCAL_ROWS`` rows are kept in memory, which ``isLocal()`` on the result tells.
     A larger summary is materialized whole.
     """
+    if df.isLocal():
+        return df
     head = df.limit(MAX_LOCAL_ROWS + 1).toArrow()
     if head.num_rows > MAX_LOCAL_ROWS:
         return materialize(df)
