@@ -16,6 +16,7 @@ from tillgate.models.bundle import ModelBundle
 from tillgate.models.examples import NO_FOLD, Examples
 from tillgate.models.forest import ForestModel, RandomForest
 from tillgate.models.logistic import LogisticRegression
+from tillgate.operators import sampling
 from tillgate.operators.features import PRODUCT_INPUTS
 from tillgate.plans import preparation_sql
 from tillgate.plans.training import product_logistic_regression
@@ -109,7 +110,7 @@ def test_nothing_can_be_learnt_from_no_rows(rows):
 
 def test_the_node_table_scores_exactly_like_mllib(spark, rows):
     noisy = rows.withColumn("kind", F.when(F.col("id") % 7 == 0, "a").otherwise(F.col("kind")))
-    with Examples.prepare(noisy, "kind", INPUTS).cached_for_mllib(1000) as vectors:
+    with Examples.prepare(noisy, "kind", INPUTS).cached_for_mllib(1000, 1000) as vectors:
         model = RandomForestClassifier(numTrees=10, maxDepth=7, seed=1).fit(vectors)
         arrays = (vector_to_array(name).alias(name) for name in ("features", "probability"))
         scored = model.transform(vectors).select(*arrays)
@@ -179,6 +180,16 @@ def test_the_best_candidate_is_chosen_and_refitted_on_training_rows_only(rows):
     assert np.mean([row.predicted == row.kind for row in held_out]) > 0.93
 
 
+def test_near_copies_can_be_kept_in_one_split_and_fold(rows):
+    variants = rows.withColumn("noise", F.explode(F.lit([0.1, 0.2, 0.3])))
+
+    split = training.hold_out(variants, replace(SPEC, keep_groups=True))
+    folded = sampling.grouped_folds(split, "id", "kind")
+
+    assert folded.select("id", "split", "fold").distinct().count() == 1200
+    assert folded.where("split = 'test'").count() == 3 * 300
+
+
 def test_logistic_coefficients_reach_the_minimum_of_their_objective(spark, tiny_dir):
     table = run_sql(preparation_sql.SELECT_FEATURES, tiny_dir).to_pandas()
     inputs = table[list(PRODUCT_INPUTS)].to_numpy()

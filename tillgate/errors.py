@@ -6,7 +6,7 @@ class TillgateError(Exception):
 
 
 class SchemaError(TillgateError):
-    """A table lacks a declared column or holds it with another type."""
+    """A table is absent, lacks a declared column or holds it with another type."""
 
 
 class ValidationError(TillgateError):

@@ -139,10 +139,7 @@ def _pack(examples: Examples, models: int) -> DataFrame:
                 scores = np.zeros((models, classes, rows.num_rows))
                 yield _Block(labels, folds, as_matrix(rows["features"]).T, scores).packed()
 
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    even_share = math.ceil(examples.count() / cores)
-    rows_per_task = min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
-    return examples.dealt(rows_per_task).mapInArrow(pack, _BLOCK_TABLE)
+    return examples.dealt(MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK).mapInArrow(pack, _BLOCK_TABLE)
 
 
 def _advance(blocks: DataFrame, finished: Trees, classes: int) -> DataFrame:

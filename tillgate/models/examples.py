@@ -71,19 +71,21 @@ class Examples:
         """Return the number of rows outside a fold."""
         return sum(self.rows_per_fold.values()) - self.rows_per_fold.get(held_out, 0)
 
-    def dealt(self, rows_per_task: int) -> DataFrame:
-        """Deal the rows out evenly, in an order that depends on nothing but their content."""
+    def dealt(self, fewest: int, most: int) -> DataFrame:
+        """Deal the rows out by ticket, to one task per core as far as rows per task allow."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        rows_per_task = min(max(math.ceil(self.count() / cores), fewest), most)
         tasks = math.ceil(self.count() / rows_per_task)
         return self.rows.repartition(tasks, "ticket").sortWithinPartitions("ticket")
 
     @contextmanager
-    def cached_for_mllib(self, rows_per_task: int) -> Iterator[DataFrame]:
+    def cached_for_mllib(self, fewest: int, most: int) -> Iterator[DataFrame]:
         """Hold the dealt rows in the cache, with ``features`` as vectors.
 
         Declaring the number of classes keeps those that a fold lacks, and lifts MLlib's limit.
         """
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.labels))}}
-        rows = self.dealt(rows_per_task).select(
+        rows = self.dealt(fewest, most).select(
             F.col("label").cast("double").alias("label", metadata=classes),
             array_to_vector("features").alias("features"),
             "fold",

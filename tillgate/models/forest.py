@@ -28,7 +28,8 @@ from tillgate.sources.tables import write_table
 # independent, so a forest is grown as several concurrent groves of this size.
 TREES_PER_GROVE = 25
 
-# Every task ships statistics for every open node, which a small task cannot repay.
+# Every task ships statistics for every open node, which a small task cannot repay. The size does
+# not follow the cluster's, because the bootstrap is drawn per task.
 _ROWS_PER_TASK = 250_000
 
 
@@ -122,7 +123,7 @@ class RandomForest:
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[ForestModel]:
         """Yield one forest per fold in ``held_out``, fitted on the rows outside that fold."""
-        with examples.cached_for_mllib(_ROWS_PER_TASK) as rows:
+        with examples.cached_for_mllib(_ROWS_PER_TASK, _ROWS_PER_TASK) as rows:
             for fold in held_out:
                 grow = partial(self._grow_grove, rows.where(F.col("fold") != fold))
                 firsts = range(0, self.trees, TREES_PER_GROVE)

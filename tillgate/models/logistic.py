@@ -16,7 +16,7 @@ from tillgate.models.examples import Examples
 from tillgate.session import run_concurrently
 
 # An iteration is so little work per row that smaller tasks would mostly be overhead.
-_ROWS_PER_TASK = 60_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class LogisticRegression:
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[LogisticModel]:
         """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
-        with examples.cached_for_mllib(_ROWS_PER_TASK) as rows:
+        with examples.cached_for_mllib(_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK) as rows:
             fits = [
                 partial(self._solve, rows.where(F.col("fold") != fold), examples.count(fold))
                 for fold in held_out

@@ -29,7 +29,11 @@ FOLDS = 5
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a model learns from what, and the candidates for it in order of preference."""
+    """What a model learns from what, and the candidates for it in order of preference.
+
+    Rows that share the first of the ``keys`` are near copies: the variants of one file, or one
+    purchase with several profiles. With ``keep_groups`` no split or fold parts them.
+    """
 
     name: str
     label: str
@@ -38,6 +42,7 @@ class ModelSpec:
     inputs: tuple[str, ...]
     test_share: float
     candidates: tuple[Learner, ...]
+    keep_groups: bool = False
 
     def only(self, candidate: str) -> ModelSpec:
         """Return the same model with a single candidate, which spares the cross-validation."""
@@ -115,6 +120,9 @@ def hold_out(rows: DataFrame, spec: ModelSpec, with_inputs: bool = True) -> Data
     labelled = (*spec.keys, spec.label)
     picked = rows.select(*labelled, *spec.inputs)
     ticketed = sampling.with_tickets(picked, keep=picked.columns if with_inputs else labelled)
+    if spec.keep_groups:
+        sides = sampling.grouped_split(ticketed, spec.keys[0], spec.label, spec.test_share)
+        return storage.materialize(sides)
     return sampling.split_by_ticket(ticketed, spec.label, spec.test_share)
 
 
@@ -151,7 +159,11 @@ def cross_validate(
     as its last, so one that fits its models together gets it nearly free, and the others skip it
     unless they win.
     """
-    folded = storage.materialize(sampling.folds_by_ticket(rows, spec.label, folds))
+    folded = storage.materialize(
+        sampling.grouped_folds(rows, spec.keys[0], spec.label, folds)
+        if spec.keep_groups
+        else sampling.folds_by_ticket(rows, spec.label, folds)
+    )
     examples = Examples.prepare(folded, spec.label, spec.inputs)
     filled = sorted(examples.rows_per_fold)
     if len(filled) < 2:

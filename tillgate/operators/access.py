@@ -34,18 +34,16 @@ DEFAULT_POLICY = AccessPolicy()
 
 
 def identify(attempts: DataFrame, *carried: str) -> DataFrame:
-    """Reduce the terminals' score lists to identified attempts, one row per ``attempt_id``.
+    """Reduce each delivery's score lists to an identified attempt.
 
-    Redelivered rows are exact copies and are dropped once the lists are gone, so only narrow rows
-    are shuffled. A stream remembers just the ids, and for good: a copy may come at any time.
+    Redelivered rows are exact copies. Dropping them after this step shuffles only narrow rows.
     """
     columns = ["attempt_id", "claimed_member", *carried]
     for modality in MODALITIES:
         found = f"{modality}_member", f"{modality}_confidence"
         attempts = with_top_class(attempts, f"{modality}_scores", *found)
         columns.extend(found)
-    identified = attempts.select(*columns)
-    return identified.dropDuplicates(["attempt_id"] if attempts.isStreaming else None)
+    return attempts.select(*columns)
 
 
 def with_known_claim(attempts: DataFrame, members: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def with_decision(identified: DataFrame, policy: AccessPolicy = DEFAULT_POLICY)
 def decide(
     attempts: DataFrame, members: DataFrame, policy: AccessPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Decide each distinct attempt of a table or a stream from the terminals' scores."""
+    """Decide each delivery, in a table or a stream, from the terminals' scores."""
     claims = with_known_claim(identify(attempts, "attempted_at"), members)
     return with_decision(claims, policy).select(
         "attempt_id", "claimed_member", "attempted_at", "granted", "reason", "voice_bypassed"

@@ -10,7 +10,8 @@ from tillgate.functions.columns import customer_number, is_valid_date, nan_to_nu
 from tillgate.operators import ranking, validation
 
 
-def _has_bad_date() -> Column:
+def has_bad_date() -> Column:
+    """Tell whether a raw purchase has a date that is given but invalid."""
     text = F.col("purchase_date")
     return text.isNotNull() & ~is_valid_date(text)
 
@@ -48,7 +49,7 @@ def parse_transactions(transactions: DataFrame) -> DataFrame:
     Repeats stay. Missing ratings stay null until ``fill_ratings``: the median is one number for
     the whole table, so it can be put in at any later step, or never if no rating is needed.
     """
-    valid = transactions.select(*schemas.PURCHASE.names).where(~_has_bad_date())
+    valid = transactions.select(*schemas.PURCHASE.names).where(~has_bad_date())
     return nan_to_null(valid).withColumns(
         {
             "purchase_date": F.col("purchase_date").try_cast("date"),
@@ -59,12 +60,12 @@ def parse_transactions(transactions: DataFrame) -> DataFrame:
 
 def rejected_transactions(transactions: DataFrame) -> DataFrame:
     """Return the purchases that ``parse_transactions`` leaves out, unchanged, with a ``reason``."""
-    return transactions.where(_has_bad_date()).withColumn("reason", F.lit("bad_date"))
+    return transactions.where(has_bad_date()).withColumn("reason", F.lit("bad_date"))
 
 
 def check_purchase_dates(transactions: DataFrame) -> DataFrame:
     """Count the purchases whose date is given but invalid."""
-    return validation.check_rules(transactions, {"valid_purchase_date": _has_bad_date()})
+    return validation.check_rules(transactions, {"valid_purchase_date": has_bad_date()})
 
 
 def rating_tally(transactions: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate import schemas, storage
-from tillgate.functions.columns import is_valid_date
 from tillgate.operators import cleaning, validation
 
 REQUIRED_AFTER_MERGE = ("customer_id", "product_category")
@@ -42,20 +41,41 @@ def clean_and_merge(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     return merge(cleaning.parse_transactions(transactions), cleaning.clean_profiles(profiles))
 
 
+def _rows_per_customer(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Count each buyer's clean ``purchases``, the ``labelled`` ones, and their clean ``profiles``.
+
+    Numbers of pairs are products of these, so no pair has to be formed to be counted.
+    """
+    purchases = (
+        cleaning.parse_transactions(transactions)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("purchases"), F.count("product_category").alias("labelled"))
+    )
+    partners = (
+        cleaning.clean_profiles(profiles).groupBy("customer_id").agg(F.count("*").alias("profiles"))
+    )
+    return purchases.join(partners, "customer_id", "left").fillna({"profiles": 0})
+
+
+def _pairs_of(purchases: Column) -> Column:
+    return F.coalesce(F.sum(purchases * F.col("profiles")), F.lit(0))
+
+
 def check_merge(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Check the two raw tables for bad ids and dates, and their pairs for missing keys."""
-    pairs = pair(cleaning.parse_transactions(transactions), cleaning.clean_profiles(profiles))
+    purchases = F.col("purchases")
+    violations = {
+        "customer_id_not_null": _pairs_of(F.when(F.col("customer_id").isNull(), purchases)),
+        "product_category_not_null": _pairs_of(purchases - F.col("labelled")),
+    }
+    customers = _rows_per_customer(transactions, profiles)
     return (
         cleaning.check_profile_ids(profiles)
         .unionByName(cleaning.check_purchase_dates(transactions))
-        .unionByName(validation.check_not_null(pairs, REQUIRED_AFTER_MERGE))
+        .unionByName(validation.aggregate_rules(customers, _pairs_of(purchases), violations))
     )
 
 
-def _labelled_purchases(transactions: DataFrame) -> DataFrame:
-    return cleaning.parse_transactions(transactions).where(F.col("product_category").isNotNull())
-
-
 def _customers_of(df: DataFrame) -> DataFrame:
     """The distinct customers, stored so that a join against them can be split."""
     return storage.materialize(df.select("customer_id").dropna().distinct())
@@ -64,9 +84,8 @@ def _customers_of(df: DataFrame) -> DataFrame:
 def unmerged_transactions(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return the raw purchases that reach no merged row, with the first ``reason`` that applies."""
     known = _customers_of(cleaning.with_customer_id(profiles))
-    date = F.col("purchase_date")
     reason = (
-        F.when(date.isNotNull() & ~is_valid_date(date), "bad_date")
+        F.when(cleaning.has_bad_date(), "bad_date")
         .when(F.col("customer_id_legacy").isNull(), "null_customer")
         .when(F.col("customer_id").isNull(), "no_profile")
         .when(F.col("product_category").isNull(), "null_category")
@@ -80,7 +99,8 @@ def unmerged_transactions(transactions: DataFrame, profiles: DataFrame) -> DataF
 
 def unmerged_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return the distinct profiles that reach no merged row, with the ``reason``."""
-    buyers = _customers_of(_labelled_purchases(transactions))
+    labelled = cleaning.parse_transactions(transactions).dropna(subset=["product_category"])
+    buyers = _customers_of(labelled)
     reason = F.when(F.col("customer_id").isNull(), "bad_id").otherwise("no_transaction")
     return (
         cleaning.with_customer_id(cleaning.distinct_profiles(profiles))
@@ -91,23 +111,30 @@ def unmerged_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame
 
 def fanout(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Count purchases and buyers by how many ``profiles`` they meet, without forming the pairs."""
-    purchases = _labelled_purchases(transactions).groupBy("customer_id").count()
-    partners = (
-        cleaning.clean_profiles(profiles).groupBy("customer_id").agg(F.count("*").alias("profiles"))
-    )
     return (
-        purchases.join(partners, "customer_id", "left")
-        .fillna({"profiles": 0})
+        _rows_per_customer(transactions, profiles)
+        .where(F.col("labelled") > 0)
         .groupBy("profiles")
-        .agg(F.sum("count").alias("transaction_rows"), F.count("customer_id").alias("customers"))
+        .agg(F.sum("labelled").alias("transaction_rows"), F.count("customer_id").alias("customers"))
         .withColumn("merged_rows", F.col("profiles") * F.col("transaction_rows"))
     )
 
 
 def stage_sizes(
-    transactions: DataFrame, profiles: DataFrame, merged: DataFrame, feature_columns: int
+    transactions: DataFrame,
+    profiles: DataFrame,
+    feature_columns: int,
+    merged: DataFrame | None = None,
 ) -> DataFrame:
-    """Return ``row_count`` and ``column_count`` of each ``stage`` from raw tables to features."""
+    """Return ``row_count`` and ``column_count`` of each ``stage`` from raw tables to features.
+
+    If the ``merged`` rows are stored already, passing them spares working out their number.
+    """
+    if merged is None:
+        customers = _rows_per_customer(transactions, profiles)
+        merged_count = customers.agg(_pairs_of(F.col("labelled")).alias("count"))
+    else:
+        merged_count = merged.groupBy().count()
     checked = F.col("checked_rows")
     valid = checked - F.col("violations")
     profile_columns, purchase_columns = len(schemas.PROFILE), len(schemas.PURCHASE)
@@ -136,7 +163,7 @@ def stage_sizes(
             transactions_clean=(valid, purchase_columns + 1),
         ),
         stages(
-            merged.groupBy().count(),
+            merged_count,
             merged=(F.col("count"), purchase_columns + 1 + profile_columns),
             features=(F.col("count"), feature_columns),
         ),

@@ -146,21 +146,32 @@ def stratified_split(df: DataFrame, label: str, test_share: float, seed: int = S
     return split_by_ticket(with_tickets(df, seed), label, test_share).drop("ticket")
 
 
+def stratified_folds(df: DataFrame, label: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` from 0, with sizes that differ by at most 1 both per class and overall."""
+    return folds_by_ticket(with_tickets(df, f"folds:{seed}"), label, folds).drop("ticket")
+
+
+def _by_group(
+    df: DataFrame, group: str, label: str, assign: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A group with several labels counts for the first of them."""
+    groups = df.groupBy(F.col(group).alias("_key")).agg(F.min(label).alias(label))
+    parts = storage.materialize(assign(groups).drop(label))
+    return df.join(parts, F.col(group).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def grouped_split(
     df: DataFrame, group: str, label: str, test_share: float, seed: int = SEED
 ) -> DataFrame:
-    """Like ``stratified_split``, but draw whole groups, so that related rows stay on one side.
-
-    A group with several labels counts for the first of them.
-    """
-    groups = df.groupBy(F.col(group).alias("_key")).agg(F.min(label).alias(label))
-    sides = storage.materialize(stratified_split(groups, label, test_share, seed).drop(label))
-    return df.join(sides, F.col(group).eqNullSafe(F.col("_key"))).drop("_key")
+    """Like ``stratified_split``, but draw whole groups, so that related rows stay on one side."""
+    return _by_group(df, group, label, lambda rows: stratified_split(rows, label, test_share, seed))
 
 
-def stratified_folds(df: DataFrame, label: str, folds: int = 5, seed: int = SEED) -> DataFrame:
-    """Add a ``fold`` from 0, with sizes that differ by at most 1 both per class and overall."""
-    return folds_by_ticket(with_tickets(df, f"folds:{seed}"), label, folds).drop("ticket")
+def grouped_folds(
+    df: DataFrame, group: str, label: str, folds: int = 5, seed: int = SEED
+) -> DataFrame:
+    """Like ``stratified_folds``, but deal whole groups, so that related rows share a fold."""
+    return _by_group(df, group, label, lambda rows: stratified_folds(rows, label, folds, seed))
 
 
 def seeded_sample(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:

@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from tillgate.errors import ValidationError
 
 
-def check_rules(df: DataFrame, broken_when: Mapping[str, Column]) -> DataFrame:
-    """Return ``rule``, ``checked_rows``, ``violations`` and ``passed`` per rule, in one pass."""
+def aggregate_rules(df: DataFrame, checked: Column, violations: Mapping[str, Column]) -> DataFrame:
+    """Return ``rule``, ``checked_rows``, ``violations`` and ``passed`` from aggregates."""
     verdicts = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(broken).alias("violations"),
-        )
-        for rule, broken in broken_when.items()
+        F.struct(F.lit(rule).alias("rule"), checked.alias("checked_rows"), n.alias("violations"))
+        for rule, n in violations.items()
     ]
     return (
         df.agg(F.array(*verdicts).alias("verdicts"))
@@ -27,6 +23,12 @@ def check_rules(df: DataFrame, broken_when: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def check_rules(df: DataFrame, broken_when: Mapping[str, Column]) -> DataFrame:
+    """Check every row against all rules in one pass."""
+    violations = {rule: F.count_if(broken) for rule, broken in broken_when.items()}
+    return aggregate_rules(df, F.count("*"), violations)
+
+
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Check the rule ``<column>_not_null`` for each column."""
     return check_rules(df, {f"{name}_not_null": F.col(name).isNull() for name in columns})

@@ -130,7 +130,7 @@ def publish_features(
     merged, median = _checked_merge(workspace, transactions, profiles)
     fit = features.FeatureFit.from_summary(features.label_summary(merged), median)
     table = features.apply_features(merged, fit)
-    sizes = merging.stage_sizes(transactions, profiles, merged, len(table.columns))
+    sizes = merging.stage_sizes(transactions, profiles, len(table.columns), merged)
     run_concurrently(
         workspace.spark,
         [

@@ -37,9 +37,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows and columns of the customer data at each stage from raw to features."""
-    transactions, profiles = raw_tables(spark, data_dir)
-    merged = merging.clean_and_merge(transactions, profiles)
-    return merging.stage_sizes(transactions, profiles, merged, len(features.FEATURE_TABLE))
+    return merging.stage_sizes(*raw_tables(spark, data_dir), len(features.FEATURE_TABLE))
 
 
 def validate_merge(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -14,7 +14,16 @@ from tillgate.functions.columns import (
 )
 from tillgate.models import training
 from tillgate.models.logistic import LogisticRegression
-from tillgate.operators import audio, cleaning, encoding, features, images, merging, validation
+from tillgate.operators import (
+    audio,
+    cleaning,
+    encoding,
+    features,
+    images,
+    merging,
+    profiling,
+    validation,
+)
 from tillgate.operators.enrolment import with_member_name
 from tillgate.plans import attempts, model_quality, recordings, scoring
 from tillgate.plans.customers import merged_rows, raw_tables
@@ -46,6 +55,7 @@ __all__ = [
     "spectral_centroid",
     "spectral_rolloff",
     "validate_not_null",
+    "value_shares",
     "verify_face",
     "verify_voice",
     "weighted_f1",
@@ -93,6 +103,12 @@ def validate_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_not_null(merged_rows(spark, data_dir), merging.REQUIRED_AFTER_MERGE)
 
 
+def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each platform's percentage of the merged rows."""
+    counts = profiling.value_counts(merged_rows(spark, data_dir), ["social_media_platform"])
+    return counts.select(F.col("value").alias("social_media_platform"), "percent")
+
+
 def recency_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days each merged purchase lies before the latest merged purchase."""
     merged = merged_rows(spark, data_dir).select(*_PAIR_KEYS, "purchase_date")

@@ -9,6 +9,7 @@ from tillgate.plans.customers_sql import (
     MERGE_PROFILES,
     NUMBERED_PROFILES,
 )
+from tillgate.plans.exploration_sql import VALUE_COUNTS
 from tillgate.plans.model_quality_sql import METRICS_SUMMARY
 
 DEDUP_ROWS = DISTINCT_PROFILES
@@ -35,6 +36,11 @@ VALIDATE_NOT_NULL = " UNION ALL ".join(
     for name in ("customer_id", "product_category")
 )
 
+VALUE_SHARES = f"""
+SELECT value AS social_media_platform, percent FROM ({VALUE_COUNTS})
+WHERE column_name = 'social_media_platform'
+"""
+
 RECENCY_DAYS = f"""
 SELECT transaction_id, customer_id, purchase_date, recency_days FROM ({CUSTOMER_FEATURES})
 """

@@ -2,12 +2,14 @@
 
 A ``train_*`` job reads its feature table from the output folder, and first builds it from the raw
 tables if it is not there. It stores its predictions, the bundle, and the held-out metrics, class
-report and confusion matrix.
+report and confusion matrix. Rows are held out one by one; ``keep_groups`` holds out whole files or
+purchases instead, so that no near copy of a test row is trained on.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,15 +133,16 @@ def train_and_publish(workspace: Workspace, rows: DataFrame, spec: ModelSpec) ->
 
 
 def train_face_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_groups: bool = False
 ) -> DataFrame:
     """Train, evaluate and save the forest that recognises a member from picture features."""
     workspace = Workspace.at(spark, output_dir)
-    return train_and_publish(workspace, face_rows(workspace, data_dir), FACE_MODEL)
+    rows = face_rows(workspace, data_dir)
+    return train_and_publish(workspace, rows, replace(FACE_MODEL, keep_groups=keep_groups))
 
 
 def train_voice_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_groups: bool = False
 ) -> DataFrame:
     """Train, evaluate and save the forest that recognises a member from voice features.
 
@@ -149,11 +152,15 @@ def train_voice_model(
     rows = voice_rows(workspace, data_dir)
     if rows is None:
         return literal_table(spark, [], _VOICE_PREDICTIONS)
-    return train_and_publish(workspace, rows, VOICE_MODEL)
+    return train_and_publish(workspace, rows, replace(VOICE_MODEL, keep_groups=keep_groups))
 
 
 def train_product_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidate: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_groups: bool = False,
+    candidate: str | None = None,
 ) -> DataFrame:
     """Choose the best of three category classifiers by cross-validation, refit it and save it.
 
@@ -162,7 +169,7 @@ def train_product_model(
     workspace = Workspace.at(spark, output_dir)
     spec = PRODUCT_MODEL.only(candidate) if candidate else PRODUCT_MODEL
     examples = features.product_examples(customer_rows(workspace, data_dir))
-    predictions = train_and_publish(workspace, examples, spec)
+    predictions = train_and_publish(workspace, examples, replace(spec, keep_groups=keep_groups))
     winner = workspace.read("reports", "product_metrics").first().candidate
     return predictions.select(
         *spec.keys,
@@ -176,7 +183,11 @@ def train_product_model(
 
 
 def train_all_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, candidate: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_groups: bool = False,
+    candidate: str | None = None,
 ) -> DataFrame:
     """Train the face, voice and product models side by side and summarise their held-out quality.
 
@@ -189,7 +200,7 @@ def train_all_models(
         PRODUCT_MODEL.name: partial(train_product_model, candidate=candidate),
     }
     results = run_concurrently(
-        spark, [partial(job, spark, data_dir, workspace.root) for job in jobs.values()]
+        spark, [partial(job, spark, data_dir, workspace.root, keep_groups) for job in jobs.values()]
     )
     metrics = [
         workspace.read("reports", f"{name}_metrics")

@@ -9,7 +9,6 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,8 +32,8 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # Saves about 40 ms per task over a TCP connection to the Python worker.
-            "spark.python.unix.domain.socket.enabled": "true",
+            # Recording the Python call site of every column expression slows planning down.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
@@ -48,9 +47,8 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context in _shipped_to:
             return
-        path = f"{storage.scratch_folder(spark, 'code')}/{__package__}-{uuid4().hex}.zip"
-        storage.write_zip(spark, path, dict(_sources(resources.files(__package__), __package__)))
-        context.addPyFile(path)
+        sources = dict(_sources(resources.files(__package__), __package__))
+        context.addPyFile(storage.write_code_archive(spark, f"{__package__}.zip", sources))
         _shipped_to.add(context)
 
 

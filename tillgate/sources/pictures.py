@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import threading
 from importlib import resources
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ PICTURE = schemas.table(height=INT, width=INT, pixels=BINARY)
 
 _FUNCTION = "tillgate_decode_picture"
 
-# Set once the function is registered. A stream's copy of the session inherits both.
-_JAR_SETTING = "spark.tillgate.pictureDecoder.jar"
+_registered_sessions: set[str] = set()
 _registering = threading.Lock()
 
 
@@ -54,17 +52,19 @@ def usable_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
 
 def _register_decoder(spark: SparkSession) -> None:
     """Compile the decoder, hand it to the executors and name it, once per session."""
+    session = spark._jsparkSession
     with _registering:
-        if spark.conf.get(_JAR_SETTING, None):
+        if session.sessionUUID() in _registered_sessions:
             return
         compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
         compiler.cook(resources.files(__package__).joinpath("PictureDecoder.java").read_text())
-        jar = f"{storage.scratch_folder(spark, 'code')}/picture-decoder-{uuid4().hex}.jar"
-        classes = compiler.getBytecodes().items()
-        storage.write_zip(spark, jar, {f"{n.replace('.', '/')}.class": code for n, code in classes})
+        classes = {
+            f"{name.replace('.', '/')}.class": bytecode
+            for name, bytecode in compiler.getBytecodes().items()
+        }
+        jar = storage.write_code_archive(spark, "picture-decoder.jar", classes)
         spark.sql(f'ADD JAR "{jar}"')
         # ``registerJavaFunction`` looks for generic signatures, which Janino does not write.
         decoder = compiler.getClassLoader().loadClass("tillgate.PictureDecoder").newInstance()
-        session = spark._jsparkSession
         session.udf().register(_FUNCTION, decoder, session.parseDataType(PICTURE.json()))
-        spark.conf.set(_JAR_SETTING, jar)
+        _registered_sessions.add(session.sessionUUID())

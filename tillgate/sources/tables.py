@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillgate import schemas, storage
+from tillgate.errors import SchemaError
 
 # Bounds a micro-batch, so that a large backlog is worked off in restartable steps.
 MAX_FILES_PER_BATCH = 2000
@@ -18,6 +19,7 @@ MAX_FILES_PER_BATCH = 2000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, and check its declared schema."""
+    _require_table(spark, data_dir, name)
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return schemas.conform(stored, schemas.INPUT_TABLES[name], name)
 
@@ -27,8 +29,14 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return storage.exists(spark, f"{data_dir}/{name}.parquet")
 
 
+def _require_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    if not has_table(spark, data_dir, name):
+        raise SchemaError(f"The input folder {data_dir} has no table {name}.parquet")
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema as a stream of the files added to it."""
+    _require_table(spark, data_dir, name)
     # A file stream takes a plain path for a folder; a pattern matches a single file as well.
     folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", data_dir)
     return (
@@ -51,10 +59,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores.
+    """Deal out a scan whose splits would leave at least half of the cores idle.
 
     Meant for rows that cost far more to process than to move. Large inputs have enough splits
     and are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from contextlib import closing
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillgate-"))
     return context.getCheckpointDir()
@@ -113,13 +114,23 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def write_zip(spark: SparkSession, location: str, members: Mapping[str, bytes]) -> None:
-    """Write one small archive."""
+def write_code_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
+    """Write a zip archive for Spark to hand to the executors, and return its location.
+
+    Spark fetches it again for every new executor and stream, so it must last as long as the
+    application. A local one has a folder for such files; a cluster takes the shared folder.
+    """
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for name, member in members.items():
-            archive.writestr(name, member)
+        for path, member in members.items():
+            archive.writestr(path, member)
+    if _is_local(spark):
+        folder = f"file:{SparkFiles.getRootDirectory()}/outgoing"
+    else:
+        folder = scratch_folder(spark, "code")
+    location = f"{folder}/{uuid4().hex}-{name}"
     _write_bytes(spark, location, content.getvalue())
+    return location
 
 
 def write_json(spark: SparkSession, location: str, record: dict) -> None:
@@ -140,6 +151,10 @@ def read_json(spark: SparkSession, location: str) -> dict | None:
         return None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _locate(spark, location)
     with closing(file_system.create(path, True)) as stream:

@@ -52,8 +52,11 @@ class Workspace:
         csv_files.write_csv(df, self.path("features", name))
 
     def has_features(self, name: str) -> bool:
-        """Tell whether a feature table was published."""
-        return storage.exists(self.spark, self.path("features", name))
+        """Tell whether a feature table was published; what a stopped write left does not count."""
+        path = self.path("features", name)
+        if not storage.exists(self.spark, path) or storage.exists(self.spark, f"{path}/_temporary"):
+            return False
+        return storage.size_in_bytes(self.spark, path) > 0
 
     def read_features(self, name: str, schema: StructType | None) -> DataFrame:
         """Read a published feature table; without a schema its types are inferred."""
