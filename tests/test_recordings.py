@@ -112,7 +112,7 @@ def test_scan_decodes_exactly_and_flags_the_rest(spark, uploads, output_dir):
     for row, (signal, rate) in zip(rows, MONO):
         assert (row.sample_rate, row.n_samples, row.peak) == (rate, len(signal), abs(signal).max())
         assert row.rms == pytest.approx(np.sqrt(np.mean(signal**2)))
-        assert stored[row.clip_id].samples == signal.tolist()
+        assert np.array_equal(np.frombuffer(stored[row.clip_id].samples, "<f4"), signal)
     assert all(row[4:] == (None,) * 5 for row in rows[len(CLIPS) :])
 
 

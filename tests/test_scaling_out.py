@@ -52,11 +52,21 @@ def test_the_partition_of_a_hot_customer_is_split(spark, hot_customer, capsys, j
 
 
 @pytest.mark.parametrize("job", [customers.feature_rows, preparation.latest_customer_features])
-def test_nothing_is_broadcast_beyond_sparks_size_check(spark, hot_customer, capsys, job):
+def test_nothing_is_broadcast_beyond_its_size_check(spark, hot_customer, capsys, monkeypatch, job):
+    monkeypatch.setattr(storage, "MAX_LOCAL_ROWS", 0)
     with settings(spark, AS_IF_HUGE):
         assert not re.search("Broadcast|Cartesian", plan_of(job(spark, hot_customer), capsys))
 
 
+def test_rows_are_never_shuffled_by_their_class(spark, hot_customer, capsys):
+    with settings(spark, AS_IF_HUGE):
+        features = plan_of(customers.feature_rows(spark, hot_customer), capsys)
+        split = plan_of(preparation.stratified_split(spark, hot_customer), capsys)
+
+    assert "hashpartitioning(product_category" not in features
+    assert not re.search(r"\bExchange", split)
+
+
 @pytest.mark.parametrize("features", [IMAGE_FEATURES, AUDIO_FEATURES], ids=lambda f: f.name)
 def test_files_are_decoded_once_and_never_shuffled(spark, tiny_dir, capsys, features):
     measured = features.measure(read_table(spark, tiny_dir, features.layout.table))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate import schemas
+from tillgate import schemas, storage
 from tillgate.functions.scores import with_top_class
 from tillgate.schemas import BOOLEAN, INT, LONG, STRING
 from tillgate.sources.tables import literal_table
@@ -49,7 +49,7 @@ def identify(attempts: DataFrame, *carried: str) -> DataFrame:
 def with_known_claim(attempts: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``known_claim``, which tells whether the claim is exactly a member's id."""
     known = members.select(F.col("member_id").alias("claimed_member"), F.lit(True).alias("_known"))
-    return attempts.join(known, "claimed_member", "left").select(
+    return attempts.join(storage.lookup_table(known), "claimed_member", "left").select(
         *attempts.columns, F.col("_known").isNotNull().alias("known_claim")
     )
 

@@ -20,8 +20,8 @@ from tillgate import schemas
 from tillgate.functions import signals, spectra
 from tillgate.functions.columns import widen
 from tillgate.functions.signals import last_loud, rms, strongest_frequency
-from tillgate.schemas import DOUBLE, INT, LONG, STRING
-from tillgate.sources.recordings import SAMPLES, read_wav
+from tillgate.schemas import BINARY, DOUBLE, INT, LONG, STRING
+from tillgate.sources.recordings import read_wav
 from tillgate.tasks import flat_map_rows
 
 VOICE_RATE = 16_000
@@ -46,7 +46,7 @@ _NEW_CLIP = {
     "n_samples": LONG,
     "rms": DOUBLE,
     "peak": DOUBLE,
-    "samples": SAMPLES,
+    "samples": BINARY,
 }
 _PITCHES = {"source_peak_hz": DOUBLE, "peak_hz": DOUBLE}
 
@@ -60,9 +60,8 @@ def _per_clip(
 ) -> DataFrame:
     """Apply ``compute(samples, rate, *extra_inputs)`` to each clip."""
 
-    def on_samples(samples: np.ndarray | None, rate: int, *extras: object) -> Iterable[tuple]:
-        usable = samples is not None and len(samples) > 0
-        return compute(samples.astype(np.float64), rate, *extras) if usable else ()
+    def on_samples(packed: bytes | None, rate: int, *extras: object) -> Iterable[tuple]:
+        return compute(signals.from_bytes(packed), rate, *extras) if packed else ()
 
     def on_file(content: bytes | None, *extras: object) -> Iterable[tuple]:
         recording = read_wav(content)
@@ -77,7 +76,7 @@ def _per_clip(
 
 
 def _new_clip(samples: np.ndarray, rate: int) -> tuple:
-    return rate, len(samples), rms(samples), signals.peak(samples), samples.astype(np.float32)
+    return rate, len(samples), rms(samples), signals.peak(samples), signals.to_bytes(samples)
 
 
 def resample(clips: DataFrame, rate: int = VOICE_RATE) -> DataFrame:

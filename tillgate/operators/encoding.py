@@ -1,7 +1,7 @@
 """Turning labels into codes and indicators, and codes back into labels.
 
-A dictionary is a table of ``column_name``, ``value`` and ``code``. It is applied by a join, which
-Spark turns into a broadcast only while the dictionary is small.
+A dictionary is a table of ``column_name``, ``value`` and ``code``. It is applied by a join, and
+broadcast only while it is small.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _entries(dictionary: DataFrame, column: str, value_as: str, code_as: str) ->
 
 def encode(df: DataFrame, dictionary: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
     """Add a code column for each label column; a null or unknown label gets a null code."""
-    encoded = df
+    encoded, dictionary = df, storage.lookup_table(dictionary)
     for column, code in code_columns.items():
         encoded = encoded.join(_entries(dictionary, column, column, code), column, "left")
     return encoded.select(*df.columns, *code_columns.values())
@@ -41,9 +41,8 @@ def encode(df: DataFrame, dictionary: DataFrame, code_columns: Mapping[str, str]
 
 def decode(df: DataFrame, dictionary: DataFrame, column: str, code: str, label: str) -> DataFrame:
     """Add as ``label`` the value of ``column`` that each ``code`` stands for."""
-    return df.join(_entries(dictionary, column, label, code), code, "left").select(
-        *df.columns, label
-    )
+    entries = _entries(storage.lookup_table(dictionary), column, label, code)
+    return df.join(entries, code, "left").select(*df.columns, label)
 
 
 def vocabulary(dictionary: DataFrame, column: str) -> list[str]:

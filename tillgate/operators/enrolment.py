@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillgate import schemas
+from tillgate import schemas, storage
 from tillgate.operators import audio, images
 from tillgate.schemas import DOUBLE, LONG, STRING
 from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, VOICE_CLIPS, MediaLayout
@@ -21,7 +21,7 @@ def with_member_name(
 ) -> DataFrame:
     """Add the display name of the id in ``member``, or that id if there is no name for it."""
     names = members.select(F.col("member_id").alias(member), F.col("member_name").alias(name_as))
-    return df.join(names, member, "left").select(
+    return df.join(storage.lookup_table(names), member, "left").select(
         *df.columns, F.coalesce(name_as, member).alias(name_as)
     )
 

@@ -25,20 +25,21 @@ def pair(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def merge(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Return the pairs that have a product category to learn from."""
-    return pair(purchases.where(F.col("product_category").isNotNull()), profiles)
+def labelled_pairs(pairs: DataFrame) -> DataFrame:
+    """Return the merged rows: the pairs that have a product category to learn from."""
+    return pairs.where(F.col("product_category").isNotNull())
 
 
-def rejected_pairs(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Return the pairs that ``merge`` leaves out, with a ``reason``."""
-    unlabelled = purchases.where(F.col("product_category").isNull())
-    return pair(unlabelled, profiles).withColumn("reason", F.lit("null_category"))
+def rejected_pairs(pairs: DataFrame) -> DataFrame:
+    """Return the pairs that ``labelled_pairs`` leaves out, with a ``reason``."""
+    unlabelled = pairs.where(F.col("product_category").isNull())
+    return unlabelled.withColumn("reason", F.lit("null_category"))
 
 
 def clean_and_merge(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Merge the two raw tables, leaving missing ratings null."""
-    return merge(cleaning.parse_transactions(transactions), cleaning.clean_profiles(profiles))
+    purchases = cleaning.parse_transactions(transactions)
+    return labelled_pairs(pair(purchases, cleaning.clean_profiles(profiles)))
 
 
 def _rows_per_customer(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def describe(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFr
     means = tally.groupBy("column_name").agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
     squares = F.sum((value - F.col("mean")) ** 2 * weight)
     moments = (
-        tally.join(means, "column_name")
+        tally.join(storage.lookup_table(means), "column_name")
         .groupBy("column_name")
         .agg(
             F.max("mean").alias("mean"),
@@ -172,7 +172,7 @@ def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
     """
     values = df.select(group, named(column).alias("value")).dropna(subset=["value"])
     tally = storage.materialize(_tally(values))
-    boxes = storage.snapshot(ranking.exact_quantiles(tally, [group], ranking.QUARTILES))
+    boxes = storage.lookup_table(ranking.exact_quantiles(tally, [group], ranking.QUARTILES))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low = value < q1 - WHISKER_REACH * (q3 - q1)
     too_high = value > q3 + WHISKER_REACH * (q3 - q1)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate import storage
@@ -22,19 +22,24 @@ from tillgate.operators import ranking
 
 SEED = 42
 
-# The most copies of one row that a task numbers in one go.
+# The most copies of one row that are numbered where it lies, and that any task numbers in one go.
+FEW_COPIES = 64
 COPIES_PER_BLOCK = 10_000
 
 
+def _content_hash(df: DataFrame, seed: int | str) -> Column:
+    """Spark's hash skips nulls, so where they stand is hashed as well."""
+    cells = [quoted(name) for name in sorted(df.columns)]
+    return F.xxhash64(F.lit(str(seed)), *cells, *map(F.isnull, cells))
+
+
 def with_tickets(df: DataFrame, seed: int | str = SEED, keep: Sequence[str] = ()) -> DataFrame:
     """Add a ``ticket``: a repeatable random bigint that differs even between equal rows.
 
     All columns decide the ticket, but if ``keep`` names some, only those are moved and returned.
     """
-    cells = [quoted(name) for name in sorted(df.columns)]
-    # The hash skips nulls, so where they stand is hashed as well.
-    content = F.xxhash64(F.lit(str(seed)), *cells, *map(F.isnull, cells)).alias("ticket")
-    kept = [quoted(name) for name in keep or df.columns if name != "ticket"]
+    content = _content_hash(df, seed).alias("ticket")
+    kept = [quoted(name) for name in keep or df.columns]
     counted = storage.materialize(df.groupBy(*kept, content).agg(F.count("*").alias("_copies")))
     first = F.col("_first")
     numbers = F.sequence(first, F.least(first + COPIES_PER_BLOCK, "_copies") - 1)
@@ -46,14 +51,15 @@ def with_tickets(df: DataFrame, seed: int | str = SEED, keep: Sequence[str] = ()
 
 
 def _blocks_of_copies(counted: DataFrame) -> DataFrame:
-    """Deal all but the first block of a much repeated row's copies out over the cluster."""
-    blocks = counted.withColumn("_first", F.lit(0).cast("long"))
-    repeated = counted.where(F.col("_copies") > COPIES_PER_BLOCK)
+    """Leave most rows in place, but deal the copies of much repeated ones out in blocks."""
+    blocks = counted.where(F.col("_copies") <= FEW_COPIES).selectExpr("*", "0L AS _first")
+    repeated = counted.where(F.col("_copies") > FEW_COPIES)
     if repeated.isEmpty():
         return blocks
-    step, tasks = F.lit(COPIES_PER_BLOCK), counted.sparkSession.sparkContext.defaultParallelism
-    further = repeated.withColumn("_first", F.explode(F.sequence(step, F.col("_copies") - 1, step)))
-    return blocks.unionByName(further.repartition(tasks, "ticket", "_first"))
+    firsts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_PER_BLOCK))
+    tasks = counted.sparkSession.sparkContext.defaultParallelism
+    dealt = repeated.withColumn("_first", F.explode(firsts)).repartition(tasks, "ticket", "_first")
+    return blocks.unionByName(dealt)
 
 
 def _divide_classes(
@@ -72,14 +78,14 @@ def _divide_classes(
     slices = storage.snapshot(rows.groupBy("_class", "_slice").agg(F.count("*").alias("_size")))
     sizes = storage.snapshot(slices.groupBy("_class").agg(F.sum("_size").alias("_size")))
     offset = F.col("_rank") - F.col("rows_before")
-    boundaries = storage.snapshot(
+    boundaries = storage.lookup_table(
         ranking.running_total(slices, ["_class"], ["_slice"], F.col("_size"))
         .join(plan(sizes), "_class")
         .where((offset >= 0) & (offset < F.col("_size")))
         .select("_class", "_slice", "_order", "_part", offset.alias("_offset"))
     )
     place = F.row_number().over(Window.partitionBy("_class", "_order").orderBy("ticket")) - 1
-    starts = storage.snapshot(
+    starts = storage.lookup_table(
         rows.join(boundaries, ["_class", "_slice"])
         .withColumn("_place", place)
         .where(F.col("_place") == F.col("_offset"))
@@ -175,6 +181,11 @@ def grouped_folds(
 
 
 def seeded_sample(df: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Draw ``size`` rows without replacement, numbered by ``draw``; a smaller size is a prefix."""
-    ticketed = with_tickets(df, f"sample:{seed}")
-    return ranking.first_rows(ticketed, ["ticket"], size, "draw").drop("ticket")
+    """Draw ``size`` rows without replacement, numbered by ``draw``; a smaller size is a prefix.
+
+    The draw is made among the rows' hashes, so only the drawn rows are ever shuffled whole.
+    """
+    hashed = df.withColumn("_content", _content_hash(df, seed))
+    ticketed = with_tickets(hashed.select("_content"), f"sample:{seed}")
+    drawn = storage.lookup_table(ranking.first_rows(ticketed, ["ticket"], size, "draw"))
+    return hashed.join(drawn, "_content").select("draw", *map(quoted, df.columns)).distinct()

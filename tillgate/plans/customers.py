@@ -93,20 +93,26 @@ def _checked_merge(
 ) -> tuple[DataFrame, float | None]:
     """Store the merge and its three quarantines; return it validated, with the rating median."""
     purchases, clean = cleaning.parse_transactions(transactions), cleaning.clean_profiles(profiles)
-    rejected = {
-        "profiles": cleaning.rejected_profiles(profiles),
-        "transactions": cleaning.rejected_transactions(transactions),
-        "pairs": merging.rejected_pairs(purchases, clean),
-    }
-    merged, median, *_ = run_concurrently(
+    bad_ids = cleaning.rejected_profiles(profiles)
+    bad_dates = cleaning.rejected_transactions(transactions)
+    pairs, median, *_ = run_concurrently(
         workspace.spark,
         [
-            partial(storage.materialize, merging.merge(spread(purchases), clean)),
+            partial(storage.materialize, merging.pair(spread(purchases), clean)),
             partial(cleaning.median_rating, transactions),
-            *(partial(workspace.quarantine, name, rows) for name, rows in rejected.items()),
+            partial(workspace.quarantine, "profiles", bad_ids),
+            partial(workspace.quarantine, "transactions", bad_dates),
+        ],
+    )
+    merged = merging.labelled_pairs(pairs)
+    verdicts = validation.check_not_null(merged, merging.REQUIRED_AFTER_MERGE)
+    run_concurrently(
+        workspace.spark,
+        [
+            partial(validation.enforce, verdicts),
+            partial(workspace.quarantine, "pairs", merging.rejected_pairs(pairs)),
         ],
     )
-    validation.enforce(validation.check_not_null(merged, merging.REQUIRED_AFTER_MERGE))
     return merged, median
 
 

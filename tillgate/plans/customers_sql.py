@@ -17,7 +17,7 @@ FROM (SELECT *, trim(replace(customer_id_new, 'A', ''), ' ') AS digits FROM ({DI
 
 CLEAN_PROFILES = f"SELECT * FROM ({NUMBERED_PROFILES}) WHERE customer_id IS NOT NULL"
 
-JUDGED_TRANSACTIONS = """
+CHECKED_TRANSACTIONS = """
 SELECT *, purchase_date IS NOT NULL AND parsed_date IS NULL AS bad_date
 FROM (
     SELECT *,
@@ -35,7 +35,7 @@ FROM (
 CLEAN_TRANSACTIONS = f"""
 SELECT customer_id_legacy, transaction_id, purchase_amount, parsed_date AS purchase_date,
        product_category, filled_rating AS customer_rating, customer_id_legacy AS customer_id
-FROM ({JUDGED_TRANSACTIONS})
+FROM ({CHECKED_TRANSACTIONS})
 WHERE NOT bad_date
 """
 

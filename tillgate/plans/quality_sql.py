@@ -6,7 +6,7 @@ from tillgate.plans.customers_sql import (
     CLEAN_TRANSACTIONS,
     CUSTOMER_FEATURES,
     DISTINCT_PROFILES,
-    JUDGED_TRANSACTIONS,
+    CHECKED_TRANSACTIONS,
     MERGE_PROFILES,
     NUMBERED_PROFILES,
     PROFILES_WITHOUT_NAN,
@@ -58,7 +58,7 @@ FROM (
            count(*) - count(customer_id) AS violations
     FROM ({NUMBERED_PROFILES})
     UNION ALL
-    SELECT 'valid_purchase_date', count(*), count(*) FILTER (bad_date) FROM ({JUDGED_TRANSACTIONS})
+    SELECT 'valid_purchase_date', count(*), count(*) FILTER (bad_date) FROM ({CHECKED_TRANSACTIONS})
     UNION ALL
     SELECT 'customer_id_not_null', count(*), count(*) - count(customer_id) FROM ({ALL_PAIRS})
     UNION ALL
@@ -76,7 +76,7 @@ SELECT * FROM (
                      THEN 'no_profile'
                 WHEN product_category IS NULL THEN 'null_category' END AS reason,
            transaction_id, customer_id_legacy AS customer_id, purchase_date AS raw_value
-    FROM ({JUDGED_TRANSACTIONS})
+    FROM ({CHECKED_TRANSACTIONS})
     UNION ALL
     SELECT 'profiles',
            CASE WHEN customer_id IS NULL THEN 'bad_id'

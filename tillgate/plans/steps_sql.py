@@ -5,7 +5,7 @@ from tillgate.plans.customers_sql import (
     CLEAN_TRANSACTIONS,
     CUSTOMER_FEATURES,
     DISTINCT_PROFILES,
-    JUDGED_TRANSACTIONS,
+    CHECKED_TRANSACTIONS,
     MERGE_PROFILES,
     NUMBERED_PROFILES,
 )
@@ -18,12 +18,12 @@ NORMALIZE_KEYS = f"SELECT DISTINCT customer_id_new, customer_id FROM ({NUMBERED_
 
 IMPUTE_MEDIAN = f"""
 SELECT transaction_id, filled_rating AS customer_rating, given_rating IS NULL AS was_missing
-FROM ({JUDGED_TRANSACTIONS})
+FROM ({CHECKED_TRANSACTIONS})
 """
 
 PARSE_DATES = f"""
 SELECT purchase_date, count(*) AS row_count, parsed_date
-FROM ({JUDGED_TRANSACTIONS})
+FROM ({CHECKED_TRANSACTIONS})
 GROUP BY purchase_date, parsed_date
 """
 

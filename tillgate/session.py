@@ -26,12 +26,15 @@ _shipping = threading.Lock()
 def build_session(
     app_name: str = "tillgate", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Return a session in which adaptive execution splits the partitions of hot join keys."""
+    """Return a session that splits hot join keys and is tuned for tables of files."""
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Small batches of files keep memory low and let decoding overlap with Python's work.
+            "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+            "spark.sql.parquet.columnarReaderBatchSize": "1024",
             # Recording the Python call site of every column expression slows planning down.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

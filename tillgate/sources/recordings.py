@@ -1,6 +1,7 @@
 """Decoding integer PCM WAV bytes to mono samples in [-1, 1).
 
-A decoded clip is ``sample_rate`` and ``samples``, an array of floats.
+A decoded clip is ``sample_rate`` and ``samples``: little-endian 32-bit floats, packed into bytes.
+Parquet would encode an array element by element, which costs more than most of the work on it.
 """
 
 from __future__ import annotations
@@ -13,21 +14,18 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
 from tillgate import schemas
 from tillgate.functions import signals
-from tillgate.schemas import DOUBLE, INT, LONG
+from tillgate.schemas import BINARY, DOUBLE, INT, LONG
 from tillgate.sources.media_files import VOICE_CLIPS, content_if_expected, file_status
 from tillgate.tasks import flat_map_rows
 
-SAMPLES = ArrayType(FloatType())
-
 # A rate outside this range is a damaged header, and resampling it could exhaust the memory.
 PLAUSIBLE_RATES = range(100, 1_000_001)
 
 _SCANNED = schemas.table(
-    sample_rate=INT, channels=INT, n_samples=LONG, peak=DOUBLE, rms=DOUBLE, samples=SAMPLES
+    sample_rate=INT, channels=INT, n_samples=LONG, peak=DOUBLE, rms=DOUBLE, samples=BINARY
 )
 
 
@@ -65,7 +63,7 @@ def _scanned(content: bytes | None) -> Iterator[tuple]:
     if recording := read_wav(content):
         samples, rate, channels = recording
         levels = signals.peak(samples), signals.rms(samples)
-        yield rate, channels, len(samples), *levels, samples.astype(np.float32)
+        yield rate, channels, len(samples), *levels, signals.to_bytes(samples)
 
 
 def scan_recordings(files: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The most rows that ``snapshot`` keeps in memory; more go to the shared folder.
+# The most that ``snapshot`` keeps in memory; more goes to the shared folder.
 MAX_LOCAL_ROWS = 50_000
+MAX_LOCAL_BYTES = 16 * 2**20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,17 +72,27 @@ def materialize(df: DataFrame) -> DataFrame:
 def snapshot(df: DataFrame) -> DataFrame:
     """Fix the rows of a summary that is usually, but not provably, small.
 
-    Up to ``MAX_LOCAL_ROWS`` rows are kept in memory, which ``isLocal()`` on the result tells.
-    A larger summary is materialized whole.
+    One within the limits above is kept in memory, which ``isLocal()`` on the result tells. A larger
+    one is materialized whole.
     """
     if df.isLocal():
         return df
     head = df.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOCAL_ROWS:
+    if head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES:
         return materialize(df)
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
+def lookup_table(df: DataFrame) -> DataFrame:
+    """Prepare the small side of a join on few or hot keys.
+
+    It is broadcast if ``snapshot`` finds it small. Otherwise it is stored, which leaves adaptive
+    execution free to split the other side's hot keys.
+    """
+    rows = snapshot(df)
+    return rows.hint("broadcast") if rows.isLocal() else rows
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """Return a location with its scheme and absolute path."""
     file_system, path = _locate(spark, location)

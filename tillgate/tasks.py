@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillgate.session import ship_package
 
 # Python workers cannot spill, so they hand results on whenever about this much has piled up.
-MAX_PENDING_BYTES = 16 * 2**20
+MAX_PENDING_BYTES = 4 * 2**20
 _BYTES_PER_SCALAR = 64
 
 
@@ -29,7 +29,7 @@ def flat_map_rows(
 
     Columns in ``drop`` and those named like an output are left behind, so that a large payload
     crosses into Python once and never back. With ``outer``, a row without results is kept with
-    null outputs. Array columns travel as NumPy arrays. Nothing is shuffled.
+    null outputs. An array output may be a NumPy array. Nothing is shuffled.
     """
     ship_package(df.sparkSession)
     kept = [field for field in df.schema if field.name not in (*drop, *outputs.names)]
@@ -46,8 +46,8 @@ def flat_map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, results, pending = [], [], 0
-            for origin, arguments in enumerate(zip(*(_cells(batch[name]) for name in inputs))):
-                for result in list(compute(*arguments)) or no_result:
+            for origin, cells in enumerate(zip(*(batch[name] for name in inputs))):
+                for result in list(compute(*(cell.as_py() for cell in cells))) or no_result:
                     origins.append(origin)
                     results.append(result)
                     pending += sum(map(_size, result))
@@ -61,12 +61,6 @@ def flat_map_rows(
     return df.select(*needed).mapInArrow(run, StructType([*kept, *outputs]))
 
 
-def _cells(column: pa.Array) -> Iterator:
-    if pa.types.is_list(column.type):
-        return (cell.values.to_numpy(False) if cell.is_valid else None for cell in column)
-    return (cell.as_py() for cell in column)
-
-
 def _size(value: object) -> int:
     if isinstance(value, np.ndarray):
         return value.nbytes
