@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from tillgate import schemas
-from tillgate.models.examples import Examples, as_matrix, with_batch_probabilities
+from tillgate.models.examples import Examples, as_matrix, map_features
 from tillgate.operators.sampling import SEED
 from tillgate.schemas import BINARY, DOUBLE, INT
 from tillgate.session import ship_package
@@ -243,7 +243,7 @@ class BoostedModel:
 
     def with_probabilities(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class code, for the array in ``features``."""
-        return with_batch_probabilities(df, self._predict)
+        return map_features(df, self._predict, "probabilities")
 
     def _predict(self, rows: np.ndarray) -> np.ndarray:
         scores = np.zeros((self.trees.leaves.shape[1], len(rows)))

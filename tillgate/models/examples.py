@@ -102,19 +102,17 @@ def as_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1)
 
 
-def with_batch_probabilities(
-    df: DataFrame, predict: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Add ``probabilities`` from a function that maps (row, input) to (row, class)."""
+def map_features(df: DataFrame, apply: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """Add an array column from a function that maps a matrix of ``features`` to a matrix."""
     ship_package(df.sparkSession)
 
     @F.arrow_udf(ArrayType(DOUBLE))
-    def probabilities(features: pa.Array) -> pa.Array:
-        chances = predict(as_matrix(features))
-        offsets = np.arange(len(chances) + 1, dtype=np.int32) * chances.shape[1]
-        return pa.ListArray.from_arrays(offsets, chances.ravel())
+    def mapped(features: pa.Array) -> pa.Array:
+        results = apply(as_matrix(features))
+        offsets = np.arange(len(results) + 1, dtype=np.int32) * results.shape[1]
+        return pa.ListArray.from_arrays(offsets, results.ravel())
 
-    return df.withColumn("probabilities", probabilities("features"))
+    return df.withColumn(name, mapped("features"))
 
 
 class Classifier(Protocol):

@@ -2,7 +2,7 @@
 
 MLlib scores one row through all trees before it takes the next, which misses the processor's cache
 at almost every node of a large forest. From the table, a batch of rows goes through one tree at a
-time, which gives the same probabilities about ten times faster.
+time, which gives the same probabilities several times faster.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate import storage
-from tillgate.models.examples import Examples, as_matrix, with_batch_probabilities
+from tillgate.models.examples import Examples, as_matrix, map_features
 from tillgate.operators.sampling import SEED
 from tillgate.session import run_concurrently
 from tillgate.sources.tables import write_table
@@ -82,7 +82,7 @@ class ForestModel:
         roots = np.flatnonzero((number == 0) & (totals[:, 0] > 0))
         shares = counts / np.maximum(totals, 1)
         vote = partial(_vote, roots, inputs.astype(np.intp), thresholds, onward, shares)
-        return with_batch_probabilities(df, vote)
+        return map_features(df, vote, "probabilities")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the nodes in place of whatever was saved at ``path``."""

@@ -1,50 +1,73 @@
-"""Multinomial logistic regression with a ridge penalty, on MLlib."""
+"""Multinomial logistic regression with a ridge penalty, solved by MLlib.
+
+Codes, flags and products of other inputs are strongly correlated, and on such inputs the solver
+needs well over 100 scans. It is therefore given the inputs' principal components. A rotation leaves
+the penalty as it is, so turning the weights back gives the same optimum in a few dozen scans.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Generator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml import classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillgate.models.examples import Examples
+from tillgate import schemas
+from tillgate.models.examples import Examples, map_features
+from tillgate.schemas import DOUBLE, INT
 from tillgate.session import run_concurrently
+from tillgate.sources.tables import literal_table, write_table
 
 # An iteration is so little work per row that smaller tasks would mostly be overhead.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
+# A direction with less variance than this is rounding noise, and its best weight is 0.
+_NO_VARIANCE = 1e-11
+
+_COEFFICIENT_TABLE = schemas.table(label=INT, coefficients=ArrayType(DOUBLE))
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A softmax over one linear score per class."""
+    """A softmax over linear scores; per class code, the intercept and then each input's weight."""
 
     kind: ClassVar[str] = "logistic"
-    model: classification.LogisticRegressionModel
-
-    def coefficients(self) -> list[list[float]]:
-        """Return, per class code, the intercept and then the weight of each input."""
-        weights = self.model.coefficientMatrix.toArray().tolist()
-        intercepts = self.model.interceptVector.toArray().tolist()
-        return [[intercept, *row] for intercept, row in zip(intercepts, weights, strict=True)]
+    coefficients: np.ndarray
 
     def with_probabilities(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class code, for the array in ``features``."""
-        scored = self.model.transform(df.withColumn("features", array_to_vector("features")))
-        return scored.withColumn("probabilities", vector_to_array("probabilities"))
+        return map_features(df, self._predict, "probabilities")
+
+    def _predict(self, rows: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, this sums every row in the same order, wherever it stands.
+        scores = self.coefficients[:, 0] + np.einsum("ri,ci->rc", rows, self.coefficients[:, 1:])
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in place of whatever was saved at ``path``."""
-        self.model.write().overwrite().save(path)
+        """Store one row per class in place of whatever was saved at ``path``."""
+        rows = enumerate(self.coefficients.tolist())
+        write_table(literal_table(spark, rows, _COEFFICIENT_TABLE), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
         """Read what ``save`` wrote."""
-        return cls(classification.LogisticRegressionModel.load(path))
+        rows = sorted(spark.read.schema(_COEFFICIENT_TABLE).parquet(path).collect())
+        return cls(np.array([row.coefficients for row in rows]))
+
+
+def _principal_axes(examples: Examples) -> np.ndarray:
+    """Return as (input, component) the orthonormal directions in which the centred inputs vary."""
+    products = [F.expr(f"avg(value * features[{n}])") for n in range(len(examples.scaler.inputs))]
+    cells = examples.rows.select("features", F.posexplode("features").alias("input", "value"))
+    covariance = [row[1:] for row in sorted(cells.groupBy("input").agg(*products).collect())]
+    variances, axes = np.linalg.eigh(covariance)
+    return axes[:, variances >= min(_NO_VARIANCE, variances.max())]
 
 
 @dataclass(frozen=True)
@@ -57,22 +80,23 @@ class LogisticRegression:
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[LogisticModel]:
         """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
-        with examples.cached_for_mllib(_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK) as rows:
+        axes = _principal_axes(examples)
+        components = map_features(examples.rows, lambda inputs: inputs @ axes, "features")
+        rotated = replace(examples, rows=components)
+        with rotated.cached_for_mllib(_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK) as rows:
             fits = [
-                partial(self._solve, rows.where(F.col("fold") != fold), examples.count(fold))
+                partial(self._solve, rows.where(F.col("fold") != fold), examples.count(fold), axes)
                 for fold in held_out
             ]
             yield from run_concurrently(rows.sparkSession, fits)
 
-    def _solve(self, training: DataFrame, count: int) -> LogisticModel:
-        estimator = classification.LogisticRegression(
+    def _solve(self, training: DataFrame, count: int, axes: np.ndarray) -> LogisticModel:
+        solved = classification.LogisticRegression(
             family="multinomial",
             # MLlib averages the loss where this objective sums it.
             regParam=1 / (self.c * count),
             standardization=False,
             maxIter=self.max_iterations,
-            probabilityCol="probabilities",
-            rawPredictionCol="",
-            predictionCol="",
-        )
-        return LogisticModel(estimator.fit(training))
+        ).fit(training)
+        weights = solved.coefficientMatrix.toArray() @ axes.T
+        return LogisticModel(np.column_stack([solved.interceptVector.toArray(), weights]))

@@ -230,7 +230,7 @@ def product_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame
     )
     rows = [
         (category, term, coefficient)
-        for category, coefficients in zip(bundle.labels, bundle.classifier.coefficients())
+        for category, coefficients in zip(bundle.labels, bundle.classifier.coefficients.tolist())
         for term, coefficient in zip(("intercept", *spec.inputs), coefficients, strict=True)
     ]
     layout = schemas.table(product_category=STRING, term=STRING, coefficient=DOUBLE)
