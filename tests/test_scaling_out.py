@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from tests.awkward_rows import START
-from tests.tables import add_rows, settings
+from tests.tables import add_rows, assert_same_rows, run_sql, settings
 from tillgate import schemas, storage, tasks
+from tillgate.operators import merging
 from tillgate.operators.enrolment import AUDIO_FEATURES, IMAGE_FEATURES
 from tillgate.plans import customers, enrolment, exploration, preparation, quality
+from tillgate.plans.customers_sql import CUSTOMER_FEATURES
 from tillgate.sources.tables import read_table, spread
 
 # With these settings small tables are planned the way that huge ones are.
@@ -51,6 +53,22 @@ def test_the_partition_of_a_hot_customer_is_split(spark, hot_customer, capsys, j
         assert "SortMergeJoin(skew=true)" in plan_of(result, capsys)
 
 
+@pytest.mark.parametrize("local_rows", [100, 0])
+def test_pairing_hot_customers_apart_changes_no_row(
+    spark, hot_customer, capsys, monkeypatch, local_rows
+):
+    monkeypatch.setattr(merging, "HOT_PURCHASES", 5_000)
+    monkeypatch.setattr(storage, "MAX_LOCAL_ROWS", local_rows)
+    assert merging.hot_customers(read_table(spark, hot_customer, "customer_transactions")) == [0]
+
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(customers.merged_rows(spark, hot_customer), capsys)
+        table = customers.feature_rows(spark, hot_customer).toArrow()
+
+    assert ("BroadcastHashJoin [customer_id" in plan) == bool(local_rows)
+    assert_same_rows(table, run_sql(CUSTOMER_FEATURES, hot_customer))
+
+
 @pytest.mark.parametrize("job", [customers.feature_rows, preparation.latest_customer_features])
 def test_nothing_is_broadcast_beyond_its_size_check(spark, hot_customer, capsys, monkeypatch, job):
     monkeypatch.setattr(storage, "MAX_LOCAL_ROWS", 0)

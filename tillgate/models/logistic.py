@@ -28,6 +28,8 @@ from tillgate.sources.tables import literal_table, write_table
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
 # A direction with less variance than this is rounding noise, and its best weight is 0.
 _NO_VARIANCE = 1e-11
+# Stands in for the infinite intercept that MLlib gives a class to which all rows belong.
+_CERTAIN = 1000.0
 
 _COEFFICIENT_TABLE = schemas.table(label=INT, coefficients=ArrayType(DOUBLE))
 
@@ -84,19 +86,20 @@ class LogisticRegression:
         components = map_features(examples.rows, lambda inputs: inputs @ axes, "features")
         rotated = replace(examples, rows=components)
         with rotated.cached_for_mllib(_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK) as rows:
-            fits = [
-                partial(self._solve, rows.where(F.col("fold") != fold), examples.count(fold), axes)
-                for fold in held_out
-            ]
+            fits = [partial(self._solve, examples, rows, axes, fold) for fold in held_out]
             yield from run_concurrently(rows.sparkSession, fits)
 
-    def _solve(self, training: DataFrame, count: int, axes: np.ndarray) -> LogisticModel:
+    def _solve(
+        self, examples: Examples, rotated: DataFrame, axes: np.ndarray, held_out: int
+    ) -> LogisticModel:
         solved = classification.LogisticRegression(
             family="multinomial",
             # MLlib averages the loss where this objective sums it.
-            regParam=1 / (self.c * count),
+            regParam=1 / (self.c * examples.count(held_out)),
             standardization=False,
             maxIter=self.max_iterations,
-        ).fit(training)
-        weights = solved.coefficientMatrix.toArray() @ axes.T
-        return LogisticModel(np.column_stack([solved.interceptVector.toArray(), weights]))
+        ).fit(rotated.where(F.col("fold") != held_out))
+        classes = len(examples.labels)
+        weights = solved.coefficientMatrix.toArray()[:classes] @ axes.T
+        intercepts = np.minimum(solved.interceptVector.toArray()[:classes], _CERTAIN)
+        return LogisticModel(np.column_stack([intercepts - intercepts.mean(), weights]))

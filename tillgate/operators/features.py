@@ -107,9 +107,8 @@ def latest_purchase_date(merged: DataFrame) -> datetime.date | None:
     return merged.agg(F.max("purchase_date")).first()[0]
 
 
-def fit_features(transactions: DataFrame, profiles: DataFrame) -> FeatureFit:
+def fit_features(transactions: DataFrame, merged: DataFrame) -> FeatureFit:
     """Fit the median on all raw purchases, and the latest date and codes on the merged rows."""
-    merged = merging.clean_and_merge(transactions, profiles)
     summary, median = run_concurrently(
         transactions.sparkSession,
         [
@@ -166,8 +165,8 @@ def apply_features(merged: DataFrame, fit: FeatureFit) -> DataFrame:
 
 def customer_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Build the feature table from the two raw tables: one row per purchase and buyer's profile."""
-    fit = fit_features(transactions, profiles)
-    return apply_features(merging.clean_and_merge(transactions, profiles), fit)
+    merged = merging.clean_and_merge(transactions, profiles)
+    return apply_features(merged, fit_features(transactions, merged))
 
 
 def align(df: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -204,7 +203,7 @@ def latest_examples_from_raw(transactions: DataFrame, profiles: DataFrame) -> Da
         complete = rows.dropna(subset=["customer_id", *order])
         return ranking.greatest_per_key(complete, ["customer_id"], order)
 
-    fit = fit_features(transactions, profiles)
+    fit = fit_features(transactions, merging.clean_and_merge(transactions, profiles))
     labelled = cleaning.parse_transactions(transactions).dropna(subset=["product_category"])
     purchases = cleaning.fill_ratings(labelled, fit.rating_median)
     winners = merging.pair(

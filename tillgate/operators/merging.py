@@ -1,12 +1,14 @@
 """The many-to-many merge of purchases and profiles, and what it copies and loses.
 
-One account can hold a large share of all purchases. Adaptive execution splits that key's
-partition, but only if no aggregation on the key sits directly before or after the join. So each
-join here either has that shape or has one row per customer on both sides.
+One account can hold a large share of all purchases. The merge pairs such accounts' purchases where
+they lie. Any other skew is left to adaptive execution, which splits a partition only if no
+aggregation on the key sits directly before or after the join. So each join here either has that
+shape or has one row per customer on both sides.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +16,43 @@ from pyspark.sql import functions as F
 
 from tillgate import schemas, storage
 from tillgate.operators import cleaning, validation
+from tillgate.sources.tables import spread
 
 REQUIRED_AFTER_MERGE = ("customer_id", "product_category")
 
+# A customer is hot from about this many purchases on, going by a sample of this share of them.
+HOT_PURCHASES = 1_000_000
+_SAMPLE_SHARE = 0.01
+_MAX_HOT_CUSTOMERS = 1000
 
-def pair(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair each parsed purchase with every clean profile of its buyer."""
-    return purchases.join(profiles, "customer_id").select(
-        *purchases.columns, *schemas.PROFILE.names
-    )
+
+def hot_customers(transactions: DataFrame) -> list[int]:
+    """Estimate who has too many raw purchases for one task. This shapes plans, never results."""
+    if transactions.rdd.getNumPartitions() < 2:
+        return []
+    sample = transactions.select("customer_id_legacy").dropna().sample(_SAMPLE_SHARE, seed=0)
+    counts = sample.groupBy("customer_id_legacy").count()
+    hot = counts.where(F.col("count") >= HOT_PURCHASES * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    return [row.customer_id_legacy for row in hot.take(_MAX_HOT_CUSTOMERS)]
+
+
+def pair(purchases: DataFrame, profiles: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+    """Pair each parsed purchase with every clean profile of its buyer.
+
+    The profiles of the ``hot`` customers are sent to their purchases, which are not shuffled.
+    """
+    if not hot:
+        pairs = purchases.join(profiles, "customer_id")
+        return pairs.select(*purchases.columns, *schemas.PROFILE.names)
+    is_hot = F.col("customer_id").isin(*hot)
+    of_hot = pair(purchases.where(is_hot), storage.lookup_table(profiles.where(is_hot)))
+    return pair(purchases.where(~is_hot), profiles).unionByName(of_hot)
+
+
+def clean_and_pair(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pair the two raw tables, leaving missing ratings null."""
+    purchases = cleaning.parse_transactions(spread(transactions))
+    return pair(purchases, cleaning.clean_profiles(profiles), hot_customers(transactions))
 
 
 def labelled_pairs(pairs: DataFrame) -> DataFrame:
@@ -38,8 +68,7 @@ def rejected_pairs(pairs: DataFrame) -> DataFrame:
 
 def clean_and_merge(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Merge the two raw tables, leaving missing ratings null."""
-    purchases = cleaning.parse_transactions(transactions)
-    return labelled_pairs(pair(purchases, cleaning.clean_profiles(profiles)))
+    return labelled_pairs(clean_and_pair(transactions, profiles))
 
 
 def _rows_per_customer(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

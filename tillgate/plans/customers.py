@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillgate import schemas, storage
 from tillgate.operators import cleaning, features, merging, validation
 from tillgate.session import run_concurrently
-from tillgate.sources.tables import literal_table, read_table, spread
+from tillgate.sources.tables import literal_table, read_table
 from tillgate.workspace import Workspace
 
 __all__ = [
@@ -40,9 +40,7 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the feature table without storing it."""
-    transactions, profiles = raw_tables(spark, data_dir)
-    fit = features.fit_features(transactions, profiles)
-    return features.apply_features(merging.clean_and_merge(spread(transactions), profiles), fit)
+    return features.customer_features(*raw_tables(spark, data_dir))
 
 
 def clean_profiles(
@@ -92,13 +90,12 @@ def _checked_merge(
     workspace: Workspace, transactions: DataFrame, profiles: DataFrame
 ) -> tuple[DataFrame, float | None]:
     """Store the merge and its three quarantines; return it validated, with the rating median."""
-    purchases, clean = cleaning.parse_transactions(transactions), cleaning.clean_profiles(profiles)
     bad_ids = cleaning.rejected_profiles(profiles)
     bad_dates = cleaning.rejected_transactions(transactions)
     pairs, median, *_ = run_concurrently(
         workspace.spark,
         [
-            partial(storage.materialize, merging.pair(spread(purchases), clean)),
+            partial(storage.materialize, merging.clean_and_pair(transactions, profiles)),
             partial(cleaning.median_rating, transactions),
             partial(workspace.quarantine, "profiles", bad_ids),
             partial(workspace.quarantine, "transactions", bad_dates),

@@ -13,7 +13,7 @@ from tillgate import storage
 from tillgate.operators import features, profiling, sampling
 from tillgate.plans.customers import feature_rows, merged_rows, raw_tables
 from tillgate.session import run_concurrently
-from tillgate.sources.tables import read_table, spread
+from tillgate.sources.tables import read_table
 from tillgate.workspace import Workspace
 
 __all__ = [
@@ -85,8 +85,7 @@ _SECTIONS = {
 
 
 def _numeric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    transactions, profiles = raw_tables(spark, data_dir)
-    return features.numeric_features(spread(transactions), profiles)
+    return features.numeric_features(*raw_tables(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillgate.operators import cleaning, features, merging
 from tillgate.plans.customers import FEATURE_TABLE_NAME, raw_tables
 from tillgate.session import run_concurrently
-from tillgate.sources.tables import spread
 from tillgate.sources.versions import VersionedFolder
 from tillgate.workspace import Workspace
 
@@ -85,5 +84,5 @@ def refresh_customer_features(
         if cutoff:
             load = load.where(arrival < F.lit(cutoff).cast("timestamp_ntz"))
         if last_arrival := load.agg(F.max(arrival).cast("string")).first()[0]:
-            store.apply(last_arrival, spread(load), profiles)
+            store.apply(last_arrival, load, profiles)
     return store.read()

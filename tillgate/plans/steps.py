@@ -26,7 +26,7 @@ from tillgate.operators import (
 )
 from tillgate.operators.enrolment import with_member_name
 from tillgate.plans import attempts, model_quality, recordings, scoring
-from tillgate.plans.customers import merged_rows, raw_tables
+from tillgate.plans.customers import feature_rows, merged_rows, raw_tables
 from tillgate.plans.model_quality import MODEL_KEYS
 from tillgate.plans.pictures import enrolment_pictures
 from tillgate.sources.tables import read_table
@@ -221,7 +221,7 @@ def zero_crossing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic category candidate on the training rows and score all rows."""
-    examples = features.product_examples(features.customer_features(*raw_tables(spark, data_dir)))
+    examples = features.product_examples(feature_rows(spark, data_dir))
     spec = training.PRODUCT_MODEL.only(LogisticRegression.name)
     return training.train(examples, spec).predictions()
 
