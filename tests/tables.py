@@ -20,7 +20,9 @@ def add_rows(data_dir, name, rows):
         rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(rows, folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def stored_rows(data_dir, name):

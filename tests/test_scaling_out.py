@@ -136,6 +136,15 @@ def test_scratch_tables_go_to_the_shared_folder_and_can_be_freed(spark):
     assert not storage.exists(spark, first_file)
 
 
+def test_on_a_cluster_code_is_shipped_through_the_shared_folder(spark, monkeypatch):
+    shared = storage.qualified(spark, storage.shared_root(spark))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+
+    location = storage.write_code_archive(spark, "code.zip", {"module.py": b""})
+
+    assert location.startswith(shared) and storage.exists(spark, location)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -1,5 +1,7 @@
 """Streams fed in shuffled parts, with restarts and a replay, must end like their batch twins."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_rows import MEMBERS, START
+from tests.awkward_rows import MEMBERS, START, TRANSACTIONS
 from tests.files import noise_picture, png, tone, wav
 from tests.tables import add_rows, assert_same_rows, run_sql, stored_rows
 from tillgate import storage
@@ -107,6 +109,24 @@ def test_only_a_later_readable_upload_replaces_the_features(
     assert rejected.select(layout.id_column).collect() == [(8,)]
 
 
+def test_with_an_interval_a_job_follows_its_table_until_stopped(spark, data_dir, output_dir):
+    add_rows(data_dir, "customer_transactions", TRANSACTIONS[:2])
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(purchases.upsert_transactions, spark, data_dir, output_dir, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(data_dir, "customer_transactions", TRANSACTIONS[2:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert_same_rows(job.result(), run_sql(purchases_sql.UPSERT_TRANSACTIONS, data_dir))
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, output_dir, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_CHANGE_PARTS", 2)
     rows = spark.range(20_000).selectExpr("id", "0 AS version", "md5(string(id)) AS payload")

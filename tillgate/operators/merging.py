@@ -21,7 +21,7 @@ from tillgate.sources.tables import spread
 REQUIRED_AFTER_MERGE = ("customer_id", "product_category")
 
 # A customer is hot from about this many purchases on, going by a sample of this share of them.
-HOT_PURCHASES = 1_000_000
+HOT_PURCHASES = 250_000
 _SAMPLE_SHARE = 0.01
 _MAX_HOT_CUSTOMERS = 1000
 
