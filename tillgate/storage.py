@@ -62,6 +62,7 @@ class ScratchTable:
         self.rows.unpersist()
         file_system, path = _locate(self._spark, self._folder)
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
