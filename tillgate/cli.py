@@ -10,7 +10,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -21,8 +21,10 @@ from tillgate.errors import TillgateError
 from tillgate.session import build_session
 from tillgate.workspace import Workspace
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> dict[str, Job]:
     """Return the jobs by name: what the modules of the two packages list in ``__all__``."""
     modules = (
         import_module(found.name)
@@ -32,7 +34,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
@@ -48,11 +50,11 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return the parser with one command per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """Return the parser with one command per job, by default for those of ``jobs``."""
     parser = argparse.ArgumentParser(prog="tillgate", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -67,9 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run a job, show the start of its result, and return the exit status."""
-    parser = build_parser()
+    parser = build_parser(offered)
     arguments = parser.parse_args(argv)
     if arguments.save and not arguments.output_dir:
         parser.error("--save needs --output")

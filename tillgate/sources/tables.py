@@ -15,13 +15,20 @@ from tillgate.errors import SchemaError
 
 # Bounds a micro-batch, so that a large backlog is worked off in restartable steps.
 MAX_FILES_PER_BATCH = 2000
+# By default Spark ignores files over a week older than the newest, as moved or backfilled ones are.
+ANY_FILE_AGE = "36500d"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and check its declared schema."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and check it against a schema.
+
+    Without ``schema``, the one declared for the shop's table of that name applies.
+    """
     _require_table(spark, data_dir, name)
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return schemas.conform(stored, schemas.INPUT_TABLES[name], name)
+    return schemas.conform(stored, schema or schemas.INPUT_TABLES[name], name)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -42,6 +49,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return (
         spark.readStream.schema(schemas.INPUT_TABLES[name])
         .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(f"{folder}/{name}[.]parquet")
     )
 

@@ -9,8 +9,8 @@ import io
 import json
 import tempfile
 import zipfile
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from uuid import uuid4
 
 from pyspark import SparkFiles
@@ -70,6 +70,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return ScratchTable(df).rows
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are removed at the end of the block."""
+    with ExitStack() as cleanup:
+
+        def store(df: DataFrame) -> DataFrame:
+            table = ScratchTable(df)
+            cleanup.callback(table.discard)
+            return table.rows
+
+        yield store
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Fix the rows of a summary that is usually, but not provably, small.
 
