@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from tillgate.session import build_session
 
@@ -14,6 +15,16 @@ JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=256m",
 )
 
+# A busy JVM beside the test makes the time of a single example meaningless.
+settings.register_profile("beside_spark", deadline=None)
+settings.load_profile("beside_spark")
+
+
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,12 +52,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture
