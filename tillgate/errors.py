@@ -19,3 +19,7 @@ class TrainingError(TillgateError):
 
 class MissingBundleError(TillgateError):
     """A saved model that scoring needs is absent."""
+
+
+class DamagedBundleError(TillgateError):
+    """A saved model exists but cannot be read, so nothing may be decided without it."""

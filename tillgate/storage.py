@@ -21,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most that ``snapshot`` keeps in memory; more goes to the shared folder.
 MAX_LOCAL_ROWS = 50_000
 MAX_LOCAL_BYTES = 16 * 2**20
+# Reading an input of up to this size a second time costs less than always storing its summary.
+MAX_REREAD_BYTES = 32 * 2**20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,34 +37,47 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class OwnFolder:
+    """A new folder under a name that nothing else has. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self._spark, self.name = spark, f"{purpose}-{uuid4().hex}"
+        self.location = qualified(spark, f"{parent}/{self.name}")
+        make_folder(spark, self.location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        file_system, path = _locate(self._spark, self.location)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Return the requested folder or, if there is none, a new one in the shared folder."""
-    return requested or _new_folder(spark, "output")
+    return requested or _new_folder(spark, "output").location
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder that lasts until the application ends."""
-    folder = _new_folder(spark, purpose)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return folder
+    return _scratch(spark, purpose).location
 
 
 class ScratchTable:
     """A DataFrame evaluated once into a scratch folder of its own; ``rows`` reads it back."""
 
     def __init__(self, df: DataFrame) -> None:
-        self._spark = df.sparkSession
-        self._folder = scratch_folder(self._spark, "table")
-        df.write.mode("append").parquet(self._folder)
-        self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
+        self._folder = _scratch(df.sparkSession, "table")
+        df.write.mode("append").parquet(self._folder.location)
+        self.rows = df.sparkSession.read.schema(df.schema).parquet(self._folder.location)
+
+    def size_in_bytes(self) -> int:
+        """Return the stored size."""
+        return size_in_bytes(self.rows.sparkSession, self._folder.location)
 
     def discard(self) -> None:
         """Free the space before the application ends."""
         self.rows.unpersist()
-        file_system, path = _locate(self._spark, self._folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        self._folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -87,14 +102,20 @@ def snapshot(df: DataFrame) -> DataFrame:
     """Fix the rows of a summary that is usually, but not provably, small.
 
     One within the limits above is kept in memory, which ``isLocal()`` on the result tells. A larger
-    one is materialized whole.
+    one is materialized whole. A summary of a large input is written first and fetched only if its
+    files are small, so that input is never read twice.
     """
     if df.isLocal():
         return df
-    head = df.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES:
-        return materialize(df)
-    return df.sparkSession.createDataFrame(head, df.schema)
+    if _input_bytes(df) <= MAX_REREAD_BYTES:
+        local = _in_memory(df)
+        return materialize(df) if local is None else local
+    table = ScratchTable(df)
+    local = _in_memory(table.rows) if table.size_in_bytes() <= MAX_LOCAL_BYTES else None
+    if local is None:
+        return table.rows
+    table.discard()
+    return local
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -163,6 +184,16 @@ def write_json(spark: SparkSession, location: str, record: dict) -> None:
     _write_bytes(spark, location, json.dumps(record).encode())
 
 
+def publish_json(spark: SparkSession, location: str, record: dict) -> None:
+    """Write a JSON record under a new name, at which it appears whole or not at all."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/draft-{uuid4().hex}-{name}"
+    write_json(spark, draft, record)
+    file_system, path = _locate(spark, draft)
+    if not file_system.rename(path, _locate(spark, location)[1]):
+        raise OSError(f"Could not publish {location}")
+
+
 def read_json(spark: SparkSession, location: str) -> dict | None:
     """Read a record of ``write_json``; None if it is absent or its writer stopped halfway."""
     file_system, path = _locate(spark, location)
@@ -186,12 +217,31 @@ def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    folder = qualified(spark, f"{shared_root(spark)}/tillgate/{purpose}-{uuid4().hex}")
-    make_folder(spark, folder)
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_root(spark)}/tillgate", purpose)
+
+
+def _scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = _new_folder(spark, purpose)
+    file_system, path = _locate(spark, folder.location)
+    file_system.deleteOnExit(path)
     return folder
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """Return the size of all that ``df`` reads; Spark takes an unknown size to be huge."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
+def _in_memory(df: DataFrame) -> DataFrame | None:
+    head = df.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    if head.num_rows > MAX_LOCAL_ROWS or head.nbytes > MAX_LOCAL_BYTES:
+        return None
+    return df.sparkSession.createDataFrame(head, df.schema)
+
+
 def _locate(spark: SparkSession, location: str):
     """Return the Hadoop file system and path of a location, whatever its scheme."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
