@@ -13,7 +13,7 @@ from tillgate import schemas, storage
 from tillgate.operators import audio, images
 from tillgate.schemas import DOUBLE, LONG, STRING
 from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, VOICE_CLIPS, MediaLayout
-from tillgate.sources.pictures import decode_pictures
+from tillgate.sources.pictures import decode_pictures, is_too_large
 
 
 def with_member_name(
@@ -53,7 +53,8 @@ def missing_files(
 
 def _measure_pictures(files: DataFrame) -> DataFrame:
     decoded = decode_pictures(files, F.col("file_bytes")).drop("file_bytes")
-    return images.face_features(decoded, images.AUGMENTATIONS)
+    reason = F.when(is_too_large(), "too_large").otherwise(F.col("reason"))
+    return images.face_features(decoded.withColumn("reason", reason), images.AUGMENTATIONS)
 
 
 def _measure_recordings(files: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ class MediaFeatures:
 
     def measure(self, files: DataFrame) -> DataFrame:
         """Decode, augment and measure each upload once, for both ``rows`` and ``unreadable``."""
-        return self.extractor(self.layout.expected(files))
+        return self.extractor(self.layout.expected(files).withColumn("reason", F.lit("unreadable")))
 
     def rows(self, measured: DataFrame, members: DataFrame, *extra_columns: str) -> DataFrame:
         """Return the rows of the table, after any further columns of the uploads."""
@@ -90,8 +91,7 @@ class MediaFeatures:
 
     def unreadable(self, measured: DataFrame) -> DataFrame:
         """Return the uploads that could not be decoded, with a ``reason``."""
-        failed = measured.where(F.col("augmentation").isNull()).drop("augmentation", *self.inputs)
-        return failed.withColumn("reason", F.lit("unreadable"))
+        return measured.where(F.col("augmentation").isNull()).drop("augmentation", *self.inputs)
 
 
 IMAGE_FEATURES = MediaFeatures("image_features", FACE_IMAGES, images.FACE_INPUTS, _measure_pictures)

@@ -34,10 +34,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = "\n"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_end: str | None = "\n",
+    as_text: bool = False,
 ) -> DataFrame:
     """Read CSV files whose headers must match ``schema``; without one, infer the types.
 
+    With ``as_text``, nothing is inferred and every column is text.
     ``line_end=None`` detects the line ends of files from other systems, at the price of turning
     those inside values into plain line feeds.
     """
@@ -47,7 +52,7 @@ def read_csv(
     return reader.csv(
         path,
         schema=schema,
-        inferSchema=schema is None,
+        inferSchema=schema is None and not as_text,
         enforceSchema=False,
         mode="FAILFAST",
         lineSep=line_end,

@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillgate import storage
-from tillgate.sources.tables import read_table, spread
+from tillgate import schemas, storage
+from tillgate.errors import SchemaError
+from tillgate.schemas import BINARY, BOOLEAN, LONG, STRING
+from tillgate.sources.java_functions import call_java
+from tillgate.sources.tables import literal_table, read_table, spread
+
+_ENTRY = schemas.table(location=STRING, is_folder=BOOLEAN, bytes=LONG, modified=LONG)
+_FOLDERS_PER_TASK = 1000
+# A task reads about this much, and opening a file counts as reading some bytes.
+_BYTES_PER_TASK, _BYTES_PER_OPENING = 2**27, 2**16
 
 
 @dataclass(frozen=True)
@@ -73,36 +83,63 @@ def file_status(decoded: Column) -> Column:
     )
 
 
-def read_file_tree(spark: SparkSession, root: str, id_column: str) -> DataFrame:
-    """Read the files below ``root`` as a table of uploads.
+def list_file_tree(spark: SparkSession, root: str, id_column: str) -> DataFrame:
+    """List every file below ``root`` with its ``location``, dealt out for ``with_contents``.
 
     ``file_path`` is the path from the root on, with its leading slash, and the id is a hash of it.
-    Spark's file listing skips empty files and names that start with a dot or an underscore.
+    Spark's own listing skips empty files and names that start with a dot or an underscore, so tasks
+    list the folders here, one level of the tree after the other.
     """
-    base = storage.qualified(spark, root).rstrip("/")
-    below_root = F.substr(F.col("path"), F.lit(len(base) + 1))
+    if not storage.exists(spark, root):
+        raise SchemaError(f"There is no folder {root}")
+    base, cores = storage.qualified(spark, root).rstrip("/"), spark.sparkContext.defaultParallelism
+    entries = call_java(
+        spark, "FolderLister", F.col("location"), ArrayType(_ENTRY), opens_files=True
+    )
+    folders = literal_table(spark, [(base,)], schemas.table(location=STRING))
+    levels, n_folders, work = [], 1, 0
+    while n_folders:
+        tasks = max(min(cores, n_folders), n_folders // _FOLDERS_PER_TASK)
+        levels.append(storage.materialize(folders.repartition(tasks).select(F.inline(entries))))
+        effort = F.sum(F.col("bytes") + _BYTES_PER_OPENING)
+        n_folders, more_work = levels[-1].agg(F.count_if("is_folder"), effort).first()
+        folders, work = levels[-1].where("is_folder"), work + (more_work or 0)
+    below_root = F.substr(F.col("location"), F.lit(len(base) + 1))
     return (
-        spark.read.format("binaryFile")
-        .load(base, recursiveFileLookup=True)
+        reduce(DataFrame.union, levels)
+        .where(~F.col("is_folder"))
+        .repartition(max(cores, work // _BYTES_PER_TASK), "location")
         .select(
             F.xxhash64(below_root).alias(id_column),
             below_root.alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-            F.col("content").alias("file_bytes"),
+            F.timestamp_millis("modified").cast("timestamp_ntz").alias("uploaded_at"),
+            "location",
         )
     )
 
 
-def read_media(
-    spark: SparkSession, data_dir: str, layout: MediaLayout, tree: str | None = None
-) -> DataFrame:
-    """Read uploads from their table or, if ``tree`` is given, from that folder of files.
+def with_contents(files: DataFrame) -> DataFrame:
+    """Replace the ``location`` of listed files by their ``file_bytes``."""
+    content = call_java(files.sparkSession, "FileLoader", files.location, BINARY, opens_files=True)
+    return files.withColumn("file_bytes", content).drop("location")
+
+
+def list_media(spark: SparkSession, tree: str, layout: MediaLayout) -> DataFrame:
+    """List a folder of uploads under the paths that they would have in the layout's table.
 
     The tree either holds the members' folders itself or has them in folders named as the layout's,
-    at any depth. ``source_path`` then tells where in the tree a file lies.
+    at any depth. ``source_path`` tells where in the tree a file lies.
     """
+    above_member = rf"(?s)\A(?:.*/{layout.folder}(?=/[^/]+/[^/]+\z))?/"
+    in_layout = F.regexp_replace("file_path", above_member, f"{layout.folder}/")
+    files = list_file_tree(spark, tree, layout.id_column)
+    return files.withColumns({"source_path": F.col("file_path"), "file_path": in_layout})
+
+
+def read_media(
+    spark: SparkSession, data_dir: str, layout: MediaLayout, tree: str | None = None
+) -> DataFrame:
+    """Read uploads from their table or, if ``tree`` is given, from that folder of files."""
     if tree is None:
         return spread(read_table(spark, data_dir, layout.table))
-    in_layout = F.regexp_replace("file_path", rf"\A(?:.*/{layout.folder})?/", f"{layout.folder}/")
-    files = read_file_tree(spark, tree, layout.id_column)
-    return spread(files.withColumns({"source_path": F.col("file_path"), "file_path": in_layout}))
+    return with_contents(list_media(spark, tree, layout))

@@ -1,8 +1,7 @@
 """Decoding PNG, BMP and JPEG bytes to RGB inside the executors' JVM.
 
 Spark's own image source uses Java's ImageIO but reads only whole files, not a binary column.
-``PictureDecoder.java`` offers the same decoder as a SQL function. It is compiled on first use
-with the Janino compiler that every Spark ships, so there is no build step and no extra install.
+``PictureDecoder.java`` offers the same decoder as a SQL function.
 
 A decoded picture is ``height``, ``width`` and ``pixels``: R, G and B bytes, row by row from the
 top left. Palettes are looked up, grey is copied to all channels and alpha is dropped.
@@ -10,35 +9,37 @@ top left. Palettes are looked up, grey is copied to all channels and alpha is dr
 
 from __future__ import annotations
 
-import threading
-from importlib import resources
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate import schemas, storage
+from tillgate import schemas
 from tillgate.schemas import BINARY, INT
+from tillgate.sources.java_functions import call_java
 from tillgate.sources.media_files import MediaLayout, content_if_expected, file_status
 
 PICTURE = schemas.table(height=INT, width=INT, pixels=BINARY)
 
-_FUNCTION = "tillgate_decode_picture"
-
-_registered_sessions: set[str] = set()
-_registering = threading.Lock()
-
 
 def decode_pictures(df: DataFrame, content: Column) -> DataFrame:
-    """Add ``height``, ``width`` and ``pixels``, all null where ``content`` is no intact picture."""
-    _register_decoder(df.sparkSession)
+    """Add ``height``, ``width`` and ``pixels``, all null where ``content`` is no intact picture.
+
+    Beyond about 715 million pixels, which no Spark row can hold, only ``pixels`` is null.
+    """
+    decoded = call_java(df.sparkSession, "PictureDecoder", content, PICTURE)
     # As a generator, the call is not repeated inside the filters that follow it.
-    return df.select("*", F.inline_outer(F.array(F.call_function(_FUNCTION, content))))
+    return df.select("*", F.inline_outer(F.array(decoded)))
+
+
+def is_too_large() -> Column:
+    """Tell whether a picture of ``decode_pictures`` has more pixels than a row can hold."""
+    return F.col("height").isNotNull() & F.col("pixels").isNull()
 
 
 def scan_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
     """Return every upload with its labels, its ``status`` and, if that is ``ok``, its pixels."""
     decoded = decode_pictures(layout.label(files), content_if_expected()).drop("file_bytes")
-    return decoded.withColumn("status", file_status(F.col("height")))
+    status = F.when(is_too_large(), "too_large").otherwise(file_status(F.col("height")))
+    return decoded.withColumn("status", status)
 
 
 def usable_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
@@ -48,23 +49,3 @@ def usable_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
         .where(F.col("status") == "ok")
         .select(layout.id_column, "member", layout.kind_column, *PICTURE.names)
     )
-
-
-def _register_decoder(spark: SparkSession) -> None:
-    """Compile the decoder, hand it to the executors and name it, once per session."""
-    session = spark._jsparkSession
-    with _registering:
-        if session.sessionUUID() in _registered_sessions:
-            return
-        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-        compiler.cook(resources.files(__package__).joinpath("PictureDecoder.java").read_text())
-        classes = {
-            f"{name.replace('.', '/')}.class": bytecode
-            for name, bytecode in compiler.getBytecodes().items()
-        }
-        jar = storage.write_code_archive(spark, "picture-decoder.jar", classes)
-        spark.sql(f'ADD JAR "{jar}"')
-        # ``registerJavaFunction`` looks for generic signatures, which Janino does not write.
-        decoder = compiler.getClassLoader().loadClass("tillgate.PictureDecoder").newInstance()
-        session.udf().register(_FUNCTION, decoder, session.parseDataType(PICTURE.json()))
-        _registered_sessions.add(session.sessionUUID())

@@ -21,9 +21,6 @@ from tillgate.schemas import BINARY, DOUBLE, INT, LONG
 from tillgate.sources.media_files import VOICE_CLIPS, content_if_expected, file_status
 from tillgate.tasks import flat_map_rows
 
-# A rate outside this range is a damaged header, and resampling it could exhaust the memory.
-PLAUSIBLE_RATES = range(100, 1_000_001)
-
 _SCANNED = schemas.table(
     sample_rate=INT, channels=INT, n_samples=LONG, peak=DOUBLE, rms=DOUBLE, samples=BINARY
 )
@@ -46,7 +43,7 @@ def read_wav(content: bytes | None) -> Recording | None:
     except (wave.Error, EOFError, RuntimeError):
         return None
     complete = 0 < len(data) == frames * channels * width
-    if not complete or width > 4 or rate not in PLAUSIBLE_RATES:
+    if not complete or width > 4 or not 0 < rate < 2**31:
         return None
     if width == 1:
         values = np.frombuffer(data, np.uint8) - 128.0
