@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from datetime import datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate import storage
 from tillgate.operators import cleaning, features, merging
 from tillgate.plans.customers import FEATURE_TABLE_NAME, raw_tables
 from tillgate.session import run_concurrently
@@ -16,6 +21,8 @@ from tillgate.workspace import Workspace
 
 __all__ = ["refresh_customer_features"]
 
+_BEGINNING, _END = datetime.min.isoformat(), datetime.max.isoformat()
+
 
 class CustomerFeatureStore:
     """A feature table that always equals one built from all applied loads at once.
@@ -32,25 +39,40 @@ class CustomerFeatureStore:
         """Return the ids of the loads in the table, in the order of their arrival."""
         return [load["id"] for load in self._folder.current.get("loads", [])]
 
+    def origins(self) -> dict[str, dict]:
+        """Return what was noted about the origin of each load, by its id."""
+        return {load["id"]: load["origin"] for load in self._folder.current.get("loads", [])}
+
     def read(self) -> DataFrame:
         """Return the table as of the last finished refresh."""
         return self._folder.read(self._folder.current.get("table", []), features.FEATURE_TABLE)
 
-    def apply(self, load_id: str, transactions: DataFrame, profiles: DataFrame) -> None:
-        """Add a load of raw purchases, unless one with this id was applied before."""
-        if load_id in self.applied_loads():
+    def apply(
+        self,
+        load_id: str,
+        transactions: DataFrame,
+        profiles: DataFrame,
+        origin: dict | None = None,
+        replacing: Collection[str] = (),
+    ) -> None:
+        """Add a load of raw purchases, unless one with this id was applied before.
+
+        The loads with the ids in ``replacing`` leave the table in the same step.
+        """
+        if load_id in self.applied_loads() and load_id not in replacing:
             return
         folder = self._folder
         merged = merging.clean_and_merge(transactions, profiles)
         ratings = cleaning.rating_tally(transactions)
-        load = {"id": load_id}
+        load = {"id": load_id, "origin": origin or {}}
         load["merged"], load["ratings"] = run_concurrently(
             self._spark,
             [partial(folder.write, "merged", merged), partial(folder.write, "ratings", ratings)],
         )
         labels = features.label_summary(folder.read([load["merged"]], merged.schema))
         load["labels"] = folder.write("labels", labels)
-        loads = [*folder.current.get("loads", []), load]
+        earlier = folder.current.get("loads", [])
+        loads = [*(each for each in earlier if each["id"] not in replacing), load]
 
         def of_all_loads(purpose: str, like: DataFrame) -> DataFrame:
             return folder.read([each[purpose] for each in loads], like.schema)
@@ -59,7 +81,8 @@ class CustomerFeatureStore:
         median = cleaning.median_of_tally(by_rating.agg(F.sum("row_count").alias("row_count")))
         fit = features.FeatureFit.from_summary(of_all_loads("labels", labels), median)
         table = folder.write("table", features.apply_features(of_all_loads("merged", merged), fit))
-        folder.commit({"loads": loads, "table": [table]})
+        kept = [each[purpose] for each in loads for purpose in ("merged", "ratings", "labels")]
+        folder.commit({"loads": loads, "table": [table], "parts": [table, *kept]})
 
 
 def refresh_customer_features(
@@ -70,19 +93,45 @@ def refresh_customer_features(
 ) -> DataFrame:
     """Bring the stored customer feature table up to date with the purchases that it lacks.
 
-    The purchases that arrived since the last load are applied as one load before each of the
-    ``cutoffs`` and one for the rest. A load is named by the latest ``ingested_at`` in it.
+    A load is the rows of some input files that arrived between two ``cutoffs``, and is named by a
+    digest of both. So a new file counts in full, whatever its times. If a file that was loaded has
+    been rewritten since, all that came from this input folder is loaded anew.
     """
     transactions, profiles = raw_tables(spark, data_dir)
     workspace = Workspace.at(spark, output_dir)
     store = CustomerFeatureStore(spark, workspace.path("tables", FEATURE_TABLE_NAME))
-    arrival = F.col("ingested_at")
-    for cutoff in (*sorted(cutoffs), None):
-        load = transactions
-        if applied := store.applied_loads():
-            load = load.where(arrival > F.lit(applied[-1]).cast("timestamp_ntz"))
-        if cutoff:
-            load = load.where(arrival < F.lit(cutoff).cast("timestamp_ntz"))
-        if last_arrival := load.agg(F.max(arrival).cast("string")).first()[0]:
-            store.apply(last_arrival, load, profiles)
+    file, arrival = F.col("_metadata.file_path"), F.col("ingested_at")
+    modified = F.unix_millis("_metadata.file_modification_time")
+    stamp = F.concat_ws(" ", "_metadata.file_size", modified)
+    stamps = dict(transactions.select(file, stamp).distinct().collect())
+    source = storage.qualified(spark, data_dir)
+    known = {name: was for name, was in store.origins().items() if was.get("source") == source}
+    loaded = (pair for origin in known.values() for pair in origin["files"].items())
+    outdated = set(known) if any(stamps.get(path, old) != old for path, old in loaded) else set()
+    for origin in _missing_loads(stamps, [] if outdated else known.values(), cutoffs):
+        load = transactions.where(file.isin(*origin["files"]))
+        if origin["since"] != _BEGINNING:
+            load = load.where(arrival >= F.lit(origin["since"]).cast("timestamp_ntz"))
+        if origin["before"] != _END:
+            load = load.where(arrival < F.lit(origin["before"]).cast("timestamp_ntz"))
+        name = sha256(json.dumps(origin, sort_keys=True).encode()).hexdigest()
+        store.apply(name, load, profiles, origin | {"source": source}, outdated)
+        outdated = set()
     return store.read()
+
+
+def _missing_loads(
+    stamps: dict[str, str], applied: Collection[dict], cutoffs: Sequence[str]
+) -> Iterator[dict]:
+    """Yield the files and the span of arrival times of each load that is still to be applied."""
+    covered = dict.fromkeys(stamps, _BEGINNING)
+    for origin in applied:
+        covered |= dict.fromkeys(origin["files"].keys() & stamps.keys(), origin["before"])
+    for before in (*sorted(datetime.fromisoformat(text).isoformat() for text in cutoffs), _END):
+        behind = defaultdict(dict)
+        for path, since in covered.items():
+            if since < before:
+                behind[since][path] = stamps[path]
+        for since, files in behind.items():
+            yield {"files": files, "since": since, "before": before}
+            covered |= dict.fromkeys(files, before)
