@@ -1,115 +1,53 @@
-"""Random forests, grown by MLlib and kept as a table of nodes.
-
-MLlib scores one row through all trees before it takes the next, which misses the processor's cache
-at almost every node of a large forest. From the table, a batch of rows goes through one tree at a
-time, which gives the same probabilities several times faster.
-"""
+"""Random forests, grown, scored and stored by MLlib."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate import storage
-from tillgate.models.examples import Examples, as_matrix, map_features
+from tillgate.models.examples import NO_FOLD, Examples
 from tillgate.operators.sampling import SEED
 from tillgate.session import run_concurrently
-from tillgate.sources.tables import write_table
-
-# Growing hundreds of deep trees at once overflows the cache in the same way. Trees are
-# independent, so a forest is grown as several concurrent groves of this size.
-TREES_PER_GROVE = 25
 
 # Every task ships statistics for every open node, which a small task cannot repay. The size does
 # not follow the cluster's, because the bootstrap is drawn per task.
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 50_000
+# More room for node statistics means fewer passes, which pays off as the rows grow.
+_MIN_STATISTICS_MB, _MAX_STATISTICS_MB, _ROWS_PER_STATISTICS_MB = 64, 512, 1000
+# Folds are fitted side by side as far as the heap has this much room for each growing forest.
+_HEAP_BYTES_PER_FIT = 600 * 2**20
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A class's probability is its mean share in the leaves that a row reaches.
-
-    ``nodes`` lists tree after tree, each by ``node`` number from its root 0. A row goes ``left`` if
-    its ``input`` is at most the ``threshold``, and a leaf has the children -1. The size is bounded
-    by trees x 2^(depth + 1), whatever the number of training rows.
-    """
+    """A class's probability is its mean share in the leaves that a row reaches."""
 
     kind: ClassVar[str] = "forest"
-    nodes: pa.Table
-
-    @classmethod
-    def from_mllib(
-        cls, spark: SparkSession, model: RandomForestClassificationModel, first_tree: int = 0
-    ) -> ForestModel:
-        """Read the nodes from the Parquet files in which MLlib saves a forest."""
-        path = f"{storage.scratch_folder(spark, 'forest')}/model"
-        model.save(path)
-        nodes = spark.read.parquet(f"{path}/data").selectExpr(
-            f"treeID + {first_tree} AS tree",
-            "nodeData.id AS node",
-            "nodeData.split.featureIndex AS input",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "nodeData.leftChild AS left",
-            "nodeData.rightChild AS right",
-            "nodeData.impurityStats AS class_counts",
-        )
-        return cls._from_table(nodes)
-
-    @classmethod
-    def _from_table(cls, nodes: DataFrame) -> ForestModel:
-        return cls(nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")]))
+    model: RandomForestClassificationModel
 
     def with_probabilities(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class code, for the array in ``features``."""
-        number, inputs, thresholds, left, right = (
-            self.nodes[name].to_numpy() for name in ("node", "input", "threshold", "left", "right")
-        )
-        position = np.arange(len(number))[:, None]
-        children = position - number[:, None] + np.column_stack([left, right])
-        # A leaf leads to itself, so rows that arrive early simply wait for the others.
-        onward = np.where(left[:, None] < 0, position, children).ravel()
-        counts = as_matrix(self.nodes["class_counts"].combine_chunks())
-        totals = counts.sum(axis=1, keepdims=True)
-        # A bootstrap of very few rows can be empty; such a tree has no vote.
-        roots = np.flatnonzero((number == 0) & (totals[:, 0] > 0))
-        shares = counts / np.maximum(totals, 1)
-        vote = partial(_vote, roots, inputs.astype(np.intp), thresholds, onward, shares)
-        return map_features(df, vote, "probabilities")
+        scored = self.model.transform(df.withColumn("features", array_to_vector("features")))
+        names = ("features", "probabilities")
+        return scored.withColumns({name: vector_to_array(name) for name in names})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the nodes in place of whatever was saved at ``path``."""
-        write_table(spark.createDataFrame(self.nodes), path)
+        """Store the forest in a new folder."""
+        self.model.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ForestModel:
         """Read what ``save`` wrote."""
-        return cls._from_table(spark.read.parquet(path))
-
-
-def _vote(
-    roots: np.ndarray,
-    inputs: np.ndarray,
-    thresholds: np.ndarray,
-    onward: np.ndarray,
-    shares: np.ndarray,
-    rows: np.ndarray,
-) -> np.ndarray:
-    cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    votes = np.zeros((len(rows), shares.shape[1]))
-    for root in roots:
-        at = np.full(len(rows), root)
-        while (asked := inputs[at]).max() >= 0:
-            at = onward[2 * at + (cells[row_starts + asked] > thresholds[at])]
-        votes += shares.take(at, axis=0)
-    return votes / len(roots)
+        return cls(RandomForestClassificationModel.load(path))
 
 
 @dataclass(frozen=True)
@@ -122,21 +60,29 @@ class RandomForest:
     seed: int = SEED
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[ForestModel]:
-        """Yield one forest per fold in ``held_out``, fitted on the rows outside that fold."""
-        with examples.cached_for_mllib(_ROWS_PER_TASK, _ROWS_PER_TASK) as rows:
-            for fold in held_out:
-                grow = partial(self._grow_grove, rows.where(F.col("fold") != fold))
-                firsts = range(0, self.trees, TREES_PER_GROVE)
-                groves = run_concurrently(rows.sparkSession, [partial(grow, n) for n in firsts])
-                yield ForestModel(pa.concat_tables(grove.nodes for grove in groves))
-
-    def _grow_grove(self, training: DataFrame, first_tree: int) -> ForestModel:
+        """Yield one forest per fold in ``held_out``, fitted on the rows outside that fold.
+
+        A last one on all rows is fitted only if it is asked for.
+        """
+        spark = examples.rows.sparkSession
+        at_once = max(1, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT)
+        folds = held_out[:-1] if held_out[-1] == NO_FOLD else held_out
+        # Folds that run side by side fill the cores by themselves.
+        rows_per_task = min(_ROWS_PER_TASK, math.ceil(examples.count() / (1 if folds else 2)))
+        with examples.cached_for_mllib(rows_per_task, rows_per_task) as rows:
+            for some in (*batched(folds, at_once), held_out[len(folds) :]):
+                fits = [partial(self._grow, rows, fold, examples.count()) for fold in some]
+                yield from run_concurrently(spark, fits)
+
+    def _grow(self, rows: DataFrame, held_out: int, row_count: int) -> ForestModel:
+        statistics_mb = max(_MIN_STATISTICS_MB, row_count // _ROWS_PER_STATISTICS_MB)
         estimator = RandomForestClassifier(
-            numTrees=min(TREES_PER_GROVE, self.trees - first_tree),
+            numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy="sqrt",
-            # MLlib adds the partition's number to the seed, so the groves' seeds lie far apart.
-            seed=self.seed + first_tree * 1_000_003,
-            cacheNodeIds=True,
+            seed=self.seed,
+            maxMemoryInMB=min(statistics_mb, _MAX_STATISTICS_MB),
+            probabilityCol="probabilities",
         )
-        return ForestModel.from_mllib(training.sparkSession, estimator.fit(training), first_tree)
+        model = estimator.fit(rows.where(F.col("fold") != held_out))
+        return ForestModel(model.setRawPredictionCol("").setPredictionCol(""))
