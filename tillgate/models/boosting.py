@@ -1,15 +1,11 @@
 """Multiclass gradient boosting (Friedman 2001) as a series of Spark aggregations.
 
 MLlib boosts only two classes, and one of its models per class and fold would scan the data
-stages x depth x classes x folds times. Here one scan serves a whole stage of every class and fold:
+stages x depth x classes x folds times. Here one scan grows one level of a stage's trees for every
+class and fold. Each task sums its rows' current gradients per open node and bin, and only those
+sums, whose size does not depend on the number of rows, leave the task.
 
-* Each task sums its rows' gradients per open node and candidate split. Only those sums, whose size
-  does not depend on the number of rows, leave the task.
-* Consecutive stages overlap. One scan settles the last level and the leaves of a stage, the level
-  above for the next stage, and so on. Upper splits thus see gradients that are a few stages old,
-  while leaf values always see the current ones.
-
-Every row takes part in every scan.
+Every row takes part in every scan, and every node tries every bin of every input.
 """
 
 from __future__ import annotations
@@ -17,16 +13,19 @@ from __future__ import annotations
 import math
 from collections.abc import Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate import schemas
 from tillgate.models.examples import Examples, as_matrix, map_features
-from tillgate.operators.sampling import SEED
 from tillgate.schemas import BINARY, DOUBLE, INT
 from tillgate.session import ship_package
 from tillgate.sources.tables import literal_table, write_table
@@ -36,15 +35,11 @@ from tillgate.storage import ScratchTable
 # is then exact, so the model does not depend on the order or partitioning of the rows.
 _GRADIENT_UNITS = 2**14
 _BLOCK_ROWS = 2**10
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4_000, 500_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 500_000
 # The most partial sums that one place adds up.
 MAX_FAN_IN = 64
 # The rows' scores are brought up to date, and their lineage cut, after this many stages.
-_STAGES_PER_REWRITE = 12
-
-# Thresholds are quantiles of a sample. Each scan tries an evenly spaced, randomly placed part.
-_THRESHOLD_SAMPLE_ROWS = 20_000
-_THRESHOLDS_PER_INPUT, _THRESHOLDS_PER_SCAN = 256, 16
+_STAGES_PER_REWRITE = 10
 # Shrinks the leaves that rest on few rows.
 _LEAF_PENALTY = 1.0
 
@@ -115,14 +110,12 @@ class _Block(NamedTuple):
         return pa.record_batch(cells, names=self._fields)
 
     @classmethod
-    def unpack(cls, batches: Iterable[pa.RecordBatch], classes: int) -> Iterator[_Block]:
-        for batch in batches:
-            for cells in zip(*batch.columns):
-                flat = cls(*(np.frombuffer(cell.as_py(), np.float32) for cell in cells))
-                yield flat._replace(
-                    values=flat.values.reshape(-1, len(flat.labels)),
-                    scores=flat.scores.reshape(-1, classes, len(flat.labels)),
-                )
+    def unpack(cls, cells: Iterable[bytes], classes: int) -> _Block:
+        flat = cls(*(np.frombuffer(cell, np.float32) for cell in cells))
+        return flat._replace(
+            values=flat.values.reshape(-1, len(flat.labels)),
+            scores=flat.scores.reshape(-1, classes, len(flat.labels)),
+        )
 
 
 _BLOCK_TABLE = schemas.table(**dict.fromkeys(_Block._fields, BINARY))
@@ -144,93 +137,84 @@ def _pack(examples: Examples, models: int) -> DataFrame:
 
 def _advance(blocks: DataFrame, finished: Trees, classes: int) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _Block.unpack(batches, classes):
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            block = _Block.unpack(row.values(), classes)
             yield block._replace(scores=finished.add_to(block.scores, block.values)).packed()
 
     return blocks.mapInArrow(advance, _BLOCK_TABLE)
 
 
-def _summed(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(parts)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch([[total.tobytes()]], names=["sums"])
-
-
-def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = (cell for batch in batches for cell in batch["sums"])
-    return _summed(np.frombuffer(cell.as_py(), np.int64) for cell in cells)
-
-
 @dataclass(frozen=True)
 class _Scan:
-    """One pass over the rows: the stages not yet in their scores, and the splits to try."""
+    """One pass over the rows for one ``level`` of the ``growing`` stage.
+
+    ``pending`` are the finished stages that the rows' stored scores still lack.
+    """
 
-    classes: int
     held_out: np.ndarray
     pending: Trees
-    growing: dict[int, Trees]
+    growing: Trees
+    level: int
     inputs: np.ndarray
     thresholds: np.ndarray
 
     def _block_sums(self, block: _Block) -> np.ndarray:
         chance = _softmax(self.pending.add_to(block.scores, block.values))
-        truth = block.labels == np.arange(self.classes)[:, None]
+        truth = block.labels == np.arange(chance.shape[1])[:, None]
         units = (block.folds != self.held_out[:, None, None]) * np.float32(_GRADIENT_UNITS)
         derivatives = np.rint(np.stack([truth - chance, chance * (1 - chance)]) * units)
-        reached = [trees.membership(block.values, level) for level, trees in self.growing.items()]
-        per_node = derivatives[..., None, :] * np.concatenate(reached, axis=-2, dtype=np.float32)
+        per_node = derivatives[..., None, :] * self.growing.membership(block.values, self.level)
         goes_left = (block.values[self.inputs] <= self.thresholds[:, None]).astype(np.float32)
-        return (per_node.reshape(-1, len(block.labels)) @ goes_left.T).astype(np.int64)
-
-    def _task_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(map(self._block_sums, _Block.unpack(batches, self.classes)))
+        sums = per_node.reshape(-1, len(block.labels)) @ goes_left.T
+        return sums.astype(np.int64).reshape(*per_node.shape[:-1], -1)
 
-    def left_sums(self, blocks: DataFrame, tasks: int) -> np.ndarray:
+    def left_sums(self, blocks: RDD) -> np.ndarray:
         """Sum slope and curvature left of each split: (2, fold, class, open node, split)."""
-        sums = blocks.mapInArrow(self._task_sums, schemas.table(sums=BINARY))
-        while tasks > MAX_FAN_IN:
-            tasks = math.ceil(tasks / MAX_FAN_IN)
-            sums = sums.repartition(tasks).mapInArrow(_merge_sums, sums.schema)
-        total = sum(np.frombuffer(cell.as_py(), np.int64) for cell in sums.toArrow()["sums"])
-        shape = (2, len(self.held_out), self.classes, -1, len(self.inputs))
-        return total.reshape(shape) / _GRADIENT_UNITS
+        height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
+        return blocks.map(self._block_sums).treeReduce(np.add, max(height, 1)) / _GRADIENT_UNITS
 
     def grow(self, left: np.ndarray, step: float) -> None:
         """Give each open node its best split, and a last level its Newton steps as leaves."""
         slope, curvature = np.stack([left, left[..., :1] - left], axis=1)
         newton = slope / (curvature + _LEAF_PENALTY)
         best = (slope * newton).sum(axis=0).argmax(axis=-1)
-        children = np.take_along_axis(newton, best[None, ..., None], axis=-1)[..., 0]
-        first = 0
-        for level, trees in self.growing.items():
-            nodes = slice(first, first + 2**level)
-            trees.inputs[..., _nodes_of(level)] = self.inputs[best[..., nodes]]
-            trees.thresholds[..., _nodes_of(level)] = self.thresholds[best[..., nodes]]
-            if 2 ** (level + 1) == trees.leaves.shape[-1]:
-                trees.leaves[...] = step * np.concatenate(children[..., nodes], axis=-1)
-            first = nodes.stop
-
-
-def _threshold_grid(examples: Examples) -> list[np.ndarray]:
-    sample = examples.rows.orderBy("ticket").limit(_THRESHOLD_SAMPLE_ROWS).select("features")
-    shares = np.linspace(0, 1, _THRESHOLDS_PER_INPUT + 1)
-    grid = []
-    for values in _by_input(as_matrix(sample.toArrow()["features"].combine_chunks())):
-        levels = np.unique(values)
-        if len(levels) > len(shares):
-            levels = np.unique(np.quantile(values, shares, method="lower"))
-        grid.append((levels[:-1] + levels[1:]) / 2)
-    return grid
-
-
-def _pick_splits(grid: list[np.ndarray], chance: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Choose the splits of one scan. The first is no split at all and yields the nodes' totals."""
-    inputs, thresholds = [0], [np.inf]
-    for position, options in enumerate(grid):
-        stride = math.ceil(len(options) / _THRESHOLDS_PER_SCAN) or 1
-        picked = options[chance.integers(stride) :: stride]
-        inputs.extend([position] * len(picked))
-        thresholds.extend(picked)
+        self.growing.inputs[..., _nodes_of(self.level)] = self.inputs[best]
+        self.growing.thresholds[..., _nodes_of(self.level)] = self.thresholds[best]
+        if 2 ** (self.level + 1) == self.growing.leaves.shape[-1]:
+            children = np.take_along_axis(newton, best[None, ..., None], axis=-1)[..., 0]
+            self.growing.leaves[...] = step * np.concatenate(children, axis=-1)
+
+
+class _StoredBlocks:
+    """Packed rows in the shared folder, and cached for scanning.
+
+    The scans run on an RDD, as MLlib's do: planning hundreds of them as queries would take longer
+    than running them.
+    """
+
+    def __init__(self, packed: DataFrame, classes: int) -> None:
+        self.table = ScratchTable(packed)
+        self.cached = self.table.rows.rdd.map(partial(_Block.unpack, classes=classes))
+        self.cached.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def discard(self) -> None:
+        self.cached.unpersist()
+        self.table.discard()
+
+
+def bin_edges(examples: Examples, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the input and threshold of every split, from quantiles of all rows.
+
+    The first is no split at all and yields the nodes' totals.
+    """
+    shares = [edge / bins for edge in range(bins)]
+    quantiles = (
+        examples.rows.select(F.posexplode("features").alias("input", "value"))
+        .groupBy("input")
+        .agg(F.array_distinct(F.percentile_approx("value", shares)).alias("edges"))
+        .select("input", F.explode("edges"))
+    )
+    inputs, thresholds = zip((0, np.inf), *sorted(quantiles.collect()), strict=True)
     return np.array(inputs), np.array(thresholds, np.float32)
 
 
@@ -269,13 +253,16 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """Each stage adds one regression tree per class, fitted to the gradient of the log loss."""
+    """Each stage adds one regression tree per class, fitted to the gradient of the log loss.
+
+    Each input is cut once into ``bins`` ranges of about equally many rows. Nothing is random.
+    """
 
     name: ClassVar[str] = "Gradient Boosting"
     stages: int = 200
     depth: int = 4
     learning_rate: float = 0.1
-    seed: int = SEED
+    bins: int = 32
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[BoostedModel]:
         """Yield one model per fold in ``held_out``; all of them are fitted in the same scans."""
@@ -292,25 +279,17 @@ class GradientBoosting:
 
     def _grow(self, trees: Trees, examples: Examples, held_out: np.ndarray) -> None:
         classes = len(examples.labels)
-        grid, chance = _threshold_grid(examples), np.random.default_rng(self.seed)
-        blocks, applied = ScratchTable(_pack(examples, len(held_out))), 0
-        tasks = blocks.rows.persist().rdd.getNumPartitions()
+        splits, step = bin_edges(examples, self.bins), self.learning_rate * (classes - 1) / classes
+        blocks, applied = _StoredBlocks(_pack(examples, len(held_out)), classes), 0
         try:
-            for newest in range(self.stages + self.depth - 1):
-                finished = max(0, newest - self.depth + 1)
-                if finished - applied == _STAGES_PER_REWRITE:
-                    advanced = _advance(blocks.rows, trees.part(np.s_[applied:finished]), classes)
-                    outdated, blocks, applied = blocks, ScratchTable(advanced), finished
+            for stage in range(self.stages):
+                if stage - applied == _STAGES_PER_REWRITE:
+                    rows = _advance(blocks.table.rows, trees.part(np.s_[applied:stage]), classes)
+                    outdated, blocks, applied = blocks, _StoredBlocks(rows, classes), stage
                     outdated.discard()
-                    blocks.rows.persist()
-                growing = {
-                    level: trees.part(newest - level)
-                    for level in range(self.depth)
-                    if 0 <= newest - level < self.stages
-                }
-                pending = trees.part(np.s_[applied:finished])
-                scan = _Scan(classes, held_out, pending, growing, *_pick_splits(grid, chance))
-                step = self.learning_rate * (classes - 1) / classes
-                scan.grow(scan.left_sums(blocks.rows, tasks), step)
+                pending, growing = trees.part(np.s_[applied:stage]), trees.part(stage)
+                for level in range(self.depth):
+                    scan = _Scan(held_out, pending, growing, level, *splits)
+                    scan.grow(scan.left_sums(blocks.cached), step)
         finally:
             blocks.discard()
