@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate.errors import TrainingError
+from tillgate.functions.columns import quoted
 from tillgate.operators import sampling
 from tillgate.operators.scaling import Scaler
 from tillgate.schemas import DOUBLE
 from tillgate.session import run_concurrently, ship_package
 
-# A model holds numbers per class in every leaf, so it scales in rows but not in classes.
-MAX_CLASSES = 1000
-
 # Held out in place of a fold to train on all rows.
 NO_FOLD = -1
 
@@ -41,7 +39,8 @@ class Examples:
     def prepare(cls, df: DataFrame, label: str, inputs: Sequence[str]) -> Examples:
         """Fit labels and scaling on the complete rows, keeping any ``fold`` and ``ticket``."""
         given = [name for name in ("fold", "ticket") if name in df.columns]
-        complete = df.select(F.col(label).alias("_class"), *given, *inputs).dropna()
+        picked = df.select(F.col(label).alias("_class"), *given, *map(quoted, inputs))
+        complete = picked.dropna(subset=[quoted(name) for name in picked.columns])
         if "ticket" not in given:
             complete = sampling.with_tickets(complete)
         if "fold" not in given:
@@ -49,15 +48,13 @@ class Examples:
         classes, folds, scaler = run_concurrently(
             df.sparkSession,
             [
-                complete.select("_class").distinct().limit(MAX_CLASSES + 1).collect,
+                complete.select("_class").distinct().collect,
                 complete.groupBy("fold").count().collect,
                 lambda: Scaler.fit(complete, inputs).rounded(),
             ],
         )
         if not classes:
             raise TrainingError(f"There are no complete training rows to learn {label} from.")
-        if len(classes) > MAX_CLASSES:
-            raise TrainingError(f"{label} has more than {MAX_CLASSES} classes.")
         labels = sorted(row[0] for row in classes)
         rows = complete.select(
             (F.array_position(F.lit(labels), F.col("_class")) - 1).cast("int").alias("label"),
@@ -124,7 +121,7 @@ class Classifier(Protocol):
         """Add ``probabilities``, one per class code, for the array in ``features``."""
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in place of whatever was saved at ``path``."""
+        """Store the model in a new folder."""
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

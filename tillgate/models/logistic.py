@@ -7,19 +7,20 @@ the penalty as it is, so turning the weights back gives the same optimum in a fe
 
 from __future__ import annotations
 
-from collections.abc import Generator, Sequence
+import json
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import classification
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate import schemas
-from tillgate.models.examples import Examples, map_features
+from tillgate.models.examples import Examples
 from tillgate.schemas import DOUBLE, INT
 from tillgate.session import run_concurrently
 from tillgate.sources.tables import literal_table, write_table
@@ -43,16 +44,13 @@ class LogisticModel:
 
     def with_probabilities(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per class code, for the array in ``features``."""
-        return map_features(df, self._predict, "probabilities")
-
-    def _predict(self, rows: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this sums every row in the same order, wherever it stands.
-        scores = self.coefficients[:, 0] + np.einsum("ri,ci->rc", rows, self.coefficients[:, 1:])
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        scores = _products(F.array_prepend("features", 1.0), self.coefficients)
+        odds = _against(F.array_max, lambda score, top: F.exp(score - top), scores)
+        shares = _against(_total, lambda own, total: own / total, odds)
+        return df.withColumn("probabilities", shares)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store one row per class in place of whatever was saved at ``path``."""
+        """Store one row per class in a new folder."""
         rows = enumerate(self.coefficients.tolist())
         write_table(literal_table(spark, rows, _COEFFICIENT_TABLE), path)
 
@@ -63,6 +61,25 @@ class LogisticModel:
         return cls(np.array([row.coefficients for row in rows]))
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _products(vector: Column, matrix: np.ndarray) -> Column:
+    """Return the dot product of an array with each row of a matrix."""
+    rows = F.from_json(F.lit(json.dumps(matrix.tolist())), ArrayType(ArrayType(DOUBLE)))
+    return F.transform(rows, lambda row: _total(F.zip_with(row, vector, lambda a, b: a * b)))
+
+
+def _against(summary: Callable, combine: Callable, values: Column) -> Column:
+    """Combine each value with a summary of all, evaluating the values and the summary once."""
+
+    def apply(bound: Column) -> Column:
+        return F.zip_with(bound, F.array_repeat(summary(bound), F.size(bound)), combine)
+
+    return F.transform(F.array(values), apply)[0]
+
+
 def _principal_axes(examples: Examples) -> np.ndarray:
     """Return as (input, component) the orthonormal directions in which the centred inputs vary."""
     products = [F.expr(f"avg(value * features[{n}])") for n in range(len(examples.scaler.inputs))]
@@ -83,7 +100,7 @@ class LogisticRegression:
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[LogisticModel]:
         """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
         axes = _principal_axes(examples)
-        components = map_features(examples.rows, lambda inputs: inputs @ axes, "features")
+        components = examples.rows.withColumn("features", _products(F.col("features"), axes.T))
         rotated = replace(examples, rows=components)
         with rotated.cached_for_mllib(_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK) as rows:
             fits = [partial(self._solve, examples, rows, axes, fold) for fold in held_out]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillgate import storage
 from tillgate.errors import TrainingError
+from tillgate.functions.columns import quoted
 from tillgate.models.boosting import GradientBoosting
 from tillgate.models.bundle import ModelBundle
 from tillgate.models.examples import NO_FOLD, Examples, Learner
@@ -118,7 +119,7 @@ def hold_out(rows: DataFrame, spec: ModelSpec, with_inputs: bool = True) -> Data
     Leaving the inputs out makes this cheaper and gives the same split.
     """
     labelled = (*spec.keys, spec.label)
-    picked = rows.select(*labelled, *spec.inputs)
+    picked = rows.select(*labelled, *map(quoted, spec.inputs))
     ticketed = sampling.with_tickets(picked, keep=picked.columns if with_inputs else labelled)
     if spec.keep_groups:
         sides = sampling.grouped_split(ticketed, spec.keys[0], spec.label, spec.test_share)
