@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import asdict, dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate import storage
-from tillgate.errors import MissingBundleError
+from tillgate.errors import DamagedBundleError, MissingBundleError
 from tillgate.models.boosting import BoostedModel
 from tillgate.models.examples import Classifier
 from tillgate.models.forest import ForestModel
@@ -16,7 +18,8 @@ from tillgate.models.logistic import LogisticModel
 from tillgate.operators.scaling import Scaler
 
 _CLASSIFIERS = {model.kind: model for model in (ForestModel, BoostedModel, LogisticModel)}
-_MANIFEST = "_bundle.json"
+_MANIFEST = re.compile(r"bundle-([0-9]+)\.json")
+_RETIRED = {"retired": True}
 
 
 @dataclass(frozen=True)
@@ -58,26 +61,52 @@ class ModelBundle:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the bundle in place of any earlier one.
+        """Store the bundle as the newest version at ``path``.
 
-        The manifest goes with the earlier files and comes back last, so a bundle that was only
-        partly written counts as absent.
+        The classifier goes to a new folder, and the manifest that names it appears last and at
+        once. So an earlier bundle stays in force until this one is complete.
         """
-        self.classifier.save(spark, path)
+        folder = f"classifier-{uuid4().hex}"
+        self.classifier.save(spark, f"{path}/{folder}")
         manifest = {
             "candidate": self.candidate,
             "kind": self.classifier.kind,
+            "folder": folder,
             "scaler": asdict(self.scaler),
             "labels": self.labels,
         }
-        storage.write_json(spark, f"{path}/{_MANIFEST}", manifest)
+        _publish(spark, path, manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ModelBundle:
-        """Read a bundle from its saved files alone."""
-        manifest = storage.read_json(spark, f"{path}/{_MANIFEST}")
-        if manifest is None:
-            raise MissingBundleError(f"There is no model bundle at {path}; train that model first.")
-        classifier = _CLASSIFIERS[manifest["kind"]].load(spark, path)
-        scaler = Scaler(**manifest["scaler"])
-        return cls(manifest["candidate"], classifier, scaler, manifest["labels"])
+        """Read the newest bundle from its saved files alone.
+
+        Only a bundle that was never begun, or was retired, is missing. Any other that cannot be
+        read is damaged, which callers must not take as leave to do without it.
+        """
+        manifests = _manifests(spark, path)
+        try:
+            manifest = storage.read_json(spark, f"{path}/{manifests[-1]}") if manifests else None
+            if manifest != _RETIRED and storage.list_names(spark, path):
+                folder = f"{path}/{manifest['folder']}"
+                classifier = _CLASSIFIERS[manifest["kind"]].load(spark, folder)
+                scaler = Scaler(**manifest["scaler"])
+                return cls(manifest["candidate"], classifier, scaler, manifest["labels"])
+        except Exception as error:
+            raise DamagedBundleError(f"The model bundle at {path} is damaged.") from error
+        raise MissingBundleError(f"There is no model bundle at {path}; train that model first.")
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take the bundle at ``path``, if there is one, out of use."""
+    if storage.list_names(spark, path):
+        _publish(spark, path, _RETIRED)
+
+
+def _manifests(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in storage.list_names(spark, path) if _MANIFEST.fullmatch(name)]
+
+
+def _publish(spark: SparkSession, path: str, manifest: dict) -> None:
+    versions = [int(_MANIFEST.fullmatch(name)[1]) for name in _manifests(spark, path)]
+    storage.publish_json(spark, f"{path}/bundle-{max(versions, default=0) + 1:09d}.json", manifest)
