@@ -15,9 +15,6 @@ from tillgate import storage
 from tillgate.errors import ValidationError
 from tillgate.operators import ranking
 
-# Each value becomes a column, and Spark cannot plan tables of unlimited width.
-MAX_INDICATOR_COLUMNS = 1000
-
 
 def fit_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the distinct non-null values of each text column from 0 in code point order."""
@@ -45,24 +42,26 @@ def decode(df: DataFrame, dictionary: DataFrame, column: str, code: str, label:
     return df.join(entries, code, "left").select(*df.columns, label)
 
 
-def vocabulary(dictionary: DataFrame, column: str) -> list[str]:
-    """Return a column's values in code order, if they are few enough to become columns."""
+def vocabulary(dictionary: DataFrame, column: str, max_values: int | None = None) -> list[str]:
+    """Return a column's values in code order; more than ``max_values``, if given, is an error."""
     entries = _entries(dictionary, column, "value", "code")
-    rows = entries.where(F.col("code") <= MAX_INDICATOR_COLUMNS).collect()
-    if len(rows) > MAX_INDICATOR_COLUMNS:
+    if max_values is not None and entries.count() > max_values:
         raise ValidationError(
-            f"{column} has more than {MAX_INDICATOR_COLUMNS} values; use codes or indicator text"
+            f"{column} has more than {max_values} values; use codes or indicator text"
         )
-    return [row.value for row in sorted(rows, key=lambda row: row.code)]
+    return [row.value for row in sorted(entries.collect(), key=lambda row: row.code)]
 
 
-def indicators(column: str, prefix: str, values: Sequence[str]) -> dict[str, Column]:
+def indicators(
+    column: str, prefix: str, values: Sequence[str], reserved: Sequence[str] = ()
+) -> dict[str, Column]:
     """Return one boolean ``<prefix>_<value>`` per value, false for null.
 
-    Spark ignores case in column names, so a name that is taken gets ``_2``, ``_3`` and so on.
+    Spark ignores case in column names, so a name that is taken or ``reserved`` gets ``_2``, ``_3``
+    and so on.
     """
     flags: dict[str, Column] = {}
-    taken: set[str] = set()
+    taken = {name.casefold() for name in reserved}
     for value in values:
         name, copy = f"{prefix}_{value}", 1
         while name.casefold() in taken:
@@ -73,10 +72,15 @@ def indicators(column: str, prefix: str, values: Sequence[str]) -> dict[str, Col
     return flags
 
 
-def one_hot(df: DataFrame, dictionary: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
-    """Add a boolean column for every dictionary value of each column in ``prefixes``."""
+def one_hot(
+    df: DataFrame, dictionary: DataFrame, prefixes: Mapping[str, str], max_values: int | None = None
+) -> DataFrame:
+    """Add a boolean column for every dictionary value of each column in ``prefixes``.
+
+    Spark plans very wide tables slowly; ``max_values`` refuses a column with more values.
+    """
     for column, prefix in prefixes.items():
-        df = df.withColumns(indicators(column, prefix, vocabulary(dictionary, column)))
+        df = df.withColumns(indicators(column, prefix, vocabulary(dictionary, column, max_values)))
     return df
 
 

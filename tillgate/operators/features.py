@@ -16,12 +16,13 @@ from tillgate.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING
 from tillgate.session import run_concurrently
 
 # The spellings that get an indicator column. They are declared, not read from the data, so that
-# a stray spelling cannot change the table's schema or the model's inputs.
+# a stray spelling cannot change the table's schema. ``with_observed_flags`` follows the data.
 PLATFORMS = ("Chattlo", "Fotonook", "Jobwick", "Loopzy", "Palgrove")
 SENTIMENTS = ("Negative", "Neutral", "Positive")
 
 FLAGS = (*(f"platform_{p}" for p in PLATFORMS), *(f"sentiment_{s}" for s in SENTIMENTS))
 
+FLAG_PREFIXES = {"social_media_platform": "platform", "review_sentiment": "sentiment"}
 CODE_COLUMNS = {
     "social_media_platform": "platform_encoded",
     "review_sentiment": "sentiment_encoded",
@@ -50,7 +51,7 @@ FEATURE_TABLE = schemas.table(
     product_label=INT,
 )
 
-PRODUCT_INPUTS = (
+NUMERIC_INPUTS = (
     "engagement_score",
     "purchase_interest_score",
     "purchase_amount",
@@ -60,8 +61,8 @@ PRODUCT_INPUTS = (
     "rating_x_amount",
     "platform_encoded",
     "sentiment_encoded",
-    *FLAGS,
 )
+PRODUCT_INPUTS = (*NUMERIC_INPUTS, *FLAGS)
 
 PRODUCT_KEYS = ("transaction_id", "customer_id", "product_category", "product_label")
 
@@ -107,12 +108,27 @@ def latest_purchase_date(merged: DataFrame) -> datetime.date | None:
     return merged.agg(F.max("purchase_date")).first()[0]
 
 
-def fit_features(transactions: DataFrame, merged: DataFrame) -> FeatureFit:
-    """Fit the median on all raw purchases, and the latest date and codes on the merged rows."""
+def label_summary_from_raw(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Return the ``label_summary`` of the merge without forming its pairs.
+
+    Each side is reduced to its distinct labels per customer before the two meet.
+    """
+    bought = (
+        cleaning.parse_transactions(transactions)
+        .dropna(subset=["product_category"])
+        .groupBy("customer_id", "product_category")
+        .agg(F.max("purchase_date").alias("purchase_date"))
+    )
+    profiled = cleaning.with_customer_id(profiles).select("customer_id", *FLAG_PREFIXES).distinct()
+    return label_summary(bought.join(profiled, "customer_id"))
+
+
+def fit_features(transactions: DataFrame, profiles: DataFrame) -> FeatureFit:
+    """Fit the median on all raw purchases, and the latest date and codes on those that merge."""
     summary, median = run_concurrently(
         transactions.sparkSession,
         [
-            lambda: storage.snapshot(label_summary(merged)),
+            lambda: storage.snapshot(label_summary_from_raw(transactions, profiles)),
             lambda: cleaning.median_rating(transactions),
         ],
     )
@@ -145,9 +161,10 @@ def _with_numbers(
 def numeric_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Build the feature table without its codes and flags, which spares fitting a dictionary."""
     merged = merging.clean_and_merge(transactions, profiles)
+    summary = label_summary_from_raw(transactions, profiles)
     median, latest = run_concurrently(
         transactions.sparkSession,
-        [lambda: cleaning.median_rating(transactions), lambda: latest_purchase_date(merged)],
+        [lambda: cleaning.median_rating(transactions), lambda: latest_purchase_date(summary)],
     )
     return _with_numbers(merged, median, latest)
 
@@ -166,7 +183,21 @@ def apply_features(merged: DataFrame, fit: FeatureFit) -> DataFrame:
 def customer_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Build the feature table from the two raw tables: one row per purchase and buyer's profile."""
     merged = merging.clean_and_merge(transactions, profiles)
-    return apply_features(merged, fit_features(transactions, merged))
+    return apply_features(merged, fit_features(transactions, profiles))
+
+
+def with_observed_flags(features: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Replace the declared flags of a feature table by one for every value that it holds.
+
+    Also returns the new columns' names per prefix, in the code point order of their values.
+    """
+    dictionary = encoding.fit_dictionary(features, list(FLAG_PREFIXES))
+    table, names = features.drop(*FLAGS), {}
+    for column, prefix in FLAG_PREFIXES.items():
+        values = encoding.vocabulary(dictionary, column)
+        flags = encoding.indicators(column, prefix, values, reserved=table.columns)
+        table, names[prefix] = table.withColumns(flags), list(flags)
+    return table, names
 
 
 def align(df: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -183,10 +214,11 @@ def product_examples(features: DataFrame) -> DataFrame:
     return align(features.dropna(subset=list(PRODUCT_INPUTS)), PRODUCT_INPUTS, PRODUCT_KEYS)
 
 
-def latest_examples(features: DataFrame) -> DataFrame:
+def latest_examples(features: DataFrame, inputs: Sequence[str] = PRODUCT_INPUTS) -> DataFrame:
     """Pick each customer's most recent complete row of a feature table, as model inputs."""
     tie_breaks = [CODE_COLUMNS.get(n, n) for n in (*_PURCHASE_TIE_BREAKS, *_PROFILE_TIE_BREAKS)]
-    examples = product_examples(features).select("customer_id", "transaction_id", *PRODUCT_INPUTS)
+    complete = features.dropna(subset=list(NUMERIC_INPUTS))
+    examples = align(complete, inputs, ["customer_id", "transaction_id"])
     return ranking.greatest_per_key(
         examples, ["customer_id"], [-F.col("recency_days"), *tie_breaks]
     )
@@ -203,7 +235,7 @@ def latest_examples_from_raw(transactions: DataFrame, profiles: DataFrame) -> Da
         complete = rows.dropna(subset=["customer_id", *order])
         return ranking.greatest_per_key(complete, ["customer_id"], order)
 
-    fit = fit_features(transactions, merging.clean_and_merge(transactions, profiles))
+    fit = fit_features(transactions, profiles)
     labelled = cleaning.parse_transactions(transactions).dropna(subset=["product_category"])
     purchases = cleaning.fill_ratings(labelled, fit.rating_median)
     winners = merging.pair(

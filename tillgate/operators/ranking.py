@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate import storage
+from tillgate.functions.columns import quoted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -79,9 +80,9 @@ def first_rows(df: DataFrame, order: Sequence, count: int, name: str) -> DataFra
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, pick: Callable) -> DataFrame:
     """Every task reduces its own rows first, so a hot key sends one row per task to the shuffle."""
-    others = [name for name in df.columns if name not in keys]
+    others = [quoted(name) for name in df.columns if name not in keys]
     picked = pick(F.struct(*others), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_row.*").select(*df.columns)
+    return df.groupBy(*keys).agg(picked).select(*keys, "_row.*").select(*map(quoted, df.columns))
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:

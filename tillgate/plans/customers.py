@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,10 @@ def clean_transactions(
 
 
 def _checked_merge(
-    workspace: Workspace, transactions: DataFrame, profiles: DataFrame
+    workspace: Workspace,
+    transactions: DataFrame,
+    profiles: DataFrame,
+    store: Callable[[DataFrame], DataFrame] = storage.materialize,
 ) -> tuple[DataFrame, float | None]:
     """Store the merge and its three quarantines; return it validated, with the rating median."""
     bad_ids = cleaning.rejected_profiles(profiles)
@@ -95,7 +99,7 @@ def _checked_merge(
     pairs, median, *_ = run_concurrently(
         workspace.spark,
         [
-            partial(storage.materialize, merging.clean_and_pair(transactions, profiles)),
+            partial(store, merging.clean_and_pair(transactions, profiles)),
             partial(cleaning.median_rating, transactions),
             partial(workspace.quarantine, "profiles", bad_ids),
             partial(workspace.quarantine, "transactions", bad_dates),
@@ -130,19 +134,20 @@ def publish_features(
 
     The merge runs once; the fit, the checks and the features all read its stored result.
     """
-    merged, median = _checked_merge(workspace, transactions, profiles)
-    fit = features.FeatureFit.from_summary(features.label_summary(merged), median)
-    table = features.apply_features(merged, fit)
-    sizes = merging.stage_sizes(transactions, profiles, len(table.columns), merged)
-    run_concurrently(
-        workspace.spark,
-        [
-            partial(workspace.write_features, FEATURE_TABLE_NAME, table),
-            partial(workspace.report, "stage_counts", sizes),
-            partial(workspace.report, "label_codes", fit.dictionary),
-        ],
-    )
-    return table
+    with storage.scratch_tables() as store:
+        merged, median = _checked_merge(workspace, transactions, profiles, store)
+        fit = features.FeatureFit.from_summary(features.label_summary(merged), median)
+        table = features.apply_features(merged, fit)
+        sizes = merging.stage_sizes(transactions, profiles, len(table.columns), merged)
+        published, *_ = run_concurrently(
+            workspace.spark,
+            [
+                partial(workspace.publish_features, FEATURE_TABLE_NAME, table),
+                partial(workspace.report, "stage_counts", sizes),
+                partial(workspace.report, "label_codes", fit.dictionary),
+            ],
+        )
+    return published
 
 
 def customer_features(

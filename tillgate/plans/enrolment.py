@@ -6,12 +6,12 @@ the rows per member, kind and augmentation. Given ``tree``, they read that folde
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate import storage
+from tillgate import schemas, storage
 from tillgate.functions.columns import title_case
 from tillgate.operators import audio, enrolment, images, ranking
 from tillgate.operators.enrolment import (
@@ -26,7 +26,7 @@ from tillgate.plans.recordings import enrolment_clips
 from tillgate.session import run_concurrently
 from tillgate.sources.media_files import FACE_IMAGES, VOICE_CLIPS, MediaLayout, read_media
 from tillgate.sources.pictures import decode_pictures
-from tillgate.sources.tables import read_table, spread
+from tillgate.sources.tables import has_table, literal_table, read_table, spread
 from tillgate.workspace import Workspace
 
 __all__ = [
@@ -46,47 +46,55 @@ def _missing(spark: SparkSession, data_dir: str, layout: MediaLayout) -> DataFra
     return enrolment.missing_files(sessions, members, files, layout)
 
 
-def _publish(
-    workspace: Workspace, data_dir: str, table: MediaFeatures, tree: str | None
+def publish(
+    workspace: Workspace, data_dir: str, table: MediaFeatures, tree: str | None = None
 ) -> DataFrame:
+    """Build and publish a feature table with its quarantine and reports, and return it.
+
+    Without a table of members the ids serve as names, and without sittings nothing is missing.
+    """
     spark, layout = workspace.spark, table.layout
     files = read_media(spark, data_dir, layout, tree)
-    measured = storage.materialize(table.measure(files))
-    rows = table.rows(measured, read_table(spark, data_dir, "members"))
-    counts = rows.groupBy("member", "member_name", layout.kind_column, "augmentation").agg(
-        F.count("*").alias("row_count")
-    )
-    outputs = [
-        partial(workspace.write_features, table.name, rows),
-        partial(workspace.quarantine, layout.table, table.unreadable(measured)),
-        partial(workspace.report, f"{table.name}_counts", counts),
-    ]
-    if "session_id" in files.columns:
-        name = f"missing_{layout.table}"
-        outputs.append(lambda: workspace.report(name, _missing(spark, data_dir, layout)))
-    run_concurrently(spark, outputs)
-    return rows
+    has_members = has_table(spark, data_dir, "members")
+    nobody = partial(literal_table, spark, [], schemas.INPUT_TABLES["members"])
+    members = read_table(spark, data_dir, "members") if has_members else nobody()
+    with storage.scratch_tables() as store:
+        measured = store(table.measure(files))
+        rows = table.rows(measured, members)
+        counts = rows.groupBy("member", "member_name", layout.kind_column, "augmentation").agg(
+            F.count("*").alias("row_count")
+        )
+        outputs = [
+            partial(workspace.publish_features, table.name, rows),
+            partial(workspace.quarantine, layout.table, table.unreadable(measured)),
+            partial(workspace.report, f"{table.name}_counts", counts),
+        ]
+        has_sittings = has_members and has_table(spark, data_dir, "capture_sessions")
+        if has_sittings and "session_id" in files.columns:
+            name = f"missing_{layout.table}"
+            outputs.append(lambda: workspace.report(name, _missing(spark, data_dir, layout)))
+        return run_concurrently(spark, outputs)[0]
 
 
 def image_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
 ) -> DataFrame:
     """Turn enrolment pictures into 54 features per variant, and report the missing pictures."""
-    return _publish(Workspace.at(spark, output_dir), data_dir, IMAGE_FEATURES, tree)
+    return publish(Workspace.at(spark, output_dir), data_dir, IMAGE_FEATURES, tree)
 
 
 def jpeg_image_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
 ) -> DataFrame:
     """Turn the members' phone photos into 54 features per variant."""
-    return _publish(Workspace.at(spark, output_dir), data_dir, PHOTO_FEATURES, tree)
+    return publish(Workspace.at(spark, output_dir), data_dir, PHOTO_FEATURES, tree)
 
 
 def audio_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
 ) -> DataFrame:
     """Turn enrolment recordings into 32 features per variant, and report the missing recordings."""
-    return _publish(Workspace.at(spark, output_dir), data_dir, AUDIO_FEATURES, tree)
+    return publish(Workspace.at(spark, output_dir), data_dir, AUDIO_FEATURES, tree)
 
 
 def probe_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,12 +157,22 @@ def variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each member's earliest usable recording, with its loudness and crossing rate.
 
-    All clips are measured as they are checked, so the sound is read once and never shuffled.
+    Only each member's earliest clip is decoded. Members whose clip is unreadable go on to their
+    next ones, twice as many each time, until all have a usable clip or none left.
     """
-    clips = enrolment_clips(spark, data_dir, "member", "phrase", "uploaded_at")
-    firsts = ranking.least_per_key(
-        audio.frame_energy(clips), ["member"], ["uploaded_at", "clip_id"]
+    order = ["uploaded_at", "clip_id"]
+    clips = VOICE_CLIPS.expected(read_table(spark, data_dir, VOICE_CLIPS.table)).select(
+        "clip_id", "member", "phrase", "uploaded_at", "file_bytes"
     )
+    waiting = ranking.number_rows(clips.select("member", *order), ["member"], order, "place", 1)
+    found, first = [], 1
+    while not found or not waiting.isEmpty():
+        in_turn = F.col("place") < 2 * first
+        candidates = storage.lookup_table(waiting.where(in_turn).select("clip_id"))
+        found.append(storage.snapshot(audio.frame_energy(clips.join(candidates, "clip_id"))))
+        served = storage.lookup_table(found[-1]).select("member")
+        waiting, first = waiting.where(~in_turn).join(served, "member", "left_anti"), 2 * first
+    firsts = ranking.least_per_key(reduce(DataFrame.unionByName, found), ["member"], order)
     return with_member_name(firsts, read_table(spark, data_dir, "members")).select(
         "member", "member_name", "clip_id", "phrase", "uploaded_at", "rms_energy_mean", "zcr_mean"
     )

@@ -173,4 +173,4 @@ def seeded_sample(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = sampling.SEED
 ) -> DataFrame:
     """Draw a repeatable random sample of exact size from the customer feature table."""
-    return sampling.seeded_sample(feature_rows(spark, data_dir), size, seed)
+    return sampling.seeded_sample(storage.materialize(feature_rows(spark, data_dir)), size, seed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillgate import storage
 from tillgate.models.training import FACE_MODEL, FOLDS, PRODUCT_MODEL, hold_out
 from tillgate.operators import cleaning, encoding, features, images, sampling
-from tillgate.operators.features import PRODUCT_INPUTS
+from tillgate.operators.features import FLAG_PREFIXES, PRODUCT_INPUTS
 from tillgate.operators.scaling import Scaler
 from tillgate.plans.customers import feature_rows, merged_rows, raw_tables
 from tillgate.sources import workbooks
@@ -20,6 +20,7 @@ from tillgate.workspace import Workspace
 __all__ = [
     "align_features",
     "encode_with_saved_labels",
+    "grouped_folds",
     "grouped_split",
     "label_dictionary",
     "latest_customer_features",
@@ -30,7 +31,6 @@ __all__ = [
     "stratified_split",
 ]
 
-_PROFILE_LABELS = {"social_media_platform": "platform", "review_sentiment": "sentiment"}
 _DICTIONARY = "label_dictionary"
 
 
@@ -58,7 +58,7 @@ def encode_with_saved_labels(
     files = workbooks.read_workbooks(spark, data_dir)
     rows = workbooks.sheet_rows(workbooks.scan_sheets(files, workbooks.PROFILE_SHEET))
     unseen = F.lit(False)
-    for column, prefix in _PROFILE_LABELS.items():
+    for column, prefix in FLAG_PREFIXES.items():
         code = f"{prefix}_encoded"
         rows = encoding.encode(rows, dictionary, {column: code})
         rows = encoding.decode(rows, dictionary, column, code, f"{prefix}_decoded")
@@ -74,16 +74,21 @@ def encode_with_saved_labels(
     )
 
 
-def one_hot(spark: SparkSession, data_dir: str, as_columns: bool = False) -> DataFrame:
+def one_hot(
+    spark: SparkSession, data_dir: str, as_columns: bool = False, max_columns: int = 0
+) -> DataFrame:
     """Expand the clean profiles' platform and sentiment into indicators for all their values.
 
     They come as two texts of 0s and 1s or, with ``as_columns``, as one boolean column per value.
+    A positive ``max_columns`` refuses a label that would need more of those.
     """
     profiles = read_table(spark, data_dir, "social_profiles")
-    rows = cleaning.clean_profiles(profiles).select("customer_id", *_PROFILE_LABELS)
+    rows = cleaning.clean_profiles(profiles).select("customer_id", *FLAG_PREFIXES)
     valid = cleaning.with_customer_id(profiles).dropna(subset=["customer_id"])
-    expand = encoding.one_hot if as_columns else encoding.one_hot_text
-    return expand(rows, encoding.fit_dictionary(valid, list(_PROFILE_LABELS)), _PROFILE_LABELS)
+    dictionary = encoding.fit_dictionary(valid, list(FLAG_PREFIXES))
+    if as_columns:
+        return encoding.one_hot(rows, dictionary, FLAG_PREFIXES, max_columns or None)
+    return encoding.one_hot_text(rows, dictionary, FLAG_PREFIXES)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +115,7 @@ def standard_scale(
     rows = select_features(spark, data_dir).select(*PRODUCT_MODEL.keys, *PRODUCT_INPUTS)
     path = Workspace.at(spark, output_dir).path("models", "product_scaler.json")
     if not use_saved:
+        rows = storage.materialize(rows)
         Scaler.fit(rows, PRODUCT_INPUTS).save(spark, path)
     return Scaler.load(spark, path).transform(rows)
 
@@ -126,6 +132,14 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_folds(rows, PRODUCT_MODEL.label, FOLDS)
 
 
+def grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the product model's rows into five folds, keeping all rows of a purchase in one."""
+    rows = select_features(spark, data_dir).select(*PRODUCT_MODEL.keys, PRODUCT_MODEL.label)
+    return sampling.grouped_folds(
+        storage.materialize(rows), "transaction_id", PRODUCT_MODEL.label, FOLDS
+    )
+
+
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out 30% of the face pictures, keeping the four variants of each on the same side."""
     pictures = usable_pictures(read_media(spark, data_dir, FACE_IMAGES), FACE_IMAGES)

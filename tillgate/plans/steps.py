@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillgate import storage
 from tillgate.functions.columns import (
     is_valid_date,
     last_token,
@@ -98,9 +99,16 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the check that guards publishing: no merged row lacks a customer or a category."""
-    return validation.check_not_null(merged_rows(spark, data_dir), merging.REQUIRED_AFTER_MERGE)
+def validate_not_null(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Count the pairs that lack a customer or a category, before any is set aside.
+
+    With ``strict``, any such pair fails the job with the name of its rule.
+    """
+    pairs = merging.clean_and_pair(*raw_tables(spark, data_dir))
+    verdicts = storage.snapshot(validation.check_not_null(pairs, merging.REQUIRED_AFTER_MERGE))
+    if strict:
+        validation.enforce(verdicts)
+    return verdicts
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from tillgate.plans.attempts_sql import VERIFY_CLAIMS
 from tillgate.plans.customers_sql import (
+    ALL_PAIRS,
     CLEAN_TRANSACTIONS,
     CUSTOMER_FEATURES,
     DISTINCT_PROFILES,
     CHECKED_TRANSACTIONS,
-    MERGE_PROFILES,
     NUMBERED_PROFILES,
 )
 from tillgate.plans.exploration_sql import VALUE_COUNTS
@@ -31,7 +31,7 @@ VALIDATE_NOT_NULL = " UNION ALL ".join(
     f"""
     SELECT '{name}_not_null' AS rule, count(*) AS checked_rows,
            count(*) - count({name}) AS violations, count(*) = count({name}) AS passed
-    FROM ({MERGE_PROFILES})
+    FROM ({ALL_PAIRS})
     """
     for name in ("customer_id", "product_category")
 )

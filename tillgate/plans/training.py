@@ -11,24 +11,30 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate import schemas
+from tillgate import schemas, storage
+from tillgate.errors import SchemaError
+from tillgate.functions.columns import named
 from tillgate.models import training
 from tillgate.models.boosting import GradientBoosting
+from tillgate.models.bundle import retire
 from tillgate.models.forest import RandomForest
 from tillgate.models.logistic import LogisticRegression
 from tillgate.models.training import FACE_MODEL, PRODUCT_MODEL, VOICE_MODEL, ModelSpec, TrainedModel
 from tillgate.operators import evaluation, features
 from tillgate.operators.enrolment import AUDIO_FEATURES, IMAGE_FEATURES, MediaFeatures
-from tillgate.plans.customers import FEATURE_TABLE_NAME, feature_rows
+from tillgate.plans import enrolment
+from tillgate.plans.customers import FEATURE_TABLE_NAME, customer_features
 from tillgate.plans.preparation import select_features
-from tillgate.schemas import DOUBLE, LONG, STRING
+from tillgate.plans.spreadsheets import workbook_customer_features
+from tillgate.schemas import DOUBLE, INT, LONG, STRING
 from tillgate.session import run_concurrently
-from tillgate.sources.media_files import read_media
-from tillgate.sources.tables import has_table, literal_table, read_table
+from tillgate.sources.csv_files import read_csv
+from tillgate.sources.tables import has_table, literal_table
 from tillgate.workspace import Workspace
 
 __all__ = [
@@ -38,12 +44,24 @@ __all__ = [
     "product_random_forest",
     "train_all_models",
     "train_face_model",
+    "train_face_model_by_picture",
+    "train_from_feature_csv",
     "train_product_model",
     "train_voice_model",
+    "train_workbook_product_model",
 ]
 
 logger = logging.getLogger(__name__)
 
+WORKBOOK_PRODUCT = "workbook_product"
+
+_INPUT_PREFIXES = {"face": ("hist_", "stat_"), "voice": ("mfcc_",)}
+_CSV_SUMMARY = schemas.table(
+    **dict.fromkeys(("model", "inputs"), STRING),
+    **dict.fromkeys(("n_features", "n_classes"), INT),
+    **dict.fromkeys(("train_rows", "test_rows"), LONG),
+    **dict.fromkeys(("accuracy", "f1_weighted", "log_loss"), DOUBLE),
+)
 _VOICE_PREDICTIONS = schemas.table(
     clip_id=LONG,
     **dict.fromkeys(("augmentation", "member", "split", "predicted_member"), STRING),
@@ -52,27 +70,23 @@ _VOICE_PREDICTIONS = schemas.table(
 )
 
 
-def _stored_media_features(workspace: Workspace, data_dir: str, table: MediaFeatures) -> DataFrame:
-    spark = workspace.spark
-    if not workspace.has_features(table.name):
-        measured = table.measure(read_media(spark, data_dir, table.layout))
-        members = literal_table(spark, [], schemas.INPUT_TABLES["members"])
-        if has_table(spark, data_dir, "members"):
-            members = read_table(spark, data_dir, "members")
-        workspace.write_features(table.name, table.rows(measured, members))
-    return workspace.read_features(table.name, table.schema)
+def media_rows(workspace: Workspace, data_dir: str, table: MediaFeatures) -> DataFrame:
+    """Return a stored table of picture or voice features."""
+    if not workspace.is_published(table.name):
+        return enrolment.publish(workspace, data_dir, table)
+    return workspace.published_features(table.name)
 
 
 def face_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     """Return the stored face feature table."""
-    return _stored_media_features(workspace, data_dir, IMAGE_FEATURES)
+    return media_rows(workspace, data_dir, IMAGE_FEATURES)
 
 
 def voice_rows(workspace: Workspace, data_dir: str) -> DataFrame | None:
     """Return the stored voice feature table or, with a notice, None if there are no such rows."""
     recorded = has_table(workspace.spark, data_dir, AUDIO_FEATURES.layout.table)
-    if recorded or workspace.has_features(AUDIO_FEATURES.name):
-        rows = _stored_media_features(workspace, data_dir, AUDIO_FEATURES)
+    if recorded or workspace.is_published(AUDIO_FEATURES.name):
+        rows = media_rows(workspace, data_dir, AUDIO_FEATURES)
         if not rows.isEmpty():
             return rows
     logger.warning("There are no voice features, so no voice model is trained.")
@@ -81,9 +95,9 @@ def voice_rows(workspace: Workspace, data_dir: str) -> DataFrame | None:
 
 def customer_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     """Return the stored customer feature table."""
-    if not workspace.has_features(FEATURE_TABLE_NAME):
-        workspace.write_features(FEATURE_TABLE_NAME, feature_rows(workspace.spark, data_dir))
-    return workspace.read_features(FEATURE_TABLE_NAME, features.FEATURE_TABLE)
+    if not workspace.is_published(FEATURE_TABLE_NAME):
+        return customer_features(workspace.spark, data_dir, workspace.root)
+    return workspace.published_features(FEATURE_TABLE_NAME)
 
 
 def _summary(trained: TrainedModel, outcomes: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -141,16 +155,29 @@ def train_face_model(
     return train_and_publish(workspace, rows, replace(FACE_MODEL, keep_groups=keep_groups))
 
 
+def train_face_model_by_picture(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train, evaluate and save a face forest that has seen no variant of any test picture.
+
+    Its bundle and reports are named ``face_by_picture`` and leave the face model in use alone.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    spec = replace(FACE_MODEL, name="face_by_picture", keep_groups=True)
+    return train_and_publish(workspace, face_rows(workspace, data_dir), spec)
+
+
 def train_voice_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_groups: bool = False
 ) -> DataFrame:
     """Train, evaluate and save the forest that recognises a member from voice features.
 
-    Without any voice features it gives a notice and returns no rows.
+    Without any voice features it gives a notice, retires an earlier bundle and returns no rows.
     """
     workspace = Workspace.at(spark, output_dir)
     rows = voice_rows(workspace, data_dir)
     if rows is None:
+        retire(spark, workspace.path("models", VOICE_MODEL.name))
         return literal_table(spark, [], _VOICE_PREDICTIONS)
     return train_and_publish(workspace, rows, replace(VOICE_MODEL, keep_groups=keep_groups))
 
@@ -167,10 +194,17 @@ def train_product_model(
     Naming a ``candidate`` trains that one without a comparison.
     """
     workspace = Workspace.at(spark, output_dir)
-    spec = PRODUCT_MODEL.only(candidate) if candidate else PRODUCT_MODEL
     examples = features.product_examples(customer_rows(workspace, data_dir))
-    predictions = train_and_publish(workspace, examples, replace(spec, keep_groups=keep_groups))
-    winner = workspace.read("reports", "product_metrics").first().candidate
+    spec = replace(PRODUCT_MODEL, keep_groups=keep_groups)
+    return _train_best(workspace, examples, spec, candidate)
+
+
+def _train_best(
+    workspace: Workspace, examples: DataFrame, spec: ModelSpec, candidate: str | None
+) -> DataFrame:
+    spec = spec.only(candidate) if candidate else spec
+    predictions = train_and_publish(workspace, examples, spec)
+    winner = workspace.read("reports", f"{spec.name}_metrics").first().candidate
     return predictions.select(
         *spec.keys,
         spec.label,
@@ -182,6 +216,78 @@ def train_product_model(
     )
 
 
+def train_workbook_product_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tree: str | None = None,
+    candidate: str | None = None,
+    reuse_features: bool = False,
+) -> DataFrame:
+    """Turn spreadsheets into a product model with a flag for every platform and sentiment in them.
+
+    No spelling has to be known beforehand. ``platform_flags`` and ``sentiment_flags`` show each
+    row's flags as 0s and 1s. With ``reuse_features``, the customer feature table in the output
+    folder is taken instead of reading the spreadsheets.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    if not reuse_features:
+        workbook_customer_features(spark, data_dir, workspace.root, tree)
+    table, flags = features.with_observed_flags(workspace.published_features(FEATURE_TABLE_NAME))
+    stored = workspace.publish_features(f"{WORKBOOK_PRODUCT}_features", table)
+    shown = {
+        f"{prefix}_flags": F.concat_ws("", *(named(name).cast("int") for name in names))
+        for prefix, names in flags.items()
+    }
+    keys, label = PRODUCT_MODEL.keys, PRODUCT_MODEL.label
+    inputs = (*features.NUMERIC_INPUTS, *chain.from_iterable(flags.values()))
+    spec = replace(PRODUCT_MODEL, name=WORKBOOK_PRODUCT, keys=(*keys, *shown), inputs=inputs)
+    complete = stored.dropna(subset=list(features.NUMERIC_INPUTS)).withColumns(shown)
+    examples = features.align(complete, inputs, [*spec.keys, label])
+    predictions = _train_best(workspace, examples, spec, candidate)
+    n_features = F.lit(len(inputs)).alias("n_features")
+    outcome = predictions.drop(*spec.keys, label).columns
+    return predictions.select(*keys, label, *shown, n_features, *outcome)
+
+
+def train_from_feature_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    face_csv: str | None = None,
+    voice_csv: str | None = None,
+) -> DataFrame:
+    """Train, evaluate and save the face and voice models from feature CSV files of any layout.
+
+    The files default to ``image_features.csv`` and ``audio_features.csv`` in the input folder. They
+    need a ``member`` column; the inputs are picked by name, in file order. Without a voice file
+    there is a notice and no voice model. The bundles are ``face_from_csv`` and ``voice_from_csv``.
+    """
+    workspace = Workspace.at(spark, output_dir)
+    paths = {FACE_MODEL: face_csv or f"{data_dir}/{IMAGE_FEATURES.name}.csv"}
+    if storage.exists(spark, path := voice_csv or f"{data_dir}/{AUDIO_FEATURES.name}.csv"):
+        paths[VOICE_MODEL] = path
+    else:
+        logger.warning("There is no file %s, so no voice model is trained.", path)
+    fits = [partial(_train_from_csv, workspace, path, spec) for spec, path in paths.items()]
+    return literal_table(spark, filter(None, run_concurrently(spark, fits)), _CSV_SUMMARY)
+
+
+def _train_from_csv(workspace: Workspace, path: str, spec: ModelSpec) -> tuple | None:
+    table = read_csv(workspace.spark, path, line_end=None, as_text=True)
+    prefixes = _INPUT_PREFIXES[spec.name]
+    inputs = [name for name in table.columns if name.startswith(prefixes) or name in spec.inputs]
+    if table.isEmpty():
+        logger.warning("%s has no rows, so no %s model is trained.", path, spec.name)
+        return None
+    if not inputs or spec.label not in table.columns:
+        raise SchemaError(f"{path} lacks the column {spec.label} or any {spec.name} features")
+    own = replace(spec, name=f"{spec.name}_from_csv", keys=(), inputs=tuple(inputs))
+    train_and_publish(workspace, features.align(table, inputs, [spec.label]), own)
+    metrics = workspace.read("reports", f"{own.name}_metrics").first()
+    return spec.name, ",".join(inputs), *(metrics[name] for name in _CSV_SUMMARY.names[2:])
+
+
 def train_all_models(
     spark: SparkSession,
     data_dir: str,

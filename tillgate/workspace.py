@@ -51,6 +51,20 @@ class Workspace:
         """Publish a feature table as headed CSV."""
         csv_files.write_csv(df, self.path("features", name))
 
+    def publish_features(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish a feature table as CSV, and as Parquet for the jobs that build on it."""
+        stored = self.store("features", f"{name}.parquet", df)
+        self.write_features(name, stored)
+        return stored
+
+    def is_published(self, name: str) -> bool:
+        """Tell whether ``publish_features`` has finished under a name."""
+        return self.has_features(f"{name}.parquet") and self.has_features(name)
+
+    def published_features(self, name: str) -> DataFrame:
+        """Read a published table from its Parquet files, where columns and rows can be skipped."""
+        return self.read("features", f"{name}.parquet")
+
     def has_features(self, name: str) -> bool:
         """Tell whether a feature table was published; what a stopped write left does not count."""
         path = self.path("features", name)
