@@ -1,5 +1,7 @@
 """Writing small input tables, and comparing results with each other or with DuckDB."""
 
+import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillgate.schemas import INPUT_TABLES
 
 
-def add_rows(data_dir, name, rows):
+def add_rows(data_dir, name, rows, days_old=0):
     """Add a file with the given tuples, or Arrow table, to the folder of an input table."""
     schema = to_arrow_schema(INPUT_TABLES[name])
     if not isinstance(rows, pa.Table):
@@ -22,6 +24,8 @@ def add_rows(data_dir, name, rows):
     folder.mkdir(parents=True, exist_ok=True)
     # A running stream must never see half a file.
     pq.write_table(rows, folder / "_incoming")
+    if days_old:
+        os.utime(folder / "_incoming", (time.time() - 86_400 * days_old,) * 2)
     (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 

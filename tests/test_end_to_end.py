@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import add_rows, assert_same_rows, by_key, run_sql, stored_rows
 from tillgate import cli
-from tillgate.errors import MissingBundleError, ValidationError
+from tillgate.errors import DamagedBundleError, MissingBundleError, ValidationError
 from tillgate.models.boosting import GradientBoosting
 from tillgate.models.forest import RandomForest
 from tillgate.models.logistic import LogisticRegression
@@ -137,8 +137,8 @@ def test_the_stream_decides_like_the_batch_job(spark, sample_dir, run_dir, data_
     add_rows(data_dir, "members", stored_rows(sample_dir, "members"))
     probes = stored_rows(sample_dir, "login_probes")
 
-    for part in (probes[20:], probes[:20]):
-        add_rows(data_dir, "login_probes", part)
+    for part, days_old in ((probes[20:], 0), (probes[:20], 30)):
+        add_rows(data_dir, "login_probes", part, days_old)
         streamed = stream_authenticate(spark, data_dir, run_dir)
 
     assert_same_rows(streamed, decisions)
@@ -155,6 +155,31 @@ def test_without_a_voice_bundle_the_skip_is_recorded(spark, sample_dir, run_dir,
     assert any(row.voice_bypassed for row in stored)
 
 
+def test_a_damaged_voice_bundle_stops_scoring(spark, sample_dir, run_dir, output_dir):
+    shutil.copytree(run_dir, output_dir, ignore=shutil.ignore_patterns("*.crc"))
+    [manifest] = Path(output_dir, "models", "voice").glob("*.json")
+    manifest.write_text(manifest.read_text()[:40])
+
+    with pytest.raises(DamagedBundleError, match="models/voice"):
+        scoring.authenticate_and_recommend(spark, sample_dir, output_dir)
+
+
+def test_skipped_voice_training_retires_the_earlier_bundle(spark, run_dir, data_dir, output_dir):
+    shutil.copytree(f"{run_dir}/models/voice", f"{output_dir}/models/voice")
+
+    training.train_voice_model(spark, data_dir, output_dir)
+
+    with pytest.raises(MissingBundleError):
+        scoring.load_bundle(Workspace(spark, output_dir), training.VOICE_MODEL)
+
+
+def test_a_resumed_run_notices_another_candidate(spark, sample_dir, run_dir, output_dir):
+    shutil.copytree(run_dir, output_dir)
+
+    with pytest.raises(ValueError, match="stopped at train_product_model"):
+        end_to_end.full_run(spark, sample_dir, output_dir, candidate="Coin Toss")
+
+
 def test_scoring_never_trains_in_a_given_folder(spark, sample_dir, output_dir):
     with pytest.raises(MissingBundleError, match="models/face"):
         scoring.authenticate_and_recommend(spark, sample_dir, output_dir)
@@ -236,9 +261,12 @@ def test_training_goes_on_without_recordings(
 def test_cross_validation_lists_every_candidate_and_fold(spark, tiny_dir, small_models):
     rows = by_key(training.cross_validate(spark, tiny_dir), "candidate", "fold")
 
-    total = run_sql(preparation_sql.SELECT_FEATURES, tiny_dir).num_rows
+    examples = run_sql(preparation_sql.SELECT_FEATURES, tiny_dir)
+    total = examples.num_rows
     assert sum(row.fold_rows for row in rows.values()) == 3 * (3 * total // 4)
     assert sum(row.is_best for row in rows.values()) == 5
+    commonest = max(Counter(examples["product_category"].to_pylist()).values()) / total
+    assert min(row.mean_accuracy for row in rows.values()) >= commonest + 0.25
     for (candidate, _), row in rows.items():
         accuracies = [
             rows[candidate, n].correct_rows / rows[candidate, n].fold_rows for n in range(5)

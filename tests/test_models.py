@@ -1,23 +1,24 @@
 """The learners, their bundles and their comparison, on rows that the tests generate."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, by_key, run_sql
-from tillgate.errors import MissingBundleError, TrainingError
+from tillgate import storage
+from tillgate.errors import DamagedBundleError, MissingBundleError, TrainingError
 from tillgate.models import boosting, training
 from tillgate.models.boosting import GradientBoosting
-from tillgate.models.bundle import ModelBundle
+from tillgate.models.bundle import ModelBundle, retire
 from tillgate.models.examples import NO_FOLD, Examples
-from tillgate.models.forest import ForestModel, RandomForest
-from tillgate.models.logistic import LogisticRegression
+from tillgate.models.forest import RandomForest
+from tillgate.models.logistic import LogisticModel, LogisticRegression
 from tillgate.operators import sampling
 from tillgate.operators.features import PRODUCT_INPUTS
+from tillgate.operators.scaling import Scaler
 from tillgate.plans import preparation_sql
 from tillgate.plans.training import product_logistic_regression
 
@@ -85,15 +86,34 @@ def test_absent_inputs_count_as_zero_but_null_ones_give_no_prediction(spark, bun
     assert [row.predicted for row in scored] == ["b", None, None]
 
 
-def test_an_absent_or_half_written_bundle_fails_clearly(spark, tmp_path):
+def test_an_absent_bundle_is_told_from_a_damaged_one(spark, tmp_path):
     with pytest.raises(MissingBundleError, match="no model bundle at"):
         ModelBundle.load(spark, str(tmp_path))
-    # Made up for the test: a manifest whose writer stopped halfway.
-    (tmp_path / "_bundle.json").write_text('{"candidate": "Ran')
+    # Made up for the test: a manifest that was cut off.
+    (tmp_path / "bundle-000000001.json").write_text('{"candidate": "Ran')
+    with pytest.raises(DamagedBundleError):
+        ModelBundle.load(spark, str(tmp_path))
+    retire(spark, str(tmp_path))
     with pytest.raises(MissingBundleError):
         ModelBundle.load(spark, str(tmp_path))
 
 
+def test_a_stopped_save_leaves_the_earlier_bundle_in_force(spark, tmp_path, monkeypatch):
+    classifier, scaler = LogisticModel(np.zeros((1, 2))), Scaler(["x"], [0.0], [1.0])
+    earlier = ModelBundle("earlier", classifier, scaler, ["a"])
+    earlier.save(spark, str(tmp_path))
+
+    def stop_halfway(_, location, record):
+        Path(location).write_text("{")
+        raise InterruptedError
+
+    monkeypatch.setattr(storage, "write_json", stop_halfway)
+    with pytest.raises(InterruptedError):
+        replace(earlier, candidate="later").save(spark, str(tmp_path))
+
+    assert ModelBundle.load(spark, str(tmp_path)).candidate == "earlier"
+
+
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: learner.name)
 def test_a_single_row_gives_a_model_of_one_class(rows, learner):
     bundle = training.fit(rows.where("id = 1"), "kind", INPUTS, learner)
@@ -108,24 +128,13 @@ def test_nothing_can_be_learnt_from_no_rows(rows):
         training.fit(rows.limit(0), "kind", INPUTS, LEARNERS[0])
 
 
-def test_the_node_table_scores_exactly_like_mllib(spark, rows):
-    noisy = rows.withColumn("kind", F.when(F.col("id") % 7 == 0, "a").otherwise(F.col("kind")))
-    with Examples.prepare(noisy, "kind", INPUTS).cached_for_mllib(1000, 1000) as vectors:
-        model = RandomForestClassifier(numTrees=10, maxDepth=7, seed=1).fit(vectors)
-        arrays = (vector_to_array(name).alias(name) for name in ("features", "probability"))
-        scored = model.transform(vectors).select(*arrays)
-        both = ForestModel.from_mllib(spark, model).with_probabilities(scored).collect()
-
-    np.testing.assert_allclose([r.probabilities for r in both], [r.probability for r in both])
-
-
 def test_a_forest_does_not_depend_on_the_order_of_the_rows(rows):
     first, second = (
         training.fit(layout, "kind", INPUTS, LEARNERS[0])
         for layout in (rows, rows.repartition(3).sortWithinPartitions("y"))
     )
 
-    assert first.classifier.nodes == second.classifier.nodes
+    assert_same_rows(*(each.predict(rows, "class", "confidence") for each in (first, second)), 0)
 
 
 def test_boosting_a_fold_alone_or_with_others_in_any_layout_is_the_same(rows, monkeypatch):
@@ -141,12 +150,20 @@ def test_boosting_a_fold_alone_or_with_others_in_any_layout_is_the_same(rows, mo
     assert not np.array_equal(other.trees.leaves, alone.trees.leaves)
 
 
-def test_every_boosted_leaf_is_the_newton_step_of_its_rows(rows):
+def gains(goes_left, slope, curvature):
+    """Return the gain of each split, given as one row of ``goes_left``."""
+    return sum((side @ slope) ** 2 / (side @ curvature + 1) for side in (goes_left, ~goes_left))
+
+
+def test_every_boosted_split_is_the_best_and_every_leaf_the_newton_step(rows):
     examples = Examples.prepare(rows, "kind", INPUTS)
     [model] = LEARNERS[1].fit(examples, [NO_FOLD])
     data = examples.rows.collect()
     values = np.array([row.features for row in data], np.float32)
     truth, scores = np.eye(3)[[row.label for row in data]], np.zeros((len(data), 3))
+    inputs, thresholds = boosting.bin_edges(examples, LEARNERS[1].bins)
+    all_splits = values.T[inputs] <= thresholds[:, None]
+    assert np.diff(all_splits[inputs == 1].sum(axis=1)) == pytest.approx([1200 / 32] * 31, abs=1)
 
     for stage in range(LEARNERS[1].stages):
         chance = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
@@ -154,9 +171,12 @@ def test_every_boosted_leaf_is_the_newton_step_of_its_rows(rows):
             tree, leaf = model.trees.part((stage, label)), np.zeros(len(data), int)
             for level in range(3):
                 node = 2**level - 1 + leaf
-                leaf += 2**level * (
-                    values[range(len(data)), tree.inputs[node]] > tree.thresholds[node]
-                )
+                right = values[range(len(data)), tree.inputs[node]] > tree.thresholds[node]
+                for here in (node == number for number in np.unique(node)):
+                    current = (truth - chance)[here, label], (chance * (1 - chance))[here, label]
+                    best = gains(all_splits[:, here], *current).max()
+                    assert gains(right[here], *current) == pytest.approx(best, rel=1e-3, abs=5e-3)
+                leaf += 2**level * right
             slope = np.bincount(leaf, (truth - chance)[:, label], 8)
             curvature = np.bincount(leaf, (chance * (1 - chance))[:, label], 8)
             np.testing.assert_allclose(

@@ -10,8 +10,10 @@ from pyspark.sql.types import ArrayType
 from tests.awkward_rows import START
 from tests.tables import add_rows, assert_same_rows, run_sql, settings
 from tillgate import schemas, storage, tasks
+from tillgate.models import logins
 from tillgate.operators import merging
 from tillgate.operators.enrolment import AUDIO_FEATURES, IMAGE_FEATURES
+from tillgate.operators.features import PRODUCT_INPUTS, latest_examples
 from tillgate.plans import customers, enrolment, exploration, preparation, quality
 from tillgate.plans.customers_sql import CUSTOMER_FEATURES
 from tillgate.sources.tables import read_table, spread
@@ -96,6 +98,17 @@ def test_files_are_decoded_once_and_never_shuffled(spark, tiny_dir, capsys, feat
     assert not re.search(r"\bExchange", plan)
 
 
+def test_only_the_rows_of_members_are_ranked(spark, tiny_dir, output_dir, capsys):
+    table = customers.customer_features(spark, tiny_dir, output_dir)
+    members = read_table(spark, tiny_dir, "members")
+
+    latest = logins.latest_of_members(members, table, PRODUCT_INPUTS)
+
+    plan = plan_of(latest, capsys)
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi") < plan.index("FileScan parquet")
+    assert_same_rows(latest, latest_examples(table).join(members, "customer_id", "left_semi"), 0)
+
+
 def test_missing_uploads_are_found_without_reading_any_file(spark, tiny_dir, capsys):
     assert "file_bytes" not in plan_of(enrolment.missing_media(spark, tiny_dir), capsys)
 

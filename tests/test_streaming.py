@@ -16,6 +16,7 @@ from tillgate import storage
 from tillgate.operators import cleaning
 from tillgate.operators.enrolment import AUDIO_FEATURES, IMAGE_FEATURES
 from tillgate.sources.tables import read_table
+from tillgate.sources.versions import VersionedFolder
 from tillgate.streaming import logins, logins_sql, purchases, purchases_sql, uploads
 from tillgate.streaming.sinks import KeyedTable
 from tillgate.workspace import Workspace
@@ -55,7 +56,7 @@ def test_arrival_order_and_restarts_change_nothing(
     add_rows(data_dir, table, rows.take(first))
     job(spark, data_dir, output_dir)
     forget_last_commit(output_dir)
-    add_rows(data_dir, table, rows.take(second))
+    add_rows(data_dir, table, rows.take(second), days_old=30)
     job(spark, data_dir, output_dir)
 
     assert_same_rows(job(spark, data_dir, output_dir), run_sql(sql, tiny_dir))
@@ -94,7 +95,8 @@ def test_only_a_later_readable_upload_replaces_the_features(
     add_rows(data_dir, layout.table, [upload(n, session=n, minute=5) for n in (1, 2, 3, 4)])
     job(spark, data_dir, output_dir)
     retake, late, tie = upload(5, 1, minute=9), upload(6, 2, minute=1), upload(7, 3, minute=5)
-    add_rows(data_dir, layout.table, [retake, late, tie, upload(8, 4, minute=9, content=b"junk")])
+    junk = upload(8, 4, minute=9, content=b"junk")
+    add_rows(data_dir, layout.table, [retake, late, tie, junk], days_old=30)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(uploads, "append_batch", crash)
         job(spark, data_dir, output_dir)
@@ -140,3 +142,17 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, output_dir, monkeypat
     assert first_files < set(table.read().inputFiles())
     assert table.read().count() == 20_000
     assert table.read().where("id = 7").collect() == [(7, 4, "v4")]
+
+
+def test_a_writer_removes_only_its_own_superseded_parts(spark, output_dir):
+    def write_versions(count):
+        folder = VersionedFolder(spark, output_dir)
+        for _ in range(count):
+            folder.commit({"parts": [folder.write("rows", spark.range(1))]})
+        return folder
+
+    [of_earlier_run] = write_versions(1).current["parts"]
+    folder = write_versions(4)
+
+    assert len(list(Path(output_dir).glob("rows-*"))) == 3
+    assert len(folder.superseded()) == 2 and f"{output_dir}/{of_earlier_run}" in folder.superseded()
