@@ -141,6 +141,8 @@ def test_boosting_a_fold_alone_or_with_others_in_any_layout_is_the_same(rows, mo
     examples = Examples.prepare(rows.selectExpr("*", "int(id % 2) AS fold"), "kind", INPUTS)
     learner = GradientBoosting(stages=4, depth=2)
     [alone] = learner.fit(examples, [1])
+    monkeypatch.setattr(boosting, "MAX_ROWS_GROWN_IN_PLACE", 0)
+    monkeypatch.setattr(boosting, "_STAGES_PER_REWRITE", 3)
     monkeypatch.setattr(boosting, "MAX_FAN_IN", 2)
     monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 250)
 

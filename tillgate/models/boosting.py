@@ -36,6 +36,9 @@ from tillgate.storage import ScratchTable
 _GRADIENT_UNITS = 2**14
 _BLOCK_ROWS = 2**10
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 500_000
+# For so few rows a scan costs far more to start than to run. One task per fold then does all its
+# scans in place, which gives the very same trees.
+MAX_ROWS_GROWN_IN_PLACE = 2**15
 # The most partial sums that one place adds up.
 MAX_FAN_IN = 64
 # The rows' scores are brought up to date, and their lineage cut, after this many stages.
@@ -105,6 +108,9 @@ class _Block(NamedTuple):
     values: np.ndarray
     scores: np.ndarray
 
+    def after(self, finished: Trees) -> _Block:
+        return self._replace(scores=finished.add_to(self.scores, self.values))
+
     def packed(self) -> pa.RecordBatch:
         cells = [[array.astype(np.float32).tobytes()] for array in self]
         return pa.record_batch(cells, names=self._fields)
@@ -139,7 +145,7 @@ def _advance(blocks: DataFrame, finished: Trees, classes: int) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             block = _Block.unpack(row.values(), classes)
-            yield block._replace(scores=finished.add_to(block.scores, block.values)).packed()
+            yield block.after(finished).packed()
 
     return blocks.mapInArrow(advance, _BLOCK_TABLE)
 
@@ -158,7 +164,8 @@ class _Scan:
     inputs: np.ndarray
     thresholds: np.ndarray
 
-    def _block_sums(self, block: _Block) -> np.ndarray:
+    def block_sums(self, block: _Block) -> np.ndarray:
+        """Return one block's part of ``left_sums``, in whole gradient units."""
         chance = _softmax(self.pending.add_to(block.scores, block.values))
         truth = block.labels == np.arange(chance.shape[1])[:, None]
         units = (block.folds != self.held_out[:, None, None]) * np.float32(_GRADIENT_UNITS)
@@ -171,7 +178,7 @@ class _Scan:
     def left_sums(self, blocks: RDD) -> np.ndarray:
         """Sum slope and curvature left of each split: (2, fold, class, open node, split)."""
         height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
-        return blocks.map(self._block_sums).treeReduce(np.add, max(height, 1)) / _GRADIENT_UNITS
+        return blocks.map(self.block_sums).treeReduce(np.add, max(height, 1)) / _GRADIENT_UNITS
 
     def grow(self, left: np.ndarray, step: float) -> None:
         """Give each open node its best split, and a last level its Newton steps as leaves."""
@@ -265,21 +272,44 @@ class GradientBoosting:
     bins: int = 32
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[BoostedModel]:
-        """Yield one model per fold in ``held_out``; all of them are fitted in the same scans."""
+        """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
         ship_package(examples.rows.sparkSession)
-        shape = (self.stages, len(held_out), len(examples.labels))
+        splits, classes = bin_edges(examples, self.bins), len(examples.labels)
+        if examples.count() <= MAX_ROWS_GROWN_IN_PLACE:
+            numbers = F.explode(F.sequence(F.lit(0), F.lit(len(held_out) - 1)))
+            copies = _pack(examples, 1).withColumn("model", numbers)
+            by_model = copies.repartitionById(len(held_out), "model").drop("model").rdd
+            grow = partial(self._grow_in_place, classes, splits, held_out)
+            yield from map(BoostedModel, by_model.mapPartitionsWithIndex(grow).collect())
+        else:
+            trees = self._grow_by_scans(examples, splits, np.array(held_out))
+            yield from (BoostedModel(trees.part(np.s_[:, n])) for n in range(len(held_out)))
+
+    def _seedlings(self, models: int, classes: int) -> tuple[Trees, float]:
+        """Return trees without any split yet, and the factor of their Newton steps."""
+        shape = (self.stages, models, classes)
         trees = Trees(
             np.zeros((*shape, 2**self.depth - 1), np.int32),
             np.zeros((*shape, 2**self.depth - 1), np.float32),
             np.zeros((*shape, 2**self.depth), np.float32),
         )
-        self._grow(trees, examples, np.array(held_out))
-        for position in range(len(held_out)):
-            yield BoostedModel(trees.part(np.s_[:, position]))
-
-    def _grow(self, trees: Trees, examples: Examples, held_out: np.ndarray) -> None:
+        return trees, self.learning_rate * (classes - 1) / classes
+
+    def _grow_in_place(
+        self, classes: int, splits: tuple, held_out: Sequence[int], model: int, rows: Iterable
+    ) -> list[Trees]:
+        blocks, fold = [_Block.unpack(row, classes) for row in rows], np.array([held_out[model]])
+        trees, step = self._seedlings(1, classes)
+        for stage in range(self.stages):
+            for level in range(self.depth):
+                scan = _Scan(fold, trees.part(np.s_[:0]), trees.part(stage), level, *splits)
+                scan.grow(sum(map(scan.block_sums, blocks)) / _GRADIENT_UNITS, step)
+            blocks = [block.after(trees.part(np.s_[stage : stage + 1])) for block in blocks]
+        return [trees.part(np.s_[:, 0])]
+
+    def _grow_by_scans(self, examples: Examples, splits: tuple, held_out: np.ndarray) -> Trees:
         classes = len(examples.labels)
-        splits, step = bin_edges(examples, self.bins), self.learning_rate * (classes - 1) / classes
+        trees, step = self._seedlings(len(held_out), classes)
         blocks, applied = _StoredBlocks(_pack(examples, len(held_out)), classes), 0
         try:
             for stage in range(self.stages):
@@ -293,3 +323,4 @@ class GradientBoosting:
                     scan.grow(scan.left_sums(blocks.cached), step)
         finally:
             blocks.discard()
+        return trees
