@@ -11,7 +11,7 @@ from typing import ClassVar, Protocol, Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -68,21 +68,26 @@ class Examples:
         """Return the number of rows outside a fold."""
         return sum(self.rows_per_fold.values()) - self.rows_per_fold.get(held_out, 0)
 
-    def dealt(self, fewest: int, most: int) -> DataFrame:
-        """Deal the rows out by ticket, to one task per core as far as rows per task allow."""
+    def dealt(self, fewest: int, most: int, order: Sequence[Column] = ()) -> DataFrame:
+        """Deal the rows out by ticket, to one task per core as far as rows per task allow.
+
+        Each task gets its rows by ``order`` and then by ticket, whatever their order was.
+        """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         rows_per_task = min(max(math.ceil(self.count() / cores), fewest), most)
         tasks = math.ceil(self.count() / rows_per_task)
-        return self.rows.repartition(tasks, "ticket").sortWithinPartitions("ticket")
+        return self.rows.repartition(tasks, "ticket").sortWithinPartitions(*order, "ticket")
 
     @contextmanager
-    def cached_for_mllib(self, fewest: int, most: int) -> Iterator[DataFrame]:
+    def cached_for_mllib(
+        self, fewest: int, most: int, order: Sequence[Column] = ()
+    ) -> Iterator[DataFrame]:
         """Hold the dealt rows in the cache, with ``features`` as vectors.
 
         Declaring the number of classes keeps those that a fold lacks, and lifts MLlib's limit.
         """
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.labels))}}
-        rows = self.dealt(fewest, most).select(
+        rows = self.dealt(fewest, most, order).select(
             F.col("label").cast("double").alias("label", metadata=classes),
             array_to_vector("features").alias("features"),
             "fold",

@@ -20,7 +20,9 @@ from tillgate.session import run_concurrently
 
 # Every task ships statistics for every open node, which a small task cannot repay. The size does
 # not follow the cluster's, because the bootstrap is drawn per task.
-_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 50_000
+# Between those sizes, the tasks of a forest that grows alone, and of one among several folds.
+_TASKS_ALONE, _TASKS_PER_FOLD = 6, 2
 # More room for node statistics means fewer passes, which pays off as the rows grow.
 _MIN_STATISTICS_MB, _MAX_STATISTICS_MB, _ROWS_PER_STATISTICS_MB = 64, 512, 1000
 # Folds are fitted side by side as far as the heap has this much room for each growing forest.
@@ -67,9 +69,11 @@ class RandomForest:
         spark = examples.rows.sparkSession
         at_once = max(1, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT)
         folds = held_out[:-1] if held_out[-1] == NO_FOLD else held_out
-        # Folds that run side by side fill the cores by themselves.
-        rows_per_task = min(_ROWS_PER_TASK, math.ceil(examples.count() / (1 if folds else 2)))
-        with examples.cached_for_mllib(rows_per_task, rows_per_task) as rows:
+        share = math.ceil(examples.count() / (_TASKS_PER_FOLD if folds else _TASKS_ALONE))
+        rows_per_task = min(max(share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        # Rows that are alike reach the same nodes, whose statistics then stay in the CPU's cache.
+        alike = [F.col("label"), F.transform("features", lambda value: value > 0)]
+        with examples.cached_for_mllib(rows_per_task, rows_per_task, alike) as rows:
             for some in (*batched(folds, at_once), held_out[len(folds) :]):
                 fits = [partial(self._grow, rows, fold, examples.count()) for fold in some]
                 yield from run_concurrently(spark, fits)
@@ -82,6 +86,8 @@ class RandomForest:
             featureSubsetStrategy="sqrt",
             seed=self.seed,
             maxMemoryInMB=min(statistics_mb, _MAX_STATISTICS_MB),
+            # Otherwise every pass sends the growing trees to every task and walks them anew.
+            cacheNodeIds=True,
             probabilityCol="probabilities",
         )
         model = estimator.fit(rows.where(F.col("fold") != held_out))

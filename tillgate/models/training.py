@@ -140,7 +140,7 @@ def fit(rows: DataFrame, label: str, inputs: Sequence[str], learner: Learner) ->
 
 
 def _accuracy(bundle: ModelBundle, unseen: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Evaluated at once, so that a fold's model can be freed before the next one is fitted."""
+    """Evaluated at once, so that a fold's model can be freed before the last one is fitted."""
     predicted = bundle.predict(unseen, "predicted_class", "confidence").select(
         F.lit(spec.name).alias("model"),
         F.lit(bundle.candidate).alias("candidate"),
@@ -177,7 +177,9 @@ def cross_validate(
 
     def assess(candidate: str) -> list[DataFrame]:
         unseen = (folded.where(F.col("fold") == fold) for fold in filled)
-        return [_accuracy(next_bundle(candidate), part, spec) for part in unseen]
+        # Each fold is scored as soon as its model is there, beside the fitting of the others.
+        scorings = (partial(_accuracy, next_bundle(candidate), part, spec) for part in unseen)
+        return run_concurrently(rows.sparkSession, scorings)
 
     try:
         trials = run_concurrently(rows.sparkSession, [partial(assess, name) for name in fits])
