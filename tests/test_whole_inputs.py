@@ -91,6 +91,20 @@ def test_any_sample_rate_is_read_and_resampled_in_little_memory(rate):
     assert used < 50
 
 
+@pytest.mark.parametrize(("rate", "seconds"), [(50, 600), (8_000, 600), (44_100, 200)])
+def test_a_long_recording_is_resampled_without_seams_in_little_extra_memory(rate, seconds):
+    def hum(count, per_second):
+        return np.sin(2 * np.pi * (rate / 19) * np.arange(count) / per_second) / 2
+
+    source = hum(rate * seconds + 7, rate)
+
+    result, used = peak_megabytes(lambda: signals.resample(source, Fraction(16_000, rate)))
+
+    assert len(result) == math.ceil(len(source) * Fraction(16_000, rate))
+    assert np.abs(result - hum(len(result), 16_000))[100_000:-100_000].max() < 1e-3
+    assert used < result.nbytes / 2**20 + 60
+
+
 @pytest.mark.parametrize("shape", [(1, 1_000_000), (100_000, 1), (4_000, 3_000)])
 def test_resizing_needs_little_memory_at_any_size(shape):
     planes = np.full((3, *shape), 77, np.uint8)
