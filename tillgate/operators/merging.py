@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,16 @@ def pair(purchases: DataFrame, profiles: DataFrame, hot: Sequence[int] = ()) ->
     return pair(purchases.where(~is_hot), profiles).unionByName(of_hot)
 
 
+def pair_with_distinct(transactions: DataFrame, distinct_profiles: DataFrame) -> DataFrame:
+    """Pair raw purchases with profiles that have no repeats, leaving missing ratings null."""
+    purchases = cleaning.parse_transactions(spread(transactions))
+    numbered = cleaning.with_customer_id(distinct_profiles)
+    return pair(purchases, numbered, hot_customers(transactions))
+
+
 def clean_and_pair(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pair the two raw tables, leaving missing ratings null."""
-    purchases = cleaning.parse_transactions(spread(transactions))
-    return pair(purchases, cleaning.clean_profiles(profiles), hot_customers(transactions))
+    return pair_with_distinct(transactions, cleaning.distinct_profiles(profiles))
 
 
 def labelled_pairs(pairs: DataFrame) -> DataFrame:
@@ -150,52 +157,59 @@ def fanout(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+class StoredMerge(NamedTuple):
+    """The tables that a merge has written on its way, which can be counted without being read."""
+
+    distinct_profiles: DataFrame
+    bad_ids: DataFrame
+    bad_dates: DataFrame
+    merged: DataFrame
+
+
 def stage_sizes(
     transactions: DataFrame,
     profiles: DataFrame,
     feature_columns: int,
-    merged: DataFrame | None = None,
+    stored: StoredMerge | None = None,
 ) -> DataFrame:
     """Return ``row_count`` and ``column_count`` of each ``stage`` from raw tables to features.
 
-    If the ``merged`` rows are stored already, passing them spares working out their number.
+    Given the ``stored`` tables of a merge, nothing is parsed, deduplicated or joined again.
     """
-    if merged is None:
-        customers = _rows_per_customer(transactions, profiles)
-        merged_count = customers.agg(_pairs_of(F.col("labelled")).alias("count"))
-    else:
-        merged_count = merged.groupBy().count()
-    checked = F.col("checked_rows")
-    valid = checked - F.col("violations")
-    profile_columns, purchase_columns = len(schemas.PROFILE), len(schemas.PURCHASE)
 
-    def stages(counts: DataFrame, **sizes: tuple) -> DataFrame:
-        rows = [
-            F.struct(
-                F.lit(stage).alias("stage"),
-                row_count.alias("row_count"),
-                F.lit(column_count).alias("column_count"),
-            )
-            for stage, (row_count, column_count) in sizes.items()
+    def counted(part: str, df: DataFrame, weight: str = "1L") -> DataFrame:
+        return df.select(F.lit(part).alias("part"), F.expr(weight).alias("weight"))
+
+    def rows(part: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("part") == part, F.col("weight"))), F.lit(0))
+
+    parts = [counted("profiles", profiles), counted("transactions", transactions)]
+    if stored:
+        parts += [counted(part, df) for part, df in stored._asdict().items()]
+    else:
+        parts += [
+            counted("distinct_profiles", cleaning.distinct_profiles(profiles)),
+            counted("bad_ids", cleaning.rejected_profiles(profiles)),
+            counted("bad_dates", cleaning.rejected_transactions(transactions)),
+            counted("merged", _rows_per_customer(transactions, profiles), "labelled * profiles"),
         ]
-        return counts.select(F.inline(F.array(*rows)))
-
-    parts = [
-        stages(profiles.groupBy().count(), profiles_raw=(F.col("count"), len(profiles.columns))),
-        stages(
-            cleaning.check_profile_ids(profiles),
-            profiles_distinct=(checked, profile_columns),
-            profiles_clean=(valid, profile_columns + 1),
-        ),
-        stages(
-            cleaning.check_purchase_dates(transactions),
-            transactions_raw=(checked, len(transactions.columns)),
-            transactions_clean=(valid, purchase_columns + 1),
-        ),
-        stages(
-            merged_count,
-            merged=(F.col("count"), purchase_columns + 1 + profile_columns),
-            features=(F.col("count"), feature_columns),
-        ),
+    profile_columns, purchase_columns = len(schemas.PROFILE), len(schemas.PURCHASE)
+    sizes = {
+        "profiles_raw": (rows("profiles"), len(profiles.columns)),
+        "profiles_distinct": (rows("distinct_profiles"), profile_columns),
+        "profiles_clean": (rows("distinct_profiles") - rows("bad_ids"), profile_columns + 1),
+        "transactions_raw": (rows("transactions"), len(transactions.columns)),
+        "transactions_clean": (rows("transactions") - rows("bad_dates"), purchase_columns + 1),
+        "merged": (rows("merged"), purchase_columns + 1 + profile_columns),
+        "features": (rows("merged"), feature_columns),
+    }
+    stages = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            row_count.alias("row_count"),
+            F.lit(column_count).alias("column_count"),
+        )
+        for stage, (row_count, column_count) in sizes.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
+    totals = reduce(DataFrame.unionByName, parts).agg(F.array(*stages).alias("stages"))
+    return totals.select(F.inline("stages"))

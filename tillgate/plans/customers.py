@@ -92,17 +92,22 @@ def _checked_merge(
     transactions: DataFrame,
     profiles: DataFrame,
     store: Callable[[DataFrame], DataFrame] = storage.materialize,
-) -> tuple[DataFrame, float | None]:
+) -> tuple[merging.StoredMerge, float | None]:
     """Store the merge and its three quarantines; return it validated, with the rating median."""
-    bad_ids = cleaning.rejected_profiles(profiles)
-    bad_dates = cleaning.rejected_transactions(transactions)
-    pairs, median, *_ = run_concurrently(
+    undated = cleaning.rejected_transactions(transactions)
+    distinct, bad_dates = run_concurrently(
         workspace.spark,
         [
-            partial(store, merging.clean_and_pair(transactions, profiles)),
+            partial(store, cleaning.distinct_profiles(profiles)),
+            partial(workspace.quarantine, "transactions", undated),
+        ],
+    )
+    pairs, bad_ids, median = run_concurrently(
+        workspace.spark,
+        [
+            partial(store, merging.pair_with_distinct(transactions, distinct)),
+            partial(workspace.quarantine, "profiles", cleaning.rejected_profiles(distinct)),
             partial(cleaning.median_rating, transactions),
-            partial(workspace.quarantine, "profiles", bad_ids),
-            partial(workspace.quarantine, "transactions", bad_dates),
         ],
     )
     merged = merging.labelled_pairs(pairs)
@@ -114,7 +119,7 @@ def _checked_merge(
             partial(workspace.quarantine, "pairs", merging.rejected_pairs(pairs)),
         ],
     )
-    return merged, median
+    return merging.StoredMerge(distinct, bad_ids, bad_dates, merged), median
 
 
 def merge_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -123,8 +128,8 @@ def merge_profiles(spark: SparkSession, data_dir: str, output_dir: str | None =
     Bad ids, bad dates and pairs without a category go to quarantine. The result is checked to
     lack no customer id and no category.
     """
-    merged, median = _checked_merge(Workspace.at(spark, output_dir), *raw_tables(spark, data_dir))
-    return cleaning.fill_ratings(merged, median)
+    stored, median = _checked_merge(Workspace.at(spark, output_dir), *raw_tables(spark, data_dir))
+    return cleaning.fill_ratings(stored.merged, median)
 
 
 def publish_features(
@@ -135,10 +140,10 @@ def publish_features(
     The merge runs once; the fit, the checks and the features all read its stored result.
     """
     with storage.scratch_tables() as store:
-        merged, median = _checked_merge(workspace, transactions, profiles, store)
-        fit = features.FeatureFit.from_summary(features.label_summary(merged), median)
-        table = features.apply_features(merged, fit)
-        sizes = merging.stage_sizes(transactions, profiles, len(table.columns), merged)
+        stored, median = _checked_merge(workspace, transactions, profiles, store)
+        fit = features.FeatureFit.from_summary(features.label_summary(stored.merged), median)
+        table = features.apply_features(stored.merged, fit)
+        sizes = merging.stage_sizes(transactions, profiles, len(table.columns), stored)
         published, *_ = run_concurrently(
             workspace.spark,
             [
