@@ -89,6 +89,18 @@ def test_the_sample_is_shortened_as_one_by_one(spark, sample_dir):
     assert dict(found) == one_by_one(texts)
 
 
+def test_a_short_phrase_said_over_and_over_is_cut_like_any_repeat(spark):
+    # Made up for the test: spam whose periods do not divide the longest chunk.
+    phrases = ["buy it now ", "click here today ", "très très bon "]
+    texts = {key: f"{prose(5, key)} {phrase * 200}" for key, phrase in enumerate(phrases)}
+
+    found = by_id(substring_dedup.remove_repeats(documents(spark, texts)))
+
+    for key, phrase in enumerate(phrases):
+        assert found[key].text.startswith(f"{prose(5, key)} {phrase}")
+        assert len(found[key].text) < 4 * substring_dedup.MAX_CHUNK_BYTES
+
+
 def test_odd_rows(spark):
     text, long = prose(100, 0), prose(200_000, 1)
     rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, f"{long} {long}")]

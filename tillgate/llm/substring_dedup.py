@@ -34,6 +34,7 @@ DEDUP_COLUMNS = table(
     text=STRING, removed_chars=LONG, removed_spans=ArrayType(table(start=LONG, end=LONG))
 )
 
+_FORCED_CUT_LEEWAY = 32
 _GEAR_BITS = 16
 _GEAR = mix(np.arange(1, 257)).astype(np.uint16)
 # Chunks travel as 96 bits of their digest: among 10^12 chunks, a collision has a chance of 10^-5.
@@ -117,12 +118,12 @@ def chunks(texts: pa.Array, horizon: int = HORIZON) -> tuple[TextBatch, Spans]:
     is_cut = (rank > nearby[: len(rank)]) & (rank >= nearby[horizon + 1 :])
     is_cut[batch.offsets[:-1]] = is_cut[text_ends] = True
     starts, ends = _between_cuts(is_cut, text_ends)
-    # Periodic text has no peaks, so it is cut at fixed distances from the last one.
-    missing = (ends - starts - 1) // MAX_CHUNK_BYTES
-    forced = np.repeat(starts, missing) + (ranks_within(missing) + 1) * MAX_CHUNK_BYTES
-    while batch.is_continuation[forced].any():
-        forced -= batch.is_continuation[forced]
-    is_cut[forced] = True
+    # Periodic text has no peaks, so cuts are forced on it at even distances. Each moves back to the
+    # highest rank nearby, which is the same place in every period, so that the chunks repeat too.
+    distance = MAX_CHUNK_BYTES - _FORCED_CUT_LEEWAY
+    missing = (ends - starts - 1) // distance
+    due = np.repeat(starts, missing) + (ranks_within(missing) + 1) * distance
+    is_cut[due - rank[due[:, None] - np.arange(_FORCED_CUT_LEEWAY)].argmax(axis=1)] = True
     return batch, batch.spans(*_between_cuts(is_cut, text_ends))
 
 
