@@ -11,16 +11,16 @@ Case, punctuation and the kind and amount of white space are ignored on both sid
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -46,6 +46,7 @@ def find_leaks(
     benchmark: DataFrame,
     error_percent: int = ERROR_PERCENT,
     block_chars: int = BLOCK_CHARS,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Add to every row the items of ``benchmark`` (``item_id``, ``text``) that its text contains.
@@ -56,46 +57,57 @@ def find_leaks(
     ``contaminated`` tells whether there is any.
 
     Null and empty texts are clean, items without a letter or digit match nothing, repeated items
-    count once, and repeated rows are judged alike. No document is shuffled: the corpus is read once
-    per block of the benchmark.
+    count once, and repeated rows are judged alike.
+
+    A benchmark of one block is searched in a single pass without a shuffle. A larger one costs a
+    read of the texts per block, of which only the hits are stored, and one join by document.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must lie between 0 and 99")
     id_type = benchmark.schema["item_id"].dataType
     leak_list = ArrayType(table(item_id=id_type, distance=LONG, start=LONG, end=LONG))
-    rows = frames.packed(docs).withColumn("leaks", F.array().cast(leak_list))
-    searched = None
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
-        if number:
-            # Storing the last pass keeps one block's index in a worker at a time.
-            earlier, searched = searched, storage.ScratchTable(rows)
-            rows = searched.rows
-            if earlier:
-                earlier.discard()
-        found = _search(docs.sparkSession, Matcher(items, error_percent), text_col, leak_list)
-        rows = rows.withColumn("leaks", F.concat("leaks", found))
-    return frames.unpacked(
-        rows, {"contaminated": F.size("leaks") > 0, "leaks": F.sort_array("leaks")}
-    )
+    no_leaks = F.array().cast(leak_list)
+
+    def search(block: DataFrame) -> Column:
+        matcher = Matcher([tuple(item) for item in block.collect()], error_percent)
+        shared = docs.sparkSession.sparkContext.broadcast(matcher)
+        function = frames.text_function(
+            docs.sparkSession,
+            lambda texts: {"leaks": shared.value.search(texts)},
+            table(leaks=leak_list),
+        )
+        return function(frames.field(text_col))["leaks"]
+
+    blocks = _blocks(benchmark, block_chars)
+    if len(blocks) > 1:
+        rows = _with_hits(frames.keyed(docs, id_col, [text_col]), map(search, blocks))
+    else:
+        rows = frames.packed(docs).withColumn("leaks", search(*blocks) if blocks else no_leaks)
+    leaks = F.coalesce("leaks", no_leaks)
+    return frames.unpacked(rows, {"contaminated": F.size(leaks) > 0, "leaks": F.sort_array(leaks)})
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """Fetch the distinct items a block at a time; only its last item can exceed the block size."""
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    """Divide the distinct items into blocks; only a block's last item can exceed its size."""
     items = benchmark.select("item_id", frames.valid_text(F.col("text")).alias("text")).distinct()
     placed = running_total(items, [], ["item_id", "text"], F.length("text") + 1)
     placed = storage.snapshot(
         placed.select("item_id", "text", F.floor(F.col("rows_before") / block_chars).alias("block"))
     )
-    for (block,) in sorted(placed.select("block").distinct().collect()):
-        yield [tuple(row) for row in placed.where(F.col("block") == block).drop("block").collect()]
-
-
-def _search(spark: SparkSession, matcher: Matcher, text_col: str, leak_list: ArrayType) -> Column:
-    shared = spark.sparkContext.broadcast(matcher)
-    search = frames.text_function(
-        spark, lambda texts: {"leaks": shared.value.search(texts)}, table(leaks=leak_list)
-    )
-    return search(frames.field(text_col))["leaks"]
+    numbers = sorted(placed.select("block").distinct().collect())
+    return [placed.where(F.col("block") == number).drop("block") for (number,) in numbers]
+
+
+def _with_hits(rows: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Add the ``leaks`` of all searches, run in turn so that a worker holds one index at a time."""
+    with storage.scratch_tables() as store:
+        hits = [
+            store(rows.withColumn("leaks", found).select("key", F.explode("leaks").alias("leak")))
+            for found in searches
+        ]
+        by_document = reduce(DataFrame.union, hits).groupBy("key")
+        leaks = storage.materialize(by_document.agg(F.collect_list("leak").alias("leaks")))
+    return rows.join(leaks, "key", "left")
 
 
 class _Normalised:
