@@ -148,7 +148,9 @@ def _accuracy(bundle: ModelBundle, unseen: DataFrame, spec: ModelSpec) -> DataFr
         F.col(spec.label).alias("true_class"),
         "predicted_class",
     )
-    return storage.snapshot(evaluation.fold_accuracies(predicted, ["model"]))
+    # Spark serialises a model anew for every stage that follows it, so the scores are stored first.
+    with storage.scratch_tables() as store:
+        return storage.snapshot(evaluation.fold_accuracies(store(predicted), ["model"]))
 
 
 def cross_validate(
