@@ -9,6 +9,7 @@ import pytest
 from tests.files import jpeg, noise_picture, tone, wav, write_tree, xlsx
 from tests.tables import add_rows, by_key
 from tillgate.models.forest import RandomForest
+from tillgate.models.training import FACE_MODEL
 from tillgate.models.logistic import LogisticRegression
 from tillgate.plans import end_to_end, intruders, member_files, preparation, training
 from tillgate.schemas import PROFILE, PURCHASE
@@ -92,7 +93,9 @@ def test_the_latest_upload_of_each_member_is_judged(spark, shop, tmp_path):
     ]
 
 
-def test_inputs_are_picked_by_name_from_any_csv(spark, tmp_path, caplog):
+def test_inputs_are_picked_by_name_from_any_csv(spark, tmp_path, caplog, monkeypatch):
+    # One held-out row lies at the edge of its class, where only the full forest votes reliably.
+    monkeypatch.setattr(training, "FACE_MODEL", FACE_MODEL)
     lines = [f"1,{n % 2 + n / 100},{'007' if n % 2 else '7'},{n}" for n in range(40)]
     header = "history,stat_z,member,hist_1"
     (tmp_path / "image_features.csv").write_text("\r\n".join([header, *lines]))
