@@ -47,10 +47,11 @@ def by_id(df, id_col="doc_id"):
     return found
 
 
-def assert_matches_sql(df, sql, folder, table_name):
+def assert_matches_sql(df, sql, folder, *table_names):
     """Compare the columns that the SQL returns."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/{table_name}.parquet").create_view(table_name)
+        for name in table_names:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(sql)
         found = df.select(expected.columns).collect()
         assert sorted(map(tuple, found)) == sorted(expected.fetchall())

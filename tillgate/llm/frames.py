@@ -7,6 +7,7 @@ therefore never clash with the caller's.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +85,11 @@ def valid_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Put A to Z in lower case, and leave all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def with_text_columns(
     df: DataFrame, text_col: str, compute: TextFunction, outputs: StructType
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -80,6 +81,25 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 
 
+def segments(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's rows into batches of about ``max_bytes`` of ``text``; no text is cut."""
+    pending, filled = [], 0
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        costs, start = offsets_of(np.maximum(lengths, -(-max_bytes // max_rows))), 0
+        while start < len(batch):
+            end = min(int(costs.searchsorted(costs[start] + max_bytes - filled)), len(batch))
+            pending.append(batch[start:end])
+            filled, start = filled + costs[end] - costs[start], end
+            if filled >= max_bytes:
+                yield pa.concat_batches(pending)
+                pending, filled = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 @dataclass(frozen=True)
 class Spans:
     """Ordered byte ranges of a batch; text i has those from ``offsets[i]`` to the next offset."""
@@ -136,11 +156,11 @@ class TextBatch:
 
     def words(self) -> Spans:
         """Return the runs of anything but white space."""
-        return self._runs(~self.is_space)
+        return self.runs(~self.is_space)
 
     def terms(self) -> Spans:
         """Return the runs of letters and digits."""
-        return self._runs(self.is_letter)
+        return self.runs(self.is_letter)
 
     def terms_and_marks(self) -> Spans:
         """Return the runs of letters and digits, and the runs of punctuation."""
@@ -149,6 +169,11 @@ class TextBatch:
         filled = np.flatnonzero(kinds[edges])
         return self.spans(edges[filled], edges[filled + 1])
 
+    def runs(self, marked: np.ndarray) -> Spans:
+        """Return the runs of marked bytes; line breaks must not be marked."""
+        edges = np.flatnonzero(np.diff(marked, prepend=False))
+        return self.spans(edges[0::2].copy(), edges[1::2].copy())
+
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         """Assign ordered byte ranges to their texts."""
         return Spans(starts, ends, np.searchsorted(starts, self.offsets))
@@ -182,9 +207,23 @@ class TextBatch:
     def _continuations(self) -> np.ndarray:
         return np.flatnonzero(self.is_continuation)
 
-    def _runs(self, marked: np.ndarray) -> Spans:
-        edges = np.flatnonzero(np.diff(marked, prepend=False))
-        return self.spans(edges[0::2].copy(), edges[1::2].copy())
+
+def byte_class(pattern: str) -> np.ndarray:
+    """Tell which bytes a class of characters matches that treats all beyond ASCII alike."""
+    return np.array([re.fullmatch(pattern, chr(byte)) is not None for byte in range(256)])
+
+
+def coded_terms(texts: pa.Array, members: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts into runs of a ``byte_class``, with A to Z in lower case and compared by bytes.
+
+    Returns the distinct terms, the place among them of every occurrence, and each text's count.
+    """
+    batch = TextBatch(pc.ascii_lower(texts))
+    inside = members[batch.data]
+    runs = batch.runs(inside)
+    buffers = [None, *map(pa.py_buffer, (offsets_of(runs.ends - runs.starts), batch.data[inside]))]
+    coded = pa.Array.from_buffers(pa.large_string(), len(runs.starts), buffers).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype(np.int64), runs.counts
 
 
 def ngrams(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
