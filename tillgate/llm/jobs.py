@@ -11,9 +11,12 @@ from tillgate.llm import (
     frames,
     html_extraction,
     jaccard_join,
+    lexical_search,
     line_dedup,
     mixing,
     quality,
+    secret_scan,
+    source_divergence,
     substring_dedup,
     toxicity,
     url_filters,
@@ -33,6 +36,9 @@ __all__ = [
     "format_chats",
     "mix_sources",
     "score_toxicity",
+    "search_documents",
+    "audit_sources",
+    "scan_secrets",
 ]
 
 TABLES = {
@@ -170,6 +176,44 @@ def score_toxicity(
     return scored.select("doc_id", _held_out().alias("held_out"), *toxicity.TOXICITY_COLUMNS.names)
 
 
+def search_documents(
+    spark: SparkSession, data_dir: str, top: int = lexical_search.TOP
+) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and return the best of them."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, benchmark, top)
+
+
+def audit_sources(
+    spark: SparkSession,
+    data_dir: str,
+    min_documents: int = source_divergence.MIN_DOCUMENTS,
+    top_terms: int = source_divergence.TOP_TERMS,
+) -> DataFrame:
+    """Tell how far the sources of each language lie apart, and which terms each overuses."""
+    return source_divergence.audit(read(spark, data_dir, "documents"), min_documents, top_terms)
+
+
+def scan_secrets(
+    spark: SparkSession,
+    data_dir: str,
+    false_discovery_rate: float = secret_scan.FALSE_DISCOVERY_RATE,
+) -> DataFrame:
+    """Locate the passwords, keys and other random strings of every document, without showing them.
+
+    ``spans`` lists all of them. The matches of the fixed patterns are also counted by kind, and
+    ``base_sha256`` is the digest of their list, which does not depend on the other documents.
+    """
+    scanned = secret_scan.scan(read(spark, data_dir, "documents"), false_discovery_rate)
+    secrets, kinds = F.col("secrets"), secret_scan.PATTERNS
+    return scanned.select(
+        "doc_id",
+        *(F.size(secret_scan.of_kinds(secrets, it)).cast("long").alias(f"n_{it}") for it in kinds),
+        F.sha2(secret_scan.listed(secret_scan.of_kinds(secrets, *kinds)), 256).alias("base_sha256"),
+        secret_scan.listed(secrets).alias("spans"),
+    )
+
+
 def toxicity_model(
     spark: SparkSession, data_dir: str, max_examples: int = frames.MAX_EXAMPLES
 ) -> toxicity.ToxicityModel:
