@@ -26,6 +26,16 @@ MARKED_LAYOUTS = [
     "<article><header><h1>{title}</h1></header><p hidden>{noise}</p><section>{body}</section>"
     "<div class='share tools'>{noise}</div><footer>{noise}</footer></article>",
 ]
+MISLEADING_ARTICLES = [
+    "<article class='post comments-open'><h1>{title}</h1>{body}</article>",
+    "<article><h1>{title}</h1><div class=elementor-widget-container>{body}</div></article>",
+    "<article><h1>{title}</h1><section id=binary-search>{body}</section></article>",
+    "<article><h2 id=related-work>{title}</h2>{body}</article>",
+    "<article><h1>{title}</h1>{body}</article>"
+    "<section><article><p>{noise} {noise}</article><article><p>{noise}</article></section>",
+    "<main><h1>{title}</h1><div class=page-builder-widget><div class=promo>{noise}</div>{body}"
+    "</div></main>",
+]
 UNMARKED_LAYOUTS = [
     f"<div class=x1>{MENU}</div><div class=x2><h1>{{title}}</h1>{{body}}</div><div>{{noise}}</div>",
     f"<table><tr><td>{MENU}</td><td><h1>{{title}}</h1>{{body}}</td></tr></table>"
@@ -64,7 +74,10 @@ def share_extracted_exactly(labeller, layout):
         ("<p> a &amp;amp;\n\t&#233;&#x1F600; &lt;p&gt; </p>", ["a &amp; é😀 <p>"]),
         ('<script>x = "</p><p>no"</script><style>p{}</STYLE>yes', ["yes"]),
         ("<title>no</title><!-- <p>no --><p title='a > b'>1 < 2</p><!-- open", ["1 < 2"]),
-        ("</div></p><ul><li>a<li>b</ul>c<span class=ad>d</span>e", ["a", "b", "c", "d", "e"]),
+        ("</div></p><ul><li>a<li>b</ul>c<span class=ad>d</span>e", ["a", "b", "cde"]),
+        ("<p><span class=legal-term>a</span> new <i hidden><b>no</b></i>use", ["a new use"]),
+        ("<p>a <svg><svg/><svg><text>no</text></svg>no</svg> b<p>c<svg>open", ["a b", "c"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", ["\ufffd A \ufffd"]),
         ("<p>a<script>never closed", ["a"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("", []),
@@ -94,6 +107,29 @@ def test_gradients_match_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
 
 
+def test_sequences_side_by_side_are_scored_as_one_step_after_the_other():
+    random = np.random.default_rng(0)
+    shapes = [weight.shape for weight in BiLstm.initial(3, 2, random).weights]
+    network = BiLstm(*(random.normal(size=shape) for shape in shapes))
+    sequences = [random.normal(size=(length, 3)) for length in (2, 5, 1, 5)]
+
+    def one_way(rows, entry, recurrent, bias, readout):
+        state = cell = np.zeros(2)
+        for row in rows:
+            admit, keep, emit, proposal = np.split(row @ entry + state @ recurrent + bias[0], 4)
+            cell = cell / (1 + np.exp(-keep)) + np.tanh(proposal) / (1 + np.exp(-admit))
+            state = np.tanh(cell) / (1 + np.exp(-emit))
+            yield state @ readout[:, 0]
+
+    forward, backward = zip(*network.weights, strict=True)
+    expected = [
+        np.add([*one_way(rows, *forward)], [*one_way(rows[::-1], *backward)][::-1])
+        for rows in sequences
+    ]
+    found = network.logits(np.vstack(sequences), np.array([len(rows) for rows in sequences]))
+    assert found == pytest.approx(np.concatenate(expected))
+
+
 def test_a_label_can_depend_on_either_end_of_the_sequence():
     random = np.random.default_rng(0)
 
@@ -119,6 +155,23 @@ def test_context_finds_the_article_in_unseen_layouts_without_landmarks(labeller,
     assert share_extracted_exactly(labeller, layout) >= 0.9
 
 
+@pytest.mark.parametrize("article", MISLEADING_ARTICLES, ids=range(6))
+def test_misleading_names_and_landmarks_are_seen_through(labeller, article):
+    layout = f"<nav>{MENU}</nav>{article}<footer>{{noise}}</footer>"
+
+    assert share_extracted_exactly(labeller, layout) == 1
+
+
+def test_pages_of_any_length_train_the_labeller(spark):
+    script = f"<script>{'x();' * 60_000}</script>"
+    markups, articles = zip(*(page(PLAIN, seed, 300 * (seed == 0)) for seed in range(20)))
+    pages = input_table(spark, "pages", [(n, "u", script + own) for n, own in enumerate(markups)])
+
+    found = html_extraction.extract(pages, html_extraction.fit(pages)).select("text").collect()
+
+    assert [row.text for row in found] == list(articles)
+
+
 def test_odd_pages(spark, labeller):
     (short, short_text), (long, long_text) = page(PLAIN, 1), page(PLAIN, 2, n_paragraphs=3000)
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<<<>&"), (None, "u", long)]

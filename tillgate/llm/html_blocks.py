@@ -11,7 +11,7 @@ from html import unescape
 
 
 class Role(IntEnum):
-    """What an element's tag or attributes say that it holds."""
+    """What an element holds according to the HTML standard: by its tag or its ARIA role."""
 
     NONE = 0
     ARTICLE = 1
@@ -20,6 +20,16 @@ class Role(IntEnum):
     CHROME = 4
 
 
+class Hint(IntEnum):
+    """What an element's class or id suggests. Authors choose names freely, so this may mislead."""
+
+    NONE = 0
+    CONTENT = 1
+    HEADER = 2
+    PARTLY_CHROME = 3
+    CHROME = 4
+
+
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
@@ -30,7 +40,8 @@ _INLINE = _names(
     "samp small span strike strong sub sup time tt u var wbr"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_NEVER_SHOWN = _names("iframe noembed noframes noscript script style svg template textarea title")
+_RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
+_NEVER_SHOWN = _RAW_TEXT | {"svg", "template"}
 _ENDED_BY_START_OF = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -40,30 +51,38 @@ _ENDED_BY_START_OF = {
     "tr": {"tr"},
     "option": {"option"},
 }
-# Tags, and words of class names, ids and ARIA roles, by which authors commonly mark a page's parts.
-_ROLE_OF_TAG = {"article": Role.ARTICLE, "main": Role.MAIN, "header": Role.HEADER}
-_CHROME_TAGS = _names("aside button dialog footer form label menu nav select")
+# The tags and the ARIA roles that mark a page's parts.
+_ROLES = {
+    "article": Role.ARTICLE,
+    "main": Role.MAIN,
+    "header": Role.HEADER,
+    **dict.fromkeys(_names("aside button dialog footer form label menu nav select"), Role.CHROME),
+    **dict.fromkeys(
+        _names("alert alertdialog banner complementary contentinfo navigation search toolbar"),
+        Role.CHROME,
+    ),
+}
+# Words of class names and ids that authors commonly give to a page's parts.
 _CHROME_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright discussion disqus foot footer gdpr legal login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond responses search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget"
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments consent cookie cookies copyright discussion disqus "
+    "foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply respond responses search share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _HEADER_WORDS = _names("head header")
-_MAIN_WORDS = _names("article articlebody content entry main post prose story")
+_CONTENT_WORDS = _names("article articlebody content entry main post prose story")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop")
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?"""
     r"|<!(?=--).*?(?:-->|\Z)|<[!?/][^>]*>?",
     re.DOTALL,
 )
-_END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _NEVER_SHOWN}
+_END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Names such as "has-sidebar" or "tag-social" describe a state or a topic, not the element.
-_MODIFIER = re.compile(r"\b(?:category|has|is|no|tag|with)[-_]\S+")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -72,12 +91,18 @@ class Element:
     """A block-level element. ``chars`` and ``has_headline`` cover all that lies below it."""
 
     tag: str
-    role: Role
-    parent: int
-    depth: int
+    role: Role = Role.NONE
+    names: str = ""
+    parent: int = 0
+    depth: int = 0
     chars: int = 0
     has_headline: bool = False
 
+    @property
+    def hint(self) -> Hint:
+        """What the element's names suggest."""
+        return _hint(self.names) if self.names else Hint.NONE
+
 
 @dataclass(slots=True)
 class Block:
@@ -92,16 +117,9 @@ class Block:
 class Page:
     """Elements in the order in which they open, after a root, and blocks in reading order."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element("", Role.NONE, 0, 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("")])
     blocks: list[Block] = field(default_factory=list)
 
-    def roles_on_path(self) -> list[frozenset[Role]]:
-        """Return, for each element, its own role and those of its ancestors."""
-        paths = [frozenset()]
-        for element in self.elements[1:]:
-            paths.append(paths[element.parent] | {element.role})
-        return paths
-
 
 def parse(html: str) -> Page:
     """Read any text as HTML in linear time, forgiving unclosed and stray tags as browsers do."""
@@ -118,25 +136,40 @@ def parse(html: str) -> Page:
         elif tag not in _NEVER_SHOWN:
             reader.open(tag, attributes)
         elif not attributes.endswith("/"):
-            position = _END_OF[tag].search(html, position).start()
+            position = _end_of(tag, html, position)
     reader.add_text(html[position:])
     return reader.finish()
 
 
+def _end_of(tag: str, html: str, position: int) -> int:
+    """Find where an element ends. Raw text ends at the first end tag, and the others can nest."""
+    if tag in _RAW_TEXT:
+        return _END_OF[tag].search(html, position).start()
+    depth = 1
+    for match in _MARKUP.finditer(html, position):
+        closes, name, attributes = match.groups("")
+        if name.lower() == tag and not attributes.endswith("/"):
+            depth += -1 if closes else 1
+        if not depth:
+            return match.start()
+    return len(html)
+
+
 class _Reader:
     """Keeps the stack of open elements and the text of the block that is being read."""
 
     def __init__(self) -> None:
         self._page = Page()
-        # An inline tag without a role stands on the stack with the element around it.
-        self._stack: list[tuple[str, int]] = [("", 0)]
+        # A tag, the block-level element that is or surrounds it, and whether its text is shown.
+        self._stack: list[tuple[str, int, bool]] = [("", 0, True)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        if text:
-            self._pieces.append(unescape(text))
+        if text and self._stack[-1][2]:
+            decoded = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(decoded)
             if self._open_tags["a"]:
                 self._link_chars += len(text)
 
@@ -145,16 +178,17 @@ class _Reader:
             if tag not in _INLINE:
                 self._pieces.append(" ")
             return
-        elements, role = self._page.elements, _role(tag, attributes)
-        if tag not in _INLINE:
+        elements, (role, names, hidden) = self._page.elements, _describe(tag, attributes)
+        if tag in _INLINE:
+            _, current, shown = self._stack[-1]
+            self._stack.append((tag, current, shown and not hidden))
+        else:
             while _is_ended_by(elements[self._stack[-1][1]].tag, tag):
                 self.close(elements[self._stack[-1][1]].tag)
-        current = self._stack[-1][1]
-        if tag not in _INLINE or role is Role.CHROME:
-            self._end_block(current)
-            elements.append(Element(tag, role, current, elements[current].depth + 1))
-            current = len(elements) - 1
-        self._stack.append((tag, current))
+            parent, role = self._stack[-1][1], Role.CHROME if hidden else role
+            self._end_block(parent)
+            elements.append(Element(tag, role, names, parent, elements[parent].depth + 1))
+            self._stack.append((tag, len(elements) - 1, True))
         self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -167,7 +201,7 @@ class _Reader:
             return
         closed = None
         while closed != tag:
-            closed, _ = self._stack.pop()
+            closed = self._stack.pop()[0]
             self._open_tags[closed] -= 1
         if self._stack[-1][1] != current:
             self._end_block(current)
@@ -180,9 +214,9 @@ class _Reader:
             elements[element.parent].chars += element.chars
             elements[element.parent].has_headline |= element.has_headline
         for element in elements:
-            # A form or a "sidebar-layout" around the headline and most text is a mere wrapper.
+            # Some frameworks put a form around the whole page.
             wraps_page = element.has_headline and 2 * element.chars > elements[0].chars
-            if wraps_page and element.role is Role.CHROME and element.tag in ("div", "form"):
+            if wraps_page and element.tag == "form":
                 element.role = Role.NONE
         return self._page
 
@@ -198,23 +232,25 @@ def _is_ended_by(open_tag: str, tag: str) -> bool:
     return open_tag in ("p", "head") or tag in _ENDED_BY_START_OF.get(open_tag, ())
 
 
+def _describe(tag: str, attributes: str) -> tuple[Role, str, bool]:
+    """Return an element's role, its names, and whether it is hidden."""
+    role = _ROLES.get(tag, Role.NONE)
+    if not attributes or tag in ("html", "body"):
+        return role, "", False
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(given[key] for key in _NAMING_ATTRIBUTES if key in given)
+    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    return _ROLES.get(given.get("role"), role), names, hidden
+
+
 @lru_cache(maxsize=4096)
-def _named_role(names: str) -> Role:
-    words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+def _hint(names: str) -> Hint:
+    each = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
+    words = set().union(*each)
+    if any(own and own <= _CHROME_WORDS for own in each):
+        return Hint.CHROME
     if words & _CHROME_WORDS:
-        return Role.CHROME
+        return Hint.PARTLY_CHROME
     if words & _HEADER_WORDS:
-        return Role.HEADER
-    return Role.MAIN if words & _MAIN_WORDS else Role.NONE
-
-
-def _role(tag: str, attributes: str) -> Role:
-    named = Role.NONE
-    if attributes and tag not in ("html", "body", "main"):
-        given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-            return Role.CHROME
-        named = _named_role(" ".join(given[key] for key in _NAMING_ATTRIBUTES if key in given))
-    if tag in _CHROME_TAGS or named is Role.CHROME:
-        return Role.CHROME
-    return _ROLE_OF_TAG.get(tag, named)
+        return Hint.HEADER
+    return Hint.CONTENT if words & _CONTENT_WORDS else Hint.NONE

@@ -8,76 +8,89 @@ boilerplate, so every decision rests on the whole page.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
-from itertools import compress, pairwise
-from math import log1p
-from zlib import crc32
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tillgate import storage
 from tillgate.llm import frames, html_training, lstm
-from tillgate.llm.html_blocks import Page, Role, parse
-from tillgate.llm.text import TextBatch, offsets_of
-from tillgate.schemas import LONG, STRING, table
-
-# The training sample holds at most this many pages of at most this many characters.
+from tillgate.llm.html_blocks import Page, parse
+from tillgate.llm.html_features import FEATURES, features
+from tillgate.llm.html_training import Lesson
+from tillgate.llm.text import offsets_of
+from tillgate.schemas import BOOLEAN, LONG, STRING, table
+from tillgate.tasks import flat_map_rows
+
+# The labelled sample holds at most this many pages, of any length, and this many blocks of each.
 MAX_TRAINING_PAGES = 400
-MAX_TRAINING_PAGE_CHARS = 200_000
-TRAINING_LAYOUTS = 1200
-
-PATH_FEATURES = 128
-WORD_FEATURES = 32
-SHAPE_FEATURES = 8
+MAX_TRAINING_BLOCKS = 200
+TRAINING_LAYOUTS = 3000
+TRAINING_UPDATES = 700
 HIDDEN_UNITS = 24
 
 EXTRACTED_COLUMNS = table(text=STRING, n_chars=LONG, n_blocks=LONG, n_kept_blocks=LONG)
 
-# The roles, in the last bits of a path, are few beside the tags and would be learnt too slowly.
-_PATH_SCALE = np.repeat(np.uint8([1, 4]), [PATH_FEATURES - len(Role), len(Role)])
+_LESSON = table(inputs=ArrayType(FloatType()), labels=ArrayType(BOOLEAN), texts=ArrayType(STRING))
 _LAYOUT_MARKS = r"""<[a-zA-Z][a-zA-Z0-9]*+(?: (?:class|id|role)=["']?[a-zA-Z -]*+)?"""
 
 
 def fit(
     pages: DataFrame,
     max_pages: int = MAX_TRAINING_PAGES,
-    max_page_chars: int = MAX_TRAINING_PAGE_CHARS,
+    max_blocks: int = MAX_TRAINING_BLOCKS,
     seed: int = 42,
     html_col: str = "html",
 ) -> lstm.BiLstm:
     """Train the labeller on a bounded sample of the pages, labelled by their own markup.
 
     The sample takes one page of every layout before a second of any, so that a site with a third
-    of the pages does not crowd out the rest. Without any text to learn from, all blocks are kept.
+    of the pages does not crowd out the rest. Its ``max_pages`` are parsed in tasks, however long
+    they are, and each gives ``max_blocks`` labelled blocks at most. Without any text to learn from,
+    all blocks are kept.
     """
     html = frames.valid_text(F.col(html_col))
-    eligible = pages.where(F.length(html) <= max_page_chars).select(
-        html.alias("html"), F.xxhash64(F.lit(seed), html).alias("draw")
-    )
+    drawn = pages.select(html.alias("html"), F.xxhash64(F.lit(seed), html).alias("draw"))
     marks = F.array_distinct(F.regexp_extract_all("html", F.lit(_LAYOUT_MARKS), 0))
     layout = F.xxhash64(F.sort_array(marks)).alias("layout")
     # One page per slot bounds what is ranked of a layout, however many pages have it.
     slot = F.pmod("draw", F.lit(max_pages))
-    candidates = eligible.groupBy(layout, slot).agg(F.min("draw").alias("draw"))
+    candidates = drawn.groupBy(layout, slot).agg(F.min("draw").alias("draw"))
     turn = F.row_number().over(Window.partitionBy("layout").orderBy("draw"))
     chosen = candidates.select("draw", turn.alias("turn")).orderBy("turn", "draw").limit(max_pages)
-    sample = eligible.join(storage.lookup_table(chosen), "draw", "semi").select("html").distinct()
-    return train(sorted(html for (html,) in sample.collect()), seed)
+    sample = drawn.join(storage.lookup_table(chosen), "draw", "semi").select("html").distinct()
+    lessons = flat_map_rows(
+        sample.withColumn("draw", F.xxhash64("html")),
+        ["html"],
+        lambda page: [html_training.lesson_of(page, max_blocks)],
+        _LESSON,
+        drop=["html"],
+    )
+    rows = lessons.toArrow().sort_by("draw")
+    inputs = (cell.values.to_numpy() for cell in rows["inputs"])
+    labels, texts = rows["labels"].to_pylist(), rows["texts"].to_pylist()
+    return _learn(list(map(Lesson, inputs, labels, texts)), seed)
 
 
 def train(sample: Sequence[str], seed: int = 42) -> lstm.BiLstm:
-    """Train the labeller on the given pages, and on their texts in ``TRAINING_LAYOUTS`` layouts."""
+    """Train the labeller on a few pages that are at hand."""
+    return _learn([html_training.lesson_of(page, MAX_TRAINING_BLOCKS) for page in sample], seed)
+
+
+def _learn(lessons: Sequence[Lesson], seed: int) -> lstm.BiLstm:
+    """Learn from the sampled pages, and from their texts in ``TRAINING_LAYOUTS`` layouts."""
+    texts = [text for lesson in lessons for text in lesson.texts]
     sequences = [
-        (features([page]), np.array(labels))
-        for page, labels in html_training.labelled_pages(sample, TRAINING_LAYOUTS, seed)
+        (np.reshape(lesson.inputs, (-1, FEATURES)), np.array(lesson.labels))
+        for lesson in chain(lessons, html_training.invented_lessons(texts, TRAINING_LAYOUTS, seed))
+        if len(lesson.labels)
     ]
     random = np.random.default_rng(seed)
-    n_inputs = PATH_FEATURES + WORD_FEATURES + SHAPE_FEATURES
-    network = lstm.BiLstm.initial(n_inputs, HIDDEN_UNITS, random)
-    lstm.train(sequences, network, random)
+    network = lstm.BiLstm.initial(FEATURES, HIDDEN_UNITS, random)
+    lstm.train(sequences, network, random, TRAINING_UPDATES)
     return network
 
 
@@ -87,7 +100,8 @@ def extract(pages: DataFrame, labeller: lstm.BiLstm, html_col: str = "html") ->
     ``text`` is the blocks labelled as article, in page order, joined by one space; within each,
     character references are decoded and white space is one space. ``n_chars`` counts its code
     points. A null or empty page has an empty text, broken markup is read as far as it goes, and
-    repeated rows get the same text.
+    repeated rows get the same text. A logit of exactly 0 keeps its block. A very long page takes
+    time and memory proportional to it. Input columns named like an added one are replaced.
     """
 
     def compute(htmls: pa.Array) -> dict[str, Sequence]:
@@ -112,66 +126,3 @@ def main_blocks(pages: Sequence[Page], labeller: lstm.BiLstm) -> list[list[str]]
         [block.text for block in compress(page.blocks, is_main[start:end])]
         for page, (start, end) in zip(pages, pairwise(offsets_of(lengths)), strict=True)
     ]
-
-
-def features(pages: Sequence[Page]) -> np.ndarray:
-    """Return one row per block of the pages: tag path, hashed words, and shape."""
-    paths = b"".join(path for page in pages for path in _tag_paths(page))
-    shapes = [shape for page in pages for shape in _shapes(page)]
-    parts = [
-        np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, PATH_FEATURES) * _PATH_SCALE,
-        _word_shares([block.text for page in pages for block in page.blocks]),
-        np.array(shapes).reshape(-1, SHAPE_FEATURES),
-    ]
-    return np.hstack(parts, dtype=np.float32)
-
-
-@lru_cache(maxsize=4096)
-def _bit(relation: str, tag: str) -> int:
-    """Hash a tag's place on the path to one of the bits that the roles leave free."""
-    return 1 << len(Role) + crc32(f"{relation} {tag}".encode()) % (PATH_FEATURES - len(Role))
-
-
-def _tag_paths(page: Page) -> list[bytes]:
-    """Encode each block's tag, its parent's, those of all ancestors, and the roles among them."""
-    elements, above = page.elements, [0]
-    for element in elements[1:]:
-        above.append(above[element.parent] | _bit("within", element.tag) | 1 << element.role)
-    paths = []
-    for block in page.blocks:
-        element = elements[block.element]
-        nearest = _bit("leaf", element.tag) | _bit("parent", elements[element.parent].tag)
-        paths.append((above[block.element] | nearest).to_bytes(PATH_FEATURES // 8))
-    return paths
-
-
-def _word_shares(texts: list[str]) -> np.ndarray:
-    batch = TextBatch(pa.array(texts, pa.large_string()))
-    words = batch.words()
-    buckets = (batch.hashes(words) % np.uint64(WORD_FEATURES)).view(np.int64)
-    counts = np.bincount(words.owners * WORD_FEATURES + buckets, None, len(texts) * WORD_FEATURES)
-    # The few words of a short block say little, so they are damped.
-    return counts.reshape(-1, WORD_FEATURES) / (words.counts[:, None] + 8)
-
-
-def _shapes(page: Page) -> list[tuple]:
-    """Describe each block's size, its links, and where it stands relative to the one before."""
-    elements = page.elements
-    shapes, previous = [], elements[0]
-    for block in page.blocks:
-        element = elements[block.element]
-        parent, chars = elements[element.parent], len(block.text)
-        shapes.append(
-            (
-                log1p(chars) / 2 - 2,
-                min(block.link_chars / chars, 1),
-                block.text[-1] in ".!?。",
-                parent.chars / elements[0].chars,
-                chars / parent.chars,
-                element.parent == previous.parent,
-                element.depth > previous.depth,
-                element.depth < previous.depth,
-            )
-        )
-        previous = element
-    return shapes

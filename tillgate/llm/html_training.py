@@ -1,152 +1,183 @@
 """Labelled pages for the block labeller, made without any hand labelling.
 
-Many pages mark their article with HTML5 landmarks or telling class names, which gives labels for
-free. Two kinds of noise make these labels carry over to pages that mark nothing: the sampled texts
-are set in random new layouts, and the landmarks are hidden once they have given their labels.
+A sampled page that marks one article with a standard landmark labels itself. To carry that over to
+pages that mark nothing, or that mislead, the sampled texts are also set in random new layouts.
+There the article is known by construction, and the markup is free to be telling, mute or deceptive:
+class names never decide a label, so the labeller has to learn when to believe them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
 from html import escape
 from random import Random
+from typing import NamedTuple
+
+import numpy as np
 
 from tillgate.llm.html_blocks import Page, Role, parse
+from tillgate.llm.html_features import LONG_BLOCK_CHARS, features, is_suspect, nearest
 
-_CONTENT = {Role.ARTICLE, Role.MAIN}
-_LANDMARK_TAGS = {"article", "aside", "footer", "header", "main", "nav"}
+# A character for private use, which flags the article's texts until a layout has been parsed.
+_FLAG = "\ue000"
 
 
-def labelled_pages(
-    sample: Sequence[str], n_layouts: int, seed: int
-) -> Iterator[tuple[Page, list[bool]]]:
-    """Yield the sampled pages that have landmarks, and ``n_layouts`` made of the sampled texts."""
-    random = Random(seed)
-    pages = [parse(html) for html in sample]
-    for page in pages:
-        if labels := landmark_labels(page):
-            yield page, labels
-    texts = [block.text for page in pages for block in page.blocks if not block.link_chars]
-    layouts = _Layouts(texts, random)
-    for _ in range(n_layouts if texts else 0):
-        page = parse(layouts.page())
-        if labels := landmark_labels(page):
-            hide_content, chrome_share = random.random() < 0.6, random.choice((0, 0.5, 1, 1))
-            yield hide_landmarks(page, hide_content, chrome_share, random), labels
-
-
-def landmark_labels(page: Page) -> list[bool] | None:
-    """Label the blocks of the page's article, else of its main part; None if it marks neither.
-
-    Chrome never counts. Of a header inside the content only headings count, and so does a main
-    part's headline outside the article.
+class Lesson(NamedTuple):
+    """The features of some blocks, row after row, their labels, and texts to fill layouts with."""
+
+    inputs: Sequence[float]
+    labels: Sequence[bool]
+    texts: Sequence[str] = ()
+
+
+def lesson_of(html: str, max_blocks: int) -> Lesson:
+    """Parse a whole page of any size, and keep ``max_blocks`` of its blocks at most.
+
+    Those are taken from both ends, where the article meets the chrome. A page whose landmarks leave
+    its article in doubt gives texts but no labels.
     """
-    paths = page.roles_on_path()
-    blocks = [(paths[block.element], page.elements[block.element].tag) for block in page.blocks]
-    for landmark in (Role.ARTICLE, Role.MAIN):
-        body = [landmark in path and not path & {Role.HEADER, Role.CHROME} for path, _ in blocks]
-        if any(body):
-            return [
-                inside or (_is_headline(tag, path, landmark) and Role.CHROME not in path)
-                for inside, (path, tag) in zip(body, blocks, strict=True)
-            ]
-    return None
+    page = parse(html)
+    surplus = max(len(page.blocks) - max_blocks, 0)
+    kept = np.delete(np.arange(len(page.blocks)), np.arange(surplus) + max_blocks // 2)
+    blocks = (page.blocks[number] for number in kept)
+    texts = [block.text[-LONG_BLOCK_CHARS:] for block in blocks if not block.link_chars]
+    if not any(labels := landmark_labels(page)):
+        return Lesson([], [], texts)
+    return Lesson(features([page])[kept].ravel(), np.array(labels)[kept], texts)
 
 
-def hide_landmarks(page: Page, hide_content: bool, chrome_share: float, random: Random) -> Page:
-    """Make plain ``div``s of the content landmarks, if asked, and of a share of the others.
+def landmark_labels(page: Page) -> list[bool]:
+    """Label the blocks of the page's only article, else of its main part; none if in doubt.
 
-    Inside a landmark that stays visible nothing is hidden, so that it can always be trusted.
+    Chrome never counts, and of a header only headings do. A name that suggests chrome inside the
+    landmark is a doubt.
     """
-    elements = []
-    for element, path in zip(page.elements, page.roles_on_path(), strict=True):
-        hidden = element.role in _CONTENT or random.random() < chrome_share
-        if hidden and (hide_content or not path & _CONTENT):
-            tag = "div" if element.tag in _LANDMARK_TAGS else element.tag
-            element = replace(element, tag=tag, role=Role.NONE)
-        elements.append(element)
-    return Page(elements, page.blocks)
 
+    def below(role: Role) -> list[int]:
+        return nearest(page, lambda element: element.role is role)
 
-def _is_headline(tag: str, path: frozenset[Role], landmark: Role) -> bool:
-    return tag == "h1" and bool(path & _CONTENT) or tag == "h2" and landmark in path
+    inside = below(Role.ARTICLE) if any(below(Role.ARTICLE)) else below(Role.MAIN)
+    chrome, header, suspects = below(Role.CHROME), below(Role.HEADER), nearest(page, is_suspect)
+    owners = [block.element for block in page.blocks]
+    labels = [
+        bool(inside[own] and not chrome[own])
+        and (not header[own] or page.elements[own].tag in ("h1", "h2"))
+        for own in owners
+    ]
+    disputed = any(label and suspects[own] > inside[own] for own, label in zip(owners, labels))
+    return [] if disputed or len(set(inside)) != 2 else labels
 
 
-class _Layouts:
-    """Sets given texts in the parts that web pages commonly have, in random markup and order."""
+def invented_lessons(texts: Sequence[str], count: int, seed: int) -> Iterator[Lesson]:
+    """Yield the lessons of ``count`` random layouts that are filled with the given texts."""
+    random = Random(seed)
+    for _ in range(count if texts else 0):
+        page = parse(_Layout(texts, random).page())
+        labels = [_FLAG in block.text for block in page.blocks]
+        for block in page.blocks:
+            block.text = block.text.replace(_FLAG, "")
+        yield Lesson(features([page]).ravel(), labels)
+
+
+class _Layout:
+    """Sets texts in the parts that web pages commonly have, in random markup and order."""
 
     def __init__(self, texts: Sequence[str], random: Random) -> None:
         self._texts, self._random = texts, random
+        self._marks_content = self._chance(0.55)
+        self._marked_chrome = random.choice((0, 0.5, 1, 1 if self._marks_content else 0))
+        self._misleading = random.choice((0, 0.5))
+        self._inside = False
 
     def page(self) -> str:
         """Return a page with one article."""
         before = self._some(0.7, self._masthead, self._menu)
         before += self._some(0.3, self._notice, self._advert, self._sidebar)
+        before = self._some(0.2, self._notice) + before
         after = self._some(0.45, self._comments, self._sidebar, self._advert, self._form)
+        ending = self._some(0.85, self._footer) + self._some(0.2, self._notice)
         middle = self._article()
         if self._chance(0.5):
-            middle, after = self._wrap(middle + after, "main", "div", "div id=content"), ""
-        after += self._some(0.85, self._footer) + self._some(0.2, self._notice)
-        return f"<html><body>{self._wrap(before + middle + after, '', '', 'div')}</body></html>"
+            columns = ("main", "div id=content") if self._marks_content else ()
+            middle, after = self._wrap(middle + after, "div", *columns), ""
+        whole = self._wrap(before + middle + after + ending, "", "", "div")
+        return f"<html><body>{self._mislead(whole, '', 'div class=has-sidebar')}</body></html>"
 
     def _article(self) -> str:
+        self._inside = True
         style = self._random.choice(["p"] * 6 + ["div"])
-        parts = [self._wrap(self._text(), style)]
+        parts = [self._wrap(self._own(), style)]
         for _ in range(int(self._random.expovariate(1 / 6))):
-            parts.append(self._inset() if self._chance(0.15) else self._wrap(self._text(), style))
+            parts.append(self._inset() if self._chance(0.2) else self._wrap(self._own(), style))
         while self._chance(0.4):
             intruder = self._random.choice([self._advert, self._notice, self._menu, self._form])
             parts.insert(self._random.randint(0, len(parts)), intruder())
-        headline = self._wrap(self._text(10), "h1", "h1", "h1", "h2") if self._chance(0.85) else ""
-        content = self._wrap(headline, "", "", "", "header")
-        content += self._wrap("".join(parts), "", "", "div", "section")
-        content += self._some(0.1, self._comments, self._footer, self._sidebar)
-        return self._wrap(content, "article", "article", "main", "div class=post", "td class=story")
+        while self._chance(0.25):
+            parts.insert(self._random.randint(0, len(parts)), self._section())
+        headline = self._wrap(self._own(10), "h1", "h1", "h1", "h2") if self._chance(0.85) else ""
+        content = self._wrap(self._mislead(headline, "", "", "div class=text-widget"), "", "header")
+        body = self._wrap("".join(parts), "", "", "", "div", "section")
+        content += self._mislead(body, "div class=text-widget")
+        content += self._some(0.12, self._comments, self._footer, self._sidebar)
+        if not self._marks_content:
+            return self._wrap(content, "div", "div", "div", "td")
+        if self._chance(self._misleading / 2):
+            return self._wrap(content, "article class=comments-open", "article class=social")
+        return self._wrap(content, *["article"] * 3, "main", "div class=post", "td class=story")
+
+    def _section(self) -> str:
+        heading = self._wrap(self._own(6), "h2", "h3") if self._chance(0.7) else ""
+        body = heading + self._several(1, 5, lambda: f"<p>{self._own()}</p>")
+        named = ("section id=tree-search", "section id=discussion") if self._misleading else ()
+        return self._wrap(body, "section", *named, *named)
 
     def _inset(self) -> str:
+        named = ("h2 id=social-life", "h3 id=social-life", "h2 id=search") * bool(self._misleading)
         return self._random.choice(
             [
-                self._wrap(self._text(6), "h2", "h3", "h4"),
-                self._wrap(self._several(2, 4, lambda: f"<li>{self._text()}</li>"), "ul", "ol"),
-                self._wrap(self._wrap(self._text(), "", "p"), "blockquote", "pre", "figure"),
-                f"<table><tr><td>{self._text(4)}</td><td>{self._text(8)}</td></tr></table>",
-                f"<p>{self._text()} {self._link()} {self._text(8)}</p>",
+                *[self._wrap(self._own(6), "h2", "h3", "h4", *named, *named)] * 2,
+                self._wrap(self._several(2, 4, lambda: f"<li>{self._own()}</li>"), "ul", "ol"),
+                self._wrap(self._wrap(self._own(), "", "p"), "blockquote", "pre", "figure"),
+                f"<table><tr><td>{self._own(4)}</td><td>{self._own(8)}</td></tr></table>",
+                f"<p>{self._own()} {self._link()} {self._text(8)}</p>",
             ]
         )
 
     def _masthead(self) -> str:
         brand = self._wrap(self._random.choice([self._link(), self._text(3)]), "div", "h1", "p")
         extras = self._some(0.5, self._menu, self._line)
-        return self._wrap(brand + extras, "header", "div id=header")
+        return self._chrome(brand + extras, "header", "div id=header")
 
     def _menu(self) -> str:
         listed = self._wrap(self._several(2, 7, lambda: f"<li>{self._link()}</li>"), "ul")
-        inline = self._several(2, 7, lambda: f"{self._link()} ")
-        return self._wrap(self._random.choice([listed, listed, inline]), "nav", "div class=menu")
+        inline = self._several(1, 7, lambda: f"{self._link()} ")
+        entries = self._random.choice([listed, listed, listed, inline, inline, self._text(3)])
+        return self._chrome(entries, "nav", "div class=menu", "div class=site-menu")
 
     def _notice(self) -> str:
         button = self._wrap(self._text(2), "button", "a") if self._chance(0.5) else ""
-        return self._wrap(self._wrap(self._text(25), "", "p") + button, "div class=notice")
+        content = self._wrap(self._text(25), "", "p") + button
+        return self._chrome(content, "div class=notice", "div id=cookie-bar", "div role=alert")
 
     def _advert(self) -> str:
         if self._chance(0.3):
-            return self._wrap(self._text(), "p class=ad", "div class=ad")
-        return self._wrap(self._wrap(self._text(15), "", "", "p", "a"), "div class=ad", "aside")
+            return self._chrome(self._text(), "p class=ad", "div class=ad", "p hidden")
+        content = self._wrap(self._text(15), "", "", "p", "a")
+        return self._chrome(content, "div class=ad", "div class=ad-slot", "aside")
 
     def _form(self) -> str:
         fields = f"<label>{self._text(3)}</label><input><button>{self._text(2)}</button>"
         return self._wrap(self._some(0.5, self._line) + fields, "form")
 
     def _sidebar(self) -> str:
-        parts = self._wrap(self._text(3), "h2", "h3", "h4")
+        parts = self._wrap(self._text(3), "h2", "h3", "h4") if self._chance(0.8) else self._line()
         parts += self._some(0.7, self._menu, self._line)
-        return self._wrap(parts, "aside", "div class=sidebar", "td class=sidebar")
+        return self._chrome(parts, "aside", "div id=left-sidebar", "td class=sidebar")
 
     def _comments(self) -> str:
-        item = self._random.choice(["div", "div", "li", "article"])
+        item = self._random.choice(["div", "div", "li", "article" if self._marks_content else "li"])
         text = self._random.choice(["p", "p", "div"])
-        author = self._random.choice(["b", "a", "div", "h4", None])
+        author = self._random.choice(["b", "a", "div", "h4", None, None])
 
         def comment() -> str:
             byline = self._wrap(self._text(3), author) if author else ""
@@ -154,11 +185,23 @@ class _Layouts:
 
         title = self._wrap(self._text(2), "h2", "h3") if self._chance(0.6) else ""
         thread = title + self._several(1, 5, comment)
-        return self._wrap(thread, "section id=comments", "div id=comments")
+        if item == "article" and self._chance(0.6):
+            return self._wrap(thread, "section", "div")
+        return self._chrome(thread, "section id=comments", "div id=comments", "div id=comment-area")
 
     def _footer(self) -> str:
         parts = self._wrap(self._text(15), "", "p", "div") + self._some(0.3, self._menu, self._line)
-        return self._wrap(parts, "footer", "div class=footer")
+        return self._chrome(parts, "footer", "footer", "div class=footer", "div class=site-footer")
+
+    def _chrome(self, content: str, *openings: str) -> str:
+        """Mark a part as chrome or not. A page that marks its article marks what intrudes on it."""
+        if self._chance(1 if self._inside and self._marks_content else self._marked_chrome):
+            return self._wrap(content, *openings)
+        tag = self._random.choice(openings).split()[0]
+        return self._wrap(content, tag if tag in ("section", "td") else "div")
+
+    def _mislead(self, content: str, *openings: str) -> str:
+        return self._wrap(content, *openings) if self._chance(self._misleading) else content
 
     def _line(self) -> str:
         return f"<p>{self._text(30)}</p>"
@@ -166,8 +209,11 @@ class _Layouts:
     def _link(self) -> str:
         return f"<a>{self._text(3)}</a>"
 
+    def _own(self, max_words: int | None = None) -> str:
+        return _FLAG + self._text(max_words)
+
     def _text(self, max_words: int | None = None) -> str:
-        text = self._random.choice(self._texts)
+        text = self._random.choice(self._texts).replace(_FLAG, "?")
         if max_words:
             text = " ".join(text.split(maxsplit=max_words)[: self._random.randint(1, max_words)])
         return escape(text)
