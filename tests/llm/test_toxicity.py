@@ -1,5 +1,6 @@
 """The segment search against its recursive definition, and the model on unseen texts."""
 
+import math
 import random
 from collections import Counter
 from zlib import crc32
@@ -71,6 +72,64 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert all(row.predicted == row.doc_id % 2 == (row.score >= 0.7) for row in found)
 
 
+def test_only_verified_copies_are_merged_before_learning(spark):
+    common, original = prose(60, "common line"), prose(200, "original")
+    related = [(f"{common} {prose(30, seed)}", 0) for seed in range(40)]
+    copies = [(f"{original} {number % 15}", 1) for number in range(30)]
+
+    kept = toxicity.without_near_copies(examples(spark, [*related, *copies, (original, 0)]))
+
+    left = Counter(map(tuple, kept.collect())) - Counter([*related, (original, 0)])
+    assert kept.count() == 42 and left.total() == 1 and set(left) <= set(copies)
+
+
+def test_every_significant_term_is_kept(spark):
+    many = [f"q{number:x}" for number in range(140_000)]
+    toxic = [(" ".join(random.Random(seed).sample(many, len(many))), 1) for seed in range(2)]
+    clean = [(" ".join(f"c{number:x}" for number in range(300_000)), 0)]
+
+    model = toxicity.fit(examples(spark, toxic + clean), toxicity.Evidence(0.5, 1.0, 1.0))
+
+    assert np.count_nonzero(model.lexicon.log_odds()) == 2 * len(many)
+
+
+def test_scores_follow_from_the_counts_term_by_term(spark):
+    rows = [(prose(80, seed), 0) for seed in range(150)] + [(abusive(n), 1) for n in range(30)]
+    held = [Counter(), Counter()]
+    for text, label in rows:
+        held[label].update({*text.split(), *(word.encode()[:7] for word in text.split())})
+    shares = [(own.total() + 1) / (held[0].total() + held[1].total() + 2) for own in held]
+
+    def log_odds(feature):
+        counts = [own[feature] for own in held]
+        odds = math.log((counts[1] / shares[1] + 0.5) / (counts[0] / shares[0] + 0.5))
+        surprise = sum(n * math.log(n / sum(counts) / p) for n, p in zip(counts, shares) if n)
+        return odds if odds >= 2.5 and surprise >= 6 else 0
+
+    rest = [1 - sum(n for it, n in own.items() if log_odds(it)) / (own.total() + 1) for own in held]
+    text = ["grumbok", "de", "snarfle", *["ba"] * 20, "wracklyish", "blatzig"]
+    drift = math.log(rest[1] / rest[0])
+    scores = [max(log_odds(word), log_odds(word.encode()[:7])) or drift for word in text]
+    totals = [sum(scores[first : last + 1]) for first, last in best_segments(scores)]
+    evidence = math.log1p(sum(math.log1p(math.exp(total) / len(text)) for total in totals))
+
+    model = toxicity.fit(examples(spark, rows))
+    [row] = toxicity.score(documents(spark, {1: " ".join(text)}), model).collect()
+
+    assert [passage.log_odds for passage in row.passages] == pytest.approx(totals)
+    expected = model.slope * evidence + model.intercept
+    assert -math.log(-math.log(row.score)) == pytest.approx(expected)
+
+
+def test_calibration_recovers_the_distribution_behind_the_labels():
+    histogram = []
+    for evidence in np.linspace(0, 3, 30):
+        toxic = math.exp(-math.exp(-(2.5 * evidence - 1.5)))
+        histogram += [[evidence, 1, 10_000 * toxic], [evidence, 0, 10_000 * (1 - toxic)]]
+
+    assert toxicity._calibrate(np.array(histogram)) == pytest.approx((2.5, -1.5), abs=0.01)
+
+
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     passages = ["Grumbok, you “SNARFLE” blatzig", "wrackly é wrackly snarfle grumbok"]
     text = f"{prose(50_000, 1)} {passages[0]}! {prose(50_000, 2)} {passages[1]}"

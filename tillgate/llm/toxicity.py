@@ -12,26 +12,25 @@ A short insult in a long text is therefore not diluted, while length alone raise
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate import storage
 from tillgate.llm import frames
-from tillgate.llm.text import Spans, TextBatch, combine, find, mix, ngrams, run_starts, slices
-from tillgate.operators.ranking import least_per_key
-from tillgate.schemas import DOUBLE, INT, LONG, table
+from tillgate.llm.shingles import shingle_sets
+from tillgate.llm.text import Spans, TextBatch, combine, find, mix, offsets_of, run_starts, slices
+from tillgate.schemas import BOOLEAN, DOUBLE, INT, LONG, table
 from tillgate.session import ship_package
 
 THRESHOLD = 0.7
-MAX_LEXICON = 2**18
 # A term also counts under its first bytes, so that rare inflections share their evidence.
 STEM_BYTES = 7
 
@@ -41,7 +40,9 @@ TOXICITY_COLUMNS = table(
     passages=ArrayType(table(start=LONG, end=LONG, log_odds=DOUBLE, expected=DOUBLE)),
 )
 
-_COPY_SHINGLE_WORDS = 5
+# Training texts are copies if their sets of shingles of this many words have this Jaccard.
+_COPY_SHINGLE_WORDS, _COPY_PERCENT = 5, 75
+_COPY_SKETCHES = 3
 # Calibration works on a histogram of the evidence with bins of this width.
 _EVIDENCE_STEP = 0.02
 
@@ -104,18 +105,17 @@ class ToxicityModel:
         return _gumbel(self.slope * evidence + self.intercept)
 
 
-def fit(
-    examples: DataFrame, evidence: Evidence = Evidence(), max_lexicon: int = MAX_LEXICON
-) -> ToxicityModel:
+def fit(examples: DataFrame, evidence: Evidence = Evidence()) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 toxic, 0 clean); rows with another label are ignored.
 
-    Near copies count once. The lexicon holds the ``max_lexicon`` features that most toxic texts
-    share, which bounds the model. Without examples of both classes, no term is toxic.
+    Every text is learnt from, except that verified near copies with the same label count once. The
+    lexicon keeps every significant term, so its size follows from the toxic examples alone; see
+    ``frames.labelled_texts`` for bounding those. Without both classes, no term is toxic.
     """
     ship_package(examples.sparkSession)
     with storage.scratch_tables() as store:
-        distinct = store(_without_near_copies(examples.where(F.col("label").isin(0, 1))))
-        lexicon = _lexicon(store(_feature_counts(distinct)), evidence, max_lexicon)
+        distinct = without_near_copies(examples.where(F.col("label").isin(0, 1)), store)
+        lexicon = _lexicon(store(_feature_counts(distinct)), evidence)
         return ToxicityModel(lexicon, *_calibrate(_evidence_histogram(distinct, lexicon)))
 
 
@@ -129,7 +129,8 @@ def score(
     and how many such segments a clean text of that length is ``expected`` to hold at most.
 
     A null or empty text has no passages and the score of a text without evidence. Repeated rows
-    score alike.
+    score alike, and of equally high segments the shortest counts. A very long text takes time and
+    memory proportional to it. Input columns named like an added one are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -200,20 +201,46 @@ def _scan(
     return np.log1p(excess), passages
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Keep one text per label and smallest shingle hash, or a much-copied text taints its words."""
-
-    def smallest_shingle(texts: pa.Array) -> dict[str, np.ndarray]:
-        batch = TextBatch(texts)
-        words = batch.words()
-        shingles, owners = ngrams(batch.hashes(words), words.owners, _COPY_SHINGLE_WORDS)
-        smallest = batch.hashes(batch.spans(batch.offsets[:-1], batch.offsets[1:]))
-        np.minimum.at(smallest, owners, shingles)
-        return {"sketch": smallest.view(np.int64)}
+def without_near_copies(
+    examples: DataFrame, store: Callable[[DataFrame], DataFrame] = storage.materialize
+) -> DataFrame:
+    """Drop the verified copies among labelled texts, or a much-copied text taints its words.
 
+    Sharing a smallest shingle under one of a few hashes only makes a text a suspect. It is compared
+    with the first text of that shingle, and goes if their exact Jaccard is high enough.
+    """
     texts = examples.select(frames.valid_text(F.col("text")).alias("text"), "label")
-    sketched = frames.with_text_columns(texts, "text", smallest_shingle, table(sketch=LONG))
-    return least_per_key(sketched, ["label", "sketch"], [F.xxhash64("text")]).drop("sketch")
+    key = F.struct(F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    sketched = frames.with_text_columns(texts, "text", _sketches, table(sketches=ArrayType(LONG)))
+    rows = store(sketched.withColumn("key", key))
+    holders = rows.select("key", "label", F.explode("sketches").alias("sketch"))
+    first_of_several = F.when(F.count("*") > 1, F.min("key")).alias("first")
+    firsts = storage.lookup_table(holders.groupBy("label", "sketch").agg(first_of_several).dropna())
+    pairs = holders.join(firsts, ["label", "sketch"]).select("key", "first").distinct()
+    pairs = storage.lookup_table(pairs.where(F.col("key") != F.col("first")))
+    originals = rows.select(F.col("key").alias("first"), F.col("text").alias("original"))
+    compared = rows.join(pairs, "key").join(originals.join(pairs, "first", "left_semi"), "first")
+    is_copy = F.arrow_udf(_are_copies, BOOLEAN).asNondeterministic()
+    copies = compared.withColumn("is_copy", is_copy("text", "original")).where("is_copy")
+    kept = rows.join(storage.lookup_table(copies.select("key")), "key", "left_anti")
+    return kept.select("text", "label")
+
+
+def _sketches(texts: pa.Array) -> dict[str, Sequence]:
+    shingles, sizes = shingle_sets(texts, _COPY_SHINGLE_WORDS)
+    rehashed = combine(np.arange(_COPY_SKETCHES)[:, None], shingles).view(np.int64)
+    sets = np.split(rehashed, offsets_of(sizes)[1:-1], axis=1)
+    return {"sketches": [own.min(axis=1) if own.size else [] for own in sets]}
+
+
+def _are_copies(texts: pa.Array, originals: pa.Array) -> pa.Array:
+    def is_copy(row: int) -> bool:
+        both = pa.concat_arrays([texts[row : row + 1], originals[row : row + 1]])
+        shingles, _ = shingle_sets(both, _COPY_SHINGLE_WORDS)
+        union = len(np.unique(shingles))
+        return 100 * (len(shingles) - union) >= _COPY_PERCENT * union
+
+    return pa.array([texts[n] == originals[n] or is_copy(n) for n in range(len(texts))], pa.bool_())
 
 
 def _labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
@@ -245,12 +272,24 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _lexicon(counts: DataFrame, evidence: Evidence, max_size: int) -> Lexicon:
+def _could_be_significant(totals: np.ndarray, evidence: Evidence) -> Column:
+    """The test of ``Lexicon.log_odds`` at its most lenient, which is with a clean text left out."""
+    shares = ((totals + 1) / (totals.sum() + 2)).tolist()
+    counts = F.greatest(F.col("clean") - 1, F.lit(0)), F.col("toxic")
+    clean_rate, toxic_rate = (count / share + evidence.prior for count, share in zip(counts, shares))
+    surprise = sum(
+        count * F.log(F.greatest(count, F.lit(1)) / (sum(counts) * share))
+        for count, share in zip(counts, shares)
+    )
+    margin = F.least(
+        F.log(toxic_rate / clean_rate) - evidence.min_log_odds, surprise - evidence.min_significance
+    )
+    return F.when(F.col("toxic") > 1, margin > -1e-9)
+
+
+def _lexicon(counts: DataFrame, evidence: Evidence) -> Lexicon:
     totals = np.array([total or 0 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first()])
-    least_ratio = float(np.exp(evidence.min_log_odds) * (totals[1] + 1) / (totals[0] + 1))
-    # One clean text is discounted, since calibration may leave it out.
-    promising = (F.col("toxic") > 1) & (F.col("toxic") >= (F.col("clean") - 1) * least_ratio)
-    listed = counts.where(promising).orderBy(F.desc("toxic"), "feature").limit(max_size).toArrow()
+    listed = counts.where(_could_be_significant(totals, evidence)).toArrow()
     features = listed["feature"].to_numpy().view(np.uint64)
     held = np.column_stack([listed["clean"].to_numpy(), listed["toxic"].to_numpy()])
     order = np.argsort(features)
