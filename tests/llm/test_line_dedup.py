@@ -1,6 +1,10 @@
 """Chunks of lines, and their removal against a one-by-one version."""
 
 import re
+from itertools import pairwise
+
+import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import by_id, documents, kept_clashing_columns, prose, with_clashing_columns
 from tillgate.llm import jobs, line_dedup
@@ -14,6 +18,38 @@ def chunks_by_id(docs):
     return dict(docs.select("doc_id", line_dedup.chunks(docs.text)).collect())
 
 
+def plain_starts(own):
+    """Cut after each peak of the rolling hash, which is Spark's xxhash64 of two lines' hashes."""
+    hashes, rolling = [xxh64_intdigest(line.encode(), 42) for line in own], []
+    for number, latest in enumerate(hashes):
+        value = xxh64_intdigest(latest.to_bytes(8, "little"), 42)
+        if number:
+            value = xxh64_intdigest(hashes[number - 1].to_bytes(8, "little"), value)
+        rolling.append(value ^ 2**63)
+    peaks = [n + 1 for n in range(1, len(own) - 2) if rolling[n - 1] < rolling[n] >= rolling[n + 1]]
+    runs = pairwise([0, *peaks, len(own)])
+    return [start for first, end in runs for start in range(first, max(first + 1, end - 1), 16)]
+
+
+def one_by_one(texts):
+    seen_chunks, seen_pairs = set(), set()
+    for doc_id, text in sorted(texts):
+        own, gone, joined = text.split("\n"), set(), set()
+        for start, end in pairwise([*plain_starts(own), len(own)]):
+            chunk = tuple(own[start:end])
+            if chunk in seen_chunks and sum(bool(line.strip()) for line in chunk) > 1:
+                gone.update(range(start, end))
+            seen_chunks.add(chunk)
+        for number, pair in enumerate(pairwise(own)):
+            if pair in seen_pairs:
+                joined.add(number)
+            seen_pairs.add(pair)
+        for number in [*sorted(joined), *sorted(joined, reverse=True)]:
+            if gone & {number, number + 1}:
+                gone |= {number, number + 1}
+        yield doc_id, "\n".join(line for number, line in enumerate(own) if number not in gone)
+
+
 def test_chunks_have_several_lines_and_survive_insertions(spark):
     original = lines(300, 0)
     texts = {-1: original, -2: ["new", *original[:150], "new", *original[150:]]}
@@ -43,15 +79,23 @@ def test_a_shared_block_stays_in_the_first_document_and_a_shared_line_in_all(spa
         assert found[key].removed_lines >= 20 if 0 < key < 20 else left == own
 
 
+@pytest.mark.parametrize(("length", "least"), [(3, 0.1), (6, 0.5), (10, 0.9), (20, 0.99)])
+def test_planted_blocks_go_whole_and_the_surer_the_longer_they_are(spark, length, least):
+    texts = {
+        key: [*lines(5, f"before {key}"), *lines(length, key // 2), *lines(5, f"after {key}")]
+        for key in range(800)
+    }
+    docs = documents(spark, {key: "\n".join(own) for key, own in texts.items()})
+
+    found = by_id(line_dedup.remove_repeats(docs))
+
+    assert all(row.removed_lines in (0, length * (key % 2)) for key, row in found.items())
+    assert sum(row.removed_lines for row in found.values()) / (400 * length) >= least
+
+
 def test_the_sample_is_shortened_as_one_by_one_without_any_python(spark, sample_dir):
-    seen, expected = set(), {}
-    for doc_id, chunks in sorted(chunks_by_id(jobs.read(spark, sample_dir, "documents")).items()):
-        kept = []
-        for chunk in map(tuple, chunks):
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        expected[doc_id] = "\n".join(kept)
+    texts = jobs.read(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    expected = dict(one_by_one(texts))
 
     shortened = jobs.dedup_lines(spark, sample_dir)
 

@@ -3,6 +3,9 @@
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever that hash peaks.
 The cuts depend on neighbouring lines alone, so a block of lines is cut alike wherever it stands.
 Chunks of several lines that occur more than once in the corpus keep only their first occurrence.
+
+The first and last lines of a repeated block share their chunks with other text. So the removal of a
+chunk spreads in both directions, for as long as each two neighbouring lines have met before.
 """
 
 from __future__ import annotations
@@ -29,37 +32,36 @@ def remove_repeats(
 
     Every row is returned with its shortened text, the ``n_lines`` it had, and ``removed_lines``.
     Lines end at ``\\n``. Chunks average three lines, and one with fewer than two lines that are not
-    blank always stays, so a single common line is never removed on its own.
+    blank starts no removal, so a single common line is never removed on its own. The first
+    occurrence of every line stays.
 
     Null and empty texts are unchanged and have no lines. Every row is a document of its own, so a
-    repeated row loses its text like any other copy; null ids come last.
+    repeated row loses its text like any other copy; null ids come last. A very long text takes time
+    and memory proportional to it. Input columns named like an added one are replaced.
 
-    Chunks are grouped by their bytes, so none is removed on the evidence of a hash. Each task
-    reduces its own first, so a chunk that a third of the corpus shares costs one row per task.
+    Chunks are grouped by their bytes, so no removal starts on the evidence of a hash; only the
+    pairs of lines that it spreads over are told by their two hashes. Each task reduces its own
+    first, so a chunk that a third of the corpus shares costs one row per task.
     """
     if window_lines < 1 or max_chunk_lines < 2:
         raise ValueError("The window needs one line at least, and a chunk two")
     rows, text = frames.keyed(docs, id_col, [text_col]), frames.field(text_col)
-    own_chunks = chunks(text, window_lines, max_chunk_lines)
-    originals = (
-        rows.select("key", F.posexplode(own_chunks).alias("place", "lines"))
-        .where(_has_several_lines(F.col("lines")))
-        .groupBy(F.array_join("lines", "\n").alias("bytes"))
-        .agg(F.min(F.struct("key", "place")).alias("first"))
-        .groupBy("first.key")
-        .agg(F.collect_list("first.place").alias("originals"))
-    )
 
-    def shorten(cut: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(cut) - 1)
-        exempt = F.filter(places, lambda place: ~_has_several_lines(cut[place]))
-        staying = F.sort_array(F.concat(exempt, F.coalesce("originals", F.array())))
-        kept = F.flatten(F.transform(staying, lambda place: cut[place]))
-        return F.struct(kept.alias("kept"), F.size(F.flatten(cut)).cast("long").alias("n_lines"))
+    def removable(lines: Column) -> Column:
+        placed = _placed_chunks(lines, window_lines, max_chunk_lines)
+        return F.filter(placed, lambda chunk: _has_several_lines(chunk["lines"]))
+
+    def shorten(lines: Column) -> Column:
+        new_chunks, new_pairs = (F.coalesce(name, F.array()) for name in ("chunks", "pairs"))
+        repeats = F.array_except(removable(lines)["start"], new_chunks)
+        kept = _without_runs(lines, new_pairs, repeats)
+        return F.struct(kept.alias("kept"), F.size(lines).cast("long").alias("n_lines"))
 
+    units = _let(_lines(text), lambda lines: _units(lines, removable(lines)))
+    firsts = _first_occurrences(rows.select("key", F.inline(units)))
     # As a generator's output, the result is computed once even if the caller filters on it.
-    shortened = rows.join(originals, "key", "left").select(
-        "row", F.inline(F.transform(F.array(own_chunks), shorten))
+    shortened = rows.join(firsts, "key", "left").select(
+        "row", F.inline(F.transform(F.array(_lines(text)), shorten))
     )
     return frames.unpacked(
         shortened,
@@ -79,6 +81,20 @@ def chunks(
     A run without a peak, as of identical lines, is cut every ``max_chunk_lines``, and a single line
     left over joins the chunk before it.
     """
+    placed = _let(_lines(text), lambda lines: _placed_chunks(lines, window_lines, max_chunk_lines))
+    return placed["lines"]
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def _line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
+
+
+def _placed_chunks(lines: Column, window_lines: int, max_chunk_lines: int) -> Column:
+    """Return the ``start`` and the ``lines`` of every chunk."""
 
     def rolling_hashes(hashes: Column) -> Column:
         def roll(_: Column, line: Column) -> Column:
@@ -86,12 +102,57 @@ def chunks(
 
         return F.transform(hashes, roll)
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        starts = _let(_let(hashes, rolling_hashes), _starts_after_peaks)
-        return _let(starts, lambda bound: _slices(lines, bound, max_chunk_lines))
+    starts = _let(_let(_line_hashes(lines), rolling_hashes), _starts_after_peaks)
+    return _let(starts, lambda bound: _slices(lines, bound, max_chunk_lines))
+
+
+def _units(lines: Column, placed: Column) -> Column:
+    """List the chunks by their ``bytes``, and each line with the one before it as a ``pair``."""
+
+    def unit(start: Column, content: Column | None = None, pair: Column | None = None) -> Column:
+        content, pair = F.lit(content).cast("string"), F.lit(pair).cast("array<bigint>")
+        return F.struct(start.alias("start"), content.alias("bytes"), pair.alias("pair"))
+
+    def pairs(hashes: Column) -> Column:
+        later = F.slice(hashes, 2, F.size(hashes))
+        return F.transform(later, lambda own, n: unit(n + 1, pair=F.array(hashes[n], own)))
+
+    whole = F.transform(placed, lambda it: unit(it["start"], F.array_join(it["lines"], "\n")))
+    return F.concat(whole, _let(_line_hashes(lines), pairs))
+
+
+def _first_occurrences(units: DataFrame) -> DataFrame:
+    """Return per ``key`` where the ``chunks`` and the ``pairs`` start that no earlier text has."""
+    start, is_pair = F.col("first.start"), F.col("pair").isNotNull()
+    return (
+        units.groupBy("bytes", "pair")
+        .agg(F.min(F.struct("key", "start")).alias("first"))
+        .groupBy("first.key")
+        .agg(
+            F.collect_list(F.when(~is_pair, start)).alias("chunks"),
+            F.collect_list(F.when(is_pair, start)).alias("pairs"),
+        )
+    )
+
+
+def _without_runs(lines: Column, breaks: Column, repeats: Column) -> Column:
+    """Split the lines before each of ``breaks``, and drop the runs that hold one of ``repeats``.
+
+    Sorted into one list, with breaks as even and repeats as odd numbers, a run that stays shows as
+    two breaks in a row.
+    """
+    bounds = F.concat(F.array(F.lit(0), F.size(lines)), breaks)
+    even, odd = F.transform(bounds, lambda n: 2 * n), F.transform(repeats, lambda n: 2 * n + 1)
+
+    def staying(marks: Column) -> Column:
+        def run_from(mark: Column, place: Column) -> Column:
+            following = F.get(marks, place + 1)
+            first, length = F.shiftright(mark, 1), F.shiftright(following - mark, 1)
+            return F.when((mark % 2 == 0) & (following % 2 == 0), F.slice(lines, first + 1, length))
+
+        return F.flatten(F.array_compact(F.transform(marks, run_from)))
 
-    return _let(F.split(F.coalesce(text, F.lit("")), "\n"), cut)
+    return _let(F.sort_array(F.concat(even, odd)), staying)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -113,7 +174,7 @@ def _slices(lines: Column, starts: Column, max_lines: int) -> Column:
 
         def chunk(first: Column) -> Column:
             length = F.when(end - first <= max_lines + 1, end - first).otherwise(max_lines)
-            return F.slice(lines, first + 1, length)
+            return F.struct(first.alias("start"), F.slice(lines, first + 1, length).alias("lines"))
 
         return F.transform(F.sequence(start, F.greatest(start, end - 2), F.lit(max_lines)), chunk)
 
