@@ -17,11 +17,12 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tillgate.llm import jaccard_join, jobs
+from tillgate.llm import jaccard_join, jobs, shingles
 from tillgate.llm.components import connected_components, local_roots
 from tillgate.llm.jaccard_join import Similarity
 from tillgate.llm.jaccard_join_sql import NEAR_DUPLICATE_COMPONENTS
 from tillgate.llm.signature_tree import Level, SignatureTree
+from tillgate.session import ship_package
 
 
 def all_links(sets, percent=75):
@@ -128,6 +129,19 @@ def test_components_are_those_of_all_pairs_whatever_the_tiles(spark, crowded_tex
     }
 
 
+def test_routing_in_several_levels_gives_the_same_tokens(spark, crowded_texts, monkeypatch):
+    ship_package(spark)
+    texts = documents(spark, crowded_texts).toDF("key", "text")
+
+    def tokens():
+        return sorted(shingles.shared_tokens(texts, shingles.census(texts, 5), 5).collect())
+
+    at_once = tokens()
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 6)
+
+    assert at_once and tokens() == at_once
+
+
 def test_every_link_between_different_sets_is_listed_once(spark, crowded_texts):
     sets = {doc_id: shingle_set(text) for doc_id, text in crowded_texts.items()}
     firsts = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True)}

@@ -78,7 +78,8 @@ def find_components(
     ``component_id`` is the least id that links lead to, the row's own included, and ``is_first``
     marks exactly one row of each component. A null text, or one without words, has an empty set and
     links with nothing. Every row is a document of its own, so repeated rows are copies of each
-    other; null ids come last.
+    other; null ids come last. A Jaccard of exactly ``percent`` links. A very long text is one large
+    set, in memory proportional to it. Input columns named like an added one are replaced.
     """
     rows = frames.keyed(docs, id_col, [text_col])
     with storage.scratch_tables() as store, ExitStack() as cleanup:

@@ -8,7 +8,7 @@ token, whose weight is their number. Both steps keep every overlap exact (up to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,6 +35,8 @@ from tillgate.schemas import BINARY, LONG, table
 # Shingles are dealt into buckets of about this many, each of which one task sorts in memory.
 BUCKET_SHINGLES = 2**21
 MIN_BUCKETS = 128
+# The most parcels that one slice or group is split into. Two levels of them route some 200 TB.
+MAX_FAN_OUT = 2**12
 # At most this many of the most frequent shingles are broadcast. The list only steers the load.
 MAX_HOT_SHINGLES = 2**20
 
@@ -97,22 +99,35 @@ def shared_tokens(texts: DataFrame, stock: DataFrame, width: int) -> DataFrame:
     summed. ``holders`` is the same wherever a token occurs, and higher for commoner tokens.
 
     Shingles travel in parcels, one per slice of the input and bucket. A hot shingle is salted with
-    its document's key, so no bucket gets more than its share of it.
+    its document's key, so no bucket gets more than its share of it. Where there are more buckets
+    than ``MAX_FAN_OUT``, a parcel first goes to a *span* of buckets and is split further there, so
+    the work per slice does not grow with the corpus.
     """
     spark = texts.sparkSession
     total = stock.agg(F.sum("size")).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(MIN_BUCKETS, partitions, total // BUCKET_SHINGLES)
     hot = spark.sparkContext.broadcast(_HotShingles.of(stock))
+    spans = [1]
+    while spans[0] * MAX_FAN_OUT < buckets:
+        spans.insert(0, spans[0] * MAX_FAN_OUT)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, shingles, sizes in _sets_by_slice(batches, width):
-            yield _parcels(np.repeat(keys, sizes), shingles, hot.value, buckets)
+            yield _parcels(np.repeat(keys, sizes), shingles, hot.value, buckets, spans[0])
+
+    def split_to(span: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda parcels: pa.table(_parcels(*_opened(parcels), hot.value, buckets, span))
 
     def weigh(parcels: pa.Table) -> pa.Table:
         return _tokens(parcels, hot.value)
 
-    return texts.mapInArrow(deal, _PARCEL).groupBy("bucket").applyInArrow(weigh, _TOKEN)
+    routed = texts.mapInArrow(deal, _PARCEL)
+    for span, narrower in pairwise(spans):
+        lane = F.pmod(F.xxhash64("shingles", "key_steps"), F.lit(span))
+        lanes = routed.withColumn("lane", lane).groupBy("bucket", "lane")
+        routed = lanes.applyInArrow(split_to(narrower), _PARCEL)
+    return routed.groupBy("bucket").applyInArrow(weigh, _TOKEN)
 
 
 @dataclass(frozen=True)
@@ -151,12 +166,13 @@ def _key_hashes(keys: np.ndarray) -> np.ndarray:
 
 
 def _parcels(
-    keys: np.ndarray, shingles: np.ndarray, hot: _HotShingles, buckets: int
+    keys: np.ndarray, shingles: np.ndarray, hot: _HotShingles, buckets: int, span: int
 ) -> pa.RecordBatch:
     routes = shingles.copy()
     salted, _ = find(hot.hashes, shingles)
     routes[salted] = _key_hashes(keys[salted])
-    routes = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    routes = routes % np.uint64(buckets) // np.uint64(span)
+    routes = routes.astype(np.min_scalar_type(buckets // span))
     order = np.argsort(routes, kind="stable")
     routes, shingles, keys = routes[order], shingles[order], keys[order]
     firsts = run_starts(routes)
@@ -178,10 +194,14 @@ def _unpack_keys(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).cumsum()
 
 
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.concatenate([_unpack_keys(steps) for steps in parcels["key_steps"].to_pylist()])
+    return keys, np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint64)
+
+
 def _tokens(parcels: pa.Table, hot: _HotShingles) -> pa.Table:
     """Name each shared shingle of a bucket by a hash of its holders, and count them per holder."""
-    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint64)
-    keys = np.concatenate([_unpack_keys(steps) for steps in parcels["key_steps"].to_pylist()])
+    keys, shingles = _opened(parcels)
     order = np.argsort(shingles)
     shingles, keys = shingles[order], keys[order]
     firsts = run_starts(shingles)
