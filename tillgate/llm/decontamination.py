@@ -11,12 +11,11 @@ Case, punctuation and the kind and amount of white space are ignored on both sid
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +25,8 @@ from pyspark.sql.types import ArrayType
 
 from tillgate import storage
 from tillgate.llm import edit_distance, frames
-from tillgate.llm.text import TextBatch, offsets_of, ranks_within
+from tillgate.llm.piece_index import PieceIndex, merged_ranges
+from tillgate.llm.text import TextBatch
 from tillgate.operators.ranking import running_total
 from tillgate.schemas import LONG, table
 
@@ -34,12 +34,6 @@ ERROR_PERCENT = 10
 # The benchmark is broadcast in blocks of this many characters, whose index takes about 100 MB.
 BLOCK_CHARS = 2_000_000
 
-_PIECES_PER_GROUP = 3
-# The first check tells this many classes of characters apart. Merging characters can only lower a
-# distance, so it loses no match.
-_CLASSES = 64
-_HITS_AT_ONCE = 8192
-
 
 def find_leaks(
     docs: DataFrame,
@@ -57,7 +51,10 @@ def find_leaks(
     ``contaminated`` tells whether there is any.
 
     Null and empty texts are clean, items without a letter or digit match nothing, repeated items
-    count once, and repeated rows are judged alike.
+    count once, and repeated rows are judged alike. Word boundaries play no part, so a very short
+    item such as "no" is also found in "know": leave items out that are too short to be telling. A
+    very long text takes time and memory proportional to it. Input columns named like an added one
+    are replaced.
 
     A benchmark of one block is searched in a single pass without a shuffle. A larger one costs a
     read of the texts per block, of which only the hits are stored, and one join by document.
@@ -130,80 +127,6 @@ class _Normalised:
         return int(first), int(last) + 1
 
 
-@dataclass(frozen=True)
-class _Index:
-    """The pieces of all items. Piece p is used by the rows of ``uses`` from ``offsets[p]`` on.
-
-    A use is the item, the group, and the piece's last position within each of the two. A group is a
-    run of g pieces with a budget of g - 1 edits: an occurrence within the item's budget keeps to
-    some group's budget, and so leaves one piece of that very group untouched.
-    """
-
-    patterns: list[str]
-    budgets: list[int]
-    pieces: ahocorasick.Automaton
-    offsets: np.ndarray
-    uses: np.ndarray
-    group_lengths: np.ndarray
-    group_budgets: np.ndarray
-    group_matches: np.ndarray
-
-    @classmethod
-    def build(cls, patterns: list[str], error_percent: int) -> _Index:
-        budgets = [len(pattern) * error_percent // 100 for pattern in patterns]
-        uses, groups, group_budgets = defaultdict(list), [], []
-        for item, (pattern, budget) in enumerate(zip(patterns, budgets, strict=True)):
-            cuts = _even_cuts(len(pattern), budget + 1)
-            group_count = max((budget + 1) // _PIECES_PER_GROUP, 1)
-            for first, last in pairwise(_even_cuts(budget + 1, group_count)) if pattern else ():
-                for start, end in pairwise(cuts[first : last + 1]):
-                    use = (item, len(groups), end - 1, end - 1 - cuts[first])
-                    uses[pattern[start:end]].append(use)
-                # The start of a group cannot differ by more than all of it, so a word suffices.
-                groups.append(pattern[cuts[first] : cuts[last]][: edit_distance.WORD_BITS])
-                group_budgets.append(last - first - 1)
-        pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            pieces.add_word(piece, number)
-        pieces.make_automaton()
-        lengths = np.array([len(group) for group in groups], np.int64)
-        matches = np.zeros(len(groups) * _CLASSES, np.uint64)
-        np.bitwise_or.at(
-            matches,
-            np.repeat(np.arange(len(groups)) * _CLASSES, lengths) + _classes("".join(groups)),
-            np.uint64(1) << ranks_within(lengths).astype(np.uint64),
-        )
-        offsets = offsets_of([len(own) for own in uses.values()])
-        flat_uses = np.array(list(chain.from_iterable(uses.values())), np.int64).reshape(-1, 4)
-        return cls(
-            patterns, budgets, pieces, offsets, flat_uses, lengths, np.array(group_budgets), matches
-        )
-
-    def candidates(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Yield item, position in the text and position in the item of each promising hit."""
-        if not len(self.uses):
-            return
-        classes, hits = _classes(text), chain.from_iterable(self.pieces.iter(text))
-        while len(some := np.fromiter(islice(hits, 2 * _HITS_AT_ONCE), np.int64)):
-            ends, pieces = some.reshape(-1, 2).T
-            counts = self.offsets[pieces + 1] - self.offsets[pieces]
-            uses = self.uses[np.repeat(self.offsets[pieces], counts) + ranks_within(counts)]
-            ends, (items, groups, in_item, in_group) = np.repeat(ends, counts), uses.T
-            close = self._group_is_close(classes, groups, ends - in_group)
-            yield from np.column_stack([items, ends, in_item])[close].tolist()
-
-    def _group_is_close(
-        self, classes: np.ndarray, groups: np.ndarray, starts: np.ndarray
-    ) -> np.ndarray:
-        lengths, budgets = self.group_lengths[groups], self.group_budgets[groups]
-        earliest, own_rows = starts - budgets, groups * _CLASSES
-        columns = (
-            self.group_matches[own_rows + classes.take(earliest + step, mode="clip")]
-            for step in range((lengths + 2 * budgets).max())
-        )
-        return edit_distance.least_distances(lengths, columns) <= budgets
-
-
 @dataclass(frozen=True)
 class Matcher:
     """A block of the benchmark as pairs of id and text. Each worker indexes it on first use."""
@@ -212,9 +135,9 @@ class Matcher:
     error_percent: int = ERROR_PERCENT
 
     @cached_property
-    def _index(self) -> _Index:
+    def _index(self) -> PieceIndex:
         texts = pa.array([text for _, text in self.items], pa.large_string())
-        return _Index.build(_Normalised(texts).each(), self.error_percent)
+        return PieceIndex(_Normalised(texts).each(), self.error_percent)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """Return, per text, the id, distance, start and end of each item's closest occurrence."""
@@ -231,7 +154,7 @@ class Matcher:
             pattern, budget = index.patterns[item], index.budgets[item]
             found = [
                 (span[0], start + span[1], start + span[2])
-                for start, end in _merged(ranges)
+                for start, end in merged_ranges(ranges)
                 if (span := edit_distance.closest_span(pattern, corpus.text[start:end], budget))
             ]
             if found:
@@ -239,22 +162,3 @@ class Matcher:
                 item_id = self.items[item][0]
                 leaks[owner].append((item_id, distance, *corpus.source_range(owner, start, end)))
         return leaks
-
-
-def _even_cuts(length: int, parts: int) -> list[int]:
-    return [length * part // parts for part in range(parts + 1)]
-
-
-def _classes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] % np.uint8(_CLASSES)
-
-
-def _merged(ranges: set[tuple[int, int]]) -> list[list[int]]:
-    """Join overlapping ranges, so that no stretch of text is verified twice for one item."""
-    merged = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
