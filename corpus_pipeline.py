@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder.
 All but the last return the columns of ``documents``; other input columns are dropped. An empty
-input gives an empty output, and a null in any column but ``text`` never costs a row.
+input gives an empty output, and a null in any column but ``text`` never costs a row. Very long
+texts are read whole, in memory proportional to them, and ties between copies go to the lower id.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many words as are left at tempered source weights, one row per use of a document.
 
-    Texts without words are left out, and a null source is a source of its own.
+    Texts without words are left out, and a null source is a source of its own. A repeated row is a
+    document of its own, with its own uses.
     """
     return mixing.mix(docs.select(COLUMNS))
 

@@ -1,9 +1,11 @@
 """The exponent against its definition, and the drawn mix against the budgets."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import input_table, kept_clashing_columns, with_clashing_columns
 from tillgate.llm import jobs, mixing
@@ -18,6 +20,14 @@ def entropy_and_epochs(exponent):
     return -(weights @ np.log(weights)) / np.log(len(sizes)), (weights * TOTAL / sizes).max()
 
 
+def spark_hash(*parts):
+    """Return Spark's xxhash64 of the seed 42 and some encoded values, skipping absent ones."""
+    value = 42
+    for part in filter(None, [value.to_bytes(4, "little"), *parts]):
+        value = xxh64_intdigest(part, value)
+    return (value ^ 2**63) - 2**63
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     sources = ["large"] * 1500 + ["medium"] * 300 + [None] * 60
@@ -36,6 +46,32 @@ def test_the_exponent_meets_the_entropy_or_else_the_repetition_limit():
         mixing.choose_exponent(SIZES, N_SOURCES, 5 * TOTAL, max_epochs=4)
 
 
+def test_the_mix_is_that_of_drawing_one_document_at_a_time(skewed):
+    docs = skewed.collect()
+    counts, tokens = Counter(doc.source for doc in docs), Counter()
+    for doc in docs:
+        tokens[doc.source] += len(doc.text.split())
+    exponent = mixing.choose_exponent(np.array([*tokens.values()]), np.ones(3), 15_000)
+    total = sum(size**exponent for size in tokens.values())
+    budgets = {source: round(15_000 * size**exponent / total) for source, size in tokens.items()}
+
+    def drawn_as(doc, epoch):
+        key, turn = doc.doc_id.to_bytes(8, "little"), epoch.to_bytes(4, "little")
+        block = (spark_hash(key) % -(-counts[doc.source] // 16)).to_bytes(8, "little")
+        return epoch, spark_hash((doc.source or "").encode(), turn, block), spark_hash(turn, key)
+
+    expected, spent = set(), Counter()
+    for doc, epoch in sorted(product(docs, range(5)), key=lambda use: drawn_as(*use)):
+        if spent[doc.source] < budgets[doc.source]:
+            expected.add((doc.doc_id, epoch, spent[doc.source] / budgets[doc.source]))
+            spent[doc.source] += len(doc.text.split())
+
+    mixed = mixing.mix(skewed, token_budget=15_000, block_documents=16)
+
+    assert exponent < 1
+    assert set(map(tuple, mixed.select("doc_id", "epoch", "position").collect())) == expected
+
+
 def test_each_source_spends_its_budget_evenly(skewed):
     docs = skewed.collect()
     tokens = Counter()

@@ -1,6 +1,6 @@
 """Content-defined chunks, and the removal of repeats against a one-by-one version."""
 
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,34 @@ def chunks_of(*texts):
     return found
 
 
+def plain_chunks(text):
+    """Cut one text byte by byte: at each peak within the horizon, and by force in long runs."""
+    raw, reach = text.encode(), substring_dedup.HORIZON
+    padded = b"\n" * reach + raw
+    hashes, ranks = substring_dedup.gear_hashes(np.frombuffer(padded, np.uint8)), [0] * reach
+    for at, value in enumerate(hashes[reach:].tolist(), reach):
+        starts_word = padded[at - 1 : at].isspace() and not padded[at : at + 1].isspace()
+        ranks.append(0 if padded[at] >> 6 == 2 else value + 1 + starts_word * 2**17)
+    ranks += [0] * reach
+    peaks = [
+        at - reach
+        for at in range(reach + 1, len(padded))
+        if max(ranks[at - reach : at]) < ranks[at] >= max(ranks[at + 1 : at + reach + 1])
+    ]
+    forced = [
+        max(range(due, due - 32, -1), key=lambda at: ranks[at + reach])
+        for start, end in pairwise([0, *peaks, len(raw)])
+        for due in range(start + 224, end, 224)
+    ]
+    return [raw[a:b].decode() for a, b in pairwise(sorted({0, *peaks, *forced, len(raw)}))]
+
+
 def one_by_one(texts):
     """Deduplicate with a set of all chunks seen so far."""
     seen, shortened = set(), {}
     for doc_id, text in sorted(texts.items()):
         marked = []
-        for chunk in chunks_of(text)[0]:
+        for chunk in plain_chunks(text):
             marked.append((chunk in seen, chunk))
             seen.add(chunk)
         runs = [(old, "".join(c for _, c in run)) for old, run in groupby(marked, lambda m: m[0])]

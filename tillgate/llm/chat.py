@@ -89,7 +89,8 @@ def expand(
 
     Null texts and roles are empty. Turns are ordered by ``turn`` (nulls last), then by role and
     text, and repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
-    Other columns are ignored.
+    Other columns are ignored, whatever their names. A very long text is never cut, and stands in
+    every later example of its conversation.
 
     The turns are shuffled once. A conversation is gathered in one row because its last example is
     that row, and its examples are cut from it one after the other.

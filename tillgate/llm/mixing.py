@@ -108,7 +108,8 @@ def mix(
     source the numbers of uses differ by at most one. A null source is a source of its own. Rows
     without tokens, as with null and empty texts, have nothing to train on and are left out. Every
     other row is a document of its own, repeated or not. The result depends on the seed and the
-    ids, not on the partitioning.
+    ids, not on the partitioning. A very long text counts in full and is never cut. Input columns
+    named like an added one are replaced.
 
     A source is handled in blocks of about ``block_documents``, never as one group, and the texts
     are shuffled once, by document.

@@ -93,7 +93,9 @@ def judge(
     ``base_failed`` marks too few words or too many repeated ones. ``kept`` is true where the base
     rules pass and ``log_ratio`` reaches ``min_log_ratio``.
 
-    A null or empty text has zero everywhere and fails. Repeated rows are judged alike.
+    A null or empty text has zero everywhere and fails. Repeated rows are judged alike, and a ratio
+    exactly at the threshold is kept. A very long text takes time and memory proportional to it.
+    Input columns named like an added one are replaced.
     """
 
     def compute(texts: pa.Array) -> dict[str, np.ndarray]:

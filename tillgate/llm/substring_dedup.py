@@ -53,7 +53,8 @@ def remove_repeats(
     Every row is returned with its shortened text, ``removed_chars``, and the ``removed_spans`` as
     code point ranges of the old text (end exclusive). The ends of a repeat, up to the nearest cuts,
     remain. Null and empty texts are unchanged. Every row is a document of its own, so a repeated
-    row loses its text like any other copy; null ids come last.
+    row loses its text like any other copy; null ids come last. A very long text takes time and
+    memory proportional to it. Input columns named like an added one are replaced.
 
     Digests are reduced inside each task before they are shuffled, so a passage that a third of the
     corpus shares costs one row per task. The texts are shuffled once, by document.
