@@ -276,7 +276,7 @@ def _could_be_significant(totals: np.ndarray, evidence: Evidence) -> Column:
     """The test of ``Lexicon.log_odds`` at its most lenient, which is with a clean text left out."""
     shares = ((totals + 1) / (totals.sum() + 2)).tolist()
     counts = F.greatest(F.col("clean") - 1, F.lit(0)), F.col("toxic")
-    clean_rate, toxic_rate = (count / share + evidence.prior for count, share in zip(counts, shares))
+    clean_rate, toxic_rate = (own / share + evidence.prior for own, share in zip(counts, shares))
     surprise = sum(
         count * F.log(F.greatest(count, F.lit(1)) / (sum(counts) * share))
         for count, share in zip(counts, shares)

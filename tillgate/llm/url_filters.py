@@ -82,6 +82,7 @@ def judge(
 
     The host follows the first ``://`` and has A to Z in lower case. A null URL, or one without
     ``://``, has an empty host and path. Repeated rows and null ids are judged like all others.
+    A very long URL is matched whole. Input columns named like an added one are replaced.
     Verdicts return to the rows by id and URL together, so a hot host or URL is spread out.
     """
     url = F.coalesce(frames.field(url_col), F.lit(""))
