@@ -9,7 +9,6 @@ import pytest
 from tests.awkward_rows import MEMBERS, START
 from tests.files import bmp, jpeg, noise_picture, png, write_tree
 from tests.tables import add_rows, assert_same_rows, by_key
-from tillgate.functions import pixels
 from tillgate.operators.enrolment import IMAGE_FEATURES
 from tillgate.operators.images import FACE_INPUTS, MEANS, STATS
 from tillgate.plans import enrolment, pictures, steps
@@ -131,12 +130,33 @@ def test_resize_follows_the_cubic_kernel(spark, uploads, output_dir):
         assert rows[number][1:] == pytest.approx((*rgb.shape[:2], *scaled.mean((0, 1)), *steps))
 
 
-@pytest.mark.parametrize("shape", [(1, 1), (3, 500), (127, 129), (640, 480)])
-def test_a_flat_picture_stays_flat(shape):
-    planes = np.empty((3, *shape), np.uint8)
-    planes[:] = np.array([0, 77, 255])[:, None, None]
+def test_a_flat_picture_stays_flat(spark, data_dir):
+    shapes, colour = [(1, 1), (3, 500), (127, 129), (640, 480)], (0, 77, 255)
+    files = [png(np.full((*shape, 3), colour, np.uint8)) for shape in shapes]
+    add_rows(data_dir, "face_images", [(n, 1, PATH, START, file) for n, file in enumerate(files)])
 
-    assert [np.unique(plane).tolist() for plane in pixels.resize(planes)] == [[0], [77], [255]]
+    scaled = pictures.enrolment_pictures(spark, data_dir, 128).collect()
+
+    assert [row.pixels for row in scaled] == [bytes(colour) * 128**2] * len(shapes)
+
+
+def test_decoding_in_bands_changes_nothing(spark, data_dir, output_dir, monkeypatch):
+    photo = jpeg(noise_picture(5, 2))
+    # Made up for the test: the last two lose the end of their coded data.
+    files = [*(content for content, _ in INTACT), photo, photo[:-12] + photo[-2:], png(RGB)[:90]]
+    add_rows(data_dir, "face_images", [(n, 1, PATH, START, file) for n, file in enumerate(files)])
+    jobs = (pictures.image_resize, pictures.image_augment, pictures.image_scan)
+    at_once = [job(spark, data_dir) for job in jobs]
+    monkeypatch.setattr("tillgate.sources.pictures.BAND_PIXELS", 30)
+
+    for job, expected in zip(jobs, at_once, strict=True):
+        assert_same_rows(job(spark, data_dir, output_dir), expected, 0)
+
+    bands = Workspace(spark, output_dir).read("tables", "decoded_pictures").orderBy("top").collect()
+    assert [row.top for row in bands if row.image_id == 0] == [0, 4, 8]
+    assert sum(row.status == "unreadable" for row in bands) == 2
+    for number, (_, rgb) in enumerate(INTACT):
+        assert b"".join(row.pixels for row in bands if row.image_id == number) == rgb.tobytes()
 
 
 def test_augment_makes_four_variants(spark, uploads):

@@ -94,7 +94,7 @@ def test_files_are_decoded_once_and_never_shuffled(spark, tiny_dir, capsys, feat
     plan = plan_of(features.rows(measured, read_table(spark, tiny_dir, "members")), capsys)
 
     assert plan.count("MapInArrow") == 1
-    assert plan.count("tillgate_PictureDecoder") == (features is IMAGE_FEATURES)
+    assert plan.count("tillgate_Picture") == (features is IMAGE_FEATURES)
     assert not re.search(r"\bExchange", plan)
 
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-FACE_SIZE = 128
 ROTATION_DEGREES = 15
 ROTATION_FILL = 128
 HISTOGRAM_BINS = 16
@@ -17,8 +15,6 @@ HISTOGRAM_BINS = 16
 LUMA_WEIGHTS = (19595, 38470, 7471)
 
 _LEVELS = np.arange(256)
-# Resizing works through a picture in squares of this side, so its memory is the same at any size.
-_TILE = 256
 
 
 def to_planes(height: int, width: int, pixels: bytes) -> np.ndarray:
@@ -32,45 +28,6 @@ def to_bytes(planes: np.ndarray) -> bytes:
     return np.stack(tuple(planes), axis=-1).tobytes()
 
 
-@lru_cache(maxsize=256)
-def _cubic_weights(source: int, target: int, start: int) -> np.ndarray:
-    """One tile's weights (source, target) of Keys' cubic with a = -0.5, widened when shrinking."""
-    scale, positions = source / target, np.arange(start, min(start + _TILE, source))
-    offsets = positions[:, None] + 0.5 - (np.arange(target) + 0.5) * scale
-    x = np.abs(offsets) / max(1.0, scale)
-    near, far = (1.5 * x - 2.5) * x * x + 1, ((-0.5 * x + 2.5) * x - 4) * x + 2
-    return np.select([x < 1, x < 2], [near, far])
-
-
-def _to_levels(values: np.ndarray) -> np.ndarray:
-    """Round half up and clamp; the margin keeps an exact half from falling short by an ulp."""
-    values += 0.5 + 1e-9
-    return np.clip(values, 0, 255, out=values).astype(np.uint8)
-
-
-def resize(planes: np.ndarray, size: int = FACE_SIZE) -> np.ndarray:
-    """Scale to a square by bicubic interpolation, first across and then down."""
-    _, height, width = planes.shape
-
-    def band_from(top: int) -> np.ndarray:
-        band = planes[:, top : top + _TILE]
-        return _scale_last_axis(lambda left: band[..., left : left + _TILE], width, size).mT
-
-    return np.ascontiguousarray(_scale_last_axis(band_from, height, size).mT)
-
-
-def _scale_last_axis(tile_at: Callable[[int], np.ndarray], source: int, target: int) -> np.ndarray:
-    starts = range(0, source, _TILE)
-    if source == target:
-        return np.concatenate([tile_at(start) for start in starts], axis=-1)
-    total = weight_sums = 0
-    for start in starts:
-        weights = _cubic_weights(source, target, start)
-        total += np.ascontiguousarray(tile_at(start), np.float64) @ weights
-        weight_sums += weights.sum(axis=0)
-    return _to_levels(total / weight_sums)
-
-
 @lru_cache(maxsize=2)
 def _rotation_sources(height: int, width: int, degrees: float) -> np.ndarray:
     """The flat source position of every pixel, or one past the end where that lies outside."""

@@ -1,6 +1,7 @@
 """Jobs over a table of decoded pictures, one per row as ``height``, ``width`` and ``pixels``.
 
-None of them shuffles, and each carries the table's other columns along.
+Those that only count colours take a scan's ``level_counts`` instead, and so work at any size. None
+of them shuffles, and each carries the table's other columns along.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType
 from tillgate import schemas
 from tillgate.functions import pixels
 from tillgate.functions.columns import widen
-from tillgate.schemas import BINARY, DOUBLE, INT, LONG, STRING
+from tillgate.schemas import BINARY, DOUBLE, STRING
 from tillgate.sources.pictures import PICTURE
 from tillgate.tasks import flat_map_rows
 
@@ -53,29 +54,15 @@ def pixel_digest() -> Column:
     return F.sha2("pixels", 256).alias("pixel_sha256")
 
 
-def with_channel_means(pictures: DataFrame) -> DataFrame:
-    """Add the average of each channel, keeping the pixels."""
-    return _per_picture(
-        pictures, lambda planes: [planes.mean(axis=(1, 2))], dict.fromkeys(MEANS, DOUBLE), drop=()
-    )
-
-
-def resize(pictures: DataFrame, size: int = pixels.FACE_SIZE) -> DataFrame:
-    """Scale every picture to a square, and measure the brightness and sharpness of the result."""
+def with_appearance(pictures: DataFrame) -> DataFrame:
+    """Add each channel's mean and the sharpness in both directions, keeping the pixels."""
 
-    def scale(planes: np.ndarray) -> Iterator[tuple]:
-        scaled = pixels.resize(planes, size)
-        across, down = pixels.roughness(scaled, axis=2), pixels.roughness(scaled, axis=1)
-        measures = *scaled.mean(axis=(1, 2)), across, down
-        yield *planes.shape[1:], *measures, size, size, pixels.to_bytes(scaled)
+    def measure(planes: np.ndarray) -> Iterator[tuple]:
+        across, down = pixels.roughness(planes, axis=2), pixels.roughness(planes, axis=1)
+        yield *planes.mean(axis=(1, 2)), across, down
 
-    outputs = {
-        "source_height": INT,
-        "source_width": INT,
-        **dict.fromkeys((*MEANS, "across_rms", "down_rms"), DOUBLE),
-        **{field.name: field.dataType for field in PICTURE},
-    }
-    return _per_picture(pictures, scale, outputs)
+    outputs = dict.fromkeys((*MEANS, "across_rms", "down_rms"), DOUBLE)
+    return _per_picture(pictures, measure, outputs, drop=())
 
 
 def augment(pictures: DataFrame, augmentations: Sequence[str] = AUGMENTATIONS) -> DataFrame:
@@ -88,48 +75,60 @@ def augment(pictures: DataFrame, augmentations: Sequence[str] = AUGMENTATIONS) -
     )
 
 
-def color_histogram(pictures: DataFrame) -> DataFrame:
-    """Give each picture one row per ``channel`` and ``bin``, with ``pixel_count`` and ``share``."""
-    counted = _per_picture(
-        pictures,
-        lambda planes: [(pixels.histogram(pixels.level_counts(planes)).ravel(),)],
-        {"_counts": ArrayType(LONG)},
-    )
-    channel = F.lit(list(CHANNELS))[(F.col("_position") / pixels.HISTOGRAM_BINS).cast("int")]
-    return counted.select("*", F.posexplode("_counts").alias("_position", "pixel_count")).select(
-        *pictures.drop(*PICTURE.names).columns,
-        channel.alias("channel"),
-        (F.col("_position") % pixels.HISTOGRAM_BINS).alias("bin"),
-        "pixel_count",
-        (F.col("pixel_count") / (F.col("height") * F.col("width"))).alias("share"),
-    )
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def pixel_stats(pictures: DataFrame) -> DataFrame:
-    """Replace each picture by the mean and population deviation of its red, green and blue."""
-    return _per_picture(
-        pictures,
-        lambda planes: [pixels.moments(pixels.level_counts(planes))],
-        dict.fromkeys(STATS, DOUBLE),
-        drop=PICTURE.names,
+def _power_sum(channel: int, power: int) -> Column:
+    """Sum a power of one channel's level over all pixels, exactly, from ``level_counts``."""
+    counts = F.slice("level_counts", 256 * channel + 1, 256)
+    return _total(F.transform(counts, lambda count, level: count * (level**power).cast("long")))
+
+
+def channel_means() -> list[Column]:
+    """The average red, green and blue of a picture with ``level_counts``."""
+    return [(_power_sum(n, 1) / _power_sum(n, 0)).alias(name) for n, name in enumerate(MEANS)]
+
+
+def color_histogram(counted: DataFrame) -> DataFrame:
+    """Replace ``level_counts`` by a ``pixel_count`` and ``share`` per ``channel`` and ``bin``."""
+    bins, place = pixels.HISTOGRAM_BINS, F.col("_place")
+    places = F.sequence(F.lit(0), F.lit(len(CHANNELS) * bins - 1))
+    in_bin = _total(F.slice("level_counts", place * (256 // bins) + 1, 256 // bins))
+    return (
+        counted.withColumn("_pixels", _power_sum(0, 0))
+        .withColumn("_place", F.explode(places))
+        .withColumn("channel", F.lit(list(CHANNELS))[(place / bins).cast("int")])
+        .withColumns({"bin": place % bins, "pixel_count": in_bin})
+        .withColumn("share", F.col("pixel_count") / F.col("_pixels"))
+        .drop("level_counts", "_pixels", "_place")
     )
 
 
-def face_vectors(pictures: DataFrame, augmentations: Sequence[str] = ("original",)) -> DataFrame:
-    """Replace each picture by one ``face_vector`` of 54 features per ``augmentation``.
+def pixel_stats(counted: DataFrame) -> DataFrame:
+    """Replace ``level_counts`` by the mean and population deviation of red, green and blue."""
+    statistics = []
+    for channel in range(len(CHANNELS)):
+        mean, squares = (_power_sum(channel, power) / _power_sum(0, 0) for power in (1, 2))
+        statistics += [mean, F.sqrt(F.greatest(squares - mean * mean, F.lit(0.0)))]
+    return counted.withColumns(dict(zip(STATS, statistics, strict=True))).drop("level_counts")
+
+
+def face_vectors(scaled: DataFrame, augmentations: Sequence[str] = ("original",)) -> DataFrame:
+    """Replace each picture of ``scale_pictures`` by a ``face_vector`` per ``augmentation``.
 
-    Scaling, augmenting and measuring happen in one step, so no variant's pixels leave the task.
+    Augmenting and taking the 54 features happen in one step, so no variant's pixels leave the task.
     """
     variants = {name: _VARIANTS[name] for name in augmentations}
+    pictures = scaled.drop("source_height", "source_width")
 
     def measure(planes: np.ndarray) -> Iterator[tuple]:
-        scaled = pixels.resize(planes)
-        return ((name, pixels.face_vector(make(scaled))) for name, make in variants.items())
+        return ((name, pixels.face_vector(make(planes))) for name, make in variants.items())
 
     outputs = {"augmentation": STRING, "face_vector": ArrayType(DOUBLE)}
     return _per_picture(pictures, measure, outputs, drop=PICTURE.names)
 
 
-def face_features(pictures: DataFrame, augmentations: Sequence[str] = ("original",)) -> DataFrame:
+def face_features(scaled: DataFrame, augmentations: Sequence[str] = ("original",)) -> DataFrame:
     """Return ``face_vectors`` with one column per feature."""
-    return widen(face_vectors(pictures, augmentations), "face_vector", FACE_INPUTS)
+    return widen(face_vectors(scaled, augmentations), "face_vector", FACE_INPUTS)

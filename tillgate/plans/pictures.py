@@ -1,15 +1,24 @@
 """Decoding, scaling, augmenting and measuring the members' pictures.
 
-Jobs that make pictures store them as a table and return it without the pixels.
+Jobs that make pictures store them as a table and return it without the pixels. The scans store a
+very large picture as several rows, one per band.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgate.operators import images
-from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, read_media
-from tillgate.sources.pictures import PICTURE, scan_pictures, usable_pictures
+from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, MediaLayout, read_media
+from tillgate.sources.pictures import (
+    FACE_SIZE,
+    PICTURE,
+    decoded_uploads,
+    in_bands,
+    scan_pictures,
+    usable_pictures,
+)
 from tillgate.workspace import Workspace
 
 __all__ = [
@@ -24,56 +33,66 @@ __all__ = [
 _SCAN_COLUMNS = ("member", "expression", "status", "height", "width")
 
 
-def enrolment_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the usable enrolment pictures, decoded."""
+def enrolment_pictures(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
+    """Return the usable enrolment pictures, decoded, and scaled if a ``size`` is given."""
+    return decoded_uploads(read_media(spark, data_dir, FACE_IMAGES), FACE_IMAGES, size)
+
+
+def counted_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the usable enrolment pictures with their ``level_counts`` in place of the pixels."""
     return usable_pictures(read_media(spark, data_dir, FACE_IMAGES), FACE_IMAGES)
 
 
+def _scan(workspace: Workspace, name: str, files: DataFrame, layout: MediaLayout) -> DataFrame:
+    """Store all bands of all pictures, and return one row per upload."""
+    stored = workspace.write_table(name, in_bands(scan_pictures(files, layout)))
+    return stored.where(F.col("top") == 0)
+
+
 def image_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
 ) -> DataFrame:
     """Decode the enrolment pictures, or a folder ``tree`` of them, and flag the unusable ones."""
-    scanned = scan_pictures(read_media(spark, data_dir, FACE_IMAGES, tree), FACE_IMAGES)
-    stored = Workspace.at(spark, output_dir).write_table(
-        "decoded_pictures", scanned.select("*", images.pixel_digest())
-    )
-    return stored.select("image_id", *_SCAN_COLUMNS, "pixel_sha256")
+    files = read_media(spark, data_dir, FACE_IMAGES, tree)
+    scanned = _scan(Workspace.at(spark, output_dir), "decoded_pictures", files, FACE_IMAGES)
+    return scanned.select("image_id", *_SCAN_COLUMNS, "pixel_sha256")
 
 
 def jpeg_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
 ) -> DataFrame:
     """Decode the phone photos, or a folder ``tree`` of them, and flag the unusable ones."""
-    scanned = scan_pictures(read_media(spark, data_dir, PHONE_PHOTOS, tree), PHONE_PHOTOS)
-    stored = Workspace.at(spark, output_dir).write_table(
-        "decoded_photos", images.with_channel_means(scanned)
-    )
-    return stored.select("photo_id", *_SCAN_COLUMNS, *images.MEANS)
+    files = read_media(spark, data_dir, PHONE_PHOTOS, tree)
+    scanned = _scan(Workspace.at(spark, output_dir), "decoded_photos", files, PHONE_PHOTOS)
+    return scanned.select("photo_id", *_SCAN_COLUMNS, *images.channel_means())
 
 
 def image_resize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale every picture to the 128 x 128 pixels that the face features need."""
-    scaled = images.resize(enrolment_pictures(spark, data_dir))
+    scaled = images.with_appearance(enrolment_pictures(spark, data_dir, FACE_SIZE))
     stored = Workspace.at(spark, output_dir).write_table("scaled_pictures", scaled)
     return stored.drop("member", "expression", *PICTURE.names)
 
 
 def image_augment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add a rotated, a mirrored and a grey variant to every picture, at its own size."""
+    """Add a rotated, a mirrored and a grey variant to every picture, at its own size.
+
+    A picture that no row can hold goes to quarantine as ``too_large``.
+    """
+    workspace = Workspace.at(spark, output_dir)
     variants = images.augment(enrolment_pictures(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table(
-        "picture_variants", variants.select("*", images.pixel_digest())
-    )
-    return stored.select(
-        "image_id", "augmentation", "member", "expression", "height", "width", "pixel_sha256"
-    )
+    stored = workspace.write_table("picture_variants", variants.select("*", images.pixel_digest()))
+    described, made = ("member", "expression", "height", "width"), F.isnotnull("augmentation")
+    too_large = stored.where(~made).select("image_id", *described)
+    workspace.quarantine("picture_variants", too_large.withColumn("reason", F.lit("too_large")))
+    return stored.where(made).select("image_id", "augmentation", *described, "pixel_sha256")
 
 
 def color_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each picture's colour distribution in 16 bins per channel."""
-    return images.color_histogram(enrolment_pictures(spark, data_dir).drop("member", "expression"))
+    return images.color_histogram(counted_pictures(spark, data_dir).drop("member", "expression"))
 
 
 def pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each picture's brightness and contrast per channel."""
-    return images.pixel_stats(enrolment_pictures(spark, data_dir).drop("member", "expression"))
+    return images.pixel_stats(counted_pictures(spark, data_dir).drop("member", "expression"))

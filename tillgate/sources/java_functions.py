@@ -7,6 +7,7 @@ build step and no extra install.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import Column, SparkSession
@@ -20,13 +21,21 @@ _registering = threading.Lock()
 
 
 def call_java(
-    spark: SparkSession, name: str, argument: Column, result: DataType, opens_files: bool = False
+    spark: SparkSession,
+    name: str,
+    argument: Column,
+    result: DataType,
+    opens_files: bool = False,
+    uses: Sequence[str] = (),
 ) -> Column:
-    """Call the function in ``<name>.java``; one that ``opens_files`` gets the Hadoop settings."""
+    """Call the function in ``<name>.java``; one that ``opens_files`` gets the Hadoop settings.
+
+    ``uses`` names the other classes that it needs, each after those that it needs itself.
+    """
     session, function = spark._jsparkSession, f"tillgate_{name}"
     with _registering:
         if (session.sessionUUID(), name) not in _registered:
-            instance = _compile(spark, name)
+            instance = _compile(spark, name, uses)
             if opens_files:
                 instance.configure(session.sessionState().newHadoopConf())
             # ``registerJavaFunction`` looks for generic signatures, which Janino does not write.
@@ -35,14 +44,16 @@ def call_java(
     return F.call_function(function, argument)
 
 
-def _compile(spark: SparkSession, name: str):
-    """Compile a class, hand it to the executors, and return an instance."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath(f"{name}.java").read_text())
-    classes = {
-        f"{class_name.replace('.', '/')}.class": bytecode
-        for class_name, bytecode in compiler.getBytecodes().items()
-    }
+def _compile(spark: SparkSession, name: str, uses: Sequence[str]):
+    """Compile a class with those that it uses, hand them to the executors, and instantiate it."""
+    classes, loader = {}, None
+    for source in (*uses, name):
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.setParentClassLoader(loader)
+        compiler.cook(resources.files(__package__).joinpath(f"{source}.java").read_text())
+        for class_name, bytecode in compiler.getBytecodes().items():
+            classes[f"{class_name.replace('.', '/')}.class"] = bytecode
+        loader = compiler.getClassLoader()
     jar = storage.write_code_archive(spark, f"{name}.jar", classes)
     spark.sql(f'ADD JAR "{jar}"')
-    return compiler.getClassLoader().loadClass(f"tillgate.{name}").newInstance()
+    return loader.loadClass(f"tillgate.{name}").newInstance()

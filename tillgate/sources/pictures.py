@@ -1,51 +1,100 @@
-"""Decoding PNG, BMP and JPEG bytes to RGB inside the executors' JVM.
+"""Decoding PNG, BMP and JPEG bytes to RGB inside the executors' JVM, in bounded memory.
 
-Spark's own image source uses Java's ImageIO but reads only whole files, not a binary column.
-``PictureDecoder.java`` offers the same decoder as a SQL function.
+Spark's own image source uses Java's ImageIO but reads only whole files, not a binary column, and
+holds each picture whole. The ``Picture*.java`` classes offer the same decoder as SQL functions.
+They first check that a file has the data for the size that it claims. Then they decode a band of
+rows at a time and hand each row straight to scaling or counting.
 
 A decoded picture is ``height``, ``width`` and ``pixels``: R, G and B bytes, row by row from the
-top left. Palettes are looked up, grey is copied to all channels and alpha is dropped.
+top left. Palettes are looked up, grey is copied to all channels and alpha is dropped. ImageIO reads
+no picture of 2^31 pixels or more, and rows of over 2^24 are refused; such files are unreadable.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillgate import schemas
-from tillgate.schemas import BINARY, INT
+from tillgate.schemas import BINARY, INT, LONG, STRING
 from tillgate.sources.java_functions import call_java
 from tillgate.sources.media_files import MediaLayout, content_if_expected, file_status
 
+FACE_SIZE = 128
+# The most pixels that are decoded at once. Each further band reads the file from its start again.
+BAND_PIXELS = 2**24
+
 PICTURE = schemas.table(height=INT, width=INT, pixels=BINARY)
 
+_SCALED = StructType([*schemas.table(source_height=INT, source_width=INT), *PICTURE])
+_SUMMARY = StructType([*PICTURE, *schemas.table(pixel_sha256=STRING, level_counts=ArrayType(LONG))])
+_SHARED_CLASSES = ("PictureCheck", "PictureRows", "PictureFunction")
+_ALL_ROWS = 2**31 - 1
+
+
+def _call(
+    df: DataFrame, function: str, result: StructType, content: Column, *settings: Column | int
+) -> Column:
+    arguments = F.struct(content, *map(F.lit, (BAND_PIXELS, *settings)))
+    return call_java(df.sparkSession, function, arguments, result, uses=_SHARED_CLASSES)
+
+
+def _with_fields(df: DataFrame, call: Column) -> DataFrame:
+    """As a generator, the call is not repeated inside the filters that follow it."""
+    return df.select("*", F.inline_outer(F.array(call)))
+
+
+def scale_pictures(df: DataFrame, content: Column, size: int = FACE_SIZE) -> DataFrame:
+    """Add the picture scaled to a square, with its ``source_height`` and ``source_width``.
+
+    Scaling is bicubic, first across and then down, and ignores the aspect ratio. All is null where
+    ``content`` is no intact picture.
+    """
+    return _with_fields(df, _call(df, "PictureScaler", _SCALED, content, size))
+
 
 def decode_pictures(df: DataFrame, content: Column) -> DataFrame:
-    """Add ``height``, ``width`` and ``pixels``, all null where ``content`` is no intact picture.
+    """Add the whole picture at its own size; all is null where ``content`` is no intact picture.
 
     Beyond about 715 million pixels, which no Spark row can hold, only ``pixels`` is null.
     """
-    decoded = call_java(df.sparkSession, "PictureDecoder", content, PICTURE)
-    # As a generator, the call is not repeated inside the filters that follow it.
-    return df.select("*", F.inline_outer(F.array(decoded)))
+    return _with_fields(df, _call(df, "PictureDecoder", PICTURE, content, 0, _ALL_ROWS))
 
 
-def is_too_large() -> Column:
-    """Tell whether a picture of ``decode_pictures`` has more pixels than a row can hold."""
-    return F.col("height").isNotNull() & F.col("pixels").isNull()
+def scan_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
+    """Give every upload its labels and ``status``, and an ``ok`` one a summary of its pixels.
 
+    That is its size, the ``pixel_sha256``, and ``level_counts``: how many pixels have each of the
+    256 levels of red, of green and of blue. A picture of a single band also gets its ``pixels``.
+    """
+    summary = _call(files, "PictureSummary", _SUMMARY, content_if_expected())
+    summarised = _with_fields(layout.label(files), summary)
+    return summarised.withColumn("status", file_status(F.col("height")))
 
-def scan_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
-    """Return every upload with its labels, its ``status`` and, if that is ``ok``, its pixels."""
-    decoded = decode_pictures(layout.label(files), content_if_expected()).drop("file_bytes")
-    status = F.when(is_too_large(), "too_large").otherwise(file_status(F.col("height")))
-    return decoded.withColumn("status", status)
+
+def in_bands(scanned: DataFrame) -> DataFrame:
+    """Give each picture of ``scan_pictures`` one row per band, with the ``pixels`` from ``top`` on.
+
+    All but very large pictures have a single band. Every upload has one row whose ``top`` is 0.
+    """
+    rows = F.greatest(F.floor(BAND_PIXELS / F.col("width")).cast("int"), F.lit(1))
+    tops = F.sequence(F.lit(0), F.coalesce(F.col("height") - 1, F.lit(0)), rows)
+    banded = scanned.withColumn("top", F.explode(tops))
+    content = F.when(F.col("status") == "ok", F.col("file_bytes"))
+    band = _call(scanned, "PictureDecoder", PICTURE, content, F.col("top"), rows)
+    return banded.withColumn("pixels", F.coalesce("pixels", band["pixels"])).drop("file_bytes")
 
 
 def usable_pictures(files: DataFrame, layout: MediaLayout) -> DataFrame:
-    """Return the id, labels and pixels of the uploads whose status is ``ok``."""
-    return (
-        scan_pictures(files, layout)
-        .where(F.col("status") == "ok")
-        .select(layout.id_column, "member", layout.kind_column, *PICTURE.names)
-    )
+    """Return the id, labels and ``level_counts`` of the uploads whose status is ``ok``."""
+    usable = scan_pictures(files, layout).where(F.col("status") == "ok")
+    return usable.select(layout.id_column, "member", layout.kind_column, "level_counts")
+
+
+def decoded_uploads(files: DataFrame, layout: MediaLayout, size: int | None = None) -> DataFrame:
+    """Return the id, labels and picture of the usable uploads, scaled if a ``size`` is given."""
+    names, content = (layout.id_column, "member", layout.kind_column), F.col("file_bytes")
+    uploads = layout.expected(files).select(*names, content)
+    decoded = scale_pictures(uploads, content, size) if size else decode_pictures(uploads, content)
+    return decoded.drop("file_bytes").where(F.col("height").isNotNull())
