@@ -1,0 +1,4 @@
+import os
+
+# As in a Spark task. Further threads would only fight the JVM for the cores over tiny matrices.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -2,6 +2,7 @@
 
 import io
 import struct
+import uuid
 import wave
 import zipfile
 import zlib
@@ -95,6 +96,22 @@ def wav(signal, rate=16_000, bits=16):
     return content.getvalue()
 
 
+def float_wav(signal, rate=16_000, bits=32, extensible=False):
+    """Encode samples of any size as floats, behind a chunk of odd length."""
+    channels, tag = signal.shape[1] if signal.ndim > 1 else 1, 0xFFFE if extensible else 3
+    frame = channels * bits // 8
+    header = struct.pack("<HHIIHH", tag, channels, rate, rate * frame, frame, bits)
+    if extensible:
+        guid = uuid.UUID("00000003-0000-0010-8000-00aa00389b71")
+        header += struct.pack("<HHI", 22, bits, 0) + guid.bytes_le
+    chunks = {b"fmt ": header, b"note": b"odd", b"data": signal.astype(f"<f{bits // 8}").tobytes()}
+    body = b"".join(
+        name + struct.pack("<I", len(data)) + data + bytes(len(data) % 2)
+        for name, data in chunks.items()
+    )
+    return b"RIFF" + struct.pack("<I", len(body) + 4) + b"WAVE" + body
+
+
 def _cell(address, value):
     if isinstance(value, tuple):
         return f'<c r="{address}" t="{value[0]}">{value[1]}</c>'

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.awkward_rows import MEMBERS, START
-from tests.files import noise_picture, png, tone, wav, write_tree
+from tests.files import float_wav, noise_picture, png, tone, wav, write_tree
 from tests.tables import add_rows, assert_same_rows, by_key
-from tillgate.functions import signals, spectra
+from tillgate.functions import signals, spectra, streams
+from tillgate.functions.streams import Signal
 from tillgate.operators import audio
 from tillgate.plans import enrolment, recordings, steps
 from tillgate.workspace import Workspace
@@ -151,7 +152,7 @@ def test_a_clip_longer_than_one_block_of_frames():
     signal = hiss(200_000) * np.linspace(0, 1, 200_000) ** 8
 
     expected = list(slow_features(signal, 16_000).values())
-    assert spectra.voice_vector(signal, 16_000) == pytest.approx(expected, abs=1e-7)
+    assert spectra.voice_vector(Signal.of(signal), 16_000) == pytest.approx(expected, abs=1e-7)
 
 
 def test_mel_spectrogram_and_envelope(spark, uploads):
@@ -266,12 +267,12 @@ def test_augment_gives_four_variants_of_one_length(spark, uploads):
 
 
 def test_a_failed_effect_leaves_a_tagged_copy(monkeypatch):
-    monkeypatch.setattr(signals, "time_stretch", lambda samples, speed: samples * np.nan)
+    monkeypatch.setattr(streams, "time_stretch", lambda *_: Signal.of(np.full(100, np.nan)))
 
-    variants = dict(audio.variants(hiss(100), clip_id=1))
+    variants = dict(audio.variants(Signal.of(hiss(100)), clip_id=1))
 
     assert list(variants)[1:3] == ["pitch_shift_fallback", "time_stretch_fallback"]
-    assert np.array_equal(variants["pitch_shift_fallback"], hiss(100))
+    assert np.array_equal(variants["pitch_shift_fallback"].array(), hiss(100))
 
 
 def test_feature_job_publishes_quarantines_and_reports(spark, uploads, output_dir):
@@ -292,6 +293,31 @@ def test_feature_job_publishes_quarantines_and_reports(spark, uploads, output_di
     assert workspace.read("reports", "missing_voice_clips").count() == 1 + 2 * 2
 
 
+def test_float_files_count_as_stored_beside_integer_ones(spark, data_dir, tmp_path, output_dir):
+    loud = 3 * hiss((3000, 2))
+    forms = {f"{bits}{'x' * long}": (bits, long) for bits in (32, 64) for long in (False, True)}
+    files = {name: float_wav(loud, 16_000, *form) for name, form in forms.items()}
+    files["integer"] = wav(hiss(500), 8_000)
+    # Made up for the test: files without samples, cut off, or with samples that are no numbers.
+    damaged = [float_wav(np.array(odd)) for odd in ([], [0.5, np.nan], [np.inf], [0.0, -np.inf])]
+    files |= dict(enumerate([*damaged, float_wav(loud)[:-4], float_wav(loud, bits=16)]))
+    tree = write_tree(tmp_path / "tree", {f"{n}/yes_approve.wav": c for n, c in files.items()})
+
+    table = enrolment.float_wav_features(spark, data_dir, output_dir, tree)
+
+    rows, mono = by_key(table, "member", "augmentation"), loud.mean(axis=1)
+    assert len(rows) == 4 * 5 and abs(mono).max() > 1
+    for name, (bits, _) in forms.items():
+        assert rows[name, "time_stretch"][5:10] == (bits, 16_000, 2, 3000, abs(mono).max())
+        expected = list(slow_features(mono, 16_000).values())
+        assert rows[name, "original"][10:] == pytest.approx(expected, abs=1e-7)
+    assert rows["integer", "original"][5:9] == (16, 8_000, 1, 500)
+    workspace = Workspace(spark, output_dir)
+    assert_same_rows(workspace.read_features("float_wav_features", table.schema), table, 0)
+    reasons = workspace.read("quarantine", "voice_clips").select("reason").collect()
+    assert reasons == [("unreadable",)] * 6
+
+
 def test_first_per_member_skips_unusable_files(spark, uploads):
     [row] = enrolment.first_per_member(spark, uploads).collect()
 

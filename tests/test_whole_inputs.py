@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from tests import awkward_rows
 from tests.awkward_rows import START
-from tests.files import tone, wav, write_tree
+from tests.files import float_wav, tone, wav, write_tree
 from tests.tables import add_rows, assert_same_rows, run_sql, stored_rows
+from tests.test_recordings import hiss, slow_features
 from tillgate import storage
-from tillgate.functions import pixels, signals
+from tillgate.functions import signals, spectra, streams
+from tillgate.functions.streams import Signal
 from tillgate.models import training
 from tillgate.models.forest import RandomForest
+from tillgate.operators import audio
 from tillgate.plans import customers_sql, enrolment, recordings, refresh, spreadsheets
 from tillgate.sources.media_files import FACE_IMAGES
-from tillgate.sources.pictures import scan_pictures
+from tillgate.sources.pictures import in_bands, scan_pictures
 from tillgate.sources.recordings import read_wav
 from tillgate.sources.tables import read_table
+from tillgate.workspace import Workspace
 
 
 def striped_png(side, rows_present):
@@ -64,20 +68,19 @@ def test_folder_scans_report_empty_files_and_hidden_looking_names(spark, data_di
     assert [row.status for row in sheets.collect()] == ["unreadable"]
 
 
-def test_a_huge_picture_is_decoded_and_an_impossible_one_is_named(spark, data_dir):
+def test_a_huge_picture_is_decoded_and_those_that_lack_rows_are_unreadable(spark, data_dir):
     side = 11_600
     # Made up for the test: the last two claim more rows than they have.
     files = [striped_png(side, side), striped_png(side, 1), striped_png(27_000, 2_000)]
     rows = [(n, 1, "images/m/neutral.png", START, content) for n, content in enumerate(files)]
     add_rows(data_dir, "face_images", rows)
 
-    scanned = scan_pictures(read_table(spark, data_dir, "face_images"), FACE_IMAGES)
+    bands = in_bands(scan_pictures(read_table(spark, data_dir, "face_images"), FACE_IMAGES))
 
-    assert scanned.select("status", F.length("pixels"), F.substring("pixels", -3, 3)).collect() == [
-        ("ok", 3 * side**2, bytes([(side - 1) % 251] * 3)),
-        ("unreadable", None, None),
-        ("too_large", None, None),
-    ]
+    ends = bands.select("status", F.length("pixels"), F.substring("pixels", -3, 3)).collect()
+    assert ends[-2:] == [("unreadable", None, None)] * 2
+    assert sum(size for _, size, _ in ends[:-2]) == 3 * side**2
+    assert ends[-3][::2] == ("ok", bytes([(side - 1) % 251] * 3))
 
 
 @pytest.mark.parametrize("rate", [50, 1_411_200, 2**31 - 1])
@@ -105,14 +108,65 @@ def test_a_long_recording_is_resampled_without_seams_in_little_extra_memory(rate
     assert used < result.nbytes / 2**20 + 60
 
 
-@pytest.mark.parametrize("shape", [(1, 1_000_000), (100_000, 1), (4_000, 3_000)])
-def test_resizing_needs_little_memory_at_any_size(shape):
-    planes = np.full((3, *shape), 77, np.uint8)
+def test_an_hour_of_sound_gives_its_features_in_little_memory():
+    # The sound repeats after 25 frames, so two short clips tell what each repeat adds.
+    repeat = (hiss(12_800) / 2 + tone(440, 0.8, amplitude=0.4)) * np.linspace(0, 1, 12_800) ** 6
+    repeat, repeats = np.rint(repeat * 2**15) / 2**15, 4500
+    recording = read_wav(float_wav(np.tile(repeat.astype(np.float32), repeats)))
+
+    def frame_sums(count):
+        features = slow_features(np.tile(repeat, count), 16_000)
+        for name in features:
+            if name.endswith("_std"):
+                features[name] = features[name] ** 2 + features[name.replace("std", "mean")] ** 2
+        return np.array([*features.values()]) * (1 + 25 * count)
+
+    found, used = peak_megabytes(lambda: spectra.voice_vector(recording.signal, 16_000))
+
+    two, three = frame_sums(2), frame_sums(3)
+    expected = (two + (repeats - 2) * (three - two)) / (1 + 25 * repeats)
+    expected[1:30:2] = np.sqrt(expected[1:30:2] - expected[0:30:2] ** 2)
+    assert recording.length == 3600 * 16_000
+    assert found == pytest.approx(expected, abs=1e-6)
+    assert used < 50
+
+
+def test_the_variants_of_a_long_clip_need_no_more_memory_than_those_of_a_shorter_one(monkeypatch):
+    def features(seconds):
+        recording = read_wav(wav(hiss(8_000 * seconds) / 2, 8_000))
+        variants = audio.variants(streams.resample(recording.signal, Fraction(2)), clip_id=1)
+        return peak_megabytes(lambda: [spectra.voice_vector(own, 16_000) for _, own in variants])
+
+    monkeypatch.setattr(streams, "BLOCK_SAMPLES", 2**15)
+    monkeypatch.setattr(spectra, "MAX_KEPT_BLOCKS", 2)
+
+    (_, shorter), (_, longer) = features(10), features(60)
+
+    assert longer < 1.1 * shorter < 20
+
+
+def test_variants_do_not_depend_on_the_size_of_their_blocks(monkeypatch):
+    def made():
+        return [own.array() for _, own in audio.variants(Signal.of(hiss(70_001)), clip_id=1)]
+
+    original, _, stretched, noisy = made()
+    monkeypatch.setattr(streams, "BLOCK_SAMPLES", 999)
+    monkeypatch.setattr(streams, "FRAMES_PER_BLOCK", 3)
+
+    np.testing.assert_allclose(np.delete(made(), 1, 0), [original, stretched, noisy], atol=1e-9)
+
+
+def test_a_long_result_is_stored_in_pieces(spark, data_dir, output_dir):
+    content = wav(tone(7, 300, rate=50), 50)
+    add_rows(data_dir, "voice_clips", [(1, 1, "audio/m/yes_approve.wav", START, content)])
 
-    resized, used = peak_megabytes(lambda: pixels.resize(planes))
+    [row] = recordings.audio_resample(spark, data_dir, output_dir).collect()
 
-    assert resized.shape == (3, 128, 128) and (resized == 77).all()
-    assert used < 80
+    stored = Workspace(spark, output_dir).read("tables", "resampled_clips").toArrow()
+    pieces = stored.sort_by("first_sample")["samples"].to_pylist()
+    whole = signals.resample(read_wav(content).samples, Fraction(320))
+    assert len(pieces) == 2 and b"".join(pieces) == signals.to_bytes(whole)
+    assert row[2:] == pytest.approx((len(whole), 7, 7, signals.rms(whole)))
 
 
 def test_a_second_load_counts_whatever_its_times_and_only_once(spark, data_dir, output_dir):

@@ -1,13 +1,20 @@
-"""Frame-wise features of one mono signal. Deviations are population deviations over frames."""
+"""Frame-wise features of one mono signal. Deviations are population deviations over frames.
+
+A signal is read a block of frames at a time, and only the merged moments of the frames are kept.
+"""
 
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 
-from tillgate.functions.signals import FRAME, frames, magnitude_blocks
+from tillgate.functions import streams
+from tillgate.functions.moments import Moments
+from tillgate.functions.replay import Replay
+from tillgate.functions.streams import FRAME, FRAMES_PER_BLOCK, HOP, WINDOW, Reader, Signal
 
 CEPSTRAL_BANDS = 128
 CEPSTRAL_COEFFICIENTS = 13
@@ -15,6 +22,9 @@ ROLLOFF_SHARE = 0.85
 DYNAMIC_RANGE_DB = 80.0
 # Power and amplitudes below this count as none.
 SILENCE = 1e-10
+# The floor needs the peak of all frames, and so a second pass. Up to this many blocks, or 8 MB, are
+# kept for it; a longer signal is transformed again.
+MAX_KEPT_BLOCKS = 256
 
 # Slaney's (1998) mel scale is linear up to 1 kHz, which is 15 mel, and logarithmic above.
 _KNEE_HZ, _KNEE_MEL = 1000.0, 15.0
@@ -47,60 +57,90 @@ def _frequencies(rate: int) -> np.ndarray:
     return np.arange(FRAME // 2 + 1) * (rate / FRAME)
 
 
-def _levels(magnitudes: np.ndarray, rate: int, bands: int) -> np.ndarray:
-    return 10 * np.log10(np.maximum(magnitudes**2 @ _mel_filters(rate, bands), SILENCE))
+class _Frames:
+    """A block of consecutive frames. Each measure has one row per frame."""
+
+    def __init__(self, stretch: np.ndarray, inside: slice) -> None:
+        self._stretch, self._inside = stretch, inside
+
+    @classmethod
+    def of(cls, signal: Signal) -> Iterator[_Frames]:
+        """Yield all 1 + n // HOP frames of a signal, which are centred by zeros on both sides."""
+        reader, count = Reader(signal), 1 + signal.length // HOP
+        for first in range(0, count, FRAMES_PER_BLOCK):
+            start, stop = streams.frame_span(first, min(FRAMES_PER_BLOCK, count - first))
+            yield cls(reader.between(start, stop), slice(max(-start, 0), signal.length - start))
+
+    @cached_property
+    def _magnitudes(self) -> np.ndarray:
+        return np.abs(np.fft.rfft(streams.framed(self._stretch) * WINDOW))
+
+    def levels(self, rate: int, bands: int = CEPSTRAL_BANDS) -> np.ndarray:
+        """Return the power per mel band in decibels."""
+        return 10 * np.log10(np.maximum(self._magnitudes**2 @ _mel_filters(rate, bands), SILENCE))
 
+    def brightness(self, rate: int) -> np.ndarray:
+        """Return roll-off and centroid, both 0 for a silent frame."""
+        hz, running = _frequencies(rate), self._magnitudes.cumsum(axis=1)
+        totals = running[:, -1]
+        rolloff = hz[(running >= ROLLOFF_SHARE * totals[:, None]).argmax(axis=1)]
+        return np.column_stack([rolloff, self._magnitudes @ hz / np.where(totals > 0, totals, 1)])
 
-def _brightness(magnitudes: np.ndarray, rate: int) -> np.ndarray:
-    """Roll-off and centroid of each frame, both 0 for a silent one."""
-    hz, running = _frequencies(rate), magnitudes.cumsum(axis=1)
-    totals = running[:, -1]
-    rolloff = hz[(running >= ROLLOFF_SHARE * totals[:, None]).argmax(axis=1)]
-    return np.column_stack([rolloff, magnitudes @ hz / np.where(totals > 0, totals, 1)])
+    def energy(self) -> np.ndarray:
+        """Return root mean square and crossing rate; the step to the padding is no crossing."""
+        negative = self._stretch[self._inside] < -SILENCE
+        # A change is marked on its second sample, so a frame's first mark is not its own.
+        changes = np.zeros(len(self._stretch), np.float32)
+        changes[self._inside][1:] = negative[1:] != negative[:-1]
+        loudness = np.sqrt(streams.framed(self._stretch**2).mean(axis=1))
+        return np.column_stack([loudness, streams.framed(changes)[:, 1:].sum(axis=1) / FRAME])
 
 
-def _cepstral_summary(level_blocks: list[np.ndarray]) -> list[float]:
-    levels = np.vstack(level_blocks)
-    cepstra = np.maximum(levels, levels.max() - DYNAMIC_RANGE_DB) @ _cosine_basis()
-    return np.column_stack([cepstra.mean(axis=0), cepstra.std(axis=0)]).ravel().tolist()
+def _merged(blocks: Iterable[np.ndarray]) -> Moments:
+    return sum(map(Moments.of, blocks), Moments())
 
 
-def _brightness_summary(blocks: list[np.ndarray]) -> tuple[float, float, float]:
-    rolloff, centroid = np.vstack(blocks).T
-    return rolloff.mean(), rolloff.std(), centroid.mean()
+def _cepstral_summary(level_blocks: Iterable[np.ndarray], peak: float) -> list[float]:
+    floor = peak - DYNAMIC_RANGE_DB
+    cepstra = _merged(np.maximum(levels, floor) @ _cosine_basis() for levels in level_blocks)
+    return np.column_stack([cepstra.mean, cepstra.deviation]).ravel().tolist()
 
 
-def mel_spectrogram(samples: np.ndarray, rate: int, bands: int) -> np.ndarray:
-    """Return the levels (frame, band) in decibels below the loudest one, down to -80."""
-    levels = np.vstack([_levels(block, rate, bands) for block in magnitude_blocks(samples)])
-    return np.maximum(levels - levels.max(), -DYNAMIC_RANGE_DB)
+def mel_spectrogram(signal: Signal, rate: int, bands: int) -> Iterator[np.ndarray]:
+    """Yield blocks of levels (frame, band) in decibels below the loudest one, down to -80."""
+    blocks = Replay(lambda: (it.levels(rate, bands) for it in _Frames.of(signal)), MAX_KEPT_BLOCKS)
+    peak = max(levels.max() for levels in blocks)
+    return (np.maximum(levels - peak, -DYNAMIC_RANGE_DB) for levels in blocks)
 
 
-def mfcc_stats(samples: np.ndarray, rate: int) -> list[float]:
+def mfcc_stats(signal: Signal, rate: int) -> list[float]:
     """Return mean and deviation of each mel cepstral coefficient (Davis and Mermelstein 1980)."""
-    blocks = magnitude_blocks(samples)
-    return _cepstral_summary([_levels(block, rate, CEPSTRAL_BANDS) for block in blocks])
+    blocks = Replay(lambda: (it.levels(rate) for it in _Frames.of(signal)), MAX_KEPT_BLOCKS)
+    return _cepstral_summary(blocks, max(levels.max() for levels in blocks))
 
 
-def spectral_shape(samples: np.ndarray, rate: int) -> tuple[float, float, float]:
+def spectral_shape(signal: Signal, rate: int) -> tuple[float, float, float]:
     """Return mean and deviation of the spectral roll-off, and the mean centroid."""
-    return _brightness_summary([_brightness(block, rate) for block in magnitude_blocks(samples)])
+    moments = _merged(frames.brightness(rate) for frames in _Frames.of(signal))
+    return moments.mean[0], moments.deviation[0], moments.mean[1]
 
 
-def frame_energy(samples: np.ndarray) -> tuple[float, float, float]:
+def frame_energy(signal: Signal) -> tuple[float, float, float]:
     """Return mean and deviation of the frames' root mean squares, and the mean crossing rate."""
-    loudness = np.sqrt(frames(samples * samples).mean(axis=1))
-    negative = samples < -SILENCE
-    # A change is marked on its second sample, so a frame's first mark belongs to the pair before.
-    changes = frames(np.diff(negative, prepend=negative[0]))[:, 1:]
-    return loudness.mean(), loudness.std(), np.count_nonzero(changes) / (FRAME * len(changes))
-
-
-def voice_vector(samples: np.ndarray, rate: int) -> np.ndarray:
-    """Return the 32 voice features from a single transform of each frame."""
-    levels, brightness = [], []
-    for block in magnitude_blocks(samples):
-        levels.append(_levels(block, rate, CEPSTRAL_BANDS))
-        brightness.append(_brightness(block, rate))
-    *rolloff, centroid = _brightness_summary(brightness)
-    return np.array([*_cepstral_summary(levels), *rolloff, *frame_energy(samples), centroid])
+    moments = _merged(frames.energy() for frames in _Frames.of(signal))
+    return moments.mean[0], moments.deviation[0], moments.mean[1]
+
+
+def voice_vector(signal: Signal, rate: int) -> np.ndarray:
+    """Return the 32 voice features, all from the same transform of each frame."""
+
+    def measure() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for frames in _Frames.of(signal):
+            yield frames.levels(rate), np.hstack([frames.brightness(rate), frames.energy()])
+
+    blocks, peak, moments = Replay(measure, MAX_KEPT_BLOCKS), -np.inf, Moments()
+    for levels, others in blocks:
+        peak, moments = max(peak, levels.max()), moments + Moments.of(others)
+    timbre = _cepstral_summary((levels for levels, _ in blocks), peak)
+    (rolloff, centroid, loudness, crossings), spread = moments.mean, moments.deviation
+    return np.array([*timbre, rolloff, spread[0], loudness, spread[2], crossings, centroid])

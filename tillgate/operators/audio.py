@@ -4,6 +4,10 @@ A clip is either decoded, as ``sample_rate`` and ``samples``, or a WAV file in `
 Files are decoded in the same task that works on them, and unreadable ones give no row. None of
 the jobs shuffles, and each carries the table's other columns along. Those that make a new signal
 return it as a decoded clip, with a few measures that show what happened to it.
+
+A new signal of more than ``PIECE_SAMPLES`` comes as several rows, each from its ``first_sample`` on
+and each with the measures of the whole. One that would exceed even the largest possible row, as a
+damaged rate can make it, gives a single row whose ``reason`` is ``too_large``.
 """
 
 from __future__ import annotations
@@ -17,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tillgate import schemas
-from tillgate.functions import signals, spectra
+from tillgate.functions import signals, spectra, streams
 from tillgate.functions.columns import widen
+from tillgate.functions.moments import Moments
 from tillgate.functions.signals import last_loud, rms, strongest_frequency
+from tillgate.functions.streams import Signal
 from tillgate.schemas import BINARY, DOUBLE, INT, LONG, STRING
-from tillgate.sources.recordings import read_wav
+from tillgate.sources.recordings import MAX_ROW_SAMPLES, Recording, read_wav
 from tillgate.tasks import flat_map_rows
 
 VOICE_RATE = 16_000
@@ -29,6 +35,7 @@ SEMITONES = 2
 SPEED = 0.85
 NOISE_DEVIATION = 0.008
 NOISE_SEED = 42
+PIECE_SAMPLES = 2**22
 
 AUGMENTATIONS = ("original", "pitch_shift", "time_stretch", "background_noise")
 
@@ -41,16 +48,23 @@ ROLLOFF = ("spectral_rolloff_mean", "spectral_rolloff_std")
 LOUDNESS = ("rms_energy_mean", "rms_energy_std")
 VOICE_INPUTS = (*MFCC, *ROLLOFF, *LOUDNESS, "zcr_mean", "spectral_centroid_mean")
 
+FILE_DETAILS = {"bits": INT, "sample_rate": INT, "channels": INT, "n_samples": LONG, "peak": DOUBLE}
+
 _NEW_CLIP = {
     "sample_rate": INT,
     "n_samples": LONG,
     "rms": DOUBLE,
     "peak": DOUBLE,
+    "first_sample": LONG,
     "samples": BINARY,
 }
 _PITCHES = {"source_peak_hz": DOUBLE, "peak_hz": DOUBLE}
 
 
+class _TooLarge(Exception):
+    """A signal would have more samples than any row can hold."""
+
+
 def _per_clip(
     clips: DataFrame,
     compute: Callable[..., Iterable[tuple]],
@@ -58,14 +72,14 @@ def _per_clip(
     extra_inputs: Sequence[str] = (),
     outer: bool = False,
 ) -> DataFrame:
-    """Apply ``compute(samples, rate, *extra_inputs)`` to each clip."""
+    """Apply ``compute(recording, *extra_inputs)`` to each clip."""
 
     def on_samples(packed: bytes | None, rate: int, *extras: object) -> Iterable[tuple]:
-        return compute(signals.from_bytes(packed), rate, *extras) if packed else ()
+        return compute(Recording(packed, rate), *extras) if packed else ()
 
     def on_file(content: bytes | None, *extras: object) -> Iterable[tuple]:
         recording = read_wav(content)
-        return compute(recording.samples, recording.rate, *extras) if recording else ()
+        return compute(recording, *extras) if recording else ()
 
     if "samples" in clips.columns:
         payload, run = ["samples", "sample_rate"], on_samples
@@ -75,54 +89,93 @@ def _per_clip(
     return flat_map_rows(clips, [*payload, *extra_inputs], run, schema, drop=payload, outer=outer)
 
 
-def _new_clip(samples: np.ndarray, rate: int) -> tuple:
-    return rate, len(samples), rms(samples), signals.peak(samples), signals.to_bytes(samples)
+def _per_changed_clip(
+    clips: DataFrame,
+    compute: Callable[..., Iterable[tuple]],
+    outputs: dict[str, DataType],
+    extra_inputs: Sequence[str] = (),
+    outer: bool = False,
+) -> DataFrame:
+    """Like ``_per_clip``, with a ``reason`` in place of the results of a clip that is too large."""
+
+    def attempt(*arguments: object) -> Iterator[tuple]:
+        try:
+            yield from ((*row, None) for row in compute(*arguments))
+        except _TooLarge:
+            yield *[None] * len(outputs), "too_large"
+
+    return _per_clip(clips, attempt, {**outputs, "reason": STRING}, extra_inputs, outer)
+
+
+def _admitted(signal: Signal) -> Signal:
+    """Check the length of a signal before any of it is worked out."""
+    if signal.length > MAX_ROW_SAMPLES:
+        raise _TooLarge
+    return signal.settled()
+
+
+def _at_rate(source: Recording, rate: int) -> Signal:
+    return _admitted(streams.resample(source.signal, Fraction(rate, source.rate)))
+
+
+def _pieces(signal: Signal, rate: int, *figures: object) -> Iterator[tuple]:
+    """Yield the rows of a new clip, each with the given figures in front."""
+    whole = *figures, rate, signal.length, *streams.levels(signal)
+    for number, piece in enumerate(signal.cut(PIECE_SAMPLES)):
+        yield *whole, number * PIECE_SAMPLES, signals.to_bytes(piece)
 
 
 def resample(clips: DataFrame, rate: int = VOICE_RATE) -> DataFrame:
-    """Bring every clip to one rate, removing what that rate cannot carry instead of aliasing it."""
+    """Bring every clip to one rate, removing what that rate cannot carry instead of aliasing it.
 
-    def convert(source: np.ndarray, source_rate: int) -> Iterator[tuple]:
-        result = signals.resample(source, Fraction(rate, source_rate))
-        before = strongest_frequency(source, source_rate)
-        after = before if result is source else strongest_frequency(result, rate)
-        yield source_rate, before, after, *_new_clip(result, rate)
+    The two peak frequencies need a transform of the whole signal, and so memory in proportion to
+    the file. A long result of several times the source's rate has the source's spectrum and peak.
+    """
+
+    def convert(source: Recording) -> Iterator[tuple]:
+        result = _at_rate(source, rate)
+        before = after = strongest_frequency(source.samples, source.rate)
+        if rate != source.rate and result.length <= max(PIECE_SAMPLES, 2 * source.length):
+            after = strongest_frequency(result.array(), rate)
+        return _pieces(result, rate, source.rate, before, after)
 
-    return _per_clip(clips, convert, {"source_rate": INT, **_PITCHES, **_NEW_CLIP})
+    return _per_changed_clip(clips, convert, {"source_rate": INT, **_PITCHES, **_NEW_CLIP})
 
 
 def pitch_shift(clips: DataFrame, semitones: float = SEMITONES) -> DataFrame:
     """Raise the pitch of every clip, keeping its length and timing."""
 
-    def shift(source: np.ndarray, rate: int) -> Iterator[tuple]:
+    def shift(recording: Recording) -> Iterator[tuple]:
+        source, rate = recording.samples, recording.rate
         result = signals.pitch_shift(source, semitones)
         pitches = strongest_frequency(source, rate), strongest_frequency(result, rate)
-        yield rms(source), *pitches, *_new_clip(result, rate)
+        return _pieces(Signal.of(result), rate, rms(source), *pitches)
 
-    return _per_clip(clips, shift, {"source_rms": DOUBLE, **_PITCHES, **_NEW_CLIP})
+    return _per_changed_clip(clips, shift, {"source_rms": DOUBLE, **_PITCHES, **_NEW_CLIP})
 
 
 def time_stretch(clips: DataFrame, speed: float = SPEED) -> DataFrame:
     """Change the speed of every clip, keeping its pitch."""
 
-    def stretch(source: np.ndarray, rate: int) -> Iterator[tuple]:
+    def stretch(recording: Recording) -> Iterator[tuple]:
+        source, rate = recording.samples, recording.rate
         result = signals.time_stretch(source, speed)
         pitches = strongest_frequency(source, rate), strongest_frequency(result, rate)
-        yield last_loud(source), last_loud(result), *pitches, *_new_clip(result, rate)
+        return _pieces(Signal.of(result), rate, last_loud(source), last_loud(result), *pitches)
 
     outputs = {"source_last_loud": LONG, "last_loud": LONG, **_PITCHES, **_NEW_CLIP}
-    return _per_clip(clips, stretch, outputs)
+    return _per_changed_clip(clips, stretch, outputs)
 
 
 def fix_length(clips: DataFrame, seconds: float = 2.0) -> DataFrame:
     """Cut every clip to one duration or pad its end with zeros."""
 
-    def fit(source: np.ndarray, rate: int) -> Iterator[tuple]:
-        result = signals.fix_length(source, max(1, round(seconds * rate)))
-        surplus = len(source) - len(result)
-        yield max(surplus, 0), max(-surplus, 0), *_new_clip(result, rate)
+    def fit(source: Recording) -> Iterator[tuple]:
+        result = _admitted(streams.excerpt(source.signal, max(1, round(seconds * source.rate))))
+        surplus = source.length - result.length
+        return _pieces(result, source.rate, max(surplus, 0), max(-surplus, 0))
 
-    return _per_clip(clips, fit, {"dropped": LONG, "padded": LONG, **_NEW_CLIP})
+    return _per_changed_clip(clips, fit, {"dropped": LONG, "padded": LONG, **_NEW_CLIP})
 
 
 def add_noise(
@@ -130,60 +183,59 @@ def add_noise(
 ) -> DataFrame:
     """Add unclipped Gaussian noise that depends only on the seed and ``clip_id``."""
 
-    def disturb(source: np.ndarray, rate: int, clip_id: int) -> Iterator[tuple]:
-        result = signals.add_noise(source, deviation, seed, clip_id)
-        noise = result - source
-        yield noise.mean(), noise.std(), *_new_clip(result, rate)
+    def disturb(source: Recording, clip_id: int) -> Iterator[tuple]:
+        result = streams.add_noise(source.signal, deviation, seed, clip_id).settled()
+        noise = sum(map(Moments.of, streams.difference(result, source.signal).blocks()), Moments())
+        return _pieces(result, source.rate, noise.mean, noise.deviation)
 
     outputs = {"noise_mean": DOUBLE, "noise_std": DOUBLE, **_NEW_CLIP}
-    return _per_clip(clips, disturb, outputs, ["clip_id"])
+    return _per_changed_clip(clips, disturb, outputs, ["clip_id"])
 
 
-def variants(original: np.ndarray, clip_id: int) -> Iterator[tuple[str, np.ndarray]]:
+def variants(original: Signal, clip_id: int) -> Iterator[tuple[str, Signal]]:
     """Yield the four named variants of a signal, all of its length.
 
     A shift or stretch that fails gives an unchanged copy whose name ends in ``_fallback``.
     """
     effects = {
-        "pitch_shift": lambda: signals.pitch_shift(original, SEMITONES),
-        "time_stretch": lambda: signals.time_stretch(original, SPEED),
+        "pitch_shift": lambda: streams.pitch_shift(original, SEMITONES),
+        "time_stretch": lambda: streams.time_stretch(original, SPEED),
     }
     yield "original", original
     for name, effect in effects.items():
         try:
-            yield name, signals.fix_length(np.asarray_chkfinite(effect()), len(original))
+            variant = streams.excerpt(effect(), original.length).settled()
+            works = all(np.isfinite(block).all() for block in variant.blocks())
         except (ArithmeticError, ValueError):
-            yield f"{name}_fallback", original
-    yield "background_noise", signals.add_noise(original, NOISE_DEVIATION, NOISE_SEED, clip_id)
-
-
-def _at_voice_rate(samples: np.ndarray, rate: int) -> np.ndarray:
-    return signals.resample(samples, Fraction(VOICE_RATE, rate))
+            works = False
+        yield (name, variant) if works else (f"{name}_fallback", original)
+    yield "background_noise", streams.add_noise(original, NOISE_DEVIATION, NOISE_SEED, clip_id)
 
 
 def augment(clips: DataFrame) -> DataFrame:
-    """Give each clip one row per ``augmentation`` at 16 kHz, with how far it is from the first."""
+    """Give each clip every ``augmentation`` at 16 kHz, with how far it is from the first."""
 
-    def expand(source: np.ndarray, rate: int, clip_id: int) -> Iterator[tuple]:
-        original = _at_voice_rate(source, rate)
+    def expand(source: Recording, clip_id: int) -> Iterator[tuple]:
+        original = _at_rate(source, VOICE_RATE)
         for name, variant in variants(original, clip_id):
-            yield name, rms(variant - original), *_new_clip(variant, VOICE_RATE)
+            change, _ = streams.levels(streams.difference(variant, original))
+            yield from _pieces(variant, VOICE_RATE, name, change)
 
     outputs = {"augmentation": STRING, "change_rms": DOUBLE, **_NEW_CLIP}
-    return _per_clip(clips, expand, outputs, ["clip_id"])
+    return _per_changed_clip(clips, expand, outputs, ["clip_id"])
 
 
 def mel_spectrogram(clips: DataFrame, bands: int = 64) -> DataFrame:
     """Give each clip one row per ``frame`` and ``band``, with its ``db`` below the clip's peak."""
-    measured = _per_clip(
-        clips,
-        lambda samples, rate: [(spectra.mel_spectrogram(samples, rate, bands).ravel(),)],
-        {"_levels": ArrayType(DOUBLE)},
-    )
-    carried = measured.drop("_levels").columns
-    return measured.select(*carried, F.posexplode("_levels").alias("_cell", "db")).select(
-        *carried,
-        (F.col("_cell") / bands).cast("int").alias("frame"),
+
+    def measure(source: Recording) -> Iterator[tuple]:
+        for number, levels in enumerate(spectra.mel_spectrogram(source.signal, source.rate, bands)):
+            yield number * streams.FRAMES_PER_BLOCK, levels.ravel()
+
+    measured = _per_clip(clips, measure, {"_first": INT, "_levels": ArrayType(DOUBLE)})
+    return measured.select("*", F.posexplode("_levels").alias("_cell", "db")).select(
+        *measured.drop("_first", "_levels").columns,
+        (F.col("_first") + (F.col("_cell") / bands).cast("int")).alias("frame"),
         (F.col("_cell") % bands).alias("band"),
         "db",
     )
@@ -192,8 +244,10 @@ def mel_spectrogram(clips: DataFrame, bands: int = 64) -> DataFrame:
 def waveform_envelope(clips: DataFrame, block_size: int = 512) -> DataFrame:
     """Give each clip one row per ``block`` of samples, with its ``start_seconds`` and ``peak``."""
 
-    def peaks(samples: np.ndarray, rate: int) -> Iterator[tuple]:
-        yield rate, np.maximum.reduceat(np.abs(samples), np.arange(0, len(samples), block_size))
+    def peaks(source: Recording) -> Iterator[tuple]:
+        pieces = map(np.abs, source.signal.cut(block_size * 2**10))
+        parts = [np.maximum.reduceat(it, np.arange(0, len(it), block_size)) for it in pieces]
+        yield source.rate, np.concatenate(parts)
 
     measured = _per_clip(clips.drop("peak"), peaks, {"_rate": INT, "_peaks": ArrayType(DOUBLE)})
     start = F.col("block").cast("long") * block_size / F.col("_rate")
@@ -206,7 +260,7 @@ def mfcc_stats(clips: DataFrame) -> DataFrame:
     """Replace each clip by the mean and deviation of 13 cepstral coefficients: its timbre."""
     return _per_clip(
         clips,
-        lambda samples, rate: [spectra.mfcc_stats(samples, rate)],
+        lambda source: [spectra.mfcc_stats(source.signal, source.rate)],
         dict.fromkeys(MFCC, DOUBLE),
     )
 
@@ -215,7 +269,7 @@ def spectral_shape(clips: DataFrame) -> DataFrame:
     """Replace each clip by its spectral roll-off and centroid: its brightness."""
     return _per_clip(
         clips,
-        lambda samples, rate: [spectra.spectral_shape(samples, rate)],
+        lambda source: [spectra.spectral_shape(source.signal, source.rate)],
         dict.fromkeys((*ROLLOFF, "spectral_centroid_mean"), DOUBLE),
     )
 
@@ -224,32 +278,42 @@ def frame_energy(clips: DataFrame) -> DataFrame:
     """Replace each clip by its number of frames, their loudness and their zero-crossing rate."""
     return _per_clip(
         clips,
-        lambda samples, _: [(1 + len(samples) // signals.HOP, *spectra.frame_energy(samples))],
+        lambda source: [(1 + source.length // streams.HOP, *spectra.frame_energy(source.signal))],
         {"n_frames": INT, **dict.fromkeys((*LOUDNESS, "zcr_mean"), DOUBLE)},
     )
 
 
 def readable_clips(clips: DataFrame) -> DataFrame:
-    """Keep the clips that can be read, with their ``n_samples`` in place of the sound."""
-    return _per_clip(clips, lambda samples, _: [(len(samples),)], {"n_samples": LONG})
+    """Keep the clips that give voice features, with their ``n_samples`` in place of the sound."""
+
+    def count(source: Recording) -> Iterator[tuple]:
+        if source.length * VOICE_RATE <= MAX_ROW_SAMPLES * source.rate:
+            yield (source.length,)
+
+    return _per_clip(clips, count, {"n_samples": LONG})
 
 
-def voice_vectors(clips: DataFrame, augmented: bool = False) -> DataFrame:
+def voice_vectors(clips: DataFrame, augmented: bool = False, described: bool = False) -> DataFrame:
     """Replace each clip by a ``voice_vector`` of 32 features at 16 kHz per ``augmentation``.
 
-    No variant's samples leave the task. An unreadable clip keeps one row with both columns null.
+    Samples stream from the file through the effects into the features, so no signal is ever held
+    whole. ``described`` adds the ``FILE_DETAILS``. A clip that is unreadable or too large keeps one
+    row in which these columns are null.
     """
 
-    def measure(samples: np.ndarray, rate: int, clip_id: int | None = None) -> Iterator[tuple]:
-        original = _at_voice_rate(samples, rate)
-        signals_by_name = variants(original, clip_id) if augmented else [("original", original)]
-        for name, signal in signals_by_name:
-            yield name, spectra.voice_vector(signal, VOICE_RATE)
+    def measure(source: Recording, clip_id: int | None = None) -> Iterator[tuple]:
+        original, details = _at_rate(source, VOICE_RATE), ()
+        if described:
+            _, peak = streams.levels(source.signal)
+            details = source.bits, source.rate, source.channels, source.length, peak
+        for name, signal in variants(original, clip_id) if augmented else [("original", original)]:
+            yield name, spectra.voice_vector(signal, VOICE_RATE), *details
 
     outputs = {"augmentation": STRING, "voice_vector": ArrayType(DOUBLE)}
-    return _per_clip(clips, measure, outputs, ["clip_id"] if augmented else [], outer=True)
+    outputs |= FILE_DETAILS if described else {}
+    return _per_changed_clip(clips, measure, outputs, ["clip_id"] if augmented else [], outer=True)
 
 
-def voice_features(clips: DataFrame, augmented: bool = False) -> DataFrame:
+def voice_features(clips: DataFrame, augmented: bool = False, described: bool = False) -> DataFrame:
     """Return ``voice_vectors`` with one column per feature."""
-    return widen(voice_vectors(clips, augmented), "voice_vector", VOICE_INPUTS)
+    return widen(voice_vectors(clips, augmented, described), "voice_vector", VOICE_INPUTS)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tillgate import schemas, storage
 from tillgate.operators import audio, images
 from tillgate.schemas import DOUBLE, LONG, STRING
 from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, VOICE_CLIPS, MediaLayout
-from tillgate.sources.pictures import decode_pictures, is_too_large
+from tillgate.sources.pictures import scale_pictures
 
 
 def with_member_name(
@@ -52,23 +53,25 @@ def missing_files(
 
 
 def _measure_pictures(files: DataFrame) -> DataFrame:
-    decoded = decode_pictures(files, F.col("file_bytes")).drop("file_bytes")
-    reason = F.when(is_too_large(), "too_large").otherwise(F.col("reason"))
-    return images.face_features(decoded.withColumn("reason", reason), images.AUGMENTATIONS)
+    scaled = scale_pictures(files, F.col("file_bytes")).drop("file_bytes")
+    measured = images.face_features(scaled, images.AUGMENTATIONS)
+    return measured.withColumn("reason", F.lit("unreadable"))
 
 
-def _measure_recordings(files: DataFrame) -> DataFrame:
-    return audio.voice_features(files, augmented=True)
+def _measure_recordings(files: DataFrame, described: bool = False) -> DataFrame:
+    measured = audio.voice_features(files, augmented=True, described=described)
+    return measured.fillna({"reason": "unreadable"})
 
 
 @dataclass(frozen=True)
 class MediaFeatures:
-    """A feature table with one row per usable upload and augmentation."""
+    """A feature table with one row per usable upload and augmentation, and any ``details``."""
 
     name: str
     layout: MediaLayout
     inputs: tuple[str, ...]
     extractor: Callable[[DataFrame], DataFrame]
+    details: dict[str, DataType] = field(default_factory=dict, compare=False)
 
     @property
     def schema(self) -> StructType:
@@ -77,12 +80,13 @@ class MediaFeatures:
         return schemas.table(
             **{self.layout.id_column: LONG},
             **dict.fromkeys(labels, STRING),
+            **self.details,
             **dict.fromkeys(self.inputs, DOUBLE),
         )
 
     def measure(self, files: DataFrame) -> DataFrame:
         """Decode, augment and measure each upload once, for both ``rows`` and ``unreadable``."""
-        return self.extractor(self.layout.expected(files).withColumn("reason", F.lit("unreadable")))
+        return self.extractor(self.layout.expected(files))
 
     def rows(self, measured: DataFrame, members: DataFrame, *extra_columns: str) -> DataFrame:
         """Return the rows of the table, after any further columns of the uploads."""
@@ -90,8 +94,9 @@ class MediaFeatures:
         return with_member_name(usable, members).select(*extra_columns, *self.schema.names)
 
     def unreadable(self, measured: DataFrame) -> DataFrame:
-        """Return the uploads that could not be decoded, with a ``reason``."""
-        return measured.where(F.col("augmentation").isNull()).drop("augmentation", *self.inputs)
+        """Return the uploads that could not be measured, with a ``reason``."""
+        rejected = measured.where(F.col("augmentation").isNull())
+        return rejected.drop("augmentation", *self.details, *self.inputs)
 
 
 IMAGE_FEATURES = MediaFeatures("image_features", FACE_IMAGES, images.FACE_INPUTS, _measure_pictures)
@@ -101,3 +106,10 @@ PHOTO_FEATURES = MediaFeatures(
 AUDIO_FEATURES = MediaFeatures(
     "audio_features", VOICE_CLIPS, audio.VOICE_INPUTS, _measure_recordings
 )
+FLOAT_WAV_FEATURES = MediaFeatures(
+    "float_wav_features",
+    VOICE_CLIPS,
+    audio.VOICE_INPUTS,
+    partial(_measure_recordings, described=True),
+    audio.FILE_DETAILS,
+)

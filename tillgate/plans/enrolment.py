@@ -1,6 +1,6 @@
 """The face and voice feature tables, and reports on what the members have enrolled.
 
-The three feature jobs publish their table as CSV, put unreadable files into quarantine and report
+The four feature jobs publish their table as CSV, put unreadable files into quarantine and report
 the rows per member, kind and augmentation. Given ``tree``, they read that folder of files.
 """
 
@@ -16,22 +16,24 @@ from tillgate.functions.columns import title_case
 from tillgate.operators import audio, enrolment, images, ranking
 from tillgate.operators.enrolment import (
     AUDIO_FEATURES,
+    FLOAT_WAV_FEATURES,
     IMAGE_FEATURES,
     PHOTO_FEATURES,
     MediaFeatures,
     with_member_name,
 )
-from tillgate.plans.pictures import enrolment_pictures
+from tillgate.plans.pictures import counted_pictures
 from tillgate.plans.recordings import enrolment_clips
 from tillgate.session import run_concurrently
 from tillgate.sources.media_files import FACE_IMAGES, VOICE_CLIPS, MediaLayout, read_media
-from tillgate.sources.pictures import decode_pictures
+from tillgate.sources.pictures import scale_pictures
 from tillgate.sources.tables import has_table, literal_table, read_table, spread
 from tillgate.workspace import Workspace
 
 __all__ = [
     "audio_features",
     "first_per_member",
+    "float_wav_features",
     "image_features",
     "jpeg_image_features",
     "missing_media",
@@ -48,13 +50,20 @@ def _missing(spark: SparkSession, data_dir: str, layout: MediaLayout) -> DataFra
 
 def publish(
     workspace: Workspace, data_dir: str, table: MediaFeatures, tree: str | None = None
+) -> DataFrame:
+    """Build and publish a feature table from the input folder's uploads, or from ``tree``."""
+    files = read_media(workspace.spark, data_dir, table.layout, tree)
+    return publish_uploads(workspace, data_dir, table, files)
+
+
+def publish_uploads(
+    workspace: Workspace, data_dir: str, table: MediaFeatures, files: DataFrame
 ) -> DataFrame:
     """Build and publish a feature table with its quarantine and reports, and return it.
 
     Without a table of members the ids serve as names, and without sittings nothing is missing.
     """
     spark, layout = workspace.spark, table.layout
-    files = read_media(spark, data_dir, layout, tree)
     has_members = has_table(spark, data_dir, "members")
     nobody = partial(literal_table, spark, [], schemas.INPUT_TABLES["members"])
     members = read_table(spark, data_dir, "members") if has_members else nobody()
@@ -97,10 +106,21 @@ def audio_features(
     return publish(Workspace.at(spark, output_dir), data_dir, AUDIO_FEATURES, tree)
 
 
+def float_wav_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
+) -> DataFrame:
+    """Turn recordings from audio editors into 32 features per variant, with each file's format.
+
+    Files may have floating-point or integer samples, in any mix. Floats count as stored, neither
+    rescaled nor clipped, so a ``peak`` above 1 shows an export that is too loud.
+    """
+    return publish(Workspace.at(spark, output_dir), data_dir, FLOAT_WAV_FEATURES, tree)
+
+
 def probe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the face and voice features of each login's readable captures, without augmentation."""
     probes = spread(read_table(spark, data_dir, "login_probes"))
-    faces = decode_pictures(probes.select("probe_id", "face_bytes"), F.col("face_bytes"))
+    faces = scale_pictures(probes.select("probe_id", "face_bytes"), F.col("face_bytes"))
     voices = probes.select("probe_id", F.col("voice_bytes").alias("file_bytes"))
 
     def listed(vectors: DataFrame, modality: str, names: tuple[str, ...]) -> DataFrame:
@@ -140,7 +160,7 @@ def variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     clips = audio.readable_clips(enrolment_clips(spark, data_dir, "member", "phrase"))
-    seen = counted(enrolment_pictures(spark, data_dir), FACE_IMAGES, images.AUGMENTATIONS)
+    seen = counted(counted_pictures(spark, data_dir), FACE_IMAGES, images.AUGMENTATIONS)
     counts = seen.unionByName(counted(clips, VOICE_CLIPS, audio.AUGMENTATIONS))
     return with_member_name(counts, read_table(spark, data_dir, "members")).select(
         "modality",

@@ -40,6 +40,13 @@ def _labelled_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrolment_clips(spark, data_dir, "member", "phrase")
 
 
+def _store(workspace: Workspace, name: str, clips: DataFrame) -> DataFrame:
+    """Store new clips, quarantine those that are too large, and return one row per other clip."""
+    stored = workspace.write_table(name, clips)
+    workspace.quarantine(name, stored.select("clip_id", "member", "phrase", "reason").dropna())
+    return stored.where("first_sample = 0")
+
+
 def audio_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tree: str | None = None
 ) -> DataFrame:
@@ -53,7 +60,7 @@ def audio_scan(
 def audio_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring every recording to 16 kHz without aliasing."""
     clips = audio.resample(_labelled_clips(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table("resampled_clips", clips)
+    stored = _store(Workspace.at(spark, output_dir), "resampled_clips", clips)
     return stored.select("clip_id", "source_rate", "n_samples", *_PITCHES, "rms")
 
 
@@ -62,7 +69,7 @@ def audio_pitch_shift(
 ) -> DataFrame:
     """Raise every recording by two semitones without changing its duration."""
     clips = audio.pitch_shift(_labelled_clips(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table("shifted_clips", clips)
+    stored = _store(Workspace.at(spark, output_dir), "shifted_clips", clips)
     return stored.select("clip_id", "n_samples", *_PITCHES, "source_rms", "rms")
 
 
@@ -71,7 +78,7 @@ def audio_time_stretch(
 ) -> DataFrame:
     """Slow every recording to 0.85 times its speed without changing its pitch."""
     clips = audio.time_stretch(_labelled_clips(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table("stretched_clips", clips)
+    stored = _store(Workspace.at(spark, output_dir), "stretched_clips", clips)
     return stored.select("clip_id", "n_samples", *_PITCHES, "source_last_loud", "last_loud")
 
 
@@ -80,21 +87,21 @@ def audio_fix_length(
 ) -> DataFrame:
     """Cut or pad every recording to two seconds."""
     clips = audio.fix_length(_labelled_clips(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table("fixed_length_clips", clips)
+    stored = _store(Workspace.at(spark, output_dir), "fixed_length_clips", clips)
     return stored.select("clip_id", "n_samples", "dropped", "padded", "rms", "peak")
 
 
 def audio_add_noise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add repeatable background noise to every recording."""
     clips = audio.add_noise(_labelled_clips(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table("noisy_clips", clips)
+    stored = _store(Workspace.at(spark, output_dir), "noisy_clips", clips)
     return stored.select("clip_id", "n_samples", "noise_mean", "noise_std", "rms")
 
 
 def audio_augment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add a pitch-shifted, a slowed and a noisy variant to every recording, all at 16 kHz."""
     clips = audio.augment(_labelled_clips(spark, data_dir))
-    stored = Workspace.at(spark, output_dir).write_table("clip_variants", clips)
+    stored = _store(Workspace.at(spark, output_dir), "clip_variants", clips)
     return stored.select(
         "clip_id", "augmentation", "member", "phrase", "n_samples", "rms", "change_rms"
     )

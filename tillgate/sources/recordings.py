@@ -1,4 +1,4 @@
-"""Decoding integer PCM WAV bytes to mono samples in [-1, 1).
+"""Decoding WAV bytes to mono samples: integers scaled to [-1, 1), and floats as they are stored.
 
 A decoded clip is ``sample_rate`` and ``samples``: little-endian 32-bit floats, packed into bytes.
 Parquet would encode an array element by element, which costs more than most of the work on it.
@@ -6,61 +6,127 @@ Parquet would encode an array element by element, which costs more than most of
 
 from __future__ import annotations
 
-import io
-import wave
+import struct
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate import schemas
-from tillgate.functions import signals
+from tillgate.functions import signals, streams
+from tillgate.functions.streams import Signal
 from tillgate.schemas import BINARY, DOUBLE, INT, LONG
 from tillgate.sources.media_files import VOICE_CLIPS, content_if_expected, file_status
 from tillgate.tasks import flat_map_rows
 
+# The samples that a Spark row of 2 GiB holds beside its other columns: 9.3 hours at 16 kHz.
+MAX_ROW_SAMPLES = (2**31 - 2**20) // 4
+
+# The format tags of WAV. An extensible header has the true tag in a GUID that ends like this.
+INTEGER, FLOAT, EXTENSIBLE = 0x0001, 0x0003, 0xFFFE
+GUID_END = bytes.fromhex("0000 0000 1000 8000 00aa 0038 9b71")
+_SAMPLE_BITS = {INTEGER: (8, 16, 24, 32), FLOAT: (32, 64)}
+
 _SCANNED = schemas.table(
-    sample_rate=INT, channels=INT, n_samples=LONG, peak=DOUBLE, rms=DOUBLE, samples=BINARY
+    sample_rate=INT, channels=INT, n_samples=LONG, rms=DOUBLE, peak=DOUBLE, samples=BINARY
 )
 
 
-class Recording(NamedTuple):
-    """The channel average of a file, with the file's own rate and channel count."""
+@dataclass(frozen=True)
+class Recording:
+    """Interleaved samples as a file has them; by default, those of a decoded clip."""
 
-    samples: np.ndarray
+    data: bytes | memoryview
     rate: int
-    channels: int
+    channels: int = 1
+    bits: int = 32
+    encoding: int = FLOAT
+
+    @property
+    def length(self) -> int:
+        """The number of samples per channel."""
+        return len(self.data) // (self.channels * self.bits // 8)
+
+    @property
+    def signal(self) -> Signal:
+        """The average of the channels, decoded a block at a time."""
+        step, ones = max(1, streams.BLOCK_SAMPLES // self.channels), np.ones(self.channels)
+
+        def blocks() -> Iterator[np.ndarray]:
+            for start in range(0, self.length, step):
+                values = self.by_channel(start, start + step)
+                yield values @ ones / self.channels if self.channels > 1 else values[:, 0]
+
+        return Signal(self.length, blocks)
+
+    @property
+    def samples(self) -> np.ndarray:
+        """All of ``signal`` at once."""
+        return self.signal.array()
+
+    def by_channel(self, start: int, stop: int) -> np.ndarray:
+        """Return a range of the scaled samples as (sample, channel)."""
+        width = self.bits // 8
+        data = self.data[start * width * self.channels : stop * width * self.channels]
+        if self.encoding == FLOAT:
+            return np.frombuffer(data, f"<f{width}").astype(np.float64).reshape(-1, self.channels)
+        if width == 1:
+            values = np.frombuffer(data, np.uint8) - 128.0
+        elif width == 3:
+            # Each sample is read with the byte before it as the lowest of four, and shifted back.
+            values = np.ndarray(len(data) // 3, "<i4", b"\0" + data, strides=3) >> 8
+        else:
+            values = np.frombuffer(data, f"<i{width}")
+        return (values / 2.0 ** (self.bits - 1)).reshape(-1, self.channels)
 
 
 def read_wav(content: bytes | None) -> Recording | None:
-    """Decode one file; None unless it is integer PCM with as many samples as it declares."""
-    try:
-        with wave.open(io.BytesIO(content or b"")) as file:
-            channels, width, rate, frames = file.getparams()[:4]
-            data = file.readframes(frames)
-    except (wave.Error, EOFError, RuntimeError):
+    """Open an integer or floating-point file, with a plain or an extensible header.
+
+    Returns None for anything else, for no samples, for less data than is declared, and for NaN or
+    infinite samples. What lies beyond the range of 32-bit floats counts as infinite.
+    """
+    chunks = dict(_chunks(memoryview(content or b"")))
+    header, data = chunks.get(b"fmt ", b""), chunks.get(b"data", b"")
+    if len(header) < 16:
         return None
-    complete = 0 < len(data) == frames * channels * width
-    if not complete or width > 4 or not 0 < rate < 2**31:
+    encoding, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", header)
+    if encoding == EXTENSIBLE and header[26:40] == GUID_END:
+        [encoding] = struct.unpack_from("<H", header, 24)
+    width = -(-bits // 8)
+    if 8 * width not in _SAMPLE_BITS.get(encoding, ()) or not channels or not 0 < rate < 2**31:
         return None
-    if width == 1:
-        values = np.frombuffer(data, np.uint8) - 128.0
-    elif width == 3:
-        # Each sample is read with the byte before it as the lowest of four, which is shifted out.
-        values = np.ndarray(frames * channels, "<i4", b"\0" + data, strides=3) >> 8
-    else:
-        values = np.frombuffer(data, f"<i{width}")
-    mono = sum(values[channel::channels].astype(np.float64) for channel in range(channels))
-    return Recording(mono / (channels * 2.0 ** (8 * width - 1)), rate, channels)
+    whole = data[: len(data) - len(data) % (channels * width)]
+    if not whole or encoding == FLOAT and not _are_finite(np.frombuffer(whole, f"<f{width}")):
+        return None
+    return Recording(whole, rate, channels, 8 * width, encoding)
+
+
+def _chunks(file: memoryview) -> Iterator[tuple[bytes, memoryview]]:
+    """Yield the name and content of each complete chunk, up to that of the samples."""
+    if file[:4] != b"RIFF" or file[8:12] != b"WAVE":
+        return
+    rest, name = file[12 : 8 + int.from_bytes(file[4:8], "little")], None
+    while len(rest) >= 8 and name != b"data":
+        name, size = struct.unpack_from("<4sI", rest)
+        if 8 + size <= len(rest):
+            yield name, rest[8 : 8 + size]
+        rest = rest[8 + size + size % 2 :]
+
+
+def _are_finite(values: np.ndarray) -> bool:
+    limit = np.finfo(np.float32).max
+    return bool(-limit <= values.min() and values.max() <= limit)
 
 
 def _scanned(content: bytes | None) -> Iterator[tuple]:
     if recording := read_wav(content):
-        samples, rate, channels = recording
-        levels = signals.peak(samples), signals.rms(samples)
-        yield rate, channels, len(samples), *levels, signals.to_bytes(samples)
+        signal = recording.signal.settled()
+        blocks = signal.blocks() if signal.length <= MAX_ROW_SAMPLES else ()
+        packed = b"".join(map(signals.to_bytes, blocks)) or None
+        yield recording.rate, recording.channels, signal.length, *streams.levels(signal), packed
 
 
 def scan_recordings(files: DataFrame) -> DataFrame:

@@ -29,13 +29,20 @@ def flat_map_rows(
 
     Columns in ``drop`` and those named like an output are left behind, so that a large payload
     crosses into Python once and never back. With ``outer``, a row without results is kept with
-    null outputs. An array output may be a NumPy array. Nothing is shuffled.
+    null outputs. An array output may be a NumPy array. Results are handed on as they come, so one
+    row may have any number. Nothing is shuffled.
     """
     ship_package(df.sparkSession)
     kept = [field for field in df.schema if field.name not in (*drop, *outputs.names)]
     kept_names = [field.name for field in kept]
     output_fields = list(to_arrow_schema(outputs))
-    no_result = [(None,) * len(outputs)] if outer else []
+
+    def results_of(cells: Iterable[pa.Scalar]) -> Iterator[tuple]:
+        result = None
+        for result in compute(*(cell.as_py() for cell in cells)):
+            yield result
+        if outer and result is None:
+            yield (None,) * len(outputs)
 
     def assemble(batch: pa.RecordBatch, origins: list[int], results: list[tuple]) -> pa.RecordBatch:
         columns = {name: batch[name].take(origins) for name in kept_names}
@@ -47,7 +54,7 @@ def flat_map_rows(
         for batch in batches:
             origins, results, pending = [], [], 0
             for origin, cells in enumerate(zip(*(batch[name] for name in inputs))):
-                for result in list(compute(*(cell.as_py() for cell in cells))) or no_result:
+                for result in results_of(cells):
                     origins.append(origin)
                     results.append(result)
                     pending += sum(map(_size, result))
