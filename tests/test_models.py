@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.tables import assert_same_rows, by_key, run_sql
@@ -12,7 +13,7 @@ from tillgate import storage
 from tillgate.errors import DamagedBundleError, MissingBundleError, TrainingError
 from tillgate.models import boosting, training
 from tillgate.models.boosting import GradientBoosting
-from tillgate.models.bundle import ModelBundle, retire
+from tillgate.models.bundle import ModelBundle, pipeline_location, retire
 from tillgate.models.examples import NO_FOLD, Examples
 from tillgate.models.forest import RandomForest
 from tillgate.models.logistic import LogisticModel, LogisticRegression
@@ -78,6 +79,14 @@ def test_a_reloaded_bundle_finds_its_inputs_by_name(spark, bundle, rows, tmp_pat
     assert_same_rows(actual.select(*expected.columns), expected, 0)
 
 
+def test_a_saved_bundle_is_a_pipeline_that_mllib_loads(spark, bundle, rows, tmp_path):
+    bundle.save(spark, str(tmp_path))
+
+    pipeline = PipelineModel.load(pipeline_location(spark, str(tmp_path)))
+
+    assert_same_rows(pipeline.transform(rows), bundle.predict(rows, "prediction", "confidence"), 0)
+
+
 def test_absent_inputs_count_as_zero_but_null_ones_give_no_prediction(spark, bundle):
     table = spark.sql("SELECT explode(array(0.9D, NULL, double('NaN'))) AS x")
 
@@ -141,7 +150,6 @@ def test_boosting_a_fold_alone_or_with_others_in_any_layout_is_the_same(rows, mo
     examples = Examples.prepare(rows.selectExpr("*", "int(id % 2) AS fold"), "kind", INPUTS)
     learner = GradientBoosting(stages=4, depth=2)
     [alone] = learner.fit(examples, [1])
-    monkeypatch.setattr(boosting, "MAX_ROWS_GROWN_IN_PLACE", 0)
     monkeypatch.setattr(boosting, "_STAGES_PER_REWRITE", 3)
     monkeypatch.setattr(boosting, "MAX_FAN_IN", 2)
     monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 250)
@@ -160,10 +168,11 @@ def gains(goes_left, slope, curvature):
 def test_every_boosted_split_is_the_best_and_every_leaf_the_newton_step(rows):
     examples = Examples.prepare(rows, "kind", INPUTS)
     [model] = LEARNERS[1].fit(examples, [NO_FOLD])
-    data = examples.rows.collect()
-    values = np.array([row.features for row in data], np.float32)
+    data = examples.standardised().collect()
+    values = np.array([row.features for row in data])
     truth, scores = np.eye(3)[[row.label for row in data]], np.zeros((len(data), 3))
-    inputs, thresholds = boosting.bin_edges(examples, LEARNERS[1].bins)
+    edges = [own[:-1] for own in boosting.bin_edges(examples.standardised(), LEARNERS[1].bins)]
+    inputs, thresholds = np.repeat(range(4), [*map(len, edges)]), np.concatenate(edges)
     all_splits = values.T[inputs] <= thresholds[:, None]
     assert np.diff(all_splits[inputs == 1].sum(axis=1)) == pytest.approx([1200 / 32] * 31, abs=1)
 
@@ -202,6 +211,31 @@ def test_the_best_candidate_is_chosen_and_refitted_on_training_rows_only(rows):
     assert np.mean([row.predicted == row.kind for row in held_out]) > 0.93
 
 
+def test_a_fold_has_no_bearing_on_the_scaler_that_predicts_it(rows, monkeypatch):
+    ticketed = storage.materialize(sampling.with_tickets(rows))
+    folds = sampling.folds_by_ticket(ticketed, "kind", 3).select("id", "fold")
+    moved = ticketed.join(folds, "id").withColumn("x", F.expr("if(fold = 1, 50 * x + 7, x)"))
+    spec, assess = replace(SPEC, candidates=(RandomForest(trees=1, depth=1),)), training._accuracy
+
+    def scalers_used(table):
+        used = {}
+
+        def note(bundle, unseen, spec):
+            used[unseen.first().fold] = bundle.scaler
+            return assess(bundle, unseen, spec)
+
+        monkeypatch.setattr(training, "_accuracy", note)
+        training.cross_validate(table, spec, folds=3)
+        return used
+
+    before, after = scalers_used(ticketed), scalers_used(moved.drop("fold"))
+
+    assert [before[fold] == after[fold] for fold in range(3)] == [False, True, False]
+    others = np.array(moved.where("fold != 0").select(*INPUTS).collect())
+    assert after[0].means == pytest.approx(others.mean(axis=0))
+    assert after[0].deviations == [*map(pytest.approx, others.std(axis=0)[:3]), 0]
+
+
 def test_near_copies_can_be_kept_in_one_split_and_fold(rows):
     variants = rows.withColumn("noise", F.explode(F.lit([0.1, 0.2, 0.3])))
 

@@ -2,8 +2,8 @@
 
 MLlib boosts only two classes, and one of its models per class and fold would scan the data
 stages x depth x classes x folds times. Here one scan grows one level of a stage's trees for every
-class and fold. Each task sums its rows' current gradients per open node and bin, and only those
-sums, whose size does not depend on the number of rows, leave the task.
+class and fold. Inputs are stored once as bin numbers. Each task sums its rows' current gradients
+per open node and bin, and only those sums, whose size does not depend on the rows, leave the task.
 
 Every row takes part in every scan, and every node tries every bin of every input.
 """
@@ -11,49 +11,39 @@ Every row takes part in every scan, and every node tries every bin of every inpu
 from __future__ import annotations
 
 import math
-from collections.abc import Generator, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillgate import schemas
-from tillgate.models.examples import Examples, as_matrix, map_features
-from tillgate.schemas import BINARY, DOUBLE, INT
+from tillgate.models.examples import Examples, as_matrix, deal, map_features
+from tillgate.models.stages import PROBABILITIES, Stage, setting
+from tillgate.operators.scaling import Scaler
 from tillgate.session import ship_package
-from tillgate.sources.tables import literal_table, write_table
 from tillgate.storage import ScratchTable
 
-# Gradients are rounded to whole multiples of 1 / _GRADIENT_UNITS. Their float32 sum over a block
-# is then exact, so the model does not depend on the order or partitioning of the rows.
+# Gradients are rounded to whole multiples of 1 / _GRADIENT_UNITS. Their sums are then exact, so the
+# model does not depend on the order or partitioning of the rows.
 _GRADIENT_UNITS = 2**14
-_BLOCK_ROWS = 2**10
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 500_000
-# For so few rows a scan costs far more to start than to run. One task per fold then does all its
-# scans in place, which gives the very same trees.
-MAX_ROWS_GROWN_IN_PLACE = 2**15
+_BLOCK_ROWS = 2**12
+# A block's curvatures sum to less than this, so one double can hold them below the slopes.
+_SLOPE_PLACE = _GRADIENT_UNITS * _BLOCK_ROWS // 2
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 6_000, 500_000
 # The most partial sums that one place adds up.
 MAX_FAN_IN = 64
-# The rows' scores are brought up to date, and their lineage cut, after this many stages.
-_STAGES_PER_REWRITE = 10
+# The rows' scores are stored, and their lineage cut, after this many stages.
+_STAGES_PER_REWRITE = 20
 # Shrinks the leaves that rest on few rows.
 _LEAF_PENALTY = 1.0
 
-_TREE_TABLE = schemas.table(
-    stage=INT,
-    label=INT,
-    inputs=ArrayType(INT),
-    thresholds=ArrayType(DOUBLE),
-    leaves=ArrayType(DOUBLE),
-)
-
 
 class Trees(NamedTuple):
     """Complete trees, nodes level by level on the last axis and the stage on the first.
@@ -70,199 +60,201 @@ class Trees(NamedTuple):
         """Index the leading axes."""
         return Trees(*(array[index] for array in self))
 
-    def membership(self, values: np.ndarray, level: int) -> np.ndarray:
-        """Tell which rows of ``values`` (input, row) reach each node of a level."""
-        reached = np.ones((*self.inputs.shape[:-1], 1, values.shape[1]), bool)
-        for nodes in map(_nodes_of, range(level)):
-            left = reached & (values[self.inputs[..., nodes]] <= self.thresholds[..., nodes, None])
-            reached = np.concatenate([left, reached ^ left], axis=-2)
-        return reached
+    def reached(self, values: np.ndarray, level: int) -> np.ndarray:
+        """Number the nodes of a level through all trees, and tell which one each row reaches.
+
+        ``values`` is (input, row), and the result (tree, row).
+        """
+        trees, rows = np.arange(self.inputs[..., 0].size)[:, None], np.arange(values.shape[1])
+        places, starts = np.zeros((len(trees), len(rows)), np.intp), self.inputs * len(rows)
+        for above in range(level):
+            nodes = places + (trees * self.inputs.shape[-1] + 2**above - 1)
+            goes_right = values.take(starts.take(nodes) + rows) > self.thresholds.take(nodes)
+            places += goes_right << above
+        return places + (trees << level)
 
     def add_to(self, scores: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Return the class scores of rows after all stages."""
         depth = self.inputs.shape[-1].bit_length()
         for stage in map(self.part, range(len(self.leaves))):
-            reached = stage.membership(values, depth).astype(np.float32)
-            scores = scores + (stage.leaves[..., None, :] @ reached)[..., 0, :]
+            scores = scores + stage.leaves.take(stage.reached(values, depth)).reshape(scores.shape)
         return scores
 
 
-def _nodes_of(level: int) -> slice:
-    return slice(2**level - 1, 2 ** (level + 1) - 1)
-
-
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=-2, keepdims=True))
     return odds / odds.sum(axis=-2, keepdims=True)
 
 
-def _by_input(rows: np.ndarray) -> np.ndarray:
-    return rows.T.astype(np.float32, order="C")
-
-
 class _Block(NamedTuple):
-    """Training rows packed into one table row; ``scores`` is (held-out fold, class, row)."""
+    """Training rows side by side; ``bins`` is (input, row) and ``scores`` (model, class, row)."""
 
     labels: np.ndarray
     folds: np.ndarray
-    values: np.ndarray
+    bins: np.ndarray
     scores: np.ndarray
 
     def after(self, finished: Trees) -> _Block:
-        return self._replace(scores=finished.add_to(self.scores, self.values))
+        return self._replace(scores=finished.add_to(self.scores, self.bins))
+
+    def sums(self, held_out: np.ndarray, growing: Trees, level: int, widths: list) -> np.ndarray:
+        """Sum slope and curvature in whole units: (2, open node of any tree, bin of any input)."""
+        chance = _softmax(self.scores)
+        truth = self.labels == np.arange(chance.shape[1])[:, None]
+        units = (self.folds != held_out[:, None, None]) * np.float32(_GRADIENT_UNITS)
+        slope, curvature = np.rint((truth - chance) * units), np.rint(chance * (1 - chance) * units)
+        both = (slope * np.float64(_SLOPE_PLACE) + curvature).ravel()
+        nodes = growing.reached(self.bins, level)
+        count = np.intp(len(nodes) << level)
+        by_input = [
+            np.bincount((nodes + bins * count).ravel(), both, width * count)
+            for bins, width in zip(self.bins, widths, strict=True)
+        ]
+        totals = np.concatenate(by_input).astype(np.int64).reshape(-1, count).T
+        return np.stack([totals // _SLOPE_PLACE, totals & _SLOPE_PLACE - 1])
 
-    def packed(self) -> pa.RecordBatch:
-        cells = [[array.astype(np.float32).tobytes()] for array in self]
-        return pa.record_batch(cells, names=self._fields)
+    def packed(self) -> list[bytes]:
+        return [array.astype(kind).tobytes() for array, kind in zip(self, _KINDS, strict=True)]
 
     @classmethod
-    def unpack(cls, cells: Iterable[bytes], classes: int) -> _Block:
-        flat = cls(*(np.frombuffer(cell, np.float32) for cell in cells))
-        return flat._replace(
-            values=flat.values.reshape(-1, len(flat.labels)),
-            scores=flat.scores.reshape(-1, classes, len(flat.labels)),
-        )
-
-
-_BLOCK_TABLE = schemas.table(**dict.fromkeys(_Block._fields, BINARY))
-
-
-def _pack(examples: Examples, models: int) -> DataFrame:
-    classes = len(examples.labels)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_ROWS):
-                rows = batch.slice(start, _BLOCK_ROWS)
-                labels, folds = rows["label"].to_numpy(), rows["fold"].to_numpy()
-                scores = np.zeros((models, classes, rows.num_rows))
-                yield _Block(labels, folds, as_matrix(rows["features"]).T, scores).packed()
-
-    return examples.dealt(MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK).mapInArrow(pack, _BLOCK_TABLE)
+    def unpack(cls, cells: Sequence[bytes], classes: int) -> _Block:
+        labels, folds, bins, scores = map(np.frombuffer, cells, _KINDS)
+        rows = len(labels)
+        return cls(labels, folds, bins.reshape(-1, rows), scores.reshape(-1, classes, rows))
 
 
-def _advance(blocks: DataFrame, finished: Trees, classes: int) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            block = _Block.unpack(row.values(), classes)
-            yield block.after(finished).packed()
+_KINDS = (np.int32, np.int32, np.uint8, np.float32)
+_BLOCK_TABLE = schemas.table(**dict.fromkeys(_Block._fields, schemas.BINARY))
 
-    return blocks.mapInArrow(advance, _BLOCK_TABLE)
 
-
-@dataclass(frozen=True)
-class _Scan:
-    """One pass over the rows for one ``level`` of the ``growing`` stage.
-
-    ``pending`` are the finished stages that the rows' stored scores still lack.
-    """
-
-    held_out: np.ndarray
-    pending: Trees
-    growing: Trees
-    level: int
-    inputs: np.ndarray
-    thresholds: np.ndarray
-
-    def block_sums(self, block: _Block) -> np.ndarray:
-        """Return one block's part of ``left_sums``, in whole gradient units."""
-        chance = _softmax(self.pending.add_to(block.scores, block.values))
-        truth = block.labels == np.arange(chance.shape[1])[:, None]
-        units = (block.folds != self.held_out[:, None, None]) * np.float32(_GRADIENT_UNITS)
-        derivatives = np.rint(np.stack([truth - chance, chance * (1 - chance)]) * units)
-        per_node = derivatives[..., None, :] * self.growing.membership(block.values, self.level)
-        goes_left = (block.values[self.inputs] <= self.thresholds[:, None]).astype(np.float32)
-        sums = per_node.reshape(-1, len(block.labels)) @ goes_left.T
-        return sums.astype(np.int64).reshape(*per_node.shape[:-1], -1)
-
-    def left_sums(self, blocks: RDD) -> np.ndarray:
-        """Sum slope and curvature left of each split: (2, fold, class, open node, split)."""
-        height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
-        return blocks.map(self.block_sums).treeReduce(np.add, max(height, 1)) / _GRADIENT_UNITS
-
-    def grow(self, left: np.ndarray, step: float) -> None:
-        """Give each open node its best split, and a last level its Newton steps as leaves."""
-        slope, curvature = np.stack([left, left[..., :1] - left], axis=1)
-        newton = slope / (curvature + _LEAF_PENALTY)
-        best = (slope * newton).sum(axis=0).argmax(axis=-1)
-        self.growing.inputs[..., _nodes_of(self.level)] = self.inputs[best]
-        self.growing.thresholds[..., _nodes_of(self.level)] = self.thresholds[best]
-        if 2 ** (self.level + 1) == self.growing.leaves.shape[-1]:
-            children = np.take_along_axis(newton, best[None, ..., None], axis=-1)[..., 0]
-            self.growing.leaves[...] = step * np.concatenate(children, axis=-1)
-
-
-class _StoredBlocks:
-    """Packed rows in the shared folder, and cached for scanning.
+class _TrainingRows:
+    """The blocks with their current scores: cached, and at most a few stages from a stored copy.
 
     The scans run on an RDD, as MLlib's do: planning hundreds of them as queries would take longer
     than running them.
     """
 
     def __init__(self, packed: DataFrame, classes: int) -> None:
-        self.table = ScratchTable(packed)
-        self.cached = self.table.rows.rdd.map(partial(_Block.unpack, classes=classes))
-        self.cached.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def discard(self) -> None:
-        self.cached.unpersist()
-        self.table.discard()
+        self._classes = classes
+        self._restart(packed)
 
-
-def bin_edges(examples: Examples, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the input and threshold of every split, from quantiles of all rows.
-
-    The first is no split at all and yields the nodes' totals.
-    """
+    def total(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
+        """Add up a measure of every block."""
+        blocks = self._cached[-1]
+        height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
+        total = blocks.map(measure).treeReduce(np.add, max(height, 1))
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        return total
+
+    def advance(self, finished: Trees) -> None:
+        """Add a stage to the scores, which the next scan does on its way."""
+        blocks = self._cached[-1].map(partial(_Block.after, finished=finished))
+        self._unstored_stages += 1
+        if self._unstored_stages < _STAGES_PER_REWRITE:
+            self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            return
+        table, cached, spark = self._table, self._cached, self._table.rows.sparkSession
+        self._restart(spark.createDataFrame(blocks.map(_Block.packed), _BLOCK_TABLE))
+        self._free(table, cached)
+
+    def close(self) -> None:
+        self._free(self._table, self._cached)
+
+    def _restart(self, packed: DataFrame) -> None:
+        self._table, self._unstored_stages = ScratchTable(packed), 0
+        blocks = self._table.rows.rdd.map(partial(_Block.unpack, classes=self._classes))
+        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+
+    @staticmethod
+    def _free(table: ScratchTable, cached: list[RDD]) -> None:
+        for blocks in cached:
+            blocks.unpersist()
+        table.discard()
+
+
+def bin_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
+    """Return the upper edges of each input's bins, from quantiles; the last is infinite."""
     shares = [edge / bins for edge in range(bins)]
     quantiles = (
-        examples.rows.select(F.posexplode("features").alias("input", "value"))
+        rows.select(F.posexplode("features").alias("input", "value"))
         .groupBy("input")
-        .agg(F.array_distinct(F.percentile_approx("value", shares)).alias("edges"))
-        .select("input", F.explode("edges"))
+        .agg(F.percentile_approx("value", shares))
     )
-    inputs, thresholds = zip((0, np.inf), *sorted(quantiles.collect()), strict=True)
-    return np.array(inputs), np.array(thresholds, np.float32)
+    return [np.unique([*edges, np.inf]) for _, edges in sorted(quantiles.collect())]
 
 
-@dataclass(frozen=True)
-class BoostedModel:
+def _pack(examples: Examples, edges: list[np.ndarray], models: int) -> DataFrame:
+    classes = len(examples.labels)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BLOCK_ROWS):
+                rows = batch.slice(start, _BLOCK_ROWS)
+                bins = np.stack([*map(np.searchsorted, edges, as_matrix(rows["features"]).T)])
+                scores = np.zeros((models, classes, rows.num_rows))
+                block = _Block(rows["label"].to_numpy(), rows["fold"].to_numpy(), bins, scores)
+                yield pa.record_batch([[cell] for cell in block.packed()], names=_Block._fields)
+
+    dealt = deal(examples.rows, examples.count(), MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    return dealt.mapInArrow(pack, _BLOCK_TABLE)
+
+
+def _grow(growing: Trees, level: int, sums: np.ndarray, widths: list[int], step: float) -> None:
+    """Give each open node its best split, and a last level its Newton steps as leaves."""
+    inputs = np.repeat(np.arange(len(widths)), widths)
+    bins = np.concatenate([np.arange(width) for width in widths])
+    by_input = np.split(sums, np.cumsum(widths)[:-1], axis=-1)
+    left = np.concatenate([own.cumsum(axis=-1) for own in by_input], axis=-1)
+    slope, curvature = np.stack([left, left[..., -1:] - left], axis=1) / _GRADIENT_UNITS
+    newton = slope / (curvature + _LEAF_PENALTY)
+    gains = (slope * newton).sum(axis=0)
+    # The last bin of all sends every row left, and so stands for no split.
+    best = np.where(gains.max(axis=-1) > gains[:, -1], gains.argmax(axis=-1), -1)
+    nodes, shape = slice(2**level - 1, 2 ** (level + 1) - 1), (*growing.inputs.shape[:-1], -1)
+    growing.inputs[..., nodes] = inputs[best].reshape(shape)
+    growing.thresholds[..., nodes] = bins[best].reshape(shape)
+    if 2 ** (level + 1) == growing.leaves.shape[-1]:
+        children = newton[:, np.arange(len(best)), best].reshape(2, *shape)
+        growing.leaves[...] = step * np.concatenate(children, axis=-1)
+
+
+class BoostedModel(Stage):
     """One tree per stage and class; probabilities are the softmax of the summed leaves."""
 
-    kind: ClassVar[str] = "boosted"
-    trees: Trees
+    nodes = setting("nodes", "the inputs, thresholds and leaves of all trees")
 
-    def with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per class code, for the array in ``features``."""
-        return map_features(df, self._predict, "probabilities")
+    @classmethod
+    def of(cls, on_bins: Trees, edges: list[np.ndarray], scaler: Scaler) -> BoostedModel:
+        """Turn trees that split on bin numbers into trees on the inputs as ``scaler`` has them."""
+        scaled = [
+            (own - mean) / (deviation or 1.0)
+            for own, mean, deviation in zip(edges, scaler.means, scaler.deviations, strict=True)
+        ]
+        firsts = np.cumsum([0, *map(len, edges)])
+        thresholds = np.concatenate(scaled)[firsts[on_bins.inputs] + on_bins.thresholds]
+        return cls(nodes=[array.tolist() for array in on_bins._replace(thresholds=thresholds)])
 
-    def _predict(self, rows: np.ndarray) -> np.ndarray:
-        scores = np.zeros((self.trees.leaves.shape[1], len(rows)))
-        return _softmax(self.trees.add_to(scores, _by_input(rows))).T
+    @property
+    def trees(self) -> Trees:
+        """The trees, by stage and class."""
+        return Trees(*map(np.array, self.getOrDefault("nodes")))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store one row per tree in place of whatever was saved at ``path``."""
-        rows = [
-            (*index, *(array.tolist() for array in self.trees.part(index)))
-            for index in np.ndindex(self.trees.leaves.shape[:2])
-        ]
-        write_table(literal_table(spark, rows, _TREE_TABLE), path)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return map_features(dataset, partial(_probabilities, self.trees), PROBABILITIES)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BoostedModel:
-        """Read what ``save`` wrote."""
-        rows = sorted(spark.read.schema(_TREE_TABLE).parquet(path).collect())
-        shape = (rows[-1].stage + 1, rows[-1].label + 1, -1)
-        kinds = zip(Trees._fields, (np.int32, np.float32, np.float32), strict=True)
-        arrays = (np.array([row[name] for row in rows], kind) for name, kind in kinds)
-        return cls(Trees(*(array.reshape(shape) for array in arrays)))
+
+def _probabilities(trees: Trees, rows: np.ndarray) -> np.ndarray:
+    scores = np.zeros((trees.leaves.shape[1], len(rows)))
+    return _softmax(trees.add_to(scores, np.ascontiguousarray(rows.T))).T
 
 
 @dataclass(frozen=True)
 class GradientBoosting:
     """Each stage adds one regression tree per class, fitted to the gradient of the log loss.
 
-    Each input is cut once into ``bins`` ranges of about equally many rows. Nothing is random.
+    Each input is cut once into ``bins`` ranges of about equally many rows, 255 at most. The folds
+    share these bins, which no label bears on. Nothing is random.
     """
 
     name: ClassVar[str] = "Gradient Boosting"
@@ -271,56 +263,32 @@ class GradientBoosting:
     learning_rate: float = 0.1
     bins: int = 32
 
+    def __post_init__(self) -> None:
+        if not 0 < self.bins <= 255:
+            raise ValueError("bins must lie between 1 and 255")
+
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[BoostedModel]:
         """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
         ship_package(examples.rows.sparkSession)
-        splits, classes = bin_edges(examples, self.bins), len(examples.labels)
-        if examples.count() <= MAX_ROWS_GROWN_IN_PLACE:
-            numbers = F.explode(F.sequence(F.lit(0), F.lit(len(held_out) - 1)))
-            copies = _pack(examples, 1).withColumn("model", numbers)
-            by_model = copies.repartitionById(len(held_out), "model").drop("model").rdd
-            grow = partial(self._grow_in_place, classes, splits, held_out)
-            yield from map(BoostedModel, by_model.mapPartitionsWithIndex(grow).collect())
-        else:
-            trees = self._grow_by_scans(examples, splits, np.array(held_out))
-            yield from (BoostedModel(trees.part(np.s_[:, n])) for n in range(len(held_out)))
-
-    def _seedlings(self, models: int, classes: int) -> tuple[Trees, float]:
-        """Return trees without any split yet, and the factor of their Newton steps."""
-        shape = (self.stages, models, classes)
+        edges = bin_edges(examples.rows, self.bins)
+        trees = self._grow_all(examples, edges, np.array(held_out))
+        for number, fold in enumerate(held_out):
+            yield BoostedModel.of(trees.part(np.s_[:, number]), edges, examples.scaler(fold))
+
+    def _grow_all(self, examples: Examples, edges: list[np.ndarray], held_out: np.ndarray) -> Trees:
+        classes, widths = len(examples.labels), [len(own) for own in edges]
+        shape = (self.stages, len(held_out), classes)
         trees = Trees(
-            np.zeros((*shape, 2**self.depth - 1), np.int32),
-            np.zeros((*shape, 2**self.depth - 1), np.float32),
+            np.zeros((*shape, 2**self.depth - 1), np.intp),
+            np.zeros((*shape, 2**self.depth - 1), np.uint8),
             np.zeros((*shape, 2**self.depth), np.float32),
         )
-        return trees, self.learning_rate * (classes - 1) / classes
-
-    def _grow_in_place(
-        self, classes: int, splits: tuple, held_out: Sequence[int], model: int, rows: Iterable
-    ) -> list[Trees]:
-        blocks, fold = [_Block.unpack(row, classes) for row in rows], np.array([held_out[model]])
-        trees, step = self._seedlings(1, classes)
-        for stage in range(self.stages):
-            for level in range(self.depth):
-                scan = _Scan(fold, trees.part(np.s_[:0]), trees.part(stage), level, *splits)
-                scan.grow(sum(map(scan.block_sums, blocks)) / _GRADIENT_UNITS, step)
-            blocks = [block.after(trees.part(np.s_[stage : stage + 1])) for block in blocks]
-        return [trees.part(np.s_[:, 0])]
-
-    def _grow_by_scans(self, examples: Examples, splits: tuple, held_out: np.ndarray) -> Trees:
-        classes = len(examples.labels)
-        trees, step = self._seedlings(len(held_out), classes)
-        blocks, applied = _StoredBlocks(_pack(examples, len(held_out)), classes), 0
-        try:
-            for stage in range(self.stages):
-                if stage - applied == _STAGES_PER_REWRITE:
-                    rows = _advance(blocks.table.rows, trees.part(np.s_[applied:stage]), classes)
-                    outdated, blocks, applied = blocks, _StoredBlocks(rows, classes), stage
-                    outdated.discard()
-                pending, growing = trees.part(np.s_[applied:stage]), trees.part(stage)
+        step = self.learning_rate * (classes - 1) / classes
+        with closing(_TrainingRows(_pack(examples, edges, len(held_out)), classes)) as rows:
+            for stage, growing in enumerate(map(trees.part, range(self.stages))):
+                if stage:
+                    rows.advance(trees.part(np.s_[stage - 1 : stage]))
+                measure = partial(_Block.sums, held_out=held_out, growing=growing, widths=widths)
                 for level in range(self.depth):
-                    scan = _Scan(held_out, pending, growing, level, *splits)
-                    scan.grow(scan.left_sums(blocks.cached), step)
-        finally:
-            blocks.discard()
+                    _grow(growing, level, rows.total(partial(measure, level=level)), widths, step)
         return trees

@@ -3,33 +3,53 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillgate import storage
 from tillgate.errors import DamagedBundleError, MissingBundleError
-from tillgate.models.boosting import BoostedModel
-from tillgate.models.examples import Classifier
-from tillgate.models.forest import ForestModel
-from tillgate.models.logistic import LogisticModel
+from tillgate.models.stages import InputScaler, LabelPicker, Stage
+from tillgate.operators.features import FeatureFit
 from tillgate.operators.scaling import Scaler
 
-_CLASSIFIERS = {model.kind: model for model in (ForestModel, BoostedModel, LogisticModel)}
 _MANIFEST = re.compile(r"bundle-([0-9]+)\.json")
 _RETIRED = {"retired": True}
 
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """``labels`` are the class names in code point order; ``candidate`` names the learner."""
+    """``labels`` are the class names in code point order; ``candidate`` names the learner.
+
+    A product model also has the ``preparation`` by which its training rows were made.
+    """
 
     candidate: str
-    classifier: Classifier
+    classifier: Transformer
     scaler: Scaler
     labels: list[str]
+    preparation: FeatureFit | None = None
+
+    def pipeline(
+        self,
+        class_as: str = "prediction",
+        confidence_as: str = "confidence",
+        true_class: str | None = None,
+    ) -> PipelineModel:
+        """Return scaling, classifier and labels as MLlib stages, which ``predict`` applies."""
+        as_vector = not isinstance(self.classifier, Stage)
+        columns = {"predictionCol": class_as, "confidenceCol": confidence_as}
+        return PipelineModel(
+            [
+                InputScaler(fitted=asdict(self.scaler), asVector=as_vector),
+                self.classifier,
+                LabelPicker(labels=self.labels, labelCol=true_class or "", **columns),
+            ]
+        )
 
     def predict(
         self, df: DataFrame, class_as: str, confidence_as: str, true_class: str | None = None
@@ -40,42 +60,19 @@ class ModelBundle:
         NaN input gets nulls. With ``true_class``, ``true_probability`` is added too: that of the
         class in this column, or 0 if the model does not know it.
         """
-        inputs = F.col("_inputs")
-        complete = F.forall(inputs, lambda value: value.isNotNull() & ~F.isnan(value))
-        blank = F.array_repeat(F.lit(0.0), len(self.scaler.inputs))
-        prepared = (
-            df.withColumn("_inputs", F.array(*self.scaler.scaled_inputs(df).values()))
-            .withColumn("_complete", complete)
-            .withColumn("features", F.when(F.col("_complete"), inputs).otherwise(blank))
-        )
-        labels, chances = F.lit(self.labels), F.col("probabilities")
-        best = F.array_position(chances, F.array_max(chances)).cast("int") - 1
-        results = {class_as: F.get(labels, best), confidence_as: F.array_max(chances)}
-        if true_class:
-            code = F.array_position(labels, F.col(true_class)).cast("int") - 1
-            results["true_probability"] = F.coalesce(F.get(chances, code), F.lit(0.0))
-        return (
-            self.classifier.with_probabilities(prepared)
-            .withColumns({name: F.when(F.col("_complete"), it) for name, it in results.items()})
-            .drop("_inputs", "_complete", "features", "probabilities")
-        )
+        return self.pipeline(class_as, confidence_as, true_class).transform(df)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the bundle as the newest version at ``path``.
 
-        The classifier goes to a new folder, and the manifest that names it appears last and at
-        once. So an earlier bundle stays in force until this one is complete.
+        The pipeline goes to a new folder, and the manifest that names it appears last and at once.
+        So an earlier bundle stays in force until this one is complete.
         """
-        folder = f"classifier-{uuid4().hex}"
-        self.classifier.save(spark, f"{path}/{folder}")
-        manifest = {
-            "candidate": self.candidate,
-            "kind": self.classifier.kind,
-            "folder": folder,
-            "scaler": asdict(self.scaler),
-            "labels": self.labels,
-        }
-        _publish(spark, path, manifest)
+        folder = f"pipeline-{uuid4().hex}"
+        self.pipeline().write().session(spark).save(f"{path}/{folder}")
+        if self.preparation:
+            self.preparation.save(f"{path}/{folder}/preparation")
+        _publish(spark, path, {"candidate": self.candidate, "folder": folder})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ModelBundle:
@@ -84,17 +81,19 @@ class ModelBundle:
         Only a bundle that was never begun, or was retired, is missing. Any other that cannot be
         read is damaged, which callers must not take as leave to do without it.
         """
-        manifests = _manifests(spark, path)
-        try:
-            manifest = storage.read_json(spark, f"{path}/{manifests[-1]}") if manifests else None
-            if manifest != _RETIRED and storage.list_names(spark, path):
-                folder = f"{path}/{manifest['folder']}"
-                classifier = _CLASSIFIERS[manifest["kind"]].load(spark, folder)
-                scaler = Scaler(**manifest["scaler"])
-                return cls(manifest["candidate"], classifier, scaler, manifest["labels"])
-        except Exception as error:
-            raise DamagedBundleError(f"The model bundle at {path} is damaged.") from error
-        raise MissingBundleError(f"There is no model bundle at {path}; train that model first.")
+        with _reading(path):
+            manifest = _current_manifest(spark, path)
+            folder = f"{path}/{manifest['folder']}"
+            scaling, classifier, picking = PipelineModel.read().session(spark).load(folder).stages
+            labels = picking.getOrDefault("labels")
+            preparation = FeatureFit.load(spark, f"{folder}/preparation")
+            return cls(manifest["candidate"], classifier, scaling.scaler, labels, preparation)
+
+
+def pipeline_location(spark: SparkSession, path: str) -> str:
+    """Return where the newest bundle at ``path`` has the folder for ``PipelineModel.load``."""
+    with _reading(path):
+        return f"{path}/{_current_manifest(spark, path)['folder']}"
 
 
 def retire(spark: SparkSession, path: str) -> None:
@@ -103,6 +102,24 @@ def retire(spark: SparkSession, path: str) -> None:
         _publish(spark, path, _RETIRED)
 
 
+@contextmanager
+def _reading(path: str) -> Iterator[None]:
+    try:
+        yield
+    except MissingBundleError:
+        raise
+    except Exception as error:
+        raise DamagedBundleError(f"The model bundle at {path} is damaged.") from error
+
+
+def _current_manifest(spark: SparkSession, path: str) -> dict:
+    if storage.list_names(spark, path):
+        manifest = storage.read_json(spark, f"{path}/{_manifests(spark, path)[-1]}")
+        if manifest != _RETIRED:
+            return manifest
+    raise MissingBundleError(f"There is no model bundle at {path}; train that model first.")
+
+
 def _manifests(spark: SparkSession, path: str) -> list[str]:
     return [name for name in storage.list_names(spark, path) if _MANIFEST.fullmatch(name)]
 

@@ -6,18 +6,20 @@ import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import ClassVar, Protocol, Self
+from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillgate.errors import TrainingError
 from tillgate.functions.columns import quoted
-from tillgate.operators import sampling
+from tillgate.functions.moments import Moments
+from tillgate.operators import sampling, scaling
 from tillgate.operators.scaling import Scaler
 from tillgate.schemas import DOUBLE
 from tillgate.session import run_concurrently, ship_package
@@ -28,16 +30,20 @@ NO_FOLD = -1
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` has the class code ``label``, standardised ``features``, ``fold`` and ``ticket``."""
+    """``rows`` has the class code ``label``, the unscaled ``features``, ``fold`` and ``ticket``.
+
+    The inputs are measured once per fold. A fold's scaler merges the moments of the other folds, so
+    a model learns nothing from the rows that it is tested on, not even their scale.
+    """
 
     rows: DataFrame
     labels: list[str]
-    scaler: Scaler
-    rows_per_fold: dict[int, int]
+    inputs: list[str]
+    moments: dict[int, Moments]
 
     @classmethod
     def prepare(cls, df: DataFrame, label: str, inputs: Sequence[str]) -> Examples:
-        """Fit labels and scaling on the complete rows, keeping any ``fold`` and ``ticket``."""
+        """Find the labels and moments of the complete rows, keeping any ``fold`` and ``ticket``."""
         given = [name for name in ("fold", "ticket") if name in df.columns]
         picked = df.select(F.col(label).alias("_class"), *given, *map(quoted, inputs))
         complete = picked.dropna(subset=[quoted(name) for name in picked.columns])
@@ -45,12 +51,11 @@ class Examples:
             complete = sampling.with_tickets(complete)
         if "fold" not in given:
             complete = complete.withColumn("fold", F.lit(0))
-        classes, folds, scaler = run_concurrently(
+        classes, moments = run_concurrently(
             df.sparkSession,
             [
                 complete.select("_class").distinct().collect,
-                complete.groupBy("fold").count().collect,
-                lambda: Scaler.fit(complete, inputs).rounded(),
+                lambda: scaling.moments_by(complete, inputs, "fold"),
             ],
         )
         if not classes:
@@ -58,39 +63,35 @@ class Examples:
         labels = sorted(row[0] for row in classes)
         rows = complete.select(
             (F.array_position(F.lit(labels), F.col("_class")) - 1).cast("int").alias("label"),
-            F.array(*scaler.scaled_inputs(complete).values()).alias("features"),
+            scaling.as_array(inputs).alias("features"),
             "fold",
             "ticket",
         )
-        return cls(rows, labels, scaler, dict(folds))
+        return cls(rows, labels, list(inputs), moments)
 
     def count(self, held_out: int = NO_FOLD) -> int:
         """Return the number of rows outside a fold."""
-        return sum(self.rows_per_fold.values()) - self.rows_per_fold.get(held_out, 0)
+        return self._outside(held_out).count
 
-    def dealt(self, fewest: int, most: int, order: Sequence[Column] = ()) -> DataFrame:
-        """Deal the rows out by ticket, to one task per core as far as rows per task allow.
+    def scaler(self, held_out: int = NO_FOLD) -> Scaler:
+        """Return the scaler of the rows outside a fold."""
+        return Scaler.of(self.inputs, self._outside(held_out)).rounded()
 
-        Each task gets its rows by ``order`` and then by ticket, whatever their order was.
-        """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        rows_per_task = min(max(math.ceil(self.count() / cores), fewest), most)
-        tasks = math.ceil(self.count() / rows_per_task)
-        return self.rows.repartition(tasks, "ticket").sortWithinPartitions(*order, "ticket")
+    def standardised(self, held_out: int = NO_FOLD) -> DataFrame:
+        """Return the rows outside a fold, with ``features`` as their own scaler has them."""
+        outside = self.rows.where(F.col("fold") != held_out)
+        return outside.withColumn("features", self.scaler(held_out).scaled_array("features"))
 
     @contextmanager
-    def cached_for_mllib(
-        self, fewest: int, most: int, order: Sequence[Column] = ()
-    ) -> Iterator[DataFrame]:
-        """Hold the dealt rows in the cache, with ``features`` as vectors.
+    def cached_for_mllib(self, dealt: DataFrame) -> Iterator[DataFrame]:
+        """Hold some of the rows in the cache, with ``features`` as vectors.
 
         Declaring the number of classes keeps those that a fold lacks, and lifts MLlib's limit.
         """
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.labels))}}
-        rows = self.dealt(fewest, most, order).select(
+        rows = dealt.select(
             F.col("label").cast("double").alias("label", metadata=classes),
             array_to_vector("features").alias("features"),
-            "fold",
         )
         try:
             rows.persist().count()
@@ -98,6 +99,22 @@ class Examples:
         finally:
             rows.unpersist()
 
+    def _outside(self, held_out: int) -> Moments:
+        return sum((own for fold, own in self.moments.items() if fold != held_out), Moments())
+
+
+def deal(
+    rows: DataFrame, count: int, fewest: int, most: int, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Deal ``count`` rows out by ticket, to one task per core as far as rows per task allow.
+
+    Each task gets its rows by ``order`` and then by ticket, whatever their order was.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_task = min(max(math.ceil(count / cores), fewest), most)
+    tasks = math.ceil(count / rows_per_task)
+    return rows.repartition(tasks, "ticket").sortWithinPartitions(*order, "ticket")
+
 
 def as_matrix(features: pa.Array) -> np.ndarray:
     """View an Arrow column of equally long arrays as (row, input)."""
@@ -117,26 +134,10 @@ def map_features(df: DataFrame, apply: Callable[[np.ndarray], np.ndarray], name:
     return df.withColumn(name, mapped("features"))
 
 
-class Classifier(Protocol):
-    """A fitted model over standardised inputs."""
-
-    kind: ClassVar[str]
-
-    def with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per class code, for the array in ``features``."""
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a new folder."""
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read what ``save`` wrote."""
-
-
 class Learner(Protocol):
     """A kind of classifier with its settings."""
 
     name: ClassVar[str]
 
-    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[Classifier]:
-        """Yield one classifier per fold in ``held_out``, fitted on the rows outside that fold."""
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[Transformer]:
+        """Yield one classifier per fold in ``held_out``, for ``examples.standardised(fold)``."""

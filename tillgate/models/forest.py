@@ -9,12 +9,13 @@ from functools import partial
 from itertools import batched
 from typing import ClassVar
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Transformer
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.models.examples import NO_FOLD, Examples
+from tillgate.models.examples import NO_FOLD, Examples, deal
+from tillgate.models.stages import PROBABILITIES
 from tillgate.operators.sampling import SEED
 from tillgate.session import run_concurrently
 
@@ -29,29 +30,6 @@ _MIN_STATISTICS_MB, _MAX_STATISTICS_MB, _ROWS_PER_STATISTICS_MB = 64, 512, 1000
 _HEAP_BYTES_PER_FIT = 600 * 2**20
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    """A class's probability is its mean share in the leaves that a row reaches."""
-
-    kind: ClassVar[str] = "forest"
-    model: RandomForestClassificationModel
-
-    def with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per class code, for the array in ``features``."""
-        scored = self.model.transform(df.withColumn("features", array_to_vector("features")))
-        names = ("features", "probabilities")
-        return scored.withColumns({name: vector_to_array(name) for name in names})
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forest in a new folder."""
-        self.model.save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ForestModel:
-        """Read what ``save`` wrote."""
-        return cls(RandomForestClassificationModel.load(path))
-
-
 @dataclass(frozen=True)
 class RandomForest:
     """Bootstrapped Gini trees that try the square root of the inputs per node (Breiman 2001)."""
@@ -61,7 +39,7 @@ class RandomForest:
     depth: int
     seed: int = SEED
 
-    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[ForestModel]:
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[Transformer]:
         """Yield one forest per fold in ``held_out``, fitted on the rows outside that fold.
 
         A last one on all rows is fitted only if it is asked for.
@@ -69,16 +47,20 @@ class RandomForest:
         spark = examples.rows.sparkSession
         at_once = max(1, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT)
         folds = held_out[:-1] if held_out[-1] == NO_FOLD else held_out
-        share = math.ceil(examples.count() / (_TASKS_PER_FOLD if folds else _TASKS_ALONE))
-        rows_per_task = min(max(share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+        for some in (*batched(folds, at_once), held_out[len(folds) :]):
+            yield from run_concurrently(spark, [partial(self._fit, examples, it) for it in some])
+
+    def _fit(self, examples: Examples, held_out: int) -> Transformer:
+        count = examples.count(held_out)
+        share = math.ceil(count / (_TASKS_ALONE if held_out == NO_FOLD else _TASKS_PER_FOLD))
+        per_task = min(max(share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
         # Rows that are alike reach the same nodes, whose statistics then stay in the CPU's cache.
         alike = [F.col("label"), F.transform("features", lambda value: value > 0)]
-        with examples.cached_for_mllib(rows_per_task, rows_per_task, alike) as rows:
-            for some in (*batched(folds, at_once), held_out[len(folds) :]):
-                fits = [partial(self._grow, rows, fold, examples.count()) for fold in some]
-                yield from run_concurrently(spark, fits)
+        dealt = deal(examples.standardised(held_out), count, per_task, per_task, alike)
+        with examples.cached_for_mllib(dealt) as rows:
+            return self._grow(rows, count)
 
-    def _grow(self, rows: DataFrame, held_out: int, row_count: int) -> ForestModel:
+    def _grow(self, rows: DataFrame, row_count: int) -> Transformer:
         statistics_mb = max(_MIN_STATISTICS_MB, row_count // _ROWS_PER_STATISTICS_MB)
         estimator = RandomForestClassifier(
             numTrees=self.trees,
@@ -88,7 +70,6 @@ class RandomForest:
             maxMemoryInMB=min(statistics_mb, _MAX_STATISTICS_MB),
             # Otherwise every pass sends the growing trees to every task and walks them anew.
             cacheNodeIds=True,
-            probabilityCol="probabilities",
+            probabilityCol=PROBABILITIES,
         )
-        model = estimator.fit(rows.where(F.col("fold") != held_out))
-        return ForestModel(model.setRawPredictionCol("").setPredictionCol(""))
+        return estimator.fit(rows).setRawPredictionCol("").setPredictionCol("")

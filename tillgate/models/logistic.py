@@ -9,21 +9,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Generator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.ml import classification
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillgate import schemas
-from tillgate.models.examples import Examples
-from tillgate.schemas import DOUBLE, INT
+from tillgate.models.examples import Examples, deal
+from tillgate.models.stages import PROBABILITIES, Stage, setting
+from tillgate.schemas import DOUBLE
 from tillgate.session import run_concurrently
-from tillgate.sources.tables import literal_table, write_table
 
 # An iteration is so little work per row that smaller tasks would mostly be overhead.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
@@ -32,33 +32,25 @@ _NO_VARIANCE = 1e-11
 # Stands in for the infinite intercept that MLlib gives a class to which all rows belong.
 _CERTAIN = 1000.0
 
-_COEFFICIENT_TABLE = schemas.table(label=INT, coefficients=ArrayType(DOUBLE))
 
+class LogisticModel(Stage):
+    """A softmax over linear scores, computed by column expressions."""
 
-@dataclass(frozen=True)
-class LogisticModel:
-    """A softmax over linear scores; per class code, the intercept and then each input's weight."""
+    weights = setting("weights", "per class code, the intercept and then each input's weight")
+
+    def __init__(self, coefficients: ArrayLike = ()) -> None:
+        super().__init__(weights=np.asarray(coefficients).tolist())
 
-    kind: ClassVar[str] = "logistic"
-    coefficients: np.ndarray
+    @property
+    def coefficients(self) -> np.ndarray:
+        """The weights as (class, term)."""
+        return np.array(self.getOrDefault("weights"))
 
-    def with_probabilities(self, df: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per class code, for the array in ``features``."""
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         scores = _products(F.array_prepend("features", 1.0), self.coefficients)
         odds = _against(F.array_max, lambda score, top: F.exp(score - top), scores)
         shares = _against(_total, lambda own, total: own / total, odds)
-        return df.withColumn("probabilities", shares)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store one row per class in a new folder."""
-        rows = enumerate(self.coefficients.tolist())
-        write_table(literal_table(spark, rows, _COEFFICIENT_TABLE), path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        """Read what ``save`` wrote."""
-        rows = sorted(spark.read.schema(_COEFFICIENT_TABLE).parquet(path).collect())
-        return cls(np.array([row.coefficients for row in rows]))
+        return dataset.withColumn(PROBABILITIES, shares)
 
 
 def _total(values: Column) -> Column:
@@ -80,10 +72,10 @@ def _against(summary: Callable, combine: Callable, values: Column) -> Column:
     return F.transform(F.array(values), apply)[0]
 
 
-def _principal_axes(examples: Examples) -> np.ndarray:
+def _principal_axes(rows: DataFrame, n_inputs: int) -> np.ndarray:
     """Return as (input, component) the orthonormal directions in which the centred inputs vary."""
-    products = [F.expr(f"avg(value * features[{n}])") for n in range(len(examples.scaler.inputs))]
-    cells = examples.rows.select("features", F.posexplode("features").alias("input", "value"))
+    products = [F.expr(f"avg(value * features[{n}])") for n in range(n_inputs)]
+    cells = rows.select("features", F.posexplode("features").alias("input", "value"))
     covariance = [row[1:] for row in sorted(cells.groupBy("input").agg(*products).collect())]
     variances, axes = np.linalg.eigh(covariance)
     return axes[:, variances >= min(_NO_VARIANCE, variances.max())]
@@ -99,23 +91,22 @@ class LogisticRegression:
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[LogisticModel]:
         """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
-        axes = _principal_axes(examples)
-        components = examples.rows.withColumn("features", _products(F.col("features"), axes.T))
-        rotated = replace(examples, rows=components)
-        with rotated.cached_for_mllib(_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK) as rows:
-            fits = [partial(self._solve, examples, rows, axes, fold) for fold in held_out]
-            yield from run_concurrently(rows.sparkSession, fits)
-
-    def _solve(
-        self, examples: Examples, rotated: DataFrame, axes: np.ndarray, held_out: int
-    ) -> LogisticModel:
-        solved = classification.LogisticRegression(
-            family="multinomial",
-            # MLlib averages the loss where this objective sums it.
-            regParam=1 / (self.c * examples.count(held_out)),
-            standardization=False,
-            maxIter=self.max_iterations,
-        ).fit(rotated.where(F.col("fold") != held_out))
+        fits = [partial(self._solve, examples, fold) for fold in held_out]
+        yield from run_concurrently(examples.rows.sparkSession, fits)
+
+    def _solve(self, examples: Examples, held_out: int) -> LogisticModel:
+        rows, count = examples.standardised(held_out), examples.count(held_out)
+        axes = _principal_axes(rows, len(examples.inputs))
+        rotated = rows.withColumn("features", _products(F.col("features"), axes.T))
+        dealt = deal(rotated, count, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+        with examples.cached_for_mllib(dealt) as cached:
+            solved = classification.LogisticRegression(
+                family="multinomial",
+                # MLlib averages the loss where this objective sums it.
+                regParam=1 / (self.c * count),
+                standardization=False,
+                maxIter=self.max_iterations,
+            ).fit(cached)
         classes = len(examples.labels)
         weights = solved.coefficientMatrix.toArray()[:classes] @ axes.T
         intercepts = np.minimum(solved.interceptVector.toArray()[:classes], _CERTAIN)

@@ -136,7 +136,7 @@ def fit(rows: DataFrame, label: str, inputs: Sequence[str], learner: Learner) ->
     """Fit scaling, labels and one learner on all of ``rows``."""
     examples = Examples.prepare(rows, label, inputs)
     [classifier] = learner.fit(examples, [NO_FOLD])
-    return ModelBundle(learner.name, classifier, examples.scaler, examples.labels)
+    return ModelBundle(learner.name, classifier, examples.scaler(), examples.labels)
 
 
 def _accuracy(bundle: ModelBundle, unseen: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -158,9 +158,9 @@ def cross_validate(
 ) -> Comparison:
     """Let every candidate predict each stratified fold of ``training_rows`` from the others.
 
-    With ``refit``, the winner is also fitted on all rows. That fit is announced to every learner
-    as its last, so one that fits its models together gets it nearly free, and the others skip it
-    unless they win.
+    Each fold is scaled by the others alone. With ``refit``, the winner is also fitted on all rows.
+    That fit is announced to every learner as its last, so one that fits its models together gets it
+    nearly free, and the others skip it unless they win.
     """
     folded = storage.materialize(
         sampling.grouped_folds(rows, spec.keys[0], spec.label, folds)
@@ -168,19 +168,21 @@ def cross_validate(
         else sampling.folds_by_ticket(rows, spec.label, folds)
     )
     examples = Examples.prepare(folded, spec.label, spec.inputs)
-    filled = sorted(examples.rows_per_fold)
+    filled = sorted(examples.moments)
     if len(filled) < 2:
         raise TrainingError(f"One row is too few to compare candidates for {spec.label}.")
     held_out = [*filled, NO_FOLD] if refit else filled
     fits = {learner.name: learner.fit(examples, held_out) for learner in spec.candidates}
 
-    def next_bundle(candidate: str) -> ModelBundle:
-        return ModelBundle(candidate, next(fits[candidate]), examples.scaler, examples.labels)
+    def next_bundle(candidate: str, fold: int = NO_FOLD) -> ModelBundle:
+        return ModelBundle(candidate, next(fits[candidate]), examples.scaler(fold), examples.labels)
 
     def assess(candidate: str) -> list[DataFrame]:
-        unseen = (folded.where(F.col("fold") == fold) for fold in filled)
         # Each fold is scored as soon as its model is there, beside the fitting of the others.
-        scorings = (partial(_accuracy, next_bundle(candidate), part, spec) for part in unseen)
+        scorings = (
+            partial(_accuracy, next_bundle(candidate, n), folded.where(F.col("fold") == n), spec)
+            for n in filled
+        )
         return run_concurrently(rows.sparkSession, scorings)
 
     try:

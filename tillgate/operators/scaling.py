@@ -5,14 +5,51 @@ MLlib's scaler divides by the sample deviation and works on vectors; this one ke
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate import storage
 from tillgate.functions.columns import quoted
+from tillgate.functions.moments import Moments
+
+
+def as_array(inputs: Sequence[str]) -> Column:
+    """Gather named columns into an array of doubles."""
+    return F.array(*(F.expr(f"double({quoted(name)})") for name in inputs))
+
+
+def _measure(df: DataFrame, inputs: Sequence[str], *groups: str) -> DataFrame:
+    """Return count, mean and population variance per group and position of an input."""
+    # Merging partial moments leaves rounding dust, so constancy is read from the extremes.
+    constant = F.min("value") == F.max("value")
+    return (
+        df.select(*groups, F.posexplode(as_array(inputs)).alias("position", "value"))
+        .dropna()
+        .groupBy(*groups, "position")
+        .agg(
+            F.count("*"),
+            F.when(constant, F.min("value")).otherwise(F.avg("value")),
+            F.when(constant, 0.0).otherwise(F.var_pop("value")),
+        )
+    )
+
+
+def moments_by(complete: DataFrame, inputs: Sequence[str], group: str) -> dict[int, Moments]:
+    """Measure rows that lack no input in one pass, apart for each of a few groups such as folds.
+
+    The moments of any choice of groups add up to those of their rows together.
+    """
+    moments = {}
+    for rows in batched(sorted(_measure(complete, inputs, group).collect()), len(inputs)):
+        (name, *_), _, (count, *_), means, variances = zip(*rows, strict=True)
+        moments[name] = Moments(count, np.array(means), count * np.array(variances))
+    return moments
 
 
 @dataclass(frozen=True)
@@ -26,23 +63,16 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, inputs: Sequence[str]) -> Scaler:
         """Measure all inputs in one pass."""
-        vector = F.array(*(F.expr(f"double({quoted(name)})") for name in inputs))
-        # Merging partial moments leaves rounding dust, so constancy is read from the extremes.
-        constant = F.min("value") == F.max("value")
-        measured = (
-            df.select(F.posexplode(vector).alias("position", "value"))
-            .dropna()
-            .groupBy("position")
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")),
-                F.when(constant, 0.0).otherwise(F.stddev_pop("value")),
-            )
-        )
         means, deviations = [0.0] * len(inputs), [0.0] * len(inputs)
-        for position, mean, deviation in measured.collect():
-            means[position], deviations[position] = mean, deviation
+        for position, _, mean, variance in _measure(df, inputs).collect():
+            means[position], deviations[position] = mean, math.sqrt(variance)
         return cls(list(inputs), means, deviations)
 
+    @classmethod
+    def of(cls, inputs: Sequence[str], moments: Moments) -> Scaler:
+        """Take the values from moments that were measured before."""
+        return cls(list(inputs), moments.mean.tolist(), moments.deviation.tolist())
+
     def rounded(self, digits: int = 10) -> Scaler:
         """Drop the last digits, which vary with the order of summing, so that refits agree."""
         means, deviations = (
@@ -54,11 +84,17 @@ class Scaler:
     def scaled_inputs(self, df: DataFrame) -> dict[str, Column]:
         """Return the standardised inputs in order, by exact name; one that ``df`` lacks is 0."""
         present = set(df.columns)
-        scaled = {}
-        for name, mean, deviation in zip(self.inputs, self.means, self.deviations, strict=True):
-            value = f"double({quoted(name) if name in present else 0})"
-            scaled[name] = F.expr(f"({value} - double('{mean}')) / double('{deviation or 1.0}')")
-        return scaled
+        values = (f"double({quoted(name) if name in present else 0})" for name in self.inputs)
+        return dict(zip(self.inputs, self._standardised(values), strict=True))
+
+    def scaled_array(self, column: str) -> Column:
+        """Standardise an array that holds the inputs in order."""
+        values = (f"{quoted(column)}[{position}]" for position in range(len(self.inputs)))
+        return F.array(*self._standardised(values))
+
+    def _standardised(self, values: Iterable[str]) -> Iterator[Column]:
+        for value, mean, deviation in zip(values, self.means, self.deviations, strict=True):
+            yield F.expr(f"({value} - double('{mean}')) / double('{deviation or 1.0}')")
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Standardise the inputs of any rows with the fitted values."""
