@@ -1,5 +1,11 @@
 """Spreadsheet jobs on workbooks whose cells the tests choose."""
 
+import io
+import subprocess
+import sys
+import zipfile
+from pathlib import Path
+
 import pytest
 
 from tests import awkward_rows
@@ -7,7 +13,10 @@ from tests.awkward_rows import START
 from tests.files import write_tree, xlsx
 from tests.tables import add_rows, assert_same_rows, run_sql
 from tillgate import schemas
+from tillgate.functions import sheets
 from tillgate.plans import customers_sql, preparation, spreadsheets
+from tillgate.sources import workbooks
+from tillgate.sources.workbook_source import read_sheets
 from tillgate.workspace import Workspace
 
 PURCHASES = "data/north/1/customer_transactions.xlsx"
@@ -120,3 +129,73 @@ def test_new_profiles_are_encoded_with_the_saved_codes(spark, uploads, data_dir,
         (1, 3, None, None, None, None, True),
         (1, 4, None, None, None, None, False),
     ]
+
+
+def with_sheet(chunks):
+    """Return a workbook whose first tab has the given XML, which is never held whole."""
+    template, content = zipfile.ZipFile(io.BytesIO(xlsx([]))), io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for name in template.namelist():
+            with archive.open(name, "w") as part:
+                own = map(str.encode, chunks) if "sheet2" in name else [template.read(name)]
+                part.writelines(own)
+    return content.getvalue()
+
+
+def numbered_rows(numbers, end="</sheetData></worksheet>"):
+    header = '<c t="inlineStr"><is><t>transaction_id</t></is></c>'
+    yield f'<worksheet><sheetData><row r="1">{header}</row>'
+    for place, number in enumerate(numbers):
+        yield f'<row r="{number}"><c><v>{place}</v></c></row>'
+    yield end
+
+
+def test_a_million_rows_are_streamed_in_little_memory():
+    # In a process of its own, whose peak size tells the memory used without slowing it down.
+    script = """
+import re, sys
+from tillgate.sources.workbooks import TRANSACTION_SHEET, raw_rows
+peak = lambda: int(re.search(r"VmHWM:\\s*([0-9]+)", open("/proc/self/status").read())[1]) / 1024
+content = sys.stdin.buffer.read()
+before = peak()
+print(sum(int(row[3][1]) for row in raw_rows(content, TRANSACTION_SHEET)), peak() - before)
+"""
+    if not Path("/proc/self/status").exists():
+        pytest.skip("The peak size of a process is read from /proc")
+    content = with_sheet(numbered_rows(range(2, 1_000_002)))
+
+    command, folder = [sys.executable, "-c", script], Path(__file__).parents[1]
+    total, megabytes = subprocess.check_output(command, input=content, cwd=folder).split()
+
+    assert int(total) == sum(range(1_000_000))
+    assert float(megabytes) < 20
+
+
+def test_damage_behind_any_number_of_rows_leaves_none_of_them():
+    # Made up for the test: a sheet whose XML stops after its last row.
+    content = with_sheet(numbered_rows(range(2, 3 * sheets.MAX_KEPT_ROWS), end=""))
+
+    rows = list(workbooks.raw_rows(content, workbooks.TRANSACTION_SHEET))
+
+    assert rows == [(False, None, None, None)]
+
+
+@pytest.mark.parametrize("kept_rows", [2, 100])
+def test_of_rows_with_one_number_the_last_counts(monkeypatch, kept_rows):
+    monkeypatch.setattr(sheets, "MAX_KEPT_ROWS", kept_rows)
+
+    sheet = sheets.Sheet(with_sheet(numbered_rows([5, 3, 5, 9])))
+
+    found = [(number, cell.number) for number, [cell] in sheet.rows(["transaction_id"])]
+    assert found == [(3, "1"), (5, "2"), (9, "3")] and sheet.count_rows() == 3
+
+
+def test_the_data_source_reads_a_folder_as_the_jobs_do(spark, tmp_path):
+    files = {f"{n}/{path}": content or b"" for n, (path, content) in enumerate(UPLOADS)}
+    tree = write_tree(tmp_path / "tree", files)
+
+    rows = read_sheets(spark, tree, "transactions")
+
+    listed = workbooks.read_workbooks(spark, "", tree)
+    assert_same_rows(rows, workbooks.scan_sheets(listed, workbooks.TRANSACTION_SHEET), 0)
+    assert rows.rdd.getNumPartitions() == min(6, spark.sparkContext.defaultParallelism)

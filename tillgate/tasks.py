@@ -71,4 +71,6 @@ def flat_map_rows(
 def _size(value: object) -> int:
     if isinstance(value, np.ndarray):
         return value.nbytes
-    return len(value) if isinstance(value, bytes) else _BYTES_PER_SCALAR
+    if isinstance(value, tuple):
+        return sum(map(_size, value))
+    return _BYTES_PER_SCALAR + (len(value) if isinstance(value, (bytes, str)) else 0)
