@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +45,14 @@ def check_profile_ids(profiles: DataFrame) -> DataFrame:
     return validation.check_rules(numbered, {"valid_profile_id": F.col("customer_id").isNull()})
 
 
-def parse_transactions(transactions: DataFrame) -> DataFrame:
+def parse_transactions(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return the purchases with a valid or null date, parsed, and with their ``customer_id``.
 
     Repeats stay. Missing ratings stay null until ``fill_ratings``: the median is one number for
-    the whole table, so it can be put in at any later step, or never if no rating is needed.
+    the whole table, so it can be put in at any later step, or never if no rating is needed. Of
+    any further columns, only those in ``keep`` are carried along.
     """
-    valid = transactions.select(*schemas.PURCHASE.names).where(~has_bad_date())
+    valid = transactions.select(*schemas.PURCHASE.names, *keep).where(~has_bad_date())
     return nan_to_null(valid).withColumns(
         {
             "purchase_date": F.col("purchase_date").try_cast("date"),
@@ -68,10 +71,10 @@ def check_purchase_dates(transactions: DataFrame) -> DataFrame:
     return validation.check_rules(transactions, {"valid_purchase_date": has_bad_date()})
 
 
-def rating_tally(transactions: DataFrame) -> DataFrame:
-    """Count the purchases per rating ``value``; null stands for the missing ones."""
-    ratings = nan_to_null(transactions.select(F.col("customer_rating").alias("value")))
-    return ratings.groupBy("value").agg(F.count("*").alias("row_count"))
+def rating_tally(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the purchases per rating ``value``, and ``by``; null stands for the missing ones."""
+    ratings = nan_to_null(transactions.select(*by, F.col("customer_rating").alias("value")))
+    return ratings.groupBy(*by, "value").agg(F.count("*").alias("row_count"))
 
 
 def median_of_tally(tally: DataFrame) -> float | None:

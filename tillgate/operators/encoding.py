@@ -11,10 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillgate import storage
+from tillgate import schemas, storage
 from tillgate.errors import ValidationError
 from tillgate.operators import ranking
 
+DICTIONARY = schemas.table(column_name=schemas.STRING, value=schemas.STRING, code=schemas.INT)
+
 
 def fit_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the distinct non-null values of each text column from 0 in code point order."""

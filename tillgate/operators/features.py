@@ -6,7 +6,7 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate import schemas, storage
@@ -14,6 +14,7 @@ from tillgate.functions.columns import quoted
 from tillgate.operators import cleaning, encoding, merging, ranking
 from tillgate.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, STRING
 from tillgate.session import run_concurrently
+from tillgate.sources.tables import write_table
 
 # The spellings that get an indicator column. They are declared, not read from the data, so that
 # a stray spelling cannot change the table's schema. ``with_observed_flags`` follows the data.
@@ -97,10 +98,26 @@ class FeatureFit:
         )
         return cls(rating_median, latest, dictionary)
 
+    def save(self, path: str) -> None:
+        """Store the fit in a folder, so that later rows can be prepared in the same way."""
+        values = {"rating_median": self.rating_median, "latest_date": str(self.latest_date or "")}
+        write_table(self.dictionary, f"{path}/codes")
+        storage.write_json(self.dictionary.sparkSession, f"{path}/values.json", values)
 
-def label_summary(merged: DataFrame) -> DataFrame:
-    """Reduce merged rows to each combination of labels and its latest ``purchase_date``."""
-    return merged.groupBy(*CODE_COLUMNS).agg(F.max("purchase_date").alias("purchase_date"))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureFit | None:
+        """Read what ``save`` wrote, if anything."""
+        values = storage.read_json(spark, f"{path}/values.json")
+        if values is None:
+            return None
+        latest = values["latest_date"] and datetime.date.fromisoformat(values["latest_date"])
+        codes = spark.read.schema(encoding.DICTIONARY).parquet(f"{path}/codes")
+        return cls(values["rating_median"], latest or None, codes)
+
+
+def label_summary(merged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce merged rows to the latest ``purchase_date`` per combination of labels and ``by``."""
+    return merged.groupBy(*by, *CODE_COLUMNS).agg(F.max("purchase_date").alias("purchase_date"))
 
 
 def latest_purchase_date(merged: DataFrame) -> datetime.date | None:
@@ -151,9 +168,10 @@ def with_interactions(merged: DataFrame) -> DataFrame:
     )
 
 
-def _with_numbers(
+def with_numbers(
     merged: DataFrame, rating_median: float | None, latest_date: datetime.date | None
 ) -> DataFrame:
+    """Fill the ratings of merged rows, and add their recency and interactions."""
     filled = cleaning.fill_ratings(merged, rating_median)
     return with_interactions(with_recency(filled, latest_date))
 
@@ -166,18 +184,18 @@ def numeric_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
         transactions.sparkSession,
         [lambda: cleaning.median_rating(transactions), lambda: latest_purchase_date(summary)],
     )
-    return _with_numbers(merged, median, latest)
+    return with_numbers(merged, median, latest)
 
 
-def apply_features(merged: DataFrame, fit: FeatureFit) -> DataFrame:
-    """Turn merged rows into rows of the feature table."""
+def apply_features(merged: DataFrame, fit: FeatureFit, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn merged rows into rows of the feature table, after any columns to ``keep``."""
     flags = {
         **encoding.indicators("social_media_platform", "platform", PLATFORMS),
         **encoding.indicators("review_sentiment", "sentiment", SENTIMENTS),
     }
     encoded = encoding.encode(merged, fit.dictionary, CODE_COLUMNS)
-    numbered = _with_numbers(encoded, fit.rating_median, fit.latest_date)
-    return numbered.withColumns(flags).select(*FEATURE_TABLE.names)
+    numbered = with_numbers(encoded, fit.rating_median, fit.latest_date)
+    return numbered.withColumns(flags).select(*keep, *FEATURE_TABLE.names)
 
 
 def customer_features(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

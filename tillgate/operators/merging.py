@@ -50,16 +50,20 @@ def pair(purchases: DataFrame, profiles: DataFrame, hot: Sequence[int] = ()) ->
     return pair(purchases.where(~is_hot), profiles).unionByName(of_hot)
 
 
-def pair_with_distinct(transactions: DataFrame, distinct_profiles: DataFrame) -> DataFrame:
+def pair_with_distinct(
+    transactions: DataFrame, distinct_profiles: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Pair raw purchases with profiles that have no repeats, leaving missing ratings null."""
-    purchases = cleaning.parse_transactions(spread(transactions))
+    purchases = cleaning.parse_transactions(spread(transactions), keep)
     numbered = cleaning.with_customer_id(distinct_profiles)
     return pair(purchases, numbered, hot_customers(transactions))
 
 
-def clean_and_pair(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair the two raw tables, leaving missing ratings null."""
-    return pair_with_distinct(transactions, cleaning.distinct_profiles(profiles))
+def clean_and_pair(
+    transactions: DataFrame, profiles: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Pair the two raw tables, leaving missing ratings null; ``keep`` adds purchase columns."""
+    return pair_with_distinct(transactions, cleaning.distinct_profiles(profiles), keep)
 
 
 def labelled_pairs(pairs: DataFrame) -> DataFrame:

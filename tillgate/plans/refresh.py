@@ -1,21 +1,22 @@
-"""Keeping a stored customer feature table up to date as loads of purchases arrive."""
+"""Keeping a stored customer feature table equal to its inputs, however those change."""
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillgate import storage
+from tillgate import schemas, storage
 from tillgate.operators import cleaning, features, merging
-from tillgate.plans.customers import FEATURE_TABLE_NAME, raw_tables
+from tillgate.plans.customers import FEATURE_TABLE_NAME
+from tillgate.plans.profile_store import StoredProfiles, current_profiles
+from tillgate.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP
 from tillgate.session import run_concurrently
+from tillgate.sources import ledger, tables
 from tillgate.sources.versions import VersionedFolder
 from tillgate.workspace import Workspace
 
@@ -23,13 +24,29 @@ __all__ = ["refresh_customer_features"]
 
 _BEGINNING, _END = datetime.min.isoformat(), datetime.max.isoformat()
 
+_MERGED_COLUMNS = (*schemas.PURCHASE.names, "customer_id", *schemas.PROFILE.names)
+# What is kept of a load. Every row names the input file that it came from.
+_PARTS = {
+    "files": schemas.table(
+        file_id=LONG, path=STRING, bytes=LONG, modified=LONG, since=TIMESTAMP, before=TIMESTAMP
+    ).add("load", STRING),
+    "merged": StructType([features.FEATURE_TABLE[name] for name in _MERGED_COLUMNS]).add(
+        "file_id", LONG
+    ),
+    "ratings": schemas.table(file_id=LONG, value=DOUBLE, row_count=LONG),
+    "labels": schemas.table(
+        file_id=LONG, **dict.fromkeys(features.CODE_COLUMNS, STRING), purchase_date=DATE
+    ),
+}
+
 
 class CustomerFeatureStore:
     """A feature table that always equals one built from all applied loads at once.
 
     A new load can move the median, the latest date and the codes, and so change every row. Each
-    load is therefore kept merged but unfilled, with two small summaries. A refresh cleans and
-    joins only the new load and then rewrites the table from the kept rows.
+    load is therefore kept merged but unfilled, with two small summaries and a ledger of its files.
+    A refresh cleans and joins only what the ledger lacks, takes out what came from files that are
+    gone, and then rewrites the table from the kept rows.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -37,52 +54,115 @@ class CustomerFeatureStore:
 
     def applied_loads(self) -> list[str]:
         """Return the ids of the loads in the table, in the order of their arrival."""
-        return [load["id"] for load in self._folder.current.get("loads", [])]
+        return [load["id"] for load in self._loads]
 
-    def origins(self) -> dict[str, dict]:
-        """Return what was noted about the origin of each load, by its id."""
-        return {load["id"]: load["origin"] for load in self._folder.current.get("loads", [])}
+    def ledger(self) -> DataFrame:
+        """Return each ``load``'s files, with the arrival times ``since`` and ``before`` it took."""
+        return self._of(self._loads, "files")
 
     def read(self) -> DataFrame:
         """Return the table as of the last finished refresh."""
         return self._folder.read(self._folder.current.get("table", []), features.FEATURE_TABLE)
 
-    def apply(
-        self,
-        load_id: str,
-        transactions: DataFrame,
-        profiles: DataFrame,
-        origin: dict | None = None,
-        replacing: Collection[str] = (),
-    ) -> None:
-        """Add a load of raw purchases, unless one with this id was applied before.
-
-        The loads with the ids in ``replacing`` leave the table in the same step.
+    def apply(self, load_id: str, transactions: DataFrame, profiles: DataFrame) -> None:
+        """Add raw purchases that come from no files, unless this id was applied before."""
+        if load_id not in self.applied_loads():
+            rows = transactions.withColumn("file_id", F.lit(0).cast("long"))
+            pairs = merging.clean_and_pair(rows, profiles, keep=["file_id"])
+            no_files = tables.literal_table(self._spark, [], _PARTS["files"])
+            self._commit([*self._loads, {"id": load_id, **self._keep(no_files, rows, pairs)}])
+
+    def follow(self, data_dir: str, profiles: StoredProfiles, cutoffs: Sequence[str] = ()) -> None:
+        """Make what the table has of an input folder equal to what that folder holds now.
+
+        New rows are applied in one load per span of arrival times between the ``cutoffs``. If any
+        rows have to go, all changes are made in a single step, so that no reader sees a gap.
         """
-        if load_id in self.applied_loads() and load_id not in replacing:
-            return
-        folder = self._folder
-        merged = merging.clean_and_merge(transactions, profiles)
-        ratings = cleaning.rating_tally(transactions)
-        load = {"id": load_id, "origin": origin or {}}
-        load["merged"], load["ratings"] = run_concurrently(
-            self._spark,
-            [partial(folder.write, "merged", merged), partial(folder.write, "ratings", ratings)],
+        source = tables.location(self._spark, data_dir, "customer_transactions")
+        # Listed before they are read, so a file that changes in between is caught by the next run.
+        files = storage.snapshot(ledger.table_files(self._spark, source))
+        transactions = tables.read_table(self._spark, data_dir, "customer_transactions")
+        origin = {"source": source, "profiles": profiles.stamp}
+        loads = self._still_valid(origin, files)
+        stops = sorted(datetime.fromisoformat(text).isoformat() for text in cutoffs)
+        for before in [*stops, _END] if loads == self._loads else [_END]:
+            due = storage.snapshot(self._due(loads, files, before))
+            if not due.isEmpty():
+                loads = [*loads, origin | self._load(due, transactions, profiles)]
+            if loads != self._loads:
+                self._commit(loads)
+
+    @property
+    def _loads(self) -> list[dict]:
+        return self._folder.current.get("loads", [])
+
+    def _of(self, loads: Sequence[dict], purpose: str) -> DataFrame:
+        return self._folder.read([load[purpose] for load in loads], _PARTS[purpose])
+
+    def _still_valid(self, origin: dict, files: DataFrame) -> list[dict]:
+        """Return the loads without this source's rows of vanished files or of other profiles."""
+        own = [load for load in self._loads if origin.items() <= load.items()]
+        present = storage.lookup_table(files.select("file_id", F.lit(True).alias("present")))
+        shares = (
+            self._of(own, "files")
+            .join(present, "file_id", "left")
+            .groupBy("load")
+            .agg(F.count("present") / F.count("*"))
+        )
+        present_share, valid = dict(shares.collect() if own else []), []
+        for load in self._loads:
+            if load.get("source") != origin["source"] or present_share.get(load["id"]) == 1:
+                valid.append(load)
+            elif present_share.get(load["id"]):
+                left = {it: self._of([load], it).join(present, "file_id", "semi") for it in _PARTS}
+                valid.append(load | self._write(left))
+        return valid
+
+    def _due(self, loads: Sequence[dict], files: DataFrame, before: str) -> DataFrame:
+        """Return the files that are not yet loaded up to ``before``, and ``since`` when not."""
+        covered = self._of(loads, "files").groupBy("file_id").agg(F.max("before").alias("since"))
+        times = {"since": F.coalesce("since", F.lit(_BEGINNING).cast(TIMESTAMP))}
+        return (
+            files.join(covered, "file_id", "left")
+            .withColumns(times | {"before": F.lit(before).cast(TIMESTAMP)})
+            .where(F.col("since") < F.col("before"))
         )
-        labels = features.label_summary(folder.read([load["merged"]], merged.schema))
-        load["labels"] = folder.write("labels", labels)
-        earlier = folder.current.get("loads", [])
-        loads = [*(each for each in earlier if each["id"] not in replacing), load]
-
-        def of_all_loads(purpose: str, like: DataFrame) -> DataFrame:
-            return folder.read([each[purpose] for each in loads], like.schema)
 
-        by_rating = of_all_loads("ratings", ratings).groupBy("value")
+    def _load(self, due: DataFrame, transactions: DataFrame, profiles: StoredProfiles) -> dict:
+        """Merge and keep the due rows. Files older than all due ones are not even opened."""
+        load_id, oldest = run_concurrently(
+            self._spark, [partial(ledger.fingerprint, due), due.agg(F.min("modified")).first]
+        )
+        recent = transactions.where(ledger.modified() >= oldest[0]).select("*", ledger.file_id())
+        arrival = F.coalesce("ingested_at", F.lit(_BEGINNING).cast(TIMESTAMP))
+        in_time = (arrival < F.col("before")) | (F.col("before") == F.lit(_END).cast(TIMESTAMP))
+        rows = (
+            tables.spread(recent)
+            .join(storage.lookup_table(due), "file_id")
+            .where((F.col("since") <= arrival) & in_time)
+        )
+        purchases = cleaning.parse_transactions(rows, keep=["file_id"])
+        pairs = merging.pair(purchases, profiles.table.rows, merging.hot_customers(recent))
+        return {"id": load_id, **self._keep(due.withColumn("load", F.lit(load_id)), rows, pairs)}
+
+    def _keep(self, files: DataFrame, transactions: DataFrame, pairs: DataFrame) -> dict[str, str]:
+        ratings = cleaning.rating_tally(transactions, by=["file_id"])
+        merged = merging.labelled_pairs(pairs)
+        parts = self._write({"files": files, "merged": merged, "ratings": ratings})
+        labels = features.label_summary(self._of([parts], "merged"), by=["file_id"])
+        return parts | self._write({"labels": labels})
+
+    def _write(self, parts: dict[str, DataFrame]) -> dict[str, str]:
+        writes = [partial(self._folder.write, *entry) for entry in parts.items()]
+        return dict(zip(parts, run_concurrently(self._spark, writes), strict=True))
+
+    def _commit(self, loads: list[dict]) -> None:
+        by_rating = self._of(loads, "ratings").groupBy("value")
         median = cleaning.median_of_tally(by_rating.agg(F.sum("row_count").alias("row_count")))
-        fit = features.FeatureFit.from_summary(of_all_loads("labels", labels), median)
-        table = folder.write("table", features.apply_features(of_all_loads("merged", merged), fit))
-        kept = [each[purpose] for each in loads for purpose in ("merged", "ratings", "labels")]
-        folder.commit({"loads": loads, "table": [table], "parts": [table, *kept]})
+        fit = features.FeatureFit.from_summary(self._of(loads, "labels"), median)
+        table = self._folder.write("table", features.apply_features(self._of(loads, "merged"), fit))
+        kept = [load[purpose] for load in loads for purpose in _PARTS]
+        self._folder.commit({"loads": loads, "table": [table], "parts": [table, *kept]})
 
 
 def refresh_customer_features(
@@ -91,47 +171,14 @@ def refresh_customer_features(
     output_dir: str | None = None,
     cutoffs: Sequence[str] = ("2025-10-01",),
 ) -> DataFrame:
-    """Bring the stored customer feature table up to date with the purchases that it lacks.
+    """Bring the stored customer feature table up to date with the purchases and profiles.
 
-    A load is the rows of some input files that arrived between two ``cutoffs``, and is named by a
-    digest of both. So a new file counts in full, whatever its times. If a file that was loaded has
-    been rewritten since, all that came from this input folder is loaded anew.
+    New purchase files are added, in one load per span of arrival times between the ``cutoffs``.
+    The rows of overwritten, compacted or deleted files are taken out, and changed profiles are
+    merged with all purchases anew. Loads that came from other input folders stay.
     """
-    transactions, profiles = raw_tables(spark, data_dir)
     workspace = Workspace.at(spark, output_dir)
+    profiles = current_profiles(spark, data_dir, workspace.path("tables", "refresh_profiles"))
     store = CustomerFeatureStore(spark, workspace.path("tables", FEATURE_TABLE_NAME))
-    file, arrival = F.col("_metadata.file_path"), F.col("ingested_at")
-    modified = F.unix_millis("_metadata.file_modification_time")
-    stamp = F.concat_ws(" ", "_metadata.file_size", modified)
-    stamps = dict(transactions.select(file, stamp).distinct().collect())
-    source = storage.qualified(spark, data_dir)
-    known = {name: was for name, was in store.origins().items() if was.get("source") == source}
-    loaded = (pair for origin in known.values() for pair in origin["files"].items())
-    outdated = set(known) if any(stamps.get(path, old) != old for path, old in loaded) else set()
-    for origin in _missing_loads(stamps, [] if outdated else known.values(), cutoffs):
-        load = transactions.where(file.isin(*origin["files"]))
-        if origin["since"] != _BEGINNING:
-            load = load.where(arrival >= F.lit(origin["since"]).cast("timestamp_ntz"))
-        if origin["before"] != _END:
-            load = load.where(arrival < F.lit(origin["before"]).cast("timestamp_ntz"))
-        name = sha256(json.dumps(origin, sort_keys=True).encode()).hexdigest()
-        store.apply(name, load, profiles, origin | {"source": source}, outdated)
-        outdated = set()
+    store.follow(data_dir, profiles, cutoffs)
     return store.read()
-
-
-def _missing_loads(
-    stamps: dict[str, str], applied: Collection[dict], cutoffs: Sequence[str]
-) -> Iterator[dict]:
-    """Yield the files and the span of arrival times of each load that is still to be applied."""
-    covered = dict.fromkeys(stamps, _BEGINNING)
-    for origin in applied:
-        covered |= dict.fromkeys(origin["files"].keys() & stamps.keys(), origin["before"])
-    for before in (*sorted(datetime.fromisoformat(text).isoformat() for text in cutoffs), _END):
-        behind = defaultdict(dict)
-        for path, since in covered.items():
-            if since < before:
-                behind[since][path] = stamps[path]
-        for since, files in behind.items():
-            yield {"files": files, "since": since, "before": before}
-            covered |= dict.fromkeys(files, before)

@@ -83,20 +83,20 @@ def file_status(decoded: Column) -> Column:
     )
 
 
-def list_file_tree(spark: SparkSession, root: str, id_column: str) -> DataFrame:
-    """List every file below ``root`` with its ``location``, dealt out for ``with_contents``.
+def walk(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """Return ``location``, ``bytes`` and ``modified`` of all files below a qualified ``root``.
 
-    ``file_path`` is the path from the root on, with its leading slash, and the id is a hash of it.
-    Spark's own listing skips empty files and names that start with a dot or an underscore, so tasks
-    list the folders here, one level of the tree after the other.
+    Also returns the effort of reading them, in bytes. Spark's own listing skips empty files and
+    names that start with a dot or an underscore, so tasks list the folders here, one level of the
+    tree after the other.
     """
     if not storage.exists(spark, root):
         raise SchemaError(f"There is no folder {root}")
-    base, cores = storage.qualified(spark, root).rstrip("/"), spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     entries = call_java(
         spark, "FolderLister", F.col("location"), ArrayType(_ENTRY), opens_files=True
     )
-    folders = literal_table(spark, [(base,)], schemas.table(location=STRING))
+    folders = literal_table(spark, [(root,)], schemas.table(location=STRING))
     levels, n_folders, work = [], 1, 0
     while n_folders:
         tasks = max(min(cores, n_folders), n_folders // _FOLDERS_PER_TASK)
@@ -104,17 +104,22 @@ def list_file_tree(spark: SparkSession, root: str, id_column: str) -> DataFrame:
         effort = F.sum(F.col("bytes") + _BYTES_PER_OPENING)
         n_folders, more_work = levels[-1].agg(F.count_if("is_folder"), effort).first()
         folders, work = levels[-1].where("is_folder"), work + (more_work or 0)
+    return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder"), work
+
+
+def list_file_tree(spark: SparkSession, root: str, id_column: str) -> DataFrame:
+    """List every file below ``root`` with its ``location``, dealt out for ``with_contents``.
+
+    ``file_path`` is the path from the root on, with its leading slash, and the id is a hash of it.
+    """
+    base, cores = storage.qualified(spark, root).rstrip("/"), spark.sparkContext.defaultParallelism
+    files, work = walk(spark, base)
     below_root = F.substr(F.col("location"), F.lit(len(base) + 1))
-    return (
-        reduce(DataFrame.union, levels)
-        .where(~F.col("is_folder"))
-        .repartition(max(cores, work // _BYTES_PER_TASK), "location")
-        .select(
-            F.xxhash64(below_root).alias(id_column),
-            below_root.alias("file_path"),
-            F.timestamp_millis("modified").cast("timestamp_ntz").alias("uploaded_at"),
-            "location",
-        )
+    return files.repartition(max(cores, work // _BYTES_PER_TASK), "location").select(
+        F.xxhash64(below_root).alias(id_column),
+        below_root.alias("file_path"),
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("uploaded_at"),
+        "location",
     )
 
 

@@ -26,8 +26,7 @@ def read_table(
 
     Without ``schema``, the one declared for the shop's table of that name applies.
     """
-    _require_table(spark, data_dir, name)
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = spark.read.parquet(location(spark, data_dir, name))
     return schemas.conform(stored, schema or schemas.INPUT_TABLES[name], name)
 
 
@@ -36,6 +35,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return storage.exists(spark, f"{data_dir}/{name}.parquet")
 
 
+def location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Return the full location of an input table, which must exist."""
+    _require_table(spark, data_dir, name)
+    return storage.qualified(spark, f"{data_dir}/{name}.parquet")
+
+
 def _require_table(spark: SparkSession, data_dir: str, name: str) -> None:
     if not has_table(spark, data_dir, name):
         raise SchemaError(f"The input folder {data_dir} has no table {name}.parquet")
