@@ -1,13 +1,13 @@
 """Exploratory statistics of any table.
 
-Exact order statistics work on a tally, one row per distinct value with its ``row_count``. Tasks
-build it before the shuffle, so frequent values cost nothing and no group is held in memory.
+Exact statistics work on a ``Tally``, one row per distinct value with its ``row_count``, so no group
+is held in memory. Given a table, each counts what it needs. Given a tally that covers them all,
+any number of them share one pass over the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from pyspark.sql.types import IntegralType
 from tillgate import schemas, storage
 from tillgate.functions.columns import named, nan_to_null
 from tillgate.operators import ranking
-from tillgate.schemas import DOUBLE, INT, STRING
+from tillgate.operators.tally import Tally
+from tillgate.schemas import STRING
 from tillgate.sources.tables import literal_table
 
 WHISKER_REACH = 1.5
@@ -37,10 +38,6 @@ def _long_form(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     return typed.unpivot([], None, "column_name", "value").dropna(subset=["value"])
 
 
-def _tally(values: DataFrame) -> DataFrame:
-    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
-
-
 def _for_every_column(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the columns without any value a row too, with ``n`` = 0."""
     names = literal_table(
@@ -70,27 +67,26 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
     ).withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
-def describe(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
+def describe(source: DataFrame | Tally, columns: Sequence[str], decimals: int = 2) -> DataFrame:
     """Return count, mean, sample deviation, extremes and exact quartiles, rounded half to even."""
-    tally = storage.materialize(_tally(_long_form(df, columns, "double")))
-    value, weight = F.col("value"), F.col("row_count")
-    means = tally.groupBy("column_name").agg((F.sum(value * weight) / F.sum(weight)).alias("mean"))
-    squares = F.sum((value - F.col("mean")) ** 2 * weight)
-    moments = (
-        tally.join(storage.lookup_table(means), "column_name")
-        .groupBy("column_name")
-        .agg(
-            F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std"),
-            F.min(value).alias("min"),
-            F.max(value).alias("max"),
-        )
-    )
-    quartiles = ranking.exact_quantiles(tally, ["column_name"], ranking.QUARTILES)
-    statistics = ("mean", "std", "min", *ranking.QUARTILES, "max")
-    return _for_every_column(moments.join(quartiles, "column_name"), columns).select(
-        "column_name", "n", *(F.bround(name, decimals).alias(name) for name in statistics)
+    tally = Tally.of(source, ([name] for name in columns))
+    value, weight, groups = F.col("value"), F.col("row_count"), ["column_name"]
+    ranked = ranking.running_total(tally.values(columns, "double"), groups, [value], weight)
+    mean = F.col("total") / F.col("group_rows")
+    statistics = {
+        "mean": F.max(mean),
+        "std": F.sqrt(F.try_divide(F.sum((value - mean) ** 2 * weight), F.sum(weight) - 1)),
+        "min": F.min(value),
+        **{name: ranking.interpolated(share) for name, share in ranking.QUARTILES.items()},
+        "max": F.max(value),
+    }
+    rounded = (F.bround(column, decimals).alias(name) for name, column in statistics.items())
+    described = (
+        tally.with_totals(ranked, groups, {"total": F.sum(value * weight)})
+        .groupBy(groups)
+        .agg(F.sum(weight).alias("n"), *rounded)
     )
+    return _for_every_column(described, columns)
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -116,68 +112,67 @@ def approx_distinct(column: str) -> Column:
     return F.theta_sketch_estimate(F.theta_union(sketch, sketch, SKETCH_BITS))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(source: DataFrame | Tally, columns: Sequence[str]) -> DataFrame:
     """Return the ``row_count``, ``percent`` and ``position`` by count of each non-null value."""
-    tally = storage.snapshot(_tally(_long_form(df, columns, "string")))
-    totals = tally.groupBy("column_name").agg(F.sum("row_count").alias("total"))
-    order = [F.desc("row_count"), F.asc("value")]
+    tally = Tally.of(source, ([name] for name in columns))
+    order, groups = [F.desc("row_count"), F.asc("value")], ["column_name"]
+    placed = ranking.number_rows(tally.values(columns, "string"), groups, order, "position", 1)
     percent = F.bround(F.col("row_count") * 100.0 / F.col("total"), 1)
-    return (
-        ranking.number_rows(tally, ["column_name"], order, "position", start=1)
-        .join(totals, "column_name")
-        .select("column_name", "value", "row_count", percent.alias("percent"), "position")
+    return tally.with_totals(placed, groups, {"total": F.sum("row_count")}).select(
+        "column_name", "value", "row_count", percent.alias("percent"), "position"
     )
 
 
-def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
+def histogram(source: DataFrame | Tally, column: str, bins: int = 20) -> DataFrame:
     """Count values in equal bins from the least to the greatest, empty bins included.
 
     A bin holds its lower edge, and the last its upper edge too. A constant column is centred in a
     range of width 1. Whole numbers are binned in exact arithmetic.
     """
-    tally = storage.snapshot(_tally(df.select(named(column).alias("value")).dropna()))
-    value = F.col("value")
-    low, high = tally.agg(F.min(value), F.max(value)).first()
-    if low == high:
-        position = F.lit(bins // 2)
-    elif isinstance(tally.schema["value"].dataType, IntegralType):
-        scaled = (value.cast("decimal(20,0)") - F.lit(Decimal(low))) * bins
-        position = F.call_function("div", scaled, F.lit(Decimal(high - low)))
+    tally = Tally.of(source, [[column]])
+    values = tally.by({"value": column}).dropna().withColumn("column_name", F.lit(column))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    if isinstance(values.schema["value"].dataType, IntegralType):
+        values = values.withColumn("value", value.cast("decimal(20,0)"))
+        position = F.call_function("div", (value - low) * bins, high - low)
     else:
         position = F.floor((value - low) * bins / (high - low))
-    counts = tally.groupBy(F.least(position, F.lit(bins - 1)).cast("int").alias("bin")).agg(
-        F.sum("row_count").alias("row_count")
-    )
-    edges = literal_table(
-        df.sparkSession,
-        _bin_edges(low, high, bins),
-        schemas.table(bin=INT, lower_edge=DOUBLE, upper_edge=DOUBLE),
-    )
-    return edges.join(counts, "bin", "left").fillna({"row_count": 0})
+    own_bin = F.when(low == high, bins // 2).otherwise(F.least(position, F.lit(bins - 1)))
+    margin = F.when(low == high, 0.5).otherwise(0.0)
 
+    def edge(number: Column) -> Column:
+        return low - margin + number * (high - low + 2 * margin) / bins
 
-def _bin_edges(low: float | None, high: float | None, bins: int) -> list[tuple]:
-    if low is None:
-        return []
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    edges = [low + number * (high - low) / bins for number in range(bins + 1)]
-    return [(number, edges[number], edges[number + 1]) for number in range(bins)]
+    return (
+        tally.with_totals(values, ["column_name"], {"low": F.min(value), "high": F.max(value)})
+        .groupBy(low, high, own_bin.cast("int").alias("bin"))
+        .agg(F.sum("row_count").alias("row_count"))
+        .groupBy(low, high)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "row_count"))).alias("counts"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            "bin",
+            edge(F.col("bin")).alias("lower_edge"),
+            edge(F.col("bin") + 1).alias("upper_edge"),
+            F.zeroifnull(F.col("counts")[F.col("bin")]).alias("row_count"),
+        )
+    )
 
 
-def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
+def box_stats(source: DataFrame | Tally, group: str, column: str) -> DataFrame:
     """Return each group's exact quartiles, its whiskers and the number of outliers beyond them.
 
     A whisker ends at the furthest value within 1.5 interquartile ranges of the box.
     """
-    values = df.select(group, named(column).alias("value")).dropna(subset=["value"])
-    tally = storage.materialize(_tally(values))
-    boxes = storage.lookup_table(ranking.exact_quantiles(tally, [group], ranking.QUARTILES))
+    tally = Tally.of(source, [[group, column]])
+    values = tally.by({group: group, "value": column}).dropna(subset=["value"])
+    boxes = storage.lookup_table(ranking.exact_quantiles(values, [group], ranking.QUARTILES))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     too_low = value < q1 - WHISKER_REACH * (q3 - q1)
     too_high = value > q3 + WHISKER_REACH * (q3 - q1)
     return (
-        tally.withColumnRenamed(group, "_group")
+        tally.gathered(values)
+        .withColumnRenamed(group, "_group")
         .join(boxes, F.col("_group").eqNullSafe(F.col(group)))
         .groupBy(*boxes.columns)
         .agg(
@@ -189,44 +184,72 @@ def box_stats(df: DataFrame, group: str, column: str) -> DataFrame:
     )
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlations(source: DataFrame | Tally, columns: Sequence[str]) -> DataFrame:
     """Return Pearson's ``r`` of every ordered pair of columns over the ``n`` rows that have both.
 
-    ``r`` is null where either column is constant on those rows.
+    ``r`` is null where either column is constant on those rows. A tally must count and sum each of
+    the columns. A table needs no tally, and is reduced to a few moments per task.
     """
-    numbers = {pair: n for n, pair in enumerate(combinations_with_replacement(sorted(columns), 2))}
+    measure = _pairs_of_tally if isinstance(source, Tally) else _pairs_of_rows
+    measured = measure(source, columns)
+    grid = literal_table(
+        measured.sparkSession,
+        [(x, y, min(x, y), max(x, y)) for x, y in product(columns, repeat=2)],
+        schemas.table(x=STRING, y=STRING, first=STRING, second=STRING),
+    )
+    at_limit = (F.col("x") == F.col("y")) | (F.abs("r") > 1)
+    exact = F.when(at_limit, F.signum("r")).otherwise(F.col("r"))
+    filled = grid.join(measured, ["first", "second"], "left").fillna({"n": 0})
+    return filled.select("x", "y", "n", exact.alias("r"))
+
+
+def _pairs_of_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    pairs = list(combinations_with_replacement(sorted(columns), 2))
     cells = [
         cell
-        for (x, y), number in numbers.items()
+        for number, (x, y) in enumerate(pairs)
         for cell in (F.lit(number), named(x).cast("double"), named(y).cast("double"))
     ]
+    first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs, strict=True))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    measured = (
-        df.select(F.stack(F.lit(len(numbers)), *cells).alias("pair", "a", "b"))
+    return (
+        df.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b"))
         .dropna()
         .groupBy("pair")
         .agg(F.count("*").alias("n"), F.when(varies, r).alias("r"))
+        .withColumns({"first": first, "second": second})
     )
-    grid = literal_table(
-        df.sparkSession,
-        [(x, y, numbers[min(x, y), max(x, y)]) for x, y in product(columns, repeat=2)],
-        schemas.table(x=STRING, y=STRING, pair=INT),
-    )
-    at_limit = (F.col("x") == F.col("y")) | (F.abs("r") > 1)
-    exact = F.when(at_limit, F.signum("r")).otherwise(F.col("r"))
-    return (
-        grid.join(measured, "pair", "left").select("x", "y", "n", exact.alias("r")).fillna({"n": 0})
+
+
+def _pairs_of_tally(tally: Tally, columns: Sequence[str]) -> DataFrame:
+    """The values of x with the count and total of y give x's spread and the pair's covariance."""
+    pair, value, n = ["column_name", "other"], F.col("value"), F.col("n")
+    cells = tally.values(columns, "double", with_sums=True).select("*", F.inline("sums"))
+    totals = {"rows": F.sum(n), "own_total": F.sum(value * n), "other_total": F.sum("total")}
+    own = value - F.col("own_total") / F.col("rows")
+    others = F.col("total") - n * F.col("other_total") / F.col("rows")
+    halves = (
+        tally.with_totals(cells.drop("sums").where(n > 0), pair, totals)
+        .groupBy(pair)
+        .agg(
+            F.sum(n).alias("n"),
+            F.when(F.count("*") > 1, F.sqrt(F.sum(n * own * own))).otherwise(0).alias("spread"),
+            F.sum(own * others).alias("joint"),
+        )
     )
+    r = F.try_divide(F.avg("joint"), F.min("spread") * F.max("spread"))
+    both_ways = halves.groupBy(F.least(*pair).alias("first"), F.greatest(*pair).alias("second"))
+    return both_ways.agg(F.max(n).alias("n"), r.alias("r"))
 
 
-def ranked_means(df: DataFrame, group: str, column: str, mean_as: str = "mean") -> DataFrame:
+def ranked_means(
+    source: DataFrame | Tally, group: str, column: str, mean_as: str = "mean"
+) -> DataFrame:
     """Return each non-null group's count ``n``, its mean, and its ``position`` from the lowest."""
-    means = (
-        df.dropna(subset=[group])
-        .groupBy(group)
-        .agg(F.count(column).alias("n"), F.avg(column).alias(mean_as))
-        .withColumn("_measure", F.lit(column))
+    sums = Tally.of(source, [[group]], [column]).by({group: group}, summed=column)
+    means = sums.dropna(subset=[group]).select(
+        group, "n", F.try_divide("total", "n").alias(mean_as), F.lit(column).alias("_measure")
     )
     order = [F.asc_nulls_last(mean_as), F.asc(group)]
     return ranking.number_rows(means, ["_measure"], order, "position", start=1).drop("_measure")

@@ -56,7 +56,7 @@ def running_total(
     window; a larger one is cut into ranges.
     """
     rows = storage.snapshot(summary)
-    if rows.isLocal():
+    if storage.is_in_memory(rows):
         return rows.coalesce(1).withColumns(_totals(groups, order, weight))
     return _totals_by_range(rows, groups, order, weight)
 
@@ -95,7 +95,8 @@ def least_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFr
     return _one_per_key(df, keys, order, F.min_by)
 
 
-def _interpolated(probability: float) -> Column:
+def interpolated(probability: float) -> Column:
+    """Aggregate a group's ``running_total`` along ``value`` to one of its quantiles."""
     position = (F.col("group_rows") - 1) * probability
 
     def value_at(rank: Column) -> Column:
@@ -114,7 +115,7 @@ def exact_quantiles(
     ``tally`` has one row per group and non-null ``value``, with its ``row_count``. Quantile p is
     interpolated linearly at position p(n - 1) of the sorted values.
     """
-    quantiles = [_interpolated(p).alias(name) for name, p in probabilities.items()]
+    quantiles = [interpolated(p).alias(name) for name, p in probabilities.items()]
     return (
         running_total(tally, groups, ["value"], F.col("row_count"))
         .groupBy(*groups)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillgate import storage
-from tillgate.operators import features, profiling, sampling
+from tillgate import schemas, storage
+from tillgate.errors import SchemaError
+from tillgate.operators import cleaning, features, merging, profiling, sampling
+from tillgate.operators.tally import Tally
 from tillgate.plans.customers import feature_rows, merged_rows, raw_tables
+from tillgate.plans.spreadsheets import workbook_customer_features
 from tillgate.session import run_concurrently
+from tillgate.sources.csv_files import read_csv
 from tillgate.sources.tables import read_table
 from tillgate.workspace import Workspace
 
@@ -27,6 +33,7 @@ __all__ = [
     "histogram",
     "preview_rows",
     "seeded_sample",
+    "workbook_eda_report",
     "value_counts",
 ]
 
@@ -49,14 +56,17 @@ _ARRIVAL_ORDER = (
     "product_category",
     "customer_rating",
 )
+_COUNTED_LABELS = ("product_category", "social_media_platform")
+_BOXES = ("product_category", "purchase_amount")
+_MEANS = ("review_sentiment", "purchase_amount")
 
 
 @dataclass(frozen=True)
 class _Section:
-    """One table of the report: how it follows from the feature rows, and what names its rows."""
+    """One table of the report: what names its rows, and how it follows from rows or their tally."""
 
     keys: tuple[str, ...]
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[[DataFrame | Tally], DataFrame]
 
 
 _SECTIONS = {
@@ -64,26 +74,46 @@ _SECTIONS = {
         ("column_name",), lambda rows: profiling.describe(rows, MAIN_NUMBERS)
     ),
     "value_counts": _Section(
-        ("column_name", "value"),
-        lambda rows: profiling.value_counts(rows, ["product_category", "social_media_platform"]),
+        ("column_name", "value"), lambda rows: profiling.value_counts(rows, _COUNTED_LABELS)
     ),
     "histogram": _Section(("bin",), lambda rows: profiling.histogram(rows, "engagement_score")),
-    "box_stats": _Section(
-        ("product_category",),
-        lambda rows: profiling.box_stats(rows, "product_category", "purchase_amount"),
-    ),
+    "box_stats": _Section(_BOXES[:1], lambda rows: profiling.box_stats(rows, *_BOXES)),
     "corr_matrix": _Section(
         ("x", "y"), lambda rows: profiling.correlations(rows, CORRELATED_NUMBERS)
     ),
     "group_mean": _Section(
-        ("review_sentiment",),
-        lambda rows: profiling.ranked_means(
-            rows, "review_sentiment", "purchase_amount", "mean_amount"
-        ),
+        _MEANS[:1], lambda rows: profiling.ranked_means(rows, *_MEANS, "mean_amount")
     ),
 }
 
 
+def report_tally(rows: DataFrame) -> Tally:
+    """Count all that the report needs of a customer feature table, in a single pass over it."""
+    single = (*CORRELATED_NUMBERS, *_COUNTED_LABELS, _MEANS[0])
+    return Tally.of(rows, [*([name] for name in single), _BOXES], CORRELATED_NUMBERS)
+
+
+def publish_report(workspace: Workspace, tally: Tally) -> DataFrame:
+    """Store each section of the report as a table of its own, and return all their numbers.
+
+    These are listed by ``section``, ``item`` (the row's keys, joined by colons) and ``statistic``.
+    """
+
+    def produce(name: str, section: _Section) -> DataFrame:
+        table = workspace.report(name, section.compute(tally))
+        numbers = [
+            F.struct(F.lit(column).alias("statistic"), F.col(column).cast("double").alias("value"))
+            for column in table.drop(*section.keys).columns
+        ]
+        item = F.concat_ws(":", *(F.col(key).cast("string") for key in section.keys))
+        return table.select(
+            F.lit(name).alias("section"), item.alias("item"), F.inline(F.array(*numbers))
+        )
+
+    writes = [partial(produce, *entry) for entry in _SECTIONS.items()]
+    return reduce(DataFrame.unionByName, run_concurrently(workspace.spark, writes))
+
+
 def _numeric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.numeric_features(*raw_tables(spark, data_dir))
 
@@ -121,28 +151,55 @@ def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_eda_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Produce all six tables of the exploratory report from one merge.
+    """Produce all six tables of the exploratory report from one pass over the merge."""
+    transactions, profiles = raw_tables(spark, data_dir)
+    merged, median = run_concurrently(
+        spark,
+        [
+            partial(merging.clean_and_merge, transactions, profiles),
+            partial(cleaning.median_rating, transactions),
+        ],
+    )
+    # Recency is first counted from an arbitrary day. The tally then tells the latest purchase.
+    tally = report_tally(features.with_numbers(merged, median, date(2000, 1, 1)))
+    recencies = tally.gathered(tally.by({"days": "recency_days"}))
+    latest = recencies.agg(F.min("days")).first()[0] or 0
+    return publish_report(Workspace.at(spark, output_dir), tally.shifted("recency_days", -latest))
+
+
+def workbook_eda_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tree: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Turn the spreadsheets into the stored feature table, and report on exactly its rows.
 
-    Each is stored on its own. The result lists their numbers by ``section``, ``item`` (the row's
-    keys, joined by colons) and ``statistic``.
+    ``tree`` is a folder of xlsx files to read instead of the table of uploads. Given ``table``, the
+    location of any customer feature table in Parquet or CSV, only the report on that one is made.
     """
     workspace = Workspace.at(spark, output_dir)
-    needed = _numeric_rows(spark, data_dir).select(*CORRELATED_NUMBERS, *features.CODE_COLUMNS)
-    rows = storage.materialize(needed)
-
-    def produce(name: str, section: _Section) -> DataFrame:
-        table = workspace.report(name, section.compute(rows))
-        numbers = [
-            F.struct(F.lit(column).alias("statistic"), F.col(column).cast("double").alias("value"))
-            for column in table.drop(*section.keys).columns
-        ]
-        item = F.concat_ws(":", *(F.col(key).cast("string") for key in section.keys))
-        return table.select(
-            F.lit(name).alias("section"), item.alias("item"), F.inline(F.array(*numbers))
-        )
-
-    sections = run_concurrently(spark, [partial(produce, *entry) for entry in _SECTIONS.items()])
-    return reduce(DataFrame.unionByName, sections)
+    if table is None:
+        rows = workbook_customer_features(spark, data_dir, workspace.root, tree)
+    else:
+        rows = _stored_features(spark, table)
+    return publish_report(workspace, report_tally(rows))
+
+
+def _stored_features(spark: SparkSession, location: str) -> DataFrame:
+    """Read the columns that the report needs by name, whatever else the table has."""
+    names = storage.list_names(spark, location)
+    if not names:
+        raise SchemaError(f"There is no feature table at {location}")
+    needed = [features.FEATURE_TABLE[it] for it in (*CORRELATED_NUMBERS, *features.CODE_COLUMNS)]
+    if any(name.endswith(".csv") for name in names):
+        rows = read_csv(spark, location, line_end=None, as_text=True)
+        present = (field for field in needed if field.name in rows.columns)
+        rows = rows.withColumns({it.name: F.col(it.name).cast(it.dataType) for it in present})
+    else:
+        rows = spark.read.parquet(location)
+    return schemas.conform(rows, StructType(needed), location)
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,11 +101,11 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def snapshot(df: DataFrame) -> DataFrame:
     """Fix the rows of a summary that is usually, but not provably, small.
 
-    One within the limits above is kept in memory, which ``isLocal()`` on the result tells. A larger
-    one is materialized whole. A summary of a large input is written first and fetched only if its
-    files are small, so that input is never read twice.
+    One within the limits above is kept in memory, which ``is_in_memory`` tells of the result. A
+    larger one is materialized whole. A summary of a large input is written first and fetched only
+    if its files are small, so that input is never read twice.
     """
-    if df.isLocal():
+    if is_in_memory(df):
         return df
     if _input_bytes(df) <= MAX_REREAD_BYTES:
         local = _in_memory(df)
@@ -118,6 +118,17 @@ def snapshot(df: DataFrame) -> DataFrame:
     return local
 
 
+def is_in_memory(df: DataFrame) -> bool:
+    """Tell whether ``df`` is a table in memory, or merely picks rows and columns of one."""
+    if df.isLocal():
+        return True
+    plans = df._jdf.queryExecution()
+    leaves = plans.analyzed().collectLeaves()
+    if leaves.size() != 1 or leaves.head().nodeName() != "LocalRelation":
+        return False
+    return plans.optimizedPlan().nodeName() == "LocalRelation"
+
+
 def lookup_table(df: DataFrame) -> DataFrame:
     """Prepare the small side of a join on few or hot keys.
 
@@ -125,7 +136,7 @@ def lookup_table(df: DataFrame) -> DataFrame:
     execution free to split the other side's hot keys.
     """
     rows = snapshot(df)
-    return rows.hint("broadcast") if rows.isLocal() else rows
+    return rows.hint("broadcast") if is_in_memory(rows) else rows
 
 
 def qualified(spark: SparkSession, location: str) -> str:
