@@ -1,16 +1,19 @@
 """A whole run from folders of made-up files, and the training jobs for other layouts and splits."""
 
+import shutil
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.files import jpeg, noise_picture, tone, wav, write_tree, xlsx
+from tests.files import float_wav, jpeg, noise_picture, tone, wav, write_tree, xlsx
 from tests.tables import add_rows, by_key
+from tillgate.models.boosting import GradientBoosting
 from tillgate.models.forest import RandomForest
-from tillgate.models.training import FACE_MODEL
 from tillgate.models.logistic import LogisticRegression
+from tillgate.models.training import FACE_MODEL, PRODUCT_MODEL, VOICE_MODEL
 from tillgate.plans import end_to_end, intruders, member_files, preparation, training
 from tillgate.schemas import PROFILE, PURCHASE
 from tillgate.workspace import Workspace
@@ -46,7 +49,8 @@ def shop(spark, tmp_path_factory):
             shades = noise_picture(4, 4, 1, seed) // 8 + level
             files[f"images/{member}/{expression}.jpg"] = jpeg(shades)
         for step, phrase in enumerate(("yes_approve", "confirm_transaction")):
-            files[f"audio/{member}/{phrase}.wav"] = wav(tone(hz + 10 * step, 0.2))
+            encode = wav if step else float_wav
+            files[f"audio/{member}/{phrase}.wav"] = encode(tone(hz + 10 * step, 0.2))
     write_tree(root, files)
     add_rows(root, "members", [("ann", "Ann", 3), ("bo", None, 4), ("cy", None, 5)])
     summary = end_to_end.full_run_from_files(
@@ -67,6 +71,36 @@ def test_a_run_goes_from_folders_to_the_decision_of_one_member(spark, shop):
     assert decision.recommended_category == "Garden"
 
 
+def test_a_run_writes_the_six_sections_of_the_report(spark, shop):
+    def section(name, *keys):
+        return by_key(Workspace(spark, shop[1]).read("reports", name), *keys)
+
+    described, counts = section("describe_numeric", "column_name"), section("value_counts", "value")
+
+    assert described["purchase_amount"][1:] == (40, 10, 0, *[10] * 5)
+    assert (counts["Toys"][2:], counts["my `net`"][2:]) == ((20, 50, 2), (10, 25, 3))
+    assert section("histogram", "bin")[10][1:] == pytest.approx((5, 5.05, 40))
+    assert section("box_stats", "product_category")["Garden"][1:] == (20, *[10] * 5, 0, 0)
+    assert {row[2:] for row in section("corr_matrix", "x", "y").values()} == {(40, None)}
+    assert section("group_mean", "review_sentiment") == {"fine": ("fine", 40, 10, 1)}
+
+
+def test_all_three_candidates_compete_for_the_product_model_of_a_shop(
+    spark, shop, output_dir, monkeypatch
+):
+    candidates = (RandomForest(10, depth=4), GradientBoosting(stages=3), LogisticRegression())
+    monkeypatch.setattr(training, "PRODUCT_MODEL", replace(PRODUCT_MODEL, candidates=candidates))
+
+    rows = training.train_workbook_product_model(spark, "", output_dir, f"{shop[0]}/data").collect()
+
+    compared = Workspace(spark, output_dir).read("reports", "workbook_product_candidates").collect()
+    [best] = [row for row in compared if row.is_best]
+    assert len(compared) == 3 and best.mean_accuracy == max(row.mean_accuracy for row in compared)
+    assert {(row.candidate, row.predicted_category == row.product_category) for row in rows} == {
+        (best.candidate, True)
+    }
+
+
 def test_the_product_model_has_a_flag_for_every_platform_of_the_shop(spark, shop):
     rows = Workspace(spark, shop[1]).read("tables", "workbook_product_predictions").collect()
 
@@ -107,11 +141,18 @@ def test_inputs_are_picked_by_name_from_any_csv(spark, tmp_path, caplog, monkeyp
 
 
 def test_whole_pictures_are_held_out_and_unknown_people_are_never_recognised(
-    spark, tiny_dir, output_dir
+    spark, sample_dir, output_dir, monkeypatch
 ):
-    held = training.train_face_model_by_picture(spark, tiny_dir, output_dir).collect()
-    checked = intruders.unknown_person_check(spark, tiny_dir, output_dir)
+    for module in (training, intruders):
+        monkeypatch.setattr(module, "FACE_MODEL", FACE_MODEL)
+        monkeypatch.setattr(module, "VOICE_MODEL", VOICE_MODEL)
+
+    held = training.train_face_model_by_picture(spark, sample_dir, output_dir).collect()
+    checked = intruders.unknown_person_check(spark, sample_dir, output_dir)
 
+    assert np.mean([it.predicted_member == it.member for it in held if it.split == "test"]) >= 0.8
+    for _, share in checked.groupBy("modality").agg(F.avg(F.col("passed").cast("int"))).collect():
+        assert share <= 0.1
     tried = by_key(checked, "modality", "file_id")
     sides = Counter((row.image_id, row.split) for row in held)
     assert set(sides.values()) == {4}
@@ -130,3 +171,22 @@ def test_a_purchase_stays_in_one_fold(spark, tiny_dir):
     sizes = Counter(fold for _, fold in folds)
     assert len(folds) == len({row.transaction_id for row in rows})
     assert np.ptp([sizes[fold] for fold in range(5)]) <= 1
+    by_category = sorted(rows, key=lambda row: row.product_category, reverse=True)
+    category_of = {row.transaction_id: row.product_category for row in by_category}
+    shares = Counter((category_of[purchase], fold) for purchase, fold in folds)
+    for category in set(category_of.values()):
+        assert np.ptp([shares[category, fold] for fold in range(5)]) <= 1
+
+
+def test_a_rerun_follows_changes_in_the_folders(spark, shop, output_dir):
+    root, output, _ = shop
+    shutil.copytree(output, output_dir)
+    write_tree(root, {"audio/cy/yes_approve.wav": b""})
+
+    summary = end_to_end.full_run_from_files(
+        spark, str(root), output_dir, candidate=LogisticRegression.name, member="ann"
+    )
+
+    stored = Workspace(spark, output_dir).read("reports", "run_summary").where("status = 'done'")
+    assert {row.job for row in stored.collect()} == {"audio_features", "login_from_member_files"}
+    assert [row.unreadable_files for row in summary.collect()[:3]] == [1, 1, 1]

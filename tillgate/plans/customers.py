@@ -26,6 +26,7 @@ __all__ = [
 logger = logging.getLogger(__name__)
 
 FEATURE_TABLE_NAME = "customer_features"
+_FIT_NAME = f"{FEATURE_TABLE_NAME}.fit"
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -150,11 +151,17 @@ def publish_features(
                 partial(workspace.publish_features, FEATURE_TABLE_NAME, table),
                 partial(workspace.report, "stage_counts", sizes),
                 partial(workspace.report, "label_codes", fit.dictionary),
+                partial(fit.save, workspace.path("features", _FIT_NAME)),
             ],
         )
     return published
 
 
+def published_fit(workspace: Workspace) -> features.FeatureFit | None:
+    """Return the median, latest date and codes with which the published table was made."""
+    return features.FeatureFit.load(workspace.spark, workspace.path("features", _FIT_NAME))
+
+
 def customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

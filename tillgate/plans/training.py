@@ -28,7 +28,7 @@ from tillgate.models.training import FACE_MODEL, PRODUCT_MODEL, VOICE_MODEL, Mod
 from tillgate.operators import evaluation, features
 from tillgate.operators.enrolment import AUDIO_FEATURES, IMAGE_FEATURES, MediaFeatures
 from tillgate.plans import enrolment
-from tillgate.plans.customers import FEATURE_TABLE_NAME, customer_features
+from tillgate.plans.customers import FEATURE_TABLE_NAME, customer_features, published_fit
 from tillgate.plans.preparation import select_features
 from tillgate.plans.spreadsheets import workbook_customer_features
 from tillgate.schemas import DOUBLE, INT, LONG, STRING
@@ -134,16 +134,34 @@ def _evaluate(workspace: Workspace, trained: TrainedModel) -> DataFrame:
     }
     if trained.comparison:
         reports["candidates"] = trained.comparison.candidates
+    else:
+        workspace.clear("reports", f"{spec.name}_candidates")
     writes = [partial(workspace.report, f"{spec.name}_{name}", df) for name, df in reports.items()]
     run_concurrently(workspace.spark, writes)
     return predictions
 
 
+def save_bundle(workspace: Workspace, trained: TrainedModel) -> None:
+    """Save a model; that of the products with the values by which its rows were prepared."""
+    name, bundle = trained.spec.name, trained.bundle
+    if name == PRODUCT_MODEL.name:
+        bundle = replace(bundle, preparation=published_fit(workspace))
+    bundle.save(workspace.spark, workspace.path("models", name))
+
+
 def train_and_publish(workspace: Workspace, rows: DataFrame, spec: ModelSpec) -> DataFrame:
     """Train one model, store its bundle and reports, and return its predictions for all rows."""
     trained = training.train(rows, spec)
-    save = partial(trained.bundle.save, workspace.spark, workspace.path("models", spec.name))
-    return run_concurrently(workspace.spark, [partial(_evaluate, workspace, trained), save])[0]
+    actions = [partial(action, workspace, trained) for action in (_evaluate, save_bundle)]
+    return run_concurrently(workspace.spark, actions)[0]
+
+
+def _withdraw(workspace: Workspace, name: str) -> None:
+    """Take an earlier model out of use, together with all that was stored about it."""
+    retire(workspace.spark, workspace.path("models", name))
+    workspace.clear("tables", f"{name}_predictions")
+    for report in ("metrics", "class_report", "confusion_matrix"):
+        workspace.clear("reports", f"{name}_{report}")
 
 
 def train_face_model(
@@ -177,7 +195,7 @@ def train_voice_model(
     workspace = Workspace.at(spark, output_dir)
     rows = voice_rows(workspace, data_dir)
     if rows is None:
-        retire(spark, workspace.path("models", VOICE_MODEL.name))
+        _withdraw(workspace, VOICE_MODEL.name)
         return literal_table(spark, [], _VOICE_PREDICTIONS)
     return train_and_publish(workspace, rows, replace(VOICE_MODEL, keep_groups=keep_groups))
 

@@ -43,6 +43,13 @@ class Workspace:
         """Store the rows that a job set aside and return the stored table."""
         return self.store("quarantine", name, df)
 
+    def clear(self, area: str, name: str) -> None:
+        """Replace a table that no longer holds, if there is one, by one without rows."""
+        stored = storage.list_names(self.spark, self.path(area, name))
+        if any(file.endswith(".parquet") for file in stored):
+            columns = self.read(area, name).schema
+            self.store(area, name, tables.literal_table(self.spark, [], columns))
+
     def read(self, area: str, name: str) -> DataFrame:
         """Read a stored Parquet table."""
         return self.spark.read.parquet(self.path(area, name))
