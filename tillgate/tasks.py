@@ -80,6 +80,6 @@ def _keep_freed_memory() -> None:
 def _size(value: object) -> int:
     if isinstance(value, np.ndarray):
         return value.nbytes
-    if isinstance(value, tuple):
+    if isinstance(value, list):
         return sum(map(_size, value))
     return _BYTES_PER_SCALAR + (len(value) if isinstance(value, (bytes, str)) else 0)
