@@ -58,7 +58,7 @@ class Signal:
 
 
 class Reader:
-    """Reads stretches of a signal, which has zeros on both sides. Starts must never go back."""
+    """Reads stretches of a signal, which has zeros on both sides. Neither end may go back."""
 
     def __init__(self, signal: Signal) -> None:
         self._blocks, self._held, self._end = signal.blocks(), np.zeros(0), 0
