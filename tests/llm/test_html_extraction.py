@@ -35,6 +35,9 @@ MISLEADING_ARTICLES = [
     "<section><article><p>{noise} {noise}</article><article><p>{noise}</article></section>",
     "<main><h1>{title}</h1><div class=page-builder-widget><div class=promo>{noise}</div>{body}"
     "</div></main>",
+    "<article><h1>{title}</h1>{body}<section id=comments><p>{noise}<p>{noise}</section></article>",
+    "<article><h1>{title}</h1>{body}</article><section id=comments><h2>{menu}</h2><p>{noise}",
+    "<div><p>{noise}</div><article><h1>{title}</h1>{body}</article><div><p>{noise}<p>{noise}</div>",
 ]
 UNMARKED_LAYOUTS = [
     f"<div class=x1>{MENU}</div><div class=x2><h1>{{title}}</h1>{{body}}</div><div>{{noise}}</div>",
@@ -155,7 +158,7 @@ def test_context_finds_the_article_in_unseen_layouts_without_landmarks(labeller,
     assert share_extracted_exactly(labeller, layout) >= 0.9
 
 
-@pytest.mark.parametrize("article", MISLEADING_ARTICLES, ids=range(6))
+@pytest.mark.parametrize("article", MISLEADING_ARTICLES, ids=range(9))
 def test_misleading_names_and_landmarks_are_seen_through(labeller, article):
     layout = f"<nav>{MENU}</nav>{article}<footer>{{noise}}</footer>"
 

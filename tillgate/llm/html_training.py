@@ -100,6 +100,8 @@ class _Layout:
         if self._chance(0.5):
             columns = ("main", "div id=content") if self._marks_content else ()
             middle, after = self._wrap(middle + after, "div", *columns), ""
+        if self._marks_content:
+            middle = self._some(0.2, self._aside) + middle + self._some(0.25, self._aside)
         whole = self._wrap(before + middle + after + ending, "", "", "div")
         return f"<html><body>{self._mislead(whole, '', 'div class=has-sidebar')}</body></html>"
 
@@ -128,8 +130,7 @@ class _Layout:
     def _section(self) -> str:
         heading = self._wrap(self._own(6), "h2", "h3") if self._chance(0.7) else ""
         body = heading + self._several(1, 5, lambda: f"<p>{self._own()}</p>")
-        named = ("section id=tree-search", "section id=discussion") if self._misleading else ()
-        return self._wrap(body, "section", *named, *named)
+        return self._wrap(body, "section", *["section id=tree-search"] * 4 * bool(self._misleading))
 
     def _inset(self) -> str:
         named = ("h2 id=social-life", "h3 id=social-life", "h2 id=search") * bool(self._misleading)
@@ -172,10 +173,15 @@ class _Layout:
     def _sidebar(self) -> str:
         parts = self._wrap(self._text(3), "h2", "h3", "h4") if self._chance(0.8) else self._line()
         parts += self._some(0.7, self._menu, self._line)
-        return self._chrome(parts, "aside", "div id=left-sidebar", "td class=sidebar")
+        return self._chrome(parts, "aside", "div id=side-bar", "td id=side", "section id=promo")
+
+    def _aside(self) -> str:
+        """Plain prose that only its place outside the marked content tells from the article."""
+        prose = self._several(1, 3, lambda: f"<p>{self._text()}</p>")
+        return self._wrap(prose, "div", "div", "section", "section class=related-posts")
 
     def _comments(self) -> str:
-        item = self._random.choice(["div", "div", "li", "article" if self._marks_content else "li"])
+        item = self._random.choice(["div", "div", "li", *["article", "", ""] * self._marks_content])
         text = self._random.choice(["p", "p", "div"])
         author = self._random.choice(["b", "a", "div", "h4", None, None])
 
