@@ -61,10 +61,28 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet in place of earlier output and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**_payload_options(df)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _payload_options(df: DataFrame) -> dict[str, int | bool]:
+    """Return the Parquet settings for a table with pixels, samples or files in it.
+
+    By default the writer measures a page only every 100 to 10,000 rows, and keeps further copies of
+    values for a dictionary and for statistics. With values of many megabytes that fills any heap.
+    """
+    options = {}
+    for field in df.schema:
+        if field.dataType == schemas.BINARY:
+            options |= {
+                "parquet.page.size.row.check.min": 1,
+                "parquet.page.size.row.check.max": 1,
+                f"parquet.enable.dictionary#{field.name}": False,
+                f"parquet.column.statistics.enabled#{field.name}": False,
+            }
+    return options
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a handful of rows, such as fitted values or names, into a table of known size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
