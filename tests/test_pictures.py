@@ -5,10 +5,13 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.awkward_rows import MEMBERS, START
 from tests.files import bmp, jpeg, noise_picture, png, write_tree
 from tests.tables import add_rows, assert_same_rows, by_key
+from tillgate.functions import pixels
 from tillgate.operators.enrolment import IMAGE_FEATURES
 from tillgate.operators.images import FACE_INPUTS, MEANS, STATS
 from tillgate.plans import enrolment, pictures, steps
@@ -169,6 +172,37 @@ def test_augment_makes_four_variants(spark, uploads):
     }
 
 
+@given(*[st.integers(1, 60)] * 3, st.integers(1, 400))
+def test_rotating_band_by_band_is_rotating_the_whole(height, width, band_rows, strip_pixels):
+    rgb = noise_picture(height, width)
+    planes, placed = pixels.to_planes(height, width, rgb.tobytes()), {}
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(pixels, "STRIP_PIXELS", strip_pixels)
+        for top in range(0, height, band_rows):
+            band = planes[:, top : top + band_rows]
+            for first, *patch in pixels.rotated_patches(band, top, height):
+                placed.setdefault(first, []).append(patch)
+        at_once = pixels.to_bytes(pixels.rotate(planes))
+
+    pasted = b"".join(pixels.to_bytes(pixels.paste(placed[top], width)) for top in sorted(placed))
+    assert pasted == at_once == slow_variants(rgb)["rotated"].tobytes()
+
+
+def test_stored_strips_join_up_to_the_whole_variants(spark, uploads, output_dir, monkeypatch):
+    monkeypatch.setattr("tillgate.sources.pictures.BAND_PIXELS", 900)
+
+    rows = by_key(pictures.image_augment(spark, uploads, output_dir), "image_id", "augmentation")
+
+    stored = Workspace(spark, output_dir).read("tables", "picture_variants").sort("top").collect()
+    assert len(stored) > len(rows) == 4 * len(INTACT)
+    for number, (_, rgb) in enumerate(INTACT):
+        for name, variant in slow_variants(rgb).items():
+            own = [row for row in stored if (row.image_id, row.augmentation) == (number, name)]
+            assert b"".join(row.pixels for row in own) == variant.astype(np.uint8).tobytes()
+            assert rows[number, name].pixel_sha256 == digest(variant)
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -10,15 +11,18 @@ import numpy as np
 ROTATION_DEGREES = 15
 ROTATION_FILL = 128
 HISTOGRAM_BINS = 16
+# Large pictures are worked on in strips of whole rows with about this many pixels.
+STRIP_PIXELS = 2**19
 
 # ITU-R BT.601 luma weights of red, green and blue, in units of 1/65536.
 LUMA_WEIGHTS = (19595, 38470, 7471)
 
 _LEVELS = np.arange(256)
+_COS, _SIN = math.cos(math.radians(ROTATION_DEGREES)), math.sin(math.radians(ROTATION_DEGREES))
 
 
 def to_planes(height: int, width: int, pixels: bytes) -> np.ndarray:
-    """Unpack RGB bytes into one plane per channel."""
+    """Unpack RGB bytes into one plane per channel; a height of -1 follows from their number."""
     interleaved = np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
     return np.ascontiguousarray(interleaved.transpose(2, 0, 1))
 
@@ -28,23 +32,64 @@ def to_bytes(planes: np.ndarray) -> bytes:
     return np.stack(tuple(planes), axis=-1).tobytes()
 
 
+def strips(height: int, width: int) -> Iterator[range]:
+    """Yield the rows of each strip."""
+    step = max(1, STRIP_PIXELS // width)
+    return (range(top, min(top + step, height)) for top in range(0, height, step))
+
+
 @lru_cache(maxsize=2)
-def _rotation_sources(height: int, width: int, degrees: float) -> np.ndarray:
-    """The flat source position of every pixel, or one past the end where that lies outside."""
-    cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
-    across = np.arange(width) + 0.5 - width / 2
-    down = np.arange(height)[:, None] + 0.5 - height / 2
-    column = np.floor(width / 2 + across * cos - down * sin).astype(np.intp)
-    row = np.floor(height / 2 + across * sin + down * cos).astype(np.intp)
-    inside = (column >= 0) & (column < width) & (row >= 0) & (row < height)
-    return np.where(inside, row * width + column, height * width)
-
-
-def rotate(planes: np.ndarray, degrees: float = ROTATION_DEGREES) -> np.ndarray:
+def _sources(height: int, width: int, band: range, rows: range, columns: range) -> np.ndarray:
+    """Where in a band each pixel of a rotated rectangle comes from; past its end if elsewhere."""
+    across = np.arange(columns.start, columns.stop) + 0.5 - width / 2
+    down = np.arange(rows.start, rows.stop)[:, None] + 0.5 - height / 2
+    column = np.floor(width / 2 + across * _COS - down * _SIN).astype(np.intp)
+    row = np.floor(height / 2 + across * _SIN + down * _COS).astype(np.intp) - band.start
+    inside = (column >= 0) & (column < width) & (row >= 0) & (row < len(band))
+    return np.where(inside, row * width + column, len(band) * width)
+
+
+def _with_fill(planes: np.ndarray) -> np.ndarray:
+    return np.hstack([planes.reshape(3, -1), np.full((3, 1), ROTATION_FILL, np.uint8)])
+
+
+def rotate(planes: np.ndarray) -> np.ndarray:
     """Turn anticlockwise about the centre on the same canvas, filling the corners with grey."""
-    fill = np.full((3, 1), ROTATION_FILL, np.uint8)
-    with_fill = np.hstack([planes.reshape(3, -1), fill])
-    return with_fill.take(_rotation_sources(*planes.shape[1:], degrees), axis=1)
+    (height, width), flat = planes.shape[1:], _with_fill(planes)
+    turned = [
+        flat.take(_sources(height, width, range(height), rows, range(width)), axis=1)
+        for rows in strips(height, width)
+    ]
+    return np.concatenate(turned, axis=1)
+
+
+def rotated_patches(
+    planes: np.ndarray, top: int, height: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Rotate the band of a picture that starts in row ``top``, without the other bands.
+
+    Yields the top, the left and the planes of its part of every strip that it reaches, grey where a
+    pixel comes from elsewhere. Some band reaches every strip, if only in the middle column.
+    """
+    width, flat = planes.shape[2], _with_fill(planes)
+    band = range(top, top + planes.shape[1])
+
+    def crossing(source_row: int, row: int) -> float:
+        return width / 2 + (source_row - height / 2 - (row - height / 2) * _COS) / _SIN
+
+    for rows in strips(height, width):
+        left, right = crossing(band.start, rows.stop), crossing(band.stop, rows.start)
+        if columns := range(max(0, math.floor(left)), min(width, math.ceil(right))):
+            sources = _sources(height, width, band, rows, columns)
+            yield rows.start, columns.start, flat.take(sources, axis=1)
+
+
+def paste(patches: Sequence[tuple[int, np.ndarray]], width: int) -> np.ndarray:
+    """Join the patches of one strip, each given with its left; grey covers nothing."""
+    strip = np.full((*patches[0][1].shape[:2], width), ROTATION_FILL, np.uint8)
+    for left, patch in patches:
+        np.copyto(strip[:, :, left : left + patch.shape[2]], patch, where=patch != ROTATION_FILL)
+    return strip
 
 
 def mirror(planes: np.ndarray) -> np.ndarray:

@@ -25,13 +25,13 @@ MEANS = ("red_mean", "green_mean", "blue_mean")
 STATS = tuple(f"stat_{i}" for i in range(2 * len(CHANNELS)))
 FACE_INPUTS = (*(f"hist_{i}" for i in range(len(CHANNELS) * pixels.HISTOGRAM_BINS)), *STATS)
 
-_VARIANTS = {
+VARIANTS = {
     "original": np.asarray,
     "rotated": pixels.rotate,
     "flipped": pixels.mirror,
     "grayscale": pixels.grayscale,
 }
-AUGMENTATIONS = tuple(_VARIANTS)
+AUGMENTATIONS = tuple(VARIANTS)
 
 
 def _per_picture(
@@ -67,7 +67,7 @@ def with_appearance(pictures: DataFrame) -> DataFrame:
 
 def augment(pictures: DataFrame, augmentations: Sequence[str] = AUGMENTATIONS) -> DataFrame:
     """Give each picture one row per ``augmentation``, each made from the unchanged picture."""
-    variants = {name: _VARIANTS[name] for name in augmentations}
+    variants = {name: VARIANTS[name] for name in augmentations}
     return _per_picture(
         pictures,
         lambda planes: ((name, pixels.to_bytes(make(planes))) for name, make in variants.items()),
@@ -119,7 +119,7 @@ def face_vectors(scaled: DataFrame, augmentations: Sequence[str] = ("original",)
 
     Augmenting and taking the 54 features happen in one step, so no variant's pixels leave the task.
     """
-    variants = {name: _VARIANTS[name] for name in augmentations}
+    variants = {name: VARIANTS[name] for name in augmentations}
     pictures = scaled.drop("source_height", "source_width")
 
     def measure(planes: np.ndarray) -> Iterator[tuple]:

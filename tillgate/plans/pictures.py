@@ -1,15 +1,17 @@
 """Decoding, scaling, augmenting and measuring the members' pictures.
 
-Jobs that make pictures store them as a table and return it without the pixels. The scans store a
-very large picture as several rows, one per band.
+Jobs that make pictures store them as a table and return it without the pixels. A very large
+picture is stored as several rows, each with the pixels from its ``top`` on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.operators import images
+from tillgate.operators import images, strips
 from tillgate.sources.media_files import FACE_IMAGES, PHONE_PHOTOS, MediaLayout, read_media
 from tillgate.sources.pictures import (
     FACE_SIZE,
@@ -18,6 +20,7 @@ from tillgate.sources.pictures import (
     in_bands,
     scan_pictures,
     usable_pictures,
+    whole_and_banded,
 )
 from tillgate.workspace import Workspace
 
@@ -43,6 +46,19 @@ def counted_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_pictures(read_media(spark, data_dir, FACE_IMAGES), FACE_IMAGES)
 
 
+def picture_variants(
+    spark: SparkSession, data_dir: str, augmentations: Sequence[str] = images.AUGMENTATIONS
+) -> DataFrame:
+    """Return variants of the usable enrolment pictures; one row of each has its ``pixel_sha256``.
+
+    Only pictures of several bands are shuffled, and come as several rows.
+    """
+    whole, bands = whole_and_banded(read_media(spark, data_dir, FACE_IMAGES), FACE_IMAGES)
+    at_once = images.augment(whole, augmentations).withColumn("top", F.lit(0))
+    in_strips = strips.augment(bands, FACE_IMAGES.id_column, augmentations)
+    return at_once.select("*", images.pixel_digest()).unionByName(in_strips)
+
+
 def _scan(workspace: Workspace, name: str, files: DataFrame, layout: MediaLayout) -> DataFrame:
     """Store all bands of all pictures, and return one row per upload."""
     stored = workspace.write_table(name, in_bands(scan_pictures(files, layout)))
@@ -75,17 +91,12 @@ def image_resize(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def image_augment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add a rotated, a mirrored and a grey variant to every picture, at its own size.
-
-    A picture that no row can hold goes to quarantine as ``too_large``.
-    """
-    workspace = Workspace.at(spark, output_dir)
-    variants = images.augment(enrolment_pictures(spark, data_dir))
-    stored = workspace.write_table("picture_variants", variants.select("*", images.pixel_digest()))
-    described, made = ("member", "expression", "height", "width"), F.isnotnull("augmentation")
-    too_large = stored.where(~made).select("image_id", *described)
-    workspace.quarantine("picture_variants", too_large.withColumn("reason", F.lit("too_large")))
-    return stored.where(made).select("image_id", "augmentation", *described, "pixel_sha256")
+    """Add a rotated, a mirrored and a grey variant to every picture, at its own size."""
+    variants = picture_variants(spark, data_dir)
+    stored = Workspace.at(spark, output_dir).write_table("picture_variants", variants)
+    return stored.where(F.isnotnull("pixel_sha256")).select(
+        "image_id", "augmentation", "member", "expression", "height", "width", "pixel_sha256"
+    )
 
 
 def color_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

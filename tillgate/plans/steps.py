@@ -20,7 +20,6 @@ from tillgate.operators import (
     cleaning,
     encoding,
     features,
-    images,
     merging,
     profiling,
     validation,
@@ -29,7 +28,7 @@ from tillgate.operators.enrolment import with_member_name
 from tillgate.plans import attempts, model_quality, recordings, scoring
 from tillgate.plans.customers import feature_rows, merged_rows, raw_tables
 from tillgate.plans.model_quality import MODEL_KEYS
-from tillgate.plans.pictures import enrolment_pictures
+from tillgate.plans.pictures import picture_variants
 from tillgate.sources.tables import read_table
 from tillgate.workspace import Workspace
 
@@ -188,8 +187,8 @@ def widen_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_variant(spark: SparkSession, data_dir: str, augmentation: str) -> DataFrame:
-    variants = images.augment(enrolment_pictures(spark, data_dir), [augmentation])
-    return variants.select("image_id", "height", "width", images.pixel_digest())
+    variants = picture_variants(spark, data_dir, [augmentation]).where(F.isnotnull("pixel_sha256"))
+    return variants.select("image_id", "height", "width", "pixel_sha256")
 
 
 def image_rotate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ BAND_PIXELS = 2**24
 
 PICTURE = schemas.table(height=INT, width=INT, pixels=BINARY)
 
+_SIZE = schemas.table(height=INT, width=INT)
 _SCALED = StructType([*schemas.table(source_height=INT, source_width=INT), *PICTURE])
 _SUMMARY = StructType([*PICTURE, *schemas.table(pixel_sha256=STRING, level_counts=ArrayType(LONG))])
 _SHARED_CLASSES = ("PictureCheck", "PictureRows", "PictureFunction")
@@ -45,6 +46,10 @@ def _with_fields(df: DataFrame, call: Column) -> DataFrame:
     return df.select("*", F.inline_outer(F.array(call)))
 
 
+def _rows_per_band() -> Column:
+    return F.greatest(F.floor(BAND_PIXELS / F.col("width")).cast("int"), F.lit(1))
+
+
 def scale_pictures(df: DataFrame, content: Column, size: int = FACE_SIZE) -> DataFrame:
     """Add the picture scaled to a square, with its ``source_height`` and ``source_width``.
 
@@ -78,7 +83,7 @@ def in_bands(scanned: DataFrame) -> DataFrame:
 
     All but very large pictures have a single band. Every upload has one row whose ``top`` is 0.
     """
-    rows = F.greatest(F.floor(BAND_PIXELS / F.col("width")).cast("int"), F.lit(1))
+    rows = _rows_per_band()
     tops = F.sequence(F.lit(0), F.coalesce(F.col("height") - 1, F.lit(0)), rows)
     banded = scanned.withColumn("top", F.explode(tops))
     content = F.when(F.col("status") == "ok", F.col("file_bytes"))
@@ -98,3 +103,16 @@ def decoded_uploads(files: DataFrame, layout: MediaLayout, size: int | None = No
     uploads = layout.expected(files).select(*names, content)
     decoded = scale_pictures(uploads, content, size) if size else decode_pictures(uploads, content)
     return decoded.drop("file_bytes").where(F.col("height").isNotNull())
+
+
+def whole_and_banded(files: DataFrame, layout: MediaLayout) -> tuple[DataFrame, DataFrame]:
+    """Return the usable uploads of one band as ``decoded_uploads``, and the others ``in_bands``.
+
+    The header alone tells them apart, so neither table decodes the pictures of the other.
+    """
+    sized = _with_fields(files, _call(files, "PictureSize", _SIZE, F.col("file_bytes")))
+    is_whole = F.col("height") <= _rows_per_band()
+    small, large = (sized.where(side).select(files.columns) for side in (is_whole, ~is_whole))
+    whole = decoded_uploads(small, layout)
+    bands = in_bands(scan_pictures(large, layout).where(F.col("status") == "ok"))
+    return whole, bands.select(*whole.columns, "top")
