@@ -150,6 +150,30 @@ def test_planted_keys_are_found_and_long_words_are_not(spark, sample_dir):
     assert len(false) <= 0.05 * len(reported)
 
 
+def random_secrets(scanned):
+    spans = ((row.text, it) for row in scanned.collect() for it in row.secrets)
+    return {text[it.start : it.end] for text, it in spans if it.kind == "random"}
+
+
+def test_a_string_that_fills_the_corpus_hides_no_key(spark, sample_dir):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    keys, footer = [key("base62", 32, n) for n in range(20)], "/usr/share/common-licenses/Artistic"
+    docs = documents(spark, list(enumerate([*texts, *keys, *[f"{footer} " * 100] * 500])))
+
+    found = random_secrets(secret_scan.scan(docs.repartition(4)))
+
+    assert found >= set(keys) and footer not in found
+
+
+def test_a_table_without_prose_can_borrow_decoys(spark, sample_dir):
+    keys, name = [key("base64", 40, n) for n in range(20)], "getElementsByTagNameAndNamespaceOrNull"
+    settings = documents(spark, list(enumerate([*keys, name])))
+    ordinary = secret_scan.calibrate(jobs.read(spark, sample_dir, "documents"))
+
+    assert random_secrets(secret_scan.scan(settings)) == set()
+    assert random_secrets(secret_scan.scan(settings, ordinary=ordinary)) == set(keys)
+
+
 def test_awkward_rows_have_defined_results(spark):
     secret = key("base64", 60, "far")
     long = f"{prose(200_000, 'long')} {secret}"
