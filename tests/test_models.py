@@ -160,6 +160,20 @@ def test_boosting_a_fold_alone_or_with_others_in_any_layout_is_the_same(rows, mo
     assert not np.array_equal(other.trees.leaves, alone.trees.leaves)
 
 
+def test_a_fold_has_no_bearing_on_the_boosted_trees_that_predict_it(rows):
+    folded = rows.selectExpr("*", "int(id % 2) AS fold")
+    moved = folded.withColumn("x", F.expr("if(fold = 1, round(2 * x), x)"))
+    learner = GradientBoosting(stages=2, depth=2)
+
+    before, after = (
+        [model.trees for model in learner.fit(Examples.prepare(it, "kind", INPUTS[::-1]), [0, 1])]
+        for it in (folded, moved)
+    )
+
+    np.testing.assert_equal(after[1], before[1])
+    assert not np.array_equal(after[0].thresholds, before[0].thresholds)
+
+
 def gains(goes_left, slope, curvature):
     """Return the gain of each split, given as one row of ``goes_left``."""
     return sum((side @ slope) ** 2 / (side @ curvature + 1) for side in (goes_left, ~goes_left))

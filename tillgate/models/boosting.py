@@ -27,7 +27,7 @@ from tillgate import schemas
 from tillgate.models.examples import Examples, as_matrix, deal, map_features
 from tillgate.models.stages import PROBABILITIES, Stage, setting
 from tillgate.operators.scaling import Scaler
-from tillgate.session import ship_package
+from tillgate.session import run_concurrently, ship_package
 from tillgate.storage import ScratchTable
 
 # Gradients are rounded to whole multiples of 1 / _GRADIENT_UNITS. Their sums are then exact, so the
@@ -87,7 +87,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 class _Block(NamedTuple):
-    """Training rows side by side; ``bins`` is (input, row) and ``scores`` (model, class, row)."""
+    """Training rows side by side; ``bins`` is (input, row) and ``scores`` (model, class, row).
+
+    Every model has bins of its own, so the inputs are listed once per model.
+    """
 
     labels: np.ndarray
     folds: np.ndarray
@@ -106,9 +109,10 @@ class _Block(NamedTuple):
         both = (slope * np.float64(_SLOPE_PLACE) + curvature).ravel()
         nodes = growing.reached(self.bins, level)
         count = np.intp(len(nodes) << level)
+        by_model = self.bins.reshape(len(held_out), len(widths), 1, -1)
         by_input = [
-            np.bincount((nodes + bins * count).ravel(), both, width * count)
-            for bins, width in zip(self.bins, widths, strict=True)
+            np.bincount((nodes.reshape(chance.shape) + bins * count).ravel(), both, width * count)
+            for bins, width in zip(by_model.swapaxes(0, 1), widths, strict=True)
         ]
         totals = np.concatenate(by_input).astype(np.int64).reshape(-1, count).T
         return np.stack([totals // _SLOPE_PLACE, totals & _SLOPE_PLACE - 1])
@@ -184,14 +188,15 @@ def bin_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
     return [np.unique([*edges, np.inf]) for _, edges in sorted(quantiles.collect())]
 
 
-def _pack(examples: Examples, edges: list[np.ndarray], models: int) -> DataFrame:
-    classes = len(examples.labels)
+def _pack(examples: Examples, edges: list[list[np.ndarray]]) -> DataFrame:
+    models, classes = len(edges), len(examples.labels)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _BLOCK_ROWS):
                 rows = batch.slice(start, _BLOCK_ROWS)
-                bins = np.stack([*map(np.searchsorted, edges, as_matrix(rows["features"]).T)])
+                values = as_matrix(rows["features"]).T
+                bins = np.concatenate([[*map(np.searchsorted, own, values)] for own in edges])
                 scores = np.zeros((models, classes, rows.num_rows))
                 block = _Block(rows["label"].to_numpy(), rows["fold"].to_numpy(), bins, scores)
                 yield pa.record_batch([[cell] for cell in block.packed()], names=_Block._fields)
@@ -212,7 +217,8 @@ def _grow(growing: Trees, level: int, sums: np.ndarray, widths: list[int], step:
     # The last bin of all sends every row left, and so stands for no split.
     best = np.where(gains.max(axis=-1) > gains[:, -1], gains.argmax(axis=-1), -1)
     nodes, shape = slice(2**level - 1, 2 ** (level + 1) - 1), (*growing.inputs.shape[:-1], -1)
-    growing.inputs[..., nodes] = inputs[best].reshape(shape)
+    first_inputs = np.arange(len(growing.inputs))[:, None, None] * len(widths)
+    growing.inputs[..., nodes] = first_inputs + inputs[best].reshape(shape)
     growing.thresholds[..., nodes] = bins[best].reshape(shape)
     if 2 ** (level + 1) == growing.leaves.shape[-1]:
         children = newton[:, np.arange(len(best)), best].reshape(2, *shape)
@@ -231,9 +237,11 @@ class BoostedModel(Stage):
             (own - mean) / (deviation or 1.0)
             for own, mean, deviation in zip(edges, scaler.means, scaler.deviations, strict=True)
         ]
-        firsts = np.cumsum([0, *map(len, edges)])
-        thresholds = np.concatenate(scaled)[firsts[on_bins.inputs] + on_bins.thresholds]
-        return cls(nodes=[array.tolist() for array in on_bins._replace(thresholds=thresholds)])
+        firsts, inputs = np.cumsum([0, *map(len, edges)]), on_bins.inputs % len(edges)
+        # A bin that only other models have lies beyond the last edge, which is infinite.
+        places = np.minimum(firsts[inputs] + on_bins.thresholds, firsts[inputs + 1] - 1)
+        trees = Trees(inputs, np.concatenate(scaled)[places], on_bins.leaves)
+        return cls(nodes=[array.tolist() for array in trees])
 
     @property
     def trees(self) -> Trees:
@@ -253,8 +261,8 @@ def _probabilities(trees: Trees, rows: np.ndarray) -> np.ndarray:
 class GradientBoosting:
     """Each stage adds one regression tree per class, fitted to the gradient of the log loss.
 
-    Each input is cut once into ``bins`` ranges of about equally many rows, 255 at most. The folds
-    share these bins, which no label bears on. Nothing is random.
+    Each input is cut into ``bins`` ranges of about equally many training rows, 255 at most, so a
+    held-out fold has no bearing on its model. Nothing is random.
     """
 
     name: ClassVar[str] = "Gradient Boosting"
@@ -269,14 +277,18 @@ class GradientBoosting:
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[BoostedModel]:
         """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
-        ship_package(examples.rows.sparkSession)
-        edges = bin_edges(examples.rows, self.bins)
+        spark = examples.rows.sparkSession
+        ship_package(spark)
+        outsides = [examples.rows.where(F.col("fold") != fold) for fold in held_out]
+        edges = run_concurrently(spark, [partial(bin_edges, rows, self.bins) for rows in outsides])
         trees = self._grow_all(examples, edges, np.array(held_out))
-        for number, fold in enumerate(held_out):
-            yield BoostedModel.of(trees.part(np.s_[:, number]), edges, examples.scaler(fold))
+        for n, fold in enumerate(held_out):
+            yield BoostedModel.of(trees.part(np.s_[:, n]), edges[n], examples.scaler(fold))
 
-    def _grow_all(self, examples: Examples, edges: list[np.ndarray], held_out: np.ndarray) -> Trees:
-        classes, widths = len(examples.labels), [len(own) for own in edges]
+    def _grow_all(
+        self, examples: Examples, edges: list[list[np.ndarray]], held_out: np.ndarray
+    ) -> Trees:
+        classes, widths = len(examples.labels), [max(map(len, own)) for own in zip(*edges)]
         shape = (self.stages, len(held_out), classes)
         trees = Trees(
             np.zeros((*shape, 2**self.depth - 1), np.intp),
@@ -284,7 +296,7 @@ class GradientBoosting:
             np.zeros((*shape, 2**self.depth), np.float32),
         )
         step = self.learning_rate * (classes - 1) / classes
-        with closing(_TrainingRows(_pack(examples, edges, len(held_out)), classes)) as rows:
+        with closing(_TrainingRows(_pack(examples, edges), classes)) as rows:
             for stage, growing in enumerate(map(trees.part, range(self.stages))):
                 if stage:
                     rows.advance(trees.part(np.s_[stage - 1 : stage]))
