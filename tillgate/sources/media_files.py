@@ -15,7 +15,13 @@ from tillgate.schemas import BINARY, BOOLEAN, LONG, STRING
 from tillgate.sources.java_functions import call_java
 from tillgate.sources.tables import literal_table, read_table, spread
 
-_ENTRY = schemas.table(location=STRING, is_folder=BOOLEAN, bytes=LONG, modified=LONG)
+# The most entries of one folder that a task holds at once.
+MAX_LISTED_ENTRIES = 2**18
+
+_ENTRY = schemas.table(
+    location=STRING, is_folder=BOOLEAN, bytes=LONG, modified=LONG, slices=LONG, slice=LONG
+)
+_SLICE = schemas.table(location=STRING, slices=LONG, slice=LONG)
 _FOLDERS_PER_TASK = 1000
 # A task reads about this much, and opening a file counts as reading some bytes.
 _BYTES_PER_TASK, _BYTES_PER_OPENING = 2**27, 2**16
@@ -88,23 +94,25 @@ def walk(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
 
     Also returns the effort of reading them, in bytes. Spark's own listing skips empty files and
     names that start with a dot or an underscore, so tasks list the folders here, one level of the
-    tree after the other.
+    tree after the other. A folder of over ``MAX_LISTED_ENTRIES`` is listed again by several tasks,
+    each of which keeps one slice of the names.
     """
     if not storage.exists(spark, root):
         raise SchemaError(f"There is no folder {root}")
     cores = spark.sparkContext.defaultParallelism
-    entries = call_java(
-        spark, "FolderLister", F.col("location"), ArrayType(_ENTRY), opens_files=True
-    )
-    folders = literal_table(spark, [(root,)], schemas.table(location=STRING))
-    levels, n_folders, work = [], 1, 0
-    while n_folders:
-        tasks = max(min(cores, n_folders), n_folders // _FOLDERS_PER_TASK)
+    asked = F.struct(*_SLICE.names, F.lit(MAX_LISTED_ENTRIES))
+    entries = call_java(spark, "FolderLister", asked, ArrayType(_ENTRY), opens_files=True)
+    folders = literal_table(spark, [(root, 1, 0)], _SLICE)
+    effort = F.zeroifnull(F.sum(F.col("bytes") + _BYTES_PER_OPENING))
+    figures = F.count_if("is_folder"), F.count_if(F.col("slices") > 1), effort
+    levels, tasks, work = [], 1, 0
+    while tasks:
         levels.append(storage.materialize(folders.repartition(tasks).select(F.inline(entries))))
-        effort = F.sum(F.col("bytes") + _BYTES_PER_OPENING)
-        n_folders, more_work = levels[-1].agg(F.count_if("is_folder"), effort).first()
-        folders, work = levels[-1].where("is_folder"), work + (more_work or 0)
-    return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder"), work
+        n_folders, n_slices, more_work = levels[-1].agg(*figures).first()
+        tasks = max(min(cores, n_folders), n_slices + n_folders // _FOLDERS_PER_TASK)
+        folders, work = levels[-1].where("is_folder"), work + more_work
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    return files.select("location", "bytes", "modified"), work
 
 
 def list_file_tree(spark: SparkSession, root: str, id_column: str) -> DataFrame:
