@@ -23,7 +23,7 @@ from tillgate.models import training
 from tillgate.models.forest import RandomForest
 from tillgate.operators import audio
 from tillgate.plans import customers_sql, enrolment, recordings, refresh, spreadsheets
-from tillgate.sources.media_files import FACE_IMAGES
+from tillgate.sources.media_files import FACE_IMAGES, walk
 from tillgate.sources.pictures import in_bands, scan_pictures
 from tillgate.sources.recordings import read_wav
 from tillgate.sources.tables import read_table
@@ -68,6 +68,18 @@ def test_folder_scans_report_empty_files_and_hidden_looking_names(spark, data_di
     assert [row.status for row in sheets.collect()] == ["unreadable"]
 
 
+def test_a_crowded_folder_is_listed_in_slices_with_every_file_once(spark, tmp_path, monkeypatch):
+    names = [*(f"é{n}.wav" for n in range(60)), *(f"day/{n}.wav" for n in range(5)), "a/b/c.wav"]
+    root = storage.qualified(spark, write_tree(tmp_path / "tree", dict.fromkeys(names, b"12")))
+    storage.write_json(spark, f"{root}/with_checksum.json", {})
+    monkeypatch.setattr("tillgate.sources.media_files.MAX_LISTED_ENTRIES", 4)
+
+    files, _ = walk(spark, root)
+
+    expected = sorted((f"{root}/{name}", 2) for name in (*names, "with_checksum.json"))
+    assert sorted(files.select("location", "bytes").collect()) == expected
+
+
 def test_a_huge_picture_is_decoded_and_those_that_lack_rows_are_unreadable(spark, data_dir):
     side = 11_600
     # Made up for the test: the last two claim more rows than they have.
@@ -169,6 +181,18 @@ def test_a_long_result_is_stored_in_pieces(spark, data_dir, output_dir):
     assert row[2:] == pytest.approx((len(whole), 7, 7, signals.rms(whole)))
 
 
+def test_a_long_recording_is_scanned_in_pieces(spark, data_dir, output_dir):
+    content = wav(tone(440, 300))
+    add_rows(data_dir, "voice_clips", [(1, 1, "audio/m/yes_approve.wav", START, content)])
+
+    [row] = recordings.audio_scan(spark, data_dir, output_dir).collect()
+
+    stored = Workspace(spark, output_dir).read("tables", "decoded_clips").toArrow()
+    pieces = stored.sort_by("first_sample")["samples"].to_pylist()
+    assert (row.status, row.n_samples) == ("ok", 300 * 16_000)
+    assert len(pieces) == 2 and b"".join(pieces) == signals.to_bytes(read_wav(content).samples)
+
+
 def test_a_second_load_counts_whatever_its_times_and_only_once(spark, data_dir, output_dir):
     def refreshed():
         return refresh.refresh_customer_features(spark, data_dir, output_dir, cutoffs=())

@@ -27,7 +27,13 @@ from tillgate.functions.moments import Moments
 from tillgate.functions.signals import last_loud, rms, strongest_frequency
 from tillgate.functions.streams import Signal
 from tillgate.schemas import BINARY, DOUBLE, INT, LONG, STRING
-from tillgate.sources.recordings import MAX_ROW_SAMPLES, Recording, read_wav
+from tillgate.sources.recordings import (
+    MAX_ROW_SAMPLES,
+    PIECE_SAMPLES,
+    Recording,
+    packed_pieces,
+    read_wav,
+)
 from tillgate.tasks import flat_map_rows
 
 VOICE_RATE = 16_000
@@ -35,7 +41,6 @@ SEMITONES = 2
 SPEED = 0.85
 NOISE_DEVIATION = 0.008
 NOISE_SEED = 42
-PIECE_SAMPLES = 2**22
 
 AUGMENTATIONS = ("original", "pitch_shift", "time_stretch", "background_noise")
 
@@ -121,8 +126,7 @@ def _at_rate(source: Recording, rate: int) -> Signal:
 def _pieces(signal: Signal, rate: int, *figures: object) -> Iterator[tuple]:
     """Yield the rows of a new clip, each with the given figures in front."""
     whole = *figures, rate, signal.length, *streams.levels(signal)
-    for number, piece in enumerate(signal.cut(PIECE_SAMPLES)):
-        yield *whole, number * PIECE_SAMPLES, signals.to_bytes(piece)
+    return ((*whole, *piece) for piece in packed_pieces(signal))
 
 
 def resample(clips: DataFrame, rate: int = VOICE_RATE) -> DataFrame:

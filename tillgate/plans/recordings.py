@@ -54,7 +54,8 @@ def audio_scan(
     scanned = scan_recordings(read_media(spark, data_dir, VOICE_CLIPS, tree))
     stored = Workspace.at(spark, output_dir).write_table("decoded_clips", scanned)
     figures = ("sample_rate", "channels", "n_samples", "peak", "rms")
-    return stored.select("clip_id", "member", "phrase", "status", *figures)
+    uploads = stored.where("first_sample = 0")
+    return uploads.select("clip_id", "member", "phrase", "status", *figures)
 
 
 def audio_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

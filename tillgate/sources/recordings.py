@@ -23,6 +23,8 @@ from tillgate.tasks import flat_map_rows
 
 # The samples that a Spark row of 2 GiB holds beside its other columns: 9.3 hours at 16 kHz.
 MAX_ROW_SAMPLES = (2**31 - 2**20) // 4
+# A longer signal is stored as several rows.
+PIECE_SAMPLES = 2**22
 
 # The format tags of WAV. An extensible header has the true tag in a GUID that ends like this.
 INTEGER, FLOAT, EXTENSIBLE = 0x0001, 0x0003, 0xFFFE
@@ -30,7 +32,13 @@ GUID_END = bytes.fromhex("0000 0000 1000 8000 00aa 0038 9b71")
 _SAMPLE_BITS = {INTEGER: (8, 16, 24, 32), FLOAT: (32, 64)}
 
 _SCANNED = schemas.table(
-    sample_rate=INT, channels=INT, n_samples=LONG, rms=DOUBLE, peak=DOUBLE, samples=BINARY
+    sample_rate=INT,
+    channels=INT,
+    n_samples=LONG,
+    rms=DOUBLE,
+    peak=DOUBLE,
+    first_sample=LONG,
+    samples=BINARY,
 )
 
 
@@ -124,15 +132,24 @@ def _are_finite(values: np.ndarray) -> bool:
 def _scanned(content: bytes | None) -> Iterator[tuple]:
     if recording := read_wav(content):
         signal = recording.signal.settled()
-        blocks = signal.blocks() if signal.length <= MAX_ROW_SAMPLES else ()
-        packed = b"".join(map(signals.to_bytes, blocks)) or None
-        yield recording.rate, recording.channels, signal.length, *streams.levels(signal), packed
+        whole = recording.rate, recording.channels, signal.length, *streams.levels(signal)
+        yield from ((*whole, *piece) for piece in packed_pieces(signal))
+
+
+def packed_pieces(signal: Signal) -> Iterator[tuple[int, bytes]]:
+    """Yield the ``first_sample`` and the ``samples`` of each row that a signal is stored as."""
+    for number, piece in enumerate(signal.cut(PIECE_SAMPLES)):
+        yield number * PIECE_SAMPLES, signals.to_bytes(piece)
 
 
 def scan_recordings(files: DataFrame) -> DataFrame:
-    """Return every upload with its labels, its ``status`` and, if that is ``ok``, its samples."""
+    """Return every upload with its labels, its ``status`` and, if that is ``ok``, its samples.
+
+    A long recording comes in pieces. Every upload has one row whose ``first_sample`` is 0.
+    """
     labelled = VOICE_CLIPS.label(files).withColumn("file_bytes", content_if_expected())
     decoded = flat_map_rows(
         labelled, ["file_bytes"], _scanned, _SCANNED, drop=["file_bytes"], outer=True
     )
-    return decoded.withColumn("status", file_status(F.col("sample_rate")))
+    status = file_status(F.col("sample_rate"))
+    return decoded.withColumn("status", status).fillna(0, "first_sample")
