@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -165,6 +166,39 @@ def test_a_string_that_fills_the_corpus_hides_no_key(spark, sample_dir):
     assert found >= set(keys) and footer not in found
 
 
+def test_keys_are_found_inside_urls_and_behind_labels(spark, sample_dir):
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    settings = [
+        "https://hooks.example.org/services/notifications/incoming/{}",
+        "billing_service_restricted_live_{}",
+        "bot-000000000017-000000000042-{}-read-only",
+    ]
+    forms = [("base62", 24), ("base62", 32), ("hex", 28), ("base32", 32)]
+    keys = [key(*forms[n % 4], n) for n in range(240)]
+    words = ["internationalisationsettings", "AbstractSingletonProxyFactoryBean", "0" * 30]
+    planted = [settings[n % 3].format(inner) for n, inner in enumerate([*keys, *words])]
+    scanned = secret_scan.scan(documents(spark, list(enumerate([*planted, *texts]))))
+
+    found = by_id(scanned)
+
+    spans = [[text[it.start : it.end] for it in found[n].secrets] for n, text in enumerate(planted)]
+    caught = [len(own) == 1 and inner in own[0] for inner, own in zip(keys, spans)]
+    assert sum(caught) >= 0.97 * len(keys)
+    assert spans[len(keys) :] == [[]] * len(words)
+
+
+def test_a_long_list_of_keys_is_tested_in_slices():
+    text = f"{key('base64', 76, 'line')}\n" * 200_000
+    texts = pa.array([text])
+
+    tracemalloc.start()
+    secret_scan.find_secrets(texts, NOTHING_RANDOM)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < 35 * len(text)
+
+
 def test_a_table_without_prose_can_borrow_decoys(spark, sample_dir):
     keys, name = [key("base64", 40, n) for n in range(20)], "getElementsByTagNameAndNamespaceOrNull"
     settings = documents(spark, list(enumerate([*keys, name])))
