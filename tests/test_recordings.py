@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import arrays
 from tests.awkward_rows import MEMBERS, START
 from tests.files import float_wav, noise_picture, png, tone, wav, write_tree
 from tests.tables import add_rows, assert_same_rows, by_key
@@ -175,7 +176,7 @@ def test_mel_spectrogram_and_envelope(spark, uploads):
 
 @pytest.mark.parametrize("rate", [8_000, 22_050, 44_100, 48_000])
 def test_resampling_keeps_a_tone(rate):
-    result = signals.resample(tone(440, rate=rate), Fraction(16_000, rate))
+    result = arrays.resample(tone(440, rate=rate), Fraction(16_000, rate))
 
     np.testing.assert_allclose(result[500:-500], tone(440)[500:-500], atol=1e-3)
 
@@ -183,29 +184,29 @@ def test_resampling_keeps_a_tone(rate):
 def test_resampling_removes_what_would_alias():
     source = tone(9_001, rate=44_100)
 
-    assert signals.rms(signals.resample(source, Fraction(160, 441))) < signals.rms(source) / 100
+    assert arrays.rms(arrays.resample(source, Fraction(160, 441))) < arrays.rms(source) / 100
 
 
 @pytest.mark.parametrize("seconds", [1, 20])
 def test_shift_and_stretch_move_only_pitch_or_time(seconds):
     source = np.concatenate([tone(440, seconds), np.zeros(8_000)])
 
-    shifted, stretched = signals.pitch_shift(source, 2), signals.time_stretch(source, 0.85)
+    shifted, stretched = arrays.pitch_shift(source, 2), arrays.time_stretch(source, 0.85)
 
     assert signals.strongest_frequency(shifted, 16_000) == pytest.approx(493.88, abs=1)
     assert signals.strongest_frequency(stretched, 16_000) == pytest.approx(440, abs=1)
-    assert signals.last_loud(shifted) == pytest.approx(16_000 * seconds, abs=1024)
-    assert signals.last_loud(stretched) == pytest.approx(16_000 * seconds / 0.85, abs=1024)
+    assert arrays.last_loud(shifted) == pytest.approx(16_000 * seconds, abs=1024)
+    assert arrays.last_loud(stretched) == pytest.approx(16_000 * seconds / 0.85, abs=1024)
 
 
 @settings(deadline=None, max_examples=60, database=None)
 @given(st.integers(1, 6000), st.sampled_from([0.5, 0.85, 1.0, 1.7, 4.0]))
 def test_any_length_can_be_stretched(length, speed):
-    stretched = signals.time_stretch(hiss(length), speed)
+    stretched = arrays.time_stretch(hiss(length), speed)
 
     assert len(stretched) == max(1, round(length / speed))
     assert np.abs(stretched).max() < 4
-    assert not signals.time_stretch(np.zeros(length), speed).any()
+    assert not arrays.time_stretch(np.zeros(length), speed).any()
     if speed == 1:
         np.testing.assert_allclose(stretched, hiss(length), atol=1e-9)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_rows
+from tests import arrays
 from tests.awkward_rows import START
 from tests.files import float_wav, tone, wav, write_tree
 from tests.tables import add_rows, assert_same_rows, run_sql, stored_rows
@@ -100,7 +101,7 @@ def test_any_sample_rate_is_read_and_resampled_in_little_memory(rate):
     recording = read_wav(wav(np.sin(np.arange(200)) / 2, rate))
     ratio = Fraction(16_000, recording.rate)
 
-    result, used = peak_megabytes(lambda: signals.resample(recording.samples, ratio))
+    result, used = peak_megabytes(lambda: arrays.resample(recording.samples, ratio))
 
     assert len(result) == math.ceil(200 * Fraction(16_000, rate)) and np.isfinite(result).all()
     assert used < 50
@@ -113,7 +114,7 @@ def test_a_long_recording_is_resampled_without_seams_in_little_extra_memory(rate
 
     source = hum(rate * seconds + 7, rate)
 
-    result, used = peak_megabytes(lambda: signals.resample(source, Fraction(16_000, rate)))
+    result, used = peak_megabytes(lambda: arrays.resample(source, Fraction(16_000, rate)))
 
     assert len(result) == math.ceil(len(source) * Fraction(16_000, rate))
     assert np.abs(result - hum(len(result), 16_000))[100_000:-100_000].max() < 1e-3
@@ -176,9 +177,9 @@ def test_a_long_result_is_stored_in_pieces(spark, data_dir, output_dir):
 
     stored = Workspace(spark, output_dir).read("tables", "resampled_clips").toArrow()
     pieces = stored.sort_by("first_sample")["samples"].to_pylist()
-    whole = signals.resample(read_wav(content).samples, Fraction(320))
+    whole = arrays.resample(read_wav(content).samples, Fraction(320))
     assert len(pieces) == 2 and b"".join(pieces) == signals.to_bytes(whole)
-    assert row[2:] == pytest.approx((len(whole), 7, 7, signals.rms(whole)))
+    assert row[2:] == pytest.approx((len(whole), 7, 7, arrays.rms(whole)))
 
 
 def test_a_long_recording_is_scanned_in_pieces(spark, data_dir, output_dir):

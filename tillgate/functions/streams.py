@@ -52,9 +52,9 @@ class Signal:
         for start in range(0, self.length, size):
             yield reader.between(start, min(start + size, self.length))
 
-    def settled(self) -> Signal:
-        """Work out a signal of a single block now, so that reading it again costs nothing."""
-        return Signal.of(self.array()) if self.length <= BLOCK_SAMPLES else self
+    def settled(self, limit: int | None = None) -> Signal:
+        """Work out a signal of one block, or up to ``limit``, so that rereading it is free."""
+        return Signal.of(self.array()) if self.length <= (limit or BLOCK_SAMPLES) else self
 
 
 class Reader:
@@ -100,6 +100,20 @@ def levels(signal: Signal) -> tuple[float, float]:
     return math.sqrt(squares / signal.length), float(top)
 
 
+def last_loud(signal: Signal) -> int | None:
+    """Return the last position that reaches an eighth of the peak; None for silence.
+
+    That position is never before the peak, so the peak so far serves as well as the final one.
+    """
+    position, start, top = None, 0, 0.0
+    for sizes in map(np.abs, signal.blocks()):
+        top = max(top, sizes.max())
+        if top and len(loud := np.flatnonzero(sizes >= top / 8)):
+            position = start + int(loud[-1])
+        start += len(sizes)
+    return position
+
+
 def excerpt(signal: Signal, length: int, skipped: int = 0) -> Signal:
     """Return ``length`` samples after the ``skipped`` ones, adding zeros if the signal runs out."""
 

@@ -8,6 +8,9 @@ return it as a decoded clip, with a few measures that show what happened to it.
 A new signal of more than ``PIECE_SAMPLES`` comes as several rows, each from its ``first_sample`` on
 and each with the measures of the whole. One that would exceed even the largest possible row, as a
 damaged rate can make it, gives a single row whose ``reason`` is ``too_large``.
+
+The peak frequency of a signal in several pieces is the one measure that no single task can take.
+The effects leave it null, and ``with_long_pitches`` fills it in by shuffling those signals alone.
 """
 
 from __future__ import annotations
@@ -20,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillgate import schemas
+from tillgate import schemas, storage
 from tillgate.functions import signals, spectra, streams
 from tillgate.functions.columns import widen
 from tillgate.functions.moments import Moments
-from tillgate.functions.signals import last_loud, rms, strongest_frequency
 from tillgate.functions.streams import Signal
+from tillgate.operators import peaks
 from tillgate.schemas import BINARY, DOUBLE, INT, LONG, STRING
 from tillgate.sources.recordings import (
     MAX_ROW_SAMPLES,
@@ -129,18 +132,54 @@ def _pieces(signal: Signal, rate: int, *figures: object) -> Iterator[tuple]:
     return ((*whole, *piece) for piece in packed_pieces(signal))
 
 
+def _pitch(signal: Signal, rate: int) -> float | None:
+    """Return the peak frequency of a signal of one piece."""
+    short = signal.length <= PIECE_SAMPLES
+    return signals.strongest_frequency(signal.array(), rate) if short else None
+
+
+def decode(clips: DataFrame) -> DataFrame:
+    """Turn every clip into its unchanged mono samples, in pieces."""
+    return _per_clip(clips, lambda source: _pieces(source.signal, source.rate), _NEW_CLIP)
+
+
+def with_long_pitches(changed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fill in the peak frequencies that an effect on ``sources`` left open, by ``clip_id``.
+
+    ``changed`` is read several times, so it should be a stored table.
+    """
+    made = changed.where("first_sample = 0").select("clip_id", *_PITCHES)
+    lacking = storage.snapshot(made.where(F.isnull("source_peak_hz") | F.isnull("peak_hz")))
+    if lacking.isEmpty():
+        return changed
+
+    def without(pitch: str, clips: DataFrame) -> DataFrame:
+        ids = storage.lookup_table(lacking.where(F.isnull(pitch)).select("clip_id"))
+        return clips.join(ids, "clip_id", "semi")
+
+    long_signals = {
+        "source_peak_hz": decode(without("source_peak_hz", sources)),
+        "peak_hz": without("peak_hz", changed),
+    }
+    filled = changed
+    for pitch, pieces in long_signals.items():
+        found = storage.lookup_table(peaks.strongest_frequencies(pieces).toDF("clip_id", "_hz"))
+        filled = filled.join(found, "clip_id", "left").withColumn(pitch, F.coalesce(pitch, "_hz"))
+        filled = filled.select(changed.columns)
+    return filled
+
+
 def resample(clips: DataFrame, rate: int = VOICE_RATE) -> DataFrame:
     """Bring every clip to one rate, removing what that rate cannot carry instead of aliasing it.
 
-    The two peak frequencies need a transform of the whole signal, and so memory in proportion to
-    the file. A long result of several times the source's rate has the source's spectrum and peak.
+    A long result of several times the source's rate has the source's spectrum, and so its peak.
     """
 
     def convert(source: Recording) -> Iterator[tuple]:
-        result = _at_rate(source, rate)
-        before = after = strongest_frequency(source.samples, source.rate)
+        result = _at_rate(source, rate).settled(PIECE_SAMPLES)
+        before = after = _pitch(source.signal, source.rate)
         if rate != source.rate and result.length <= max(PIECE_SAMPLES, 2 * source.length):
-            after = strongest_frequency(result.array(), rate)
+            after = _pitch(result, rate)
         return _pieces(result, rate, source.rate, before, after)
 
     return _per_changed_clip(clips, convert, {"source_rate": INT, **_PITCHES, **_NEW_CLIP})
@@ -150,10 +189,10 @@ def pitch_shift(clips: DataFrame, semitones: float = SEMITONES) -> DataFrame:
     """Raise the pitch of every clip, keeping its length and timing."""
 
     def shift(recording: Recording) -> Iterator[tuple]:
-        source, rate = recording.samples, recording.rate
-        result = signals.pitch_shift(source, semitones)
-        pitches = strongest_frequency(source, rate), strongest_frequency(result, rate)
-        return _pieces(Signal.of(result), rate, rms(source), *pitches)
+        source, rate = recording.signal.settled(), recording.rate
+        result = streams.pitch_shift(source, semitones).settled(PIECE_SAMPLES)
+        loudness, _ = streams.levels(source)
+        return _pieces(result, rate, loudness, _pitch(source, rate), _pitch(result, rate))
 
     return _per_changed_clip(clips, shift, {"source_rms": DOUBLE, **_PITCHES, **_NEW_CLIP})
 
@@ -162,10 +201,10 @@ def time_stretch(clips: DataFrame, speed: float = SPEED) -> DataFrame:
     """Change the speed of every clip, keeping its pitch."""
 
     def stretch(recording: Recording) -> Iterator[tuple]:
-        source, rate = recording.samples, recording.rate
-        result = signals.time_stretch(source, speed)
-        pitches = strongest_frequency(source, rate), strongest_frequency(result, rate)
-        return _pieces(Signal.of(result), rate, last_loud(source), last_loud(result), *pitches)
+        source, rate = recording.signal.settled(), recording.rate
+        result = streams.time_stretch(source, speed).settled(PIECE_SAMPLES)
+        ends = streams.last_loud(source), streams.last_loud(result)
+        return _pieces(result, rate, *ends, _pitch(source, rate), _pitch(result, rate))
 
     outputs = {"source_last_loud": LONG, "last_loud": LONG, **_PITCHES, **_NEW_CLIP}
     return _per_changed_clip(clips, stretch, outputs)

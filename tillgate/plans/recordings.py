@@ -40,11 +40,17 @@ def _labelled_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrolment_clips(spark, data_dir, "member", "phrase")
 
 
-def _store(workspace: Workspace, name: str, clips: DataFrame) -> DataFrame:
-    """Store new clips, quarantine those that are too large, and return one row per other clip."""
+def _store(
+    workspace: Workspace, name: str, clips: DataFrame, sources: DataFrame | None = None
+) -> DataFrame:
+    """Store new clips, quarantine those that are too large, and return one row per other clip.
+
+    Given their ``sources``, long clips get their peak frequencies too.
+    """
     stored = workspace.write_table(name, clips)
     workspace.quarantine(name, stored.select("clip_id", "member", "phrase", "reason").dropna())
-    return stored.where("first_sample = 0")
+    measured = stored if sources is None else audio.with_long_pitches(stored, sources)
+    return measured.where("first_sample = 0")
 
 
 def audio_scan(
@@ -60,8 +66,8 @@ def audio_scan(
 
 def audio_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring every recording to 16 kHz without aliasing."""
-    clips = audio.resample(_labelled_clips(spark, data_dir))
-    stored = _store(Workspace.at(spark, output_dir), "resampled_clips", clips)
+    workspace, sources = Workspace.at(spark, output_dir), _labelled_clips(spark, data_dir)
+    stored = _store(workspace, "resampled_clips", audio.resample(sources), sources)
     return stored.select("clip_id", "source_rate", "n_samples", *_PITCHES, "rms")
 
 
@@ -69,8 +75,8 @@ def audio_pitch_shift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise every recording by two semitones without changing its duration."""
-    clips = audio.pitch_shift(_labelled_clips(spark, data_dir))
-    stored = _store(Workspace.at(spark, output_dir), "shifted_clips", clips)
+    workspace, sources = Workspace.at(spark, output_dir), _labelled_clips(spark, data_dir)
+    stored = _store(workspace, "shifted_clips", audio.pitch_shift(sources), sources)
     return stored.select("clip_id", "n_samples", *_PITCHES, "source_rms", "rms")
 
 
@@ -78,8 +84,8 @@ def audio_time_stretch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Slow every recording to 0.85 times its speed without changing its pitch."""
-    clips = audio.time_stretch(_labelled_clips(spark, data_dir))
-    stored = _store(Workspace.at(spark, output_dir), "stretched_clips", clips)
+    workspace, sources = Workspace.at(spark, output_dir), _labelled_clips(spark, data_dir)
+    stored = _store(workspace, "stretched_clips", audio.time_stretch(sources), sources)
     return stored.select("clip_id", "n_samples", *_PITCHES, "source_last_loud", "last_loud")
 
 
