@@ -54,26 +54,27 @@ def bmp(rgb, top_down=False):
     return b"BM" + struct.pack("<III", 54 + len(data), 0, 54) + info + data
 
 
-def jpeg(blocks):
+def jpeg(blocks, progressive=False):
     """Encode (rows, columns, 1 or 3) grey or YCbCr levels as flat blocks of 8 x 8 pixels."""
     rows, columns, channels = blocks.shape
     bits = ""
     for step in np.diff(blocks.reshape(-1, channels).astype(int), axis=0, prepend=128).flat:
         size = int(abs(step)).bit_length()
         digits = f"{step if step > 0 else step + 2**size - 1:0{size}b}" if size else ""
-        bits += f"{size:04b}{digits}0"
+        bits += f"{size:04b}{digits}" + ("" if progressive else "0")
     bits += "1" * (-len(bits) % 8)
     components = range(1, channels + 1)
+    coefficients = bytes([0, 0 if progressive else 63, 0])
     segments = [
         (0xDB, bytes([0] + [8] * 64)),
         (
-            0xC0,
+            0xC2 if progressive else 0xC0,
             struct.pack(">BHHB", 8, 8 * rows, 8 * columns, channels)
             + b"".join(bytes([n, 0x11, 0]) for n in components),
         ),
         (0xC4, bytes([0x00, 0, 0, 0, 12] + [0] * 12 + list(range(12)))),
         (0xC4, bytes([0x10, 1] + [0] * 15 + [0])),
-        (0xDA, bytes([channels]) + b"".join(bytes([n, 0]) for n in components) + b"\x00\x3f\x00"),
+        (0xDA, bytes([channels]) + b"".join(bytes([n, 0]) for n in components) + coefficients),
     ]
     head = b"".join(
         struct.pack(">BBH", 0xFF, kind, len(data) + 2) + data for kind, data in segments
