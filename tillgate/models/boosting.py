@@ -10,11 +10,12 @@ Every row takes part in every scan, and every node tries every bin of every inpu
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -131,6 +132,16 @@ _KINDS = (np.int32, np.int32, np.uint8, np.float32)
 _BLOCK_TABLE = schemas.table(**dict.fromkeys(_Block._fields, schemas.BINARY))
 
 
+@cache
+def _exempt_modules_from_collection() -> None:
+    """Once per worker, spare its imports the garbage collection that follows every task.
+
+    Walking them takes longer than scanning tens of thousands of rows, and the next scan waits.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 class _TrainingRows:
     """The blocks with their current scores: cached, and at most a few stages from a stored copy.
 
@@ -144,9 +155,14 @@ class _TrainingRows:
 
     def total(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
         """Add up a measure of every block."""
+
+        def measured(block: _Block) -> np.ndarray:
+            _exempt_modules_from_collection()
+            return measure(block)
+
         blocks = self._cached[-1]
         height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
-        total = blocks.map(measure).treeReduce(np.add, max(height, 1))
+        total = blocks.map(measured).treeReduce(np.add, max(height, 1))
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return total

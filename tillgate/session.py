@@ -18,6 +18,7 @@ from tillgate import storage
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
+_UNIX_SOCKETS = "spark.python.unix.domain.socket.enabled"
 
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -37,6 +38,9 @@ def build_session(
             "spark.sql.parquet.columnarReaderBatchSize": "1024",
             # Recording the Python call site of every column expression slows planning down.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Over TCP, every Python task waits some 40 ms for an acknowledgement. A cluster's
+            # working folders can be too long for socket names, so there the choice is the user's.
+            **({_UNIX_SOCKETS: "true"} if (master or "").split("[")[0] == "local" else {}),
             "spark.ui.enabled": "false",
             **(settings or {}),
         }
