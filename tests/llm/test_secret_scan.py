@@ -33,8 +33,9 @@ FRAGMENTS = [
 
 def plain_matches(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
     kinds = [
-        ("assign", [m.span(2) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII)], 8),
+        ("assign", [m.span() for m in assignments if len(m[2]) >= 8], 8),
         ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 16),
         ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text)], 32),
     ]
@@ -89,6 +90,18 @@ def test_patterns_match_as_they_do_text_by_text(texts):
     assert [[secret[:3] for secret in own] for own in found] == list(map(plain_matches, texts))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    texts = ['é "Api_Key" : "' + "0a" * 16 + '"', "password = 1234567", "my_passwd=12345678"]
+
+    found = secret_scan.find_secrets(pa.array(texts), NOTHING_RANDOM)
+
+    assert [[secret[:3] for secret in own] for own in found] == [
+        [("assign", 3, 47), ("hex", 15, 47)],
+        [],
+        [("assign", 3, 18)],
+    ]
+
+
 @given(st.lists(st.one_of(*(st.text(it, min_size=2) for it in ENCODINGS.values())), min_size=1))
 def test_the_battery_agrees_with_its_formulas_string_by_string(strings):
     encodings, *log_p_values = examined(strings)
@@ -221,8 +234,8 @@ def test_awkward_rows_have_defined_results(spark):
     assert [[tuple(secret[:3]) for secret in row.secrets] for row in found] == [
         [],
         [],
-        [("assign", 7, 21)],
-        [("assign", 7, 21)],
+        [("assign", 0, 21)],
+        [("assign", 0, 21)],
         [],
         [("random", len(long) - 60, len(long))],
         [],
