@@ -4,43 +4,40 @@ MLlib boosts only two classes, and one of its models per class and fold would sc
 stages x depth x classes x folds times. Here one scan grows one level of a stage's trees for every
 class and fold. Inputs are stored once as bin numbers. Each task sums its rows' current gradients
 per open node and bin, and only those sums, whose size does not depend on the rows, leave the task.
+Of two siblings it sums the lighter one; the other has exactly what remains of their parent.
 
 Every row takes part in every scan, and every node tries every bin of every input.
 """
 
 from __future__ import annotations
 
-import gc
 import math
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Generator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
+from itertools import batched
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate import schemas
-from tillgate.models.examples import Examples, as_matrix, deal, map_features
+from tillgate.models.examples import Examples
 from tillgate.models.stages import PROBABILITIES, Stage, setting
+from tillgate.models.trees import Nodes, binned_blocks, cached, from_java, java, to_java
 from tillgate.operators.scaling import Scaler
-from tillgate.session import run_concurrently, ship_package
-from tillgate.storage import ScratchTable
+from tillgate.session import run_concurrently
 
-# Gradients are rounded to whole multiples of 1 / _GRADIENT_UNITS. Their sums are then exact, so the
-# model does not depend on the order or partitioning of the rows.
+# ScoredBlock.java rounds gradients to whole multiples of 1 / _GRADIENT_UNITS. Their sums are then
+# exact, so the model does not depend on the order or partitioning of the rows.
 _GRADIENT_UNITS = 2**14
-_BLOCK_ROWS = 2**12
-# A block's curvatures sum to less than this, so one double can hold them below the slopes.
-_SLOPE_PLACE = _GRADIENT_UNITS * _BLOCK_ROWS // 2
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 6_000, 500_000
+# A row counts once for each model that learns from it.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 30_000, 1_500_000
 # The most partial sums that one place adds up.
 MAX_FAN_IN = 64
-# The rows' scores are stored, and their lineage cut, after this many stages.
+# The blocks are cached anew after this many stages, so one on disk is never further behind.
 _STAGES_PER_REWRITE = 20
 # Shrinks the leaves that rest on few rows.
 _LEAF_PENALTY = 1.0
@@ -61,136 +58,63 @@ class Trees(NamedTuple):
         """Index the leading axes."""
         return Trees(*(array[index] for array in self))
 
-    def reached(self, values: np.ndarray, level: int) -> np.ndarray:
-        """Number the nodes of a level through all trees, and tell which one each row reaches.
-
-        ``values`` is (input, row), and the result (tree, row).
-        """
-        trees, rows = np.arange(self.inputs[..., 0].size)[:, None], np.arange(values.shape[1])
-        places, starts = np.zeros((len(trees), len(rows)), np.intp), self.inputs * len(rows)
-        for above in range(level):
-            nodes = places + (trees * self.inputs.shape[-1] + 2**above - 1)
-            goes_right = values.take(starts.take(nodes) + rows) > self.thresholds.take(nodes)
-            places += goes_right << above
-        return places + (trees << level)
-
-    def add_to(self, scores: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Return the class scores of rows after all stages."""
-        depth = self.inputs.shape[-1].bit_length()
-        for stage in map(self.part, range(len(self.leaves))):
-            scores = scores + stage.leaves.take(stage.reached(values, depth)).reshape(scores.shape)
-        return scores
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=-2, keepdims=True))
-    return odds / odds.sum(axis=-2, keepdims=True)
-
-
-class _Block(NamedTuple):
-    """Training rows side by side; ``bins`` is (input, row) and ``scores`` (model, class, row).
-
-    Every model has bins of its own, so the inputs are listed once per model.
-    """
-
-    labels: np.ndarray
-    folds: np.ndarray
-    bins: np.ndarray
-    scores: np.ndarray
-
-    def after(self, finished: Trees) -> _Block:
-        return self._replace(scores=finished.add_to(self.scores, self.bins))
-
-    def sums(self, held_out: np.ndarray, growing: Trees, level: int, widths: list) -> np.ndarray:
-        """Sum slope and curvature in whole units: (2, open node of any tree, bin of any input)."""
-        chance = _softmax(self.scores)
-        truth = self.labels == np.arange(chance.shape[1])[:, None]
-        units = (self.folds != held_out[:, None, None]) * np.float32(_GRADIENT_UNITS)
-        slope, curvature = np.rint((truth - chance) * units), np.rint(chance * (1 - chance) * units)
-        both = (slope * np.float64(_SLOPE_PLACE) + curvature).ravel()
-        nodes = growing.reached(self.bins, level)
-        count = np.intp(len(nodes) << level)
-        by_model = self.bins.reshape(len(held_out), len(widths), 1, -1)
-        by_input = [
-            np.bincount((nodes.reshape(chance.shape) + bins * count).ravel(), both, width * count)
-            for bins, width in zip(by_model.swapaxes(0, 1), widths, strict=True)
-        ]
-        totals = np.concatenate(by_input).astype(np.int64).reshape(-1, count).T
-        return np.stack([totals // _SLOPE_PLACE, totals & _SLOPE_PLACE - 1])
-
-    def packed(self) -> list[bytes]:
-        return [array.astype(kind).tobytes() for array, kind in zip(self, _KINDS, strict=True)]
-
-    @classmethod
-    def unpack(cls, cells: Sequence[bytes], classes: int) -> _Block:
-        labels, folds, bins, scores = map(np.frombuffer, cells, _KINDS)
-        rows = len(labels)
-        return cls(labels, folds, bins.reshape(-1, rows), scores.reshape(-1, classes, rows))
-
-
-_KINDS = (np.int32, np.int32, np.uint8, np.float32)
-_BLOCK_TABLE = schemas.table(**dict.fromkeys(_Block._fields, schemas.BINARY))
-
-
-@cache
-def _exempt_modules_from_collection() -> None:
-    """Once per worker, spare its imports the garbage collection that follows every task.
-
-    Walking them takes longer than scanning tens of thousands of rows, and the next scan waits.
-    """
-    gc.collect()
-    gc.freeze()
+    def as_nodes(self) -> Nodes:
+        """List the nodes tree by tree, with siblings side by side."""
+        inputs, thresholds, leaves = (array.reshape(-1, array.shape[-1]) for array in self)
+        places, order = np.zeros(1, np.intp), []
+        while len(places) < leaves.shape[1]:
+            order += [*places + len(places) - 1]
+            places = np.column_stack([places, places + len(places)]).ravel()
+        own = np.arange(len(order) + len(places))
+        roots = np.arange(len(leaves)) * len(own)
+        return Nodes(
+            roots,
+            np.hstack([inputs[:, order], np.zeros(leaves.shape, np.intp)]).ravel(),
+            np.hstack([thresholds[:, order], np.full(leaves.shape, np.inf)]).ravel(),
+            (roots[:, None] + np.where(own < len(order), 2 * own + 1, own)).ravel(),
+            np.hstack([np.zeros(inputs.shape), leaves[:, places]]).reshape(-1, 1),
+        )
 
 
 class _TrainingRows:
-    """The blocks with their current scores: cached, and at most a few stages from a stored copy.
+    """The cached blocks with their scores under ``trees``, which are (stage, model, class, node).
 
     The scans run on an RDD, as MLlib's do: planning hundreds of them as queries would take longer
     than running them.
     """
 
-    def __init__(self, packed: DataFrame, classes: int) -> None:
-        self._classes = classes
-        self._restart(packed)
+    def __init__(self, spark: SparkSession, blocks: JavaObject, trees: Trees, widths: list) -> None:
+        _, models, classes, splits = trees.inputs.shape
+        offsets = to_java(np.cumsum([0, *widths]))
+        self._scan = java(spark, "BoostingScan").of(models, classes, splits.bit_length(), offsets)
+        self._height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
+        self._spark, self._trees, self._cached_stage = spark, trees, 0
+        self._cached = [cached(spark, self._scan.advanced(blocks, *self._recent_trees(0)))]
 
-    def total(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        """Add up a measure of every block."""
+    def sums(self, stage: int, level: int, sides: np.ndarray) -> np.ndarray:
+        """Sum slope and curvature in whole units: (2, tree, parent, bin of any input).
 
-        def measured(block: _Block) -> np.ndarray:
-            _exempt_modules_from_collection()
-            return measure(block)
-
-        blocks = self._cached[-1]
-        height = math.ceil(math.log(blocks.getNumPartitions(), MAX_FAN_IN))
-        total = blocks.map(measured).treeReduce(np.add, max(height, 1))
+        ``sides`` tells per tree and parent whether its right child is meant rather than its left.
+        """
+        if stage - self._cached_stage >= _STAGES_PER_REWRITE:
+            advanced = self._scan.advanced(self._cached[-1], *self._recent_trees(stage))
+            self._cached.append(cached(self._spark, advanced))
+            self._cached_stage = stage
+        total = self._scan.total(
+            self._cached[-1], *self._recent_trees(stage), level, to_java(sides), self._height
+        )
         while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
-        return total
-
-    def advance(self, finished: Trees) -> None:
-        """Add a stage to the scores, which the next scan does on its way."""
-        blocks = self._cached[-1].map(partial(_Block.after, finished=finished))
-        self._unstored_stages += 1
-        if self._unstored_stages < _STAGES_PER_REWRITE:
-            self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            return
-        table, cached, spark = self._table, self._cached, self._table.rows.sparkSession
-        self._restart(spark.createDataFrame(blocks.map(_Block.packed), _BLOCK_TABLE))
-        self._free(table, cached)
+            self._cached.pop(0).unpersist(False)
+        return np.moveaxis(from_java(total).reshape(*sides.shape, -1, 2), -1, 0)
 
     def close(self) -> None:
-        self._free(self._table, self._cached)
-
-    def _restart(self, packed: DataFrame) -> None:
-        self._table, self._unstored_stages = ScratchTable(packed), 0
-        blocks = self._table.rows.rdd.map(partial(_Block.unpack, classes=self._classes))
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        for blocks in self._cached:
+            blocks.unpersist(False)
 
-    @staticmethod
-    def _free(table: ScratchTable, cached: list[RDD]) -> None:
-        for blocks in cached:
-            blocks.unpersist()
-        table.discard()
+    def _recent_trees(self, stage: int) -> tuple[int, int, bytes, bytes]:
+        first = self._cached_stage
+        inputs, bins, leaves = self._trees.part(np.s_[first : stage + 1])
+        return first, stage, to_java(inputs * 256 + bins), leaves.astype("<f4").tobytes()
 
 
 def bin_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
@@ -204,25 +128,11 @@ def bin_edges(rows: DataFrame, bins: int) -> list[np.ndarray]:
     return [np.unique([*edges, np.inf]) for _, edges in sorted(quantiles.collect())]
 
 
-def _pack(examples: Examples, edges: list[list[np.ndarray]]) -> DataFrame:
-    models, classes = len(edges), len(examples.labels)
+def _grow(growing: Trees, level: int, sums: np.ndarray, widths: list, step: float) -> np.ndarray:
+    """Give each open node its best split, and a last level its Newton steps as leaves.
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_ROWS):
-                rows = batch.slice(start, _BLOCK_ROWS)
-                values = as_matrix(rows["features"]).T
-                bins = np.concatenate([[*map(np.searchsorted, own, values)] for own in edges])
-                scores = np.zeros((models, classes, rows.num_rows))
-                block = _Block(rows["label"].to_numpy(), rows["fold"].to_numpy(), bins, scores)
-                yield pa.record_batch([[cell] for cell in block.packed()], names=_Block._fields)
-
-    dealt = deal(examples.rows, examples.count(), MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
-    return dealt.mapInArrow(pack, _BLOCK_TABLE)
-
-
-def _grow(growing: Trees, level: int, sums: np.ndarray, widths: list[int], step: float) -> None:
-    """Give each open node its best split, and a last level its Newton steps as leaves."""
+    Return for each node whether its right child is the lighter one.
+    """
     inputs = np.repeat(np.arange(len(widths)), widths)
     bins = np.concatenate([np.arange(width) for width in widths])
     by_input = np.split(sums, np.cumsum(widths)[:-1], axis=-1)
@@ -233,12 +143,12 @@ def _grow(growing: Trees, level: int, sums: np.ndarray, widths: list[int], step:
     # The last bin of all sends every row left, and so stands for no split.
     best = np.where(gains.max(axis=-1) > gains[:, -1], gains.argmax(axis=-1), -1)
     nodes, shape = slice(2**level - 1, 2 ** (level + 1) - 1), (*growing.inputs.shape[:-1], -1)
-    first_inputs = np.arange(len(growing.inputs))[:, None, None] * len(widths)
-    growing.inputs[..., nodes] = first_inputs + inputs[best].reshape(shape)
+    growing.inputs[..., nodes] = inputs[best].reshape(shape)
     growing.thresholds[..., nodes] = bins[best].reshape(shape)
     if 2 ** (level + 1) == growing.leaves.shape[-1]:
         children = newton[:, np.arange(len(best)), best].reshape(2, *shape)
         growing.leaves[...] = step * np.concatenate(children, axis=-1)
+    return np.greater(*curvature[:, np.arange(len(best)), best])
 
 
 class BoostedModel(Stage):
@@ -253,7 +163,7 @@ class BoostedModel(Stage):
             (own - mean) / (deviation or 1.0)
             for own, mean, deviation in zip(edges, scaler.means, scaler.deviations, strict=True)
         ]
-        firsts, inputs = np.cumsum([0, *map(len, edges)]), on_bins.inputs % len(edges)
+        firsts, inputs = np.cumsum([0, *map(len, edges)]), on_bins.inputs
         # A bin that only other models have lies beyond the last edge, which is infinite.
         places = np.minimum(firsts[inputs] + on_bins.thresholds, firsts[inputs + 1] - 1)
         trees = Trees(inputs, np.concatenate(scaled)[places], on_bins.leaves)
@@ -265,12 +175,11 @@ class BoostedModel(Stage):
         return Trees(*map(np.array, self.getOrDefault("nodes")))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return map_features(dataset, partial(_probabilities, self.trees), PROBABILITIES)
-
-
-def _probabilities(trees: Trees, rows: np.ndarray) -> np.ndarray:
-    scores = np.zeros((trees.leaves.shape[1], len(rows)))
-    return _softmax(trees.add_to(scores, np.ascontiguousarray(rows.T))).T
+        trees = self.trees
+        _, classes, splits = trees.inputs.shape
+        spark, depth = dataset.sparkSession, splits.bit_length()
+        chances = trees.as_nodes().probabilities(spark, depth, classes, softmax=True)
+        return dataset.withColumn(PROBABILITIES, chances)
 
 
 @dataclass(frozen=True)
@@ -290,19 +199,25 @@ class GradientBoosting:
     def __post_init__(self) -> None:
         if not 0 < self.bins <= 255:
             raise ValueError("bins must lie between 1 and 255")
+        if not 0 < self.depth <= 16:
+            raise ValueError("depth must lie between 1 and 16")
 
     def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[BoostedModel]:
-        """Yield one model per fold in ``held_out``, fitted on the rows outside that fold."""
+        """Yield one model per fold in ``held_out``, fitted on the rows outside that fold.
+
+        Models share their scans as long as all their rows fit into one task per core.
+        """
         spark = examples.rows.sparkSession
-        ship_package(spark)
-        outsides = [examples.rows.where(F.col("fold") != fold) for fold in held_out]
-        edges = run_concurrently(spark, [partial(bin_edges, rows, self.bins) for rows in outsides])
-        trees = self._grow_all(examples, edges, np.array(held_out))
-        for n, fold in enumerate(held_out):
-            yield BoostedModel.of(trees.part(np.s_[:, n]), edges[n], examples.scaler(fold))
+        room = MAX_ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+        for folds in batched(held_out, max(1, room // examples.count(held_out[0]))):
+            outsides = [examples.rows.where(F.col("fold") != fold) for fold in folds]
+            edges = run_concurrently(spark, [partial(bin_edges, it, self.bins) for it in outsides])
+            trees = self._grow_all(examples, edges, folds)
+            for n, fold in enumerate(folds):
+                yield BoostedModel.of(trees.part(np.s_[:, n]), edges[n], examples.scaler(fold))
 
     def _grow_all(
-        self, examples: Examples, edges: list[list[np.ndarray]], held_out: np.ndarray
+        self, examples: Examples, edges: list[list[np.ndarray]], held_out: Sequence[int]
     ) -> Trees:
         classes, widths = len(examples.labels), [max(map(len, own)) for own in zip(*edges)]
         shape = (self.stages, len(held_out), classes)
@@ -312,11 +227,18 @@ class GradientBoosting:
             np.zeros((*shape, 2**self.depth), np.float32),
         )
         step = self.learning_rate * (classes - 1) / classes
-        with closing(_TrainingRows(_pack(examples, edges), classes)) as rows:
+        per_stage, per_task = len(held_out) * classes, (MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+        with (
+            binned_blocks(examples, held_out, edges, *per_task) as blocks,
+            closing(_TrainingRows(examples.rows.sparkSession, blocks, trees, widths)) as rows,
+        ):
             for stage, growing in enumerate(map(trees.part, range(self.stages))):
-                if stage:
-                    rows.advance(trees.part(np.s_[stage - 1 : stage]))
-                measure = partial(_Block.sums, held_out=held_out, growing=growing, widths=widths)
+                sides, parents = np.zeros((per_stage, 1), bool), None
                 for level in range(self.depth):
-                    _grow(growing, level, rows.total(partial(measure, level=level)), widths, step)
+                    sums = rows.sums(stage, level, sides)
+                    if level:
+                        pair = np.stack([sums, parents - sums])
+                        sums = np.concatenate(np.where(sides[..., None], pair[::-1], pair), axis=2)
+                    lighter = _grow(growing, level, sums.reshape(2, -1, sum(widths)), widths, step)
+                    sides, parents = lighter.reshape(per_stage, -1), sums
         return trees

@@ -10,6 +10,7 @@ import threading
 from collections.abc import Sequence
 from importlib import resources
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -17,6 +18,7 @@ from pyspark.sql.types import DataType
 from tillgate import storage
 
 _registered: set[tuple[str, str]] = set()
+_loaders: dict[tuple[str, str], JavaObject] = {}
 _registering = threading.Lock()
 
 
@@ -35,7 +37,8 @@ def call_java(
     session, function = spark._jsparkSession, f"tillgate_{name}"
     with _registering:
         if (session.sessionUUID(), name) not in _registered:
-            instance = _compile(spark, name, uses)
+            loader, _ = _compile(spark, __package__, (*uses, name))
+            instance = loader.loadClass(f"tillgate.{name}").newInstance()
             if opens_files:
                 instance.configure(session.sessionState().newHadoopConf())
             # ``registerJavaFunction`` looks for generic signatures, which Janino does not write.
@@ -44,16 +47,28 @@ def call_java(
     return F.call_function(function, argument)
 
 
-def _compile(spark: SparkSession, name: str, uses: Sequence[str]):
-    """Compile a class with those that it uses, hand them to the executors, and instantiate it."""
+def java_object(spark: SparkSession, package: str, sources: Sequence[str], name: str) -> JavaObject:
+    """Return a new instance of a class in a package's ``sources``, for RDDs as well as queries."""
+    key = spark._jsparkSession.sessionUUID(), package
+    with _registering:
+        if key not in _loaders:
+            loader, jar = _compile(spark, package, sources)
+            # Jobs on RDDs run outside the session, and do not see the archives added to it.
+            spark._jsc.addJar(jar)
+            _loaders[key] = loader
+    return _loaders[key].loadClass(f"tillgate.{name}").newInstance()
+
+
+def _compile(spark: SparkSession, package: str, sources: Sequence[str]) -> tuple[JavaObject, str]:
+    """Compile classes in order and hand them to the executors; return their loader and archive."""
     classes, loader = {}, None
-    for source in (*uses, name):
+    for source in sources:
         compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
         compiler.setParentClassLoader(loader)
-        compiler.cook(resources.files(__package__).joinpath(f"{source}.java").read_text())
+        compiler.cook(resources.files(package).joinpath(f"{source}.java").read_text())
         for class_name, bytecode in compiler.getBytecodes().items():
             classes[f"{class_name.replace('.', '/')}.class"] = bytecode
         loader = compiler.getClassLoader()
-    jar = storage.write_code_archive(spark, f"{name}.jar", classes)
+    jar = storage.write_code_archive(spark, f"{sources[-1]}.jar", classes)
     spark.sql(f'ADD JAR "{jar}"')
-    return loader.loadClass(f"tillgate.{name}").newInstance()
+    return loader, jar
