@@ -1,33 +1,106 @@
-"""Random forests, grown, scored and stored by MLlib."""
+"""Random forests as a series of Spark aggregations, one for each level of all trees.
+
+MLlib keeps a draw and a node per row and tree, which makes a row of a large forest weigh kilobytes,
+and scans those rows once per group of nodes. Here a row is its bin numbers alone: how often a tree
+draws it follows from its ticket. The counts are whole numbers, so a forest does not depend on the
+order or partitioning of the rows.
+"""
 
 from __future__ import annotations
 
+import base64
+import io
 import math
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import ClassVar
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+import numpy as np
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.models.examples import NO_FOLD, Examples, deal
-from tillgate.models.stages import PROBABILITIES
+from tillgate.models.examples import NO_FOLD, Examples, as_matrix
+from tillgate.models.stages import FEATURES, PROBABILITIES, Stage, setting
+from tillgate.models.trees import Nodes, binned_blocks, cached, from_java, java, to_java
 from tillgate.operators.sampling import SEED
+from tillgate.operators.scaling import Scaler
 from tillgate.session import run_concurrently
 
-# Every task ships statistics for every open node, which a small task cannot repay. The size does
-# not follow the cluster's, because the bootstrap is drawn per task.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 50_000
-# Between those sizes, the tasks of a forest that grows alone, and of one among several folds.
-_TASKS_ALONE, _TASKS_PER_FOLD = 6, 2
-# More room for node statistics means fewer passes, which pays off as the rows grow.
-_MIN_STATISTICS_MB, _MAX_STATISTICS_MB, _ROWS_PER_STATISTICS_MB = 64, 512, 1000
-# Folds are fitted side by side as far as the heap has this much room for each growing forest.
-_HEAP_BYTES_PER_FIT = 600 * 2**20
+# Every task ships counts for every open node, which a small task cannot repay.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 20_000, 4_000_000
+# The most counts that a task fills at a time, unless a single node has more.
+MAX_COUNTS = 2**22
+# MLlib's number of bins per input, and the rows by which it places their edges.
+_BINS, _ROWS_FOR_EDGES = 32, 10_000
+_NO_SPLIT = 255
+
+
+def _bin_edges(examples: Examples, held_out: int) -> list[np.ndarray]:
+    """Return each input's upper bin edges, midway between values; the last is infinite."""
+    chosen = F.pmod(F.xxhash64("ticket"), F.lit(examples.count(held_out))) < _ROWS_FOR_EDGES
+    rows = examples.rows.where((F.col("fold") != held_out) & chosen).select(FEATURES)
+    edges = []
+    for own in as_matrix(rows.toArrow()[FEATURES].combine_chunks()).T:
+        values, counts = np.unique(own, return_counts=True)
+        gaps = np.arange(len(values) - 1)
+        if len(values) > _BINS:
+            ranks = np.arange(1, _BINS) * len(own) / _BINS
+            gaps = np.unique(np.rint(np.interp(ranks, counts.cumsum()[:-1], gaps)).astype(int))
+        edges.append(np.append(values[gaps] / 2 + values[gaps + 1] / 2, np.inf))
+    return edges
+
+
+def _runs(trees: np.ndarray, most: int) -> np.ndarray:
+    """Cut the open nodes, given by their trees, into runs of one tree: (tree, first, end)."""
+    firsts = np.flatnonzero((np.arange(len(trees)) - trees.searchsorted(trees)) % most == 0)
+    return np.column_stack([trees[firsts], firsts, [*firsts[1:], len(trees)]])
+
+
+def _pruned(nodes: Nodes, depth: int) -> Nodes:
+    """Merge sibling leaves that favour the same class, from the bottom up."""
+    own, lefts, votes = np.arange(len(nodes.lefts)), nodes.lefts.copy(), nodes.values.argmax(axis=1)
+    kept = np.ones(len(own), bool)
+    for _ in range(depth):
+        is_leaf = lefts == own
+        parents, left = own[~is_leaf], lefts[~is_leaf]
+        idle = is_leaf[left] & is_leaf[left + 1] & (votes[left] == votes[left + 1])
+        kept[left[idle]] = kept[left[idle] + 1] = False
+        lefts[parents[idle]] = parents[idle]
+    bins = np.where(lefts == own, _NO_SPLIT, nodes.thresholds)
+    columns = nodes.inputs, bins, (kept.cumsum() - 1)[lefts], nodes.values * (lefts == own)[:, None]
+    return Nodes(nodes.roots, *(column[kept] for column in columns))
+
+
+class ForestModel(Stage):
+    """Probabilities are the mean class shares of the leaves that a row reaches."""
+
+    packed = setting("packed", "the nodes of all trees, as a NumPy archive in base 64")
+    depth = setting("depth", "the most splits between a root and a leaf")
+
+    @classmethod
+    def of(cls, on_bins: Nodes, depth: int, edges: list[np.ndarray], scaler: Scaler) -> ForestModel:
+        """Turn trees that split on bin numbers into trees on the inputs as ``scaler`` has them."""
+        scaled = np.full((len(edges), _NO_SPLIT + 1), np.inf)
+        for n, own in enumerate(edges):
+            scaled[n, : len(own)] = (own - scaler.means[n]) / (scaler.deviations[n] or 1.0)
+        shares = on_bins.values / np.maximum(on_bins.values.sum(axis=1, keepdims=True), 1)
+        nodes = on_bins._replace(
+            thresholds=scaled[on_bins.inputs, on_bins.thresholds], values=shares.astype(np.float32)
+        )
+        np.savez_compressed(archive := io.BytesIO(), **nodes._asdict())
+        return cls(packed=base64.b64encode(archive.getvalue()).decode(), depth=depth)
+
+    @property
+    def nodes(self) -> Nodes:
+        """The nodes of all trees; the values of a leaf are its class shares."""
+        return Nodes(**np.load(io.BytesIO(base64.b64decode(self.getOrDefault("packed")))))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        spark, nodes, depth = dataset.sparkSession, self.nodes, self.getOrDefault("depth")
+        chances = nodes.probabilities(spark, depth, nodes.values.shape[1], softmax=False)
+        return dataset.withColumn(PROBABILITIES, chances)
 
 
 @dataclass(frozen=True)
@@ -39,37 +112,57 @@ class RandomForest:
     depth: int
     seed: int = SEED
 
-    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[Transformer]:
+    def fit(self, examples: Examples, held_out: Sequence[int]) -> Generator[ForestModel]:
         """Yield one forest per fold in ``held_out``, fitted on the rows outside that fold.
 
         A last one on all rows is fitted only if it is asked for.
         """
         spark = examples.rows.sparkSession
-        at_once = max(1, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT)
         folds = held_out[:-1] if held_out[-1] == NO_FOLD else held_out
-        for some in (*batched(folds, at_once), held_out[len(folds) :]):
+        for some in (folds, held_out[len(folds) :]):
             yield from run_concurrently(spark, [partial(self._fit, examples, it) for it in some])
 
-    def _fit(self, examples: Examples, held_out: int) -> Transformer:
-        count = examples.count(held_out)
-        share = math.ceil(count / (_TASKS_ALONE if held_out == NO_FOLD else _TASKS_PER_FOLD))
-        per_task = min(max(share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
-        # Rows that are alike reach the same nodes, whose statistics then stay in the CPU's cache.
-        alike = [F.col("label"), F.transform("features", lambda value: value > 0)]
-        dealt = deal(examples.standardised(held_out), count, per_task, per_task, alike)
-        with examples.cached_for_mllib(dealt) as rows:
-            return self._grow(rows, count)
-
-    def _grow(self, rows: DataFrame, row_count: int) -> Transformer:
-        statistics_mb = max(_MIN_STATISTICS_MB, row_count // _ROWS_PER_STATISTICS_MB)
-        estimator = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            maxMemoryInMB=min(statistics_mb, _MAX_STATISTICS_MB),
-            # Otherwise every pass sends the growing trees to every task and walks them anew.
-            cacheNodeIds=True,
-            probabilityCol=PROBABILITIES,
-        )
-        return estimator.fit(rows).setRawPredictionCol("").setPredictionCol("")
+    def _fit(self, examples: Examples, held_out: int) -> ForestModel:
+        spark, edges = examples.rows.sparkSession, _bin_edges(examples, held_out)
+        per_task = MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK
+        with binned_blocks(examples, [held_out], [edges], *per_task) as blocks:
+            try:
+                widths, classes = [*map(len, edges)], len(examples.labels)
+                grown = self._grow(spark, cached(spark, blocks), widths, classes)
+            finally:
+                blocks.unpersist(False)
+        nodes = _pruned(grown, self.depth)
+        return ForestModel.of(nodes, self.depth, edges, examples.scaler(held_out))
+
+    def _grow(
+        self, spark: SparkSession, blocks: JavaObject, widths: list[int], classes: int
+    ) -> Nodes:
+        """Return trees whose thresholds are bin numbers and whose values are class counts."""
+        tried = math.ceil(math.sqrt(len(widths)))
+        per_run = max(1, MAX_COUNTS // (tried * max(widths) * classes))
+        tasks = max(blocks.getNumPartitions(), min(spark.sparkContext.defaultParallelism, 4))
+        roots = opened = trees = np.arange(self.trees)
+        splits, lefts = np.full(self.trees, _NO_SPLIT), roots.copy()
+        counts = np.zeros((self.trees, classes), np.int64)
+        for level in range(max(self.depth, 1)):
+            numbers = np.full(len(lefts), -1)
+            numbers[opened] = np.arange(len(opened))
+            table = spark._jsc.broadcast(to_java(np.column_stack([splits, lefts, numbers])))
+            scan = java(spark, "ForestScan").of(self.seed, classes, tried, to_java(widths))
+            text = scan.splits(blocks, tasks, level, table, to_java(_runs(trees, per_run)))
+            table.unpersist()
+            found = from_java(text).reshape(len(opened), -1)
+            sides = found[:, 2:].reshape(-1, 2, classes)
+            counts[opened] = sides.sum(axis=1)
+            divides = (found[:, 0] >= 0) & (level < self.depth)
+            children = sides[divides].reshape(-1, classes)
+            new = len(lefts) + np.arange(len(children))
+            splits[opened[divides]] = found[divides, 0] * 256 + found[divides, 1]
+            lefts[opened[divides]] = new[::2]
+            splits, lefts = np.append(splits, np.full(len(new), _NO_SPLIT)), np.append(lefts, new)
+            counts = np.concatenate([counts, children])
+            mixed = np.count_nonzero(children, axis=1) > 1
+            opened, trees = new[mixed], trees[divides].repeat(2)[mixed]
+            if not len(opened):
+                break
+        return Nodes(roots, splits // 256, splits % 256, lefts, counts)
