@@ -1,6 +1,7 @@
 """What the logistic solver is handed, on rows that the tests generate."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillgate.models import logistic, training
 from tillgate.models.examples import Examples
@@ -28,3 +29,12 @@ def test_splitting_and_rotating_rows_needs_no_interpreted_lambda(rows, monkeypat
     handed_to_solver(training.training_rows(split), monkeypatch).explain()
 
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_the_rows_of_a_task_are_bounded_by_their_size(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_BYTES_PER_TASK", 200 * 16)
+
+    dealt = handed_to_solver(rows, monkeypatch)
+
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 260

@@ -27,7 +27,9 @@ from tillgate.schemas import DOUBLE
 from tillgate.session import run_concurrently, ship_package
 
 # An iteration is so little work per row that smaller tasks would mostly be overhead.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 60_000, 2_000_000
+_MIN_ROWS_PER_TASK = 60_000
+# A task sorts and caches its rows whole, so their size is bounded however many inputs they have.
+MAX_BYTES_PER_TASK = 64 * 2**20
 # A direction with less variance than this is rounding noise, and its best weight is 0.
 _NO_VARIANCE = 1e-11
 # Stands in for the infinite intercept that MLlib gives a class to which all rows belong.
@@ -108,7 +110,7 @@ class LogisticRegression:
         rows, count = examples.standardised(held_out), examples.count(held_out)
         axes = _principal_axes(rows, count, len(examples.inputs))
         rotated = map_features(rows, lambda values: values @ axes, "features")
-        dealt = deal(rotated, count, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
+        dealt = deal(rotated, count, _MIN_ROWS_PER_TASK, MAX_BYTES_PER_TASK // axes[0].nbytes)
         with examples.cached_for_mllib(dealt) as cached:
             solved = classification.LogisticRegression(
                 family="multinomial",
