@@ -89,3 +89,13 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def bytes_in_cache(spark, blocks):
+    """Return the memory that a Java RDD takes while it is cached."""
+    blocks.cache().count()
+    java = spark._jvm.org.apache.spark
+    parts = [java.storage.RDDBlockId(blocks.id(), n) for n in range(blocks.getNumPartitions())]
+    size = sum(java.SparkEnv.get().blockManager().getStatus(it).get().memSize() for it in parts)
+    blocks.unpersist(True)
+    return size
