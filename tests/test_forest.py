@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from tests.tables import bytes_in_cache
+from tillgate import storage
 from tillgate.models import forest
 from tillgate.models.examples import NO_FOLD, Examples
 from tillgate.models.forest import RandomForest
@@ -67,3 +69,43 @@ def test_every_split_is_the_best_for_its_bootstrap_and_scores_are_mean_leaf_shar
         check(tree, np.eye(3)[[row.label for row in data]] * times[:, None], np.ones(3000, bool))
     assert len(nodes.lefts) > 5 * learner.trees
     np.testing.assert_allclose([row.probabilities for row in data], sums / learner.trees, atol=1e-6)
+
+
+def test_a_cached_row_of_few_bins_is_one_word_and_its_ticket(spark, monkeypatch):
+    flags = spark.range(20_000).selectExpr(*(f"(id >> {n}) % 2 flag{n}" for n in range(14)))
+    rows = flags.selectExpr("*", "string(flag0 + flag1) kind")
+    sizes, keep = [], forest.cached
+
+    def measure(spark, blocks):
+        sizes.append(bytes_in_cache(spark, blocks))
+        return keep(spark, blocks)
+
+    monkeypatch.setattr(forest, "cached", measure)
+    learner = RandomForest(trees=1, depth=1)
+
+    list(learner.fit(Examples.prepare(rows, "kind", flags.columns), [NO_FOLD]))
+
+    assert sizes[0] / 20_000 < 17
+
+
+@pytest.mark.parametrize("values", [4, 31], ids=["all inputs in a word", "some looked up"])
+def test_a_leaf_has_the_class_shares_of_the_drawn_rows_that_reach_it(spark, values):
+    inputs = (f"pmod(xxhash64(id, {n}), {values}) x{n}" for n in range(26))
+    points = storage.materialize(spark.range(2000).selectExpr("xxhash64(id) ticket", *inputs))
+    rows = points.selectExpr("*", f"string(int((x0 + x12 + x25) / {values})) kind")
+    wide, learner = Examples.prepare(rows, "kind", points.columns[1:]), RandomForest(6, 4)
+    [model] = learner.fit(wide, [NO_FOLD])
+    data, nodes = wide.standardised().collect(), model.nodes
+    features, truth = np.array([r.features for r in data]), np.eye(3)[[r.label for r in data]]
+    tickets = np.array([row.ticket for row in data]).view(np.uint64)
+    poisson = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+
+    for tree in range(learner.trees):
+        draws = tickets * np.uint64(mixed(mixed(learner.seed) + tree) | 1) >> np.uint64(50)
+        times, at = poisson.searchsorted((draws + 0.5) / 2**14), np.full(2000, tree)
+        for _ in range(learner.depth):
+            at = nodes.lefts[at] + (features[range(2000), nodes.inputs[at]] > nodes.thresholds[at])
+        for leaf in np.unique(at):
+            counts = times[at == leaf] @ truth[at == leaf]
+            np.testing.assert_allclose(nodes.values[leaf], counts / counts.sum(), atol=1e-6)
+    assert len(nodes.lefts) > 3 * learner.trees
