@@ -109,3 +109,19 @@ def test_a_leaf_has_the_class_shares_of_the_drawn_rows_that_reach_it(spark, valu
             counts = times[at == leaf] @ truth[at == leaf]
             np.testing.assert_allclose(nodes.values[leaf], counts / counts.sum(), atol=1e-6)
     assert len(nodes.lefts) > 3 * learner.trees
+
+
+def test_forests_that_grow_together_divide_the_cores(spark, examples, monkeypatch):
+    tasks, keep = [], forest.cached
+
+    def note(spark, blocks):
+        tasks.append(blocks.getNumPartitions())
+        return keep(spark, blocks)
+
+    monkeypatch.setattr(forest, "cached", note)
+    monkeypatch.setattr(forest, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 9)
+
+    list(RandomForest(trees=1, depth=1).fit(examples, [0, 1, 2, NO_FOLD]))
+
+    assert tasks == [3, 3, 3, 9]

@@ -120,11 +120,15 @@ class RandomForest:
         spark = examples.rows.sparkSession
         folds = held_out[:-1] if held_out[-1] == NO_FOLD else held_out
         for some in (folds, held_out[len(folds) :]):
-            yield from run_concurrently(spark, [partial(self._fit, examples, it) for it in some])
+            fits = [partial(self._fit, examples, fold, len(some)) for fold in some]
+            yield from run_concurrently(spark, fits)
 
-    def _fit(self, examples: Examples, held_out: int) -> ForestModel:
+    def _fit(self, examples: Examples, held_out: int, together: int) -> ForestModel:
+        """Forests that are fitted ``together`` divide the cores, and so ship fewer counts."""
         spark, edges = examples.rows.sparkSession, _bin_edges(examples, held_out)
-        per_task = MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK
+        cores = max(2, spark.sparkContext.defaultParallelism // together)
+        per_core = math.ceil(examples.count(held_out) / cores)
+        per_task = max(MIN_ROWS_PER_TASK, per_core), MAX_ROWS_PER_TASK
         widths, classes = [*map(len, edges)], len(examples.labels)
         with binned_blocks(examples, [held_out], [edges], *per_task) as binned:
             blocks = binned.map(java(spark, "PackedBlock$Pack").of(to_java(widths), classes))
