@@ -38,3 +38,10 @@ def test_the_rows_of_a_task_are_bounded_by_their_size(rows, monkeypatch):
 
     sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and max(sizes) < 260
+
+
+def test_rows_are_shuffled_before_the_rotation_makes_them_incompressible(rows, monkeypatch, capsys):
+    handed_to_solver(rows, monkeypatch).explain()
+
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange", 1)
+    assert "ArrowEvalPython" in after_shuffle and "ArrowEvalPython" not in before_shuffle

@@ -109,9 +109,10 @@ class LogisticRegression:
     def _solve(self, examples: Examples, held_out: int) -> LogisticModel:
         rows, count = examples.standardised(held_out), examples.count(held_out)
         axes = _principal_axes(rows, count, len(examples.inputs))
-        rotated = map_features(rows, lambda values: values @ axes, "features")
-        dealt = deal(rotated, count, _MIN_ROWS_PER_TASK, MAX_BYTES_PER_TASK // axes[0].nbytes)
-        with examples.cached_for_mllib(dealt) as cached:
+        # Rows are dealt first: codes and flags shrink in a shuffle, and their components do not.
+        dealt = deal(rows, count, _MIN_ROWS_PER_TASK, MAX_BYTES_PER_TASK // axes[:, 0].nbytes)
+        rotated = map_features(dealt, lambda values: values @ axes, "features")
+        with examples.cached_for_mllib(rotated) as cached:
             solved = classification.LogisticRegression(
                 family="multinomial",
                 # MLlib averages the loss where this objective sums it.
