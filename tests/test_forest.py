@@ -125,3 +125,17 @@ def test_forests_that_grow_together_divide_the_cores(spark, examples, monkeypatc
     list(RandomForest(trees=1, depth=1).fit(examples, [0, 1, 2, NO_FOLD]))
 
     assert tasks == [3, 3, 3, 9]
+
+
+def test_the_rows_are_binned_in_one_pass_for_the_forests_of_all_folds(examples, monkeypatch):
+    passes, run = [], type(examples.rows).mapInArrow
+
+    def note(*arguments):
+        passes.append(arguments)
+        return run(*arguments)
+
+    monkeypatch.setattr(type(examples.rows), "mapInArrow", note)
+
+    models = list(RandomForest(trees=1, depth=1).fit(examples, [0, 1, 2]))
+
+    assert (len(models), len(passes)) == (3, 1)

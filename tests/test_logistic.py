@@ -1,10 +1,11 @@
 """What the logistic solver is handed, on rows that the tests generate."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillgate.models import logistic, training
-from tillgate.models.examples import Examples
+from tillgate.models.examples import NO_FOLD, Examples
 from tillgate.operators import sampling
 
 
@@ -45,3 +46,19 @@ def test_rows_are_shuffled_before_the_rotation_makes_them_incompressible(rows, m
 
     after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange", 1)
     assert "ArrowEvalPython" in after_shuffle and "ArrowEvalPython" not in before_shuffle
+
+
+@pytest.fixture
+def examples(rows):
+    folded = rows.selectExpr("*", "1000 * x + y * y z", "0.1D constant", "int(y % 3) fold")
+    return Examples.prepare(folded, "kind", ["x", "y", "z", "constant"])
+
+
+def test_one_pass_gives_the_principal_axes_outside_every_fold(examples):
+    scatters = logistic._scatters(examples)
+
+    for fold in (0, 2, NO_FOLD):
+        values = np.array([row.features for row in examples.standardised(fold).collect()])
+        components = values @ logistic._principal_axes(examples, scatters, fold)
+        spreads = np.linalg.eigvalsh(values.T @ values)[1:]
+        np.testing.assert_allclose(components.T @ components, np.diag(spreads), atol=1e-8)
