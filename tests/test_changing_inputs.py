@@ -1,6 +1,7 @@
 """Stored tables and whole runs follow their inputs, and redo only what a change bears on."""
 
 import os
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -160,6 +161,32 @@ def test_a_stopped_rerun_takes_nothing_outdated_for_current(spark, shop, output_
     assert workspace.published_features("copy").count() == len(awkward_rows.TRANSACTIONS)
 
 
+def test_independent_jobs_run_side_by_side_and_none_begins_after_a_failure(spark, shop, output_dir):
+    begun, failing, both = [], {"left"}, threading.Barrier(2, timeout=60)
+
+    def step(name, *after):
+        def job(spark, _, output_dir):
+            begun.append(name)
+            if failing:
+                both.wait()
+            if name in failing:
+                raise InterruptedError
+            return Workspace(spark, output_dir).write_table(name, spark.range(1))
+
+        return Step(name, job, ("tables", name), after=after)
+
+    sides = step("left"), step("right")
+    run = Run(Workspace(spark, output_dir), shop, [*sides, step("last", *sides)])
+    with pytest.raises(InterruptedError, match="stopped at left"):
+        run.bring_up_to_date()
+    assert sorted(begun) == ["left", "right"]
+    failing.clear()
+
+    summary = [row[:3] for row in run.bring_up_to_date().collect()]
+
+    assert summary == [(1, "left", "done"), (2, "right", "kept"), (3, "last", "done")]
+
+
 def test_a_rerun_without_recordings_withdraws_the_voice_model_and_keeps_the_others(
     spark, shop, output_dir, monkeypatch
 ):
