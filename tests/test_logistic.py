@@ -62,3 +62,14 @@ def test_one_pass_gives_the_principal_axes_outside_every_fold(examples):
         components = values @ logistic._principal_axes(examples, scatters, fold)
         spreads = np.linalg.eigvalsh(values.T @ values)[1:]
         np.testing.assert_allclose(components.T @ components, np.diag(spreads), atol=1e-8)
+
+
+def test_the_fit_on_all_rows_waits_until_it_is_asked_for(examples, monkeypatch):
+    solved = []
+    monkeypatch.setattr(logistic.LogisticRegression, "_solve", lambda *it: solved.append(it[-1]))
+    models = logistic.LogisticRegression().fit(examples, [0, NO_FOLD])
+
+    next(models)
+    assert solved == [0]
+    next(models)
+    assert solved == [0, NO_FOLD]
