@@ -73,3 +73,16 @@ def test_the_fit_on_all_rows_waits_until_it_is_asked_for(examples, monkeypatch):
     assert solved == [0]
     next(models)
     assert solved == [0, NO_FOLD]
+
+
+def test_scores_are_the_softmax_and_need_no_interpreted_lambda(rows, capsys):
+    weights = np.array([[0.5, 1, -2], [0, -300, 3], [-1, 900, 0.25]])
+
+    scored = logistic.LogisticModel(weights).transform(rows.selectExpr("array(x, y) features"))
+
+    scored.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    values, chances = map(np.array, zip(*scored.collect()))
+    scores = weights[:, 0] + values @ weights[:, 1:].T
+    expected = np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
+    np.testing.assert_allclose(chances, expected, atol=1e-12)
