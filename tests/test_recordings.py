@@ -13,6 +13,7 @@ from tests import arrays
 from tests.awkward_rows import MEMBERS, START
 from tests.files import float_wav, noise_picture, png, tone, wav, write_tree
 from tests.tables import add_rows, assert_same_rows, by_key
+from tillgate import storage
 from tillgate.functions import signals, spectra, streams
 from tillgate.functions.streams import Signal
 from tillgate.operators import audio
@@ -338,3 +339,16 @@ def test_captions_come_from_the_paths(spark, uploads):
     captions = steps.clean_labels(spark, uploads).collect()
 
     assert {row[1:] for row in captions} == {("1", "Yes Approve")}
+
+
+def test_variants_are_stored_in_fewer_bytes_with_every_bit(spark, data_dir, output_dir):
+    source = hiss(160_000)
+    add_rows(data_dir, "voice_clips", [(1, 1, PATH, START, wav(source))])
+
+    recordings.audio_augment(spark, data_dir, output_dir)
+
+    table = Workspace(spark, output_dir).path("tables", "clip_variants")
+    stored = dict(spark.read.parquet(table).select("augmentation", "samples").collect())
+    made = audio.variants(Signal.of(source), clip_id=1)
+    assert stored == {name: signals.to_bytes(variant.array()) for name, variant in made}
+    assert storage.size_in_bytes(spark, table) < 0.92 * sum(map(len, stored.values()))
