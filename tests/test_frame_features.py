@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tillgate.functions import pixels, spectra, streams
-from tillgate.functions.streams import FRAME, Signal
+from tillgate.functions.streams import FRAME, HOP, Signal
+from tillgate.operators import audio
 
 
 @pytest.mark.parametrize("length", [1, 512, 1025, 40_000])
@@ -26,3 +27,33 @@ def test_the_levels_of_a_grey_variant_are_counted_once_for_all_channels(monkeypa
     np.testing.assert_array_equal(pixels.level_counts(grey), expected)
 
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("length", [1, 512, 1025, 12_000, 12_512, 16_384, 40_000])
+def test_a_shared_transform_keeps_every_bit_of_the_voice_features(length, monkeypatch):
+    samples = np.random.default_rng(length).normal(size=length)
+    samples[3000:9000] = 0
+
+    def features():
+        variants = audio.variants(Signal.of(samples), clip_id=1)
+        return [spectra.voice_vector(variant, audio.VOICE_RATE) for _, variant in variants]
+
+    shared = features()
+    monkeypatch.setattr(streams, "MAX_ANALYSED_FRAMES", 0)
+
+    np.testing.assert_array_equal(shared, features())
+
+
+def test_a_short_clip_is_transformed_once_for_its_effects_and_its_features(monkeypatch):
+    samples, frames, transform = np.random.default_rng(1).normal(size=99 * HOP), [], np.fft.rfft
+
+    def counted(values, *more):
+        frames.append(len(np.atleast_2d(values)))
+        return transform(values, *more)
+
+    monkeypatch.setattr(np.fft, "rfft", counted)
+
+    for _, variant in audio.variants(Signal.of(samples), clip_id=1):
+        spectra.voice_vector(variant, audio.VOICE_RATE)
+
+    assert sum(frames) < 4.5 * 100
