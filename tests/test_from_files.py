@@ -1,6 +1,7 @@
 """A whole run from folders of made-up files, and the training jobs for other layouts and splits."""
 
 import shutil
+import threading
 from collections import Counter
 from dataclasses import replace
 
@@ -127,6 +128,27 @@ def test_the_latest_upload_of_each_member_is_judged(spark, shop, tmp_path):
     ]
 
 
+def test_captures_are_read_while_the_bundles_are_got_ready(spark, shop, monkeypatch):
+    root, output, _ = shop
+    all_begun = threading.Barrier(3, timeout=20)
+
+    def waiting(function):
+        def call(*arguments):
+            all_begun.wait()
+            return function(*arguments)
+
+        return call
+
+    for module, name in ((member_files, "_captures"), (member_files.scoring, "workspace_with")):
+        monkeypatch.setattr(module, name, waiting(getattr(module, name)))
+
+    decisions = member_files.login_from_member_files(
+        spark, str(root), output, product_model="workbook_product"
+    )
+
+    assert {row.member for row in decisions.where("granted").collect()} == {"ann", "bo"}
+
+
 def test_inputs_are_picked_by_name_from_any_csv(spark, tmp_path, caplog, monkeypatch):
     # One held-out row lies at the edge of its class, where only the full forest votes reliably.
     monkeypatch.setattr(training, "FACE_MODEL", FACE_MODEL)
